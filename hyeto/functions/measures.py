@@ -39,3 +39,9 @@ def rain_label(wet: Column) -> Column:
 def plausible(measure: str) -> Column:
     """The measure, or null where it is outside its physical limits."""
     return F.when(F.col(measure).between(*LIMITS[measure]), F.col(measure))
+
+
+def exceeds(value: Column, limit: float, decimals: int) -> Column:
+    """Whether a value is above a limit by more than floating-point noise."""
+    # Rounding is slow, and the first test spares nearly all rows from it.
+    return (value > limit) & (F.round(value, decimals) > limit)

@@ -5,6 +5,7 @@ request that is in the journal is never made again, which is what makes a restar
 """
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ _PAYLOADS = "payloads"
 _FAILURES = "failures"
 
 
+def new_run(spark: SparkSession, started_at: datetime) -> DataFrame:
+    """A run that is identified by the second in which it started."""
+    start = F.lit(started_at)
+    return spark.range(1).select(F.unix_seconds(start).alias("run_id"), start.alias("started_at"))
+
+
 def requests_of(places: DataFrame, runs: DataFrame) -> DataFrame:
     """One request per run and place."""
     asked = places.select(F.col("id").alias("catalog_id"), slug("name").alias("slug"), "lat", "lon")

@@ -45,9 +45,12 @@ class StoredTable:
     partition_by: Sequence[str] = ("date",)
     file_format: str = "parquet"
 
+    def partitions(self) -> list[str]:
+        """The stored partitions of the first level, in order."""
+        return [name for name in folders.entries(self.spark, self.path) if "=" in name]
+
     def is_new(self) -> bool:
-        """Whether no partition has been written yet."""
-        return not any("=" in name for name in folders.entries(self.spark, self.path))
+        return not self.partitions()
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions that ``rows`` fall into."""

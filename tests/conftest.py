@@ -3,8 +3,8 @@ import os
 import pytest
 
 from hyeto.session import start_session
-from hyeto.workspace import CHECKPOINT_SETTING
-from tests.odd_data import write_empty_data_set, write_odd_data_set
+from hyeto.workspace import CHECKPOINT_SETTING, Workspace
+from tests.odd_data import write_crowded_data_set, write_empty_data_set, write_odd_data_set
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +26,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def work(spark):
+    with Workspace(spark, "test") as workspace:
+        yield workspace
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -36,6 +42,11 @@ def odd_dir(tmp_path_factory):
     return write_odd_data_set(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def crowded_dir(tmp_path_factory):
+    return write_crowded_data_set(tmp_path_factory.mktemp("crowded"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_empty_data_set(tmp_path_factory.mktemp("empty"))
@@ -44,3 +55,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "crowded_dir"])
+def map_dir(request):
+    return request.getfixturevalue(request.param)

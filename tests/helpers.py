@@ -66,6 +66,10 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql, data_dir):
+    return _sorted_rows(run_sql(sql, data_dir))
+
+
 def assert_matches_sql(result, sql, data_dir):
     """Same columns, types and rows, in any order; doubles agree to nine digits."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)

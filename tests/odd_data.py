@@ -86,6 +86,32 @@ def write_odd_data_set(folder, seed=7):
     return str(folder)
 
 
+def write_crowded_data_set(folder, seed=11):
+    """Three hours of places that crowd into a city, onto one spot and around a pole."""
+    rng = random.Random(seed)
+    positions = [(rng.gauss(54, 0.12), rng.gauss(-1, 0.2)) for _ in range(900)]
+    positions += [(54.2, -0.7)] * 400
+    positions += [(rng.uniform(-90, -89.6), rng.uniform(-180, 180)) for _ in range(30)]
+    positions += [(rng.uniform(52, 56), rng.uniform(-4, 2)) for _ in range(300)]
+    silver = [
+        {
+            "place_id": place_id,
+            "timestamp": at(hour * HOUR + rng.randrange(HOUR)),
+            "latitude": lat,
+            "longitude": lon,
+            "temp": rng.choice([None, 9.5, *[round(rng.gauss(283, 4), 2)] * 18]),
+            "rain_1h": round(rng.expovariate(1), 2) if rng.random() < wet_share else 0.0,
+        }
+        for hour, wet_share in enumerate([0.01, 0.8, 0.1])
+        for place_id, (lat, lon) in enumerate(positions)
+    ]
+    asked = rng.sample(positions, 60) + [(rng.uniform(-90, 90), 180.0 - 9 * n) for n in range(41)]
+    write_empty_data_set(folder)
+    write_table(folder, "silver_readings", silver)
+    write_table(folder, "places", [_place(n, "P", "XA", *spot) for n, spot in enumerate(asked)])
+    return str(folder)
+
+
 def _place(place_id, name, country, lat, lon, status=None):
     fields = {"id": place_id, "name": name, "country": country, "lat": lat, "lon": lon}
     return {**fields, "code": "PPLA2", "status": status}

@@ -8,8 +8,7 @@ import tempfile
 import uuid
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from hyeto import folders
 
@@ -58,7 +57,6 @@ class Workspace:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Like ``keep``, with the number of rows counted during the write."""
-        seen = Observation()
-        kept = self.keep(rows.observe(seen, F.count(F.lit(1)).alias("rows")))
-        return kept, seen.get["rows"]
+        """Like ``keep``, with the number of rows."""
+        kept = self.keep(rows)
+        return kept, kept.count()

@@ -1,15 +1,20 @@
 """Building small inputs, and comparing results with DuckDB."""
 
 import math
+import shutil
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from hyeto.schemas import BRONZE_READING, READING
 from hyeto.sources.dataset import TABLES, table_path
+from hyeto.sources.stored_table import StoredTable
 
 # 2025-10-01 00:00:00 UTC
 START = 1_759_276_800
@@ -83,6 +88,26 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def write_files(folder, contents):
+    for name, content in contents.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content if isinstance(content, bytes) else content.encode())
+
+
+@contextmanager
+def stop_while_publishing():
+    """The next update of a table stops at the worst moment: old files gone, new ones not yet in."""
+
+    def stop(table, rows, clustered):
+        for name in table.partitions_of(rows):
+            shutil.rmtree(f"{table.path}/{name}")
+        raise InterruptedError
+
+    with patch.object(StoredTable, "_overwrite_partitions", stop), pytest.raises(InterruptedError):
+        yield
+
+
 def files_in(folder):
     """Names of the data files in each partition folder. A rewrite changes them."""
     found = {}

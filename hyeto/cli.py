@@ -45,7 +45,7 @@ API_KEY_VARIABLE = "WEATHER_API_KEY"
 TRAINERS = {
     "classifier": train_classifier,
     "amount": train_amount_model,
-    "per-place": train_place_models,
+    "per-place": lambda readings, models_dir, _work: train_place_models(readings, models_dir),
     "best": select_classifier,
     "backtest": backtest,
     "climate": lambda readings, *rest: cluster_profiles(climate_profiles(readings), *rest),

@@ -1,5 +1,8 @@
 """Folder metadata on any file system that Spark can reach."""
 
+import time
+from collections.abc import Iterable, Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,20 +13,39 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    system, location = resolve(spark, path)
-    return system.exists(location)
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """Those of the relative ``names`` that exist below a folder."""
+    system, location = resolve(spark, folder)
+    return [name for name in names if system.exists(location.suffix(f"/{name}"))]
 
 
-def entries(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names directly below ``path``; none if it does not exist."""
+def entries(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names directly below ``path``; none if it does not exist."""
     system, location = resolve(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    if system.exists(location):
+        for status in system.listStatus(location):
+            yield status.getPath().getName()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = resolve(spark, path)
     system.createNewFile(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken yet."""
+    system, location = resolve(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    system.mkdirs(location.getParent())
+    if not system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give a folder's files rising modification times, the order in which a stream reads them."""
+    system, location = resolve(spark, folder)
+    now = time.time_ns() // 1_000_000
+    for millisecond, name in enumerate(sorted(entries(spark, folder)), now):
+        system.setTimes(location.suffix(f"/{name}"), millisecond, -1)

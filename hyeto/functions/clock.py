@@ -1,5 +1,7 @@
 """UTC dates and hours, by arithmetic on epoch seconds."""
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,15 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
+def midnight(day: date) -> datetime:
+    """The instant at which a UTC date begins. Filters on it reach the files' statistics."""
+    return datetime.combine(day, time(), UTC)
+
+
+def start_of_hour(instant: Column | str) -> Column:
+    return period_start(period_number(instant, HOUR), HOUR)
+
+
 def utc_hour(instant: Column | str) -> Column:
     """Hour of the day, 0 to 23."""
     return F.pmod(period_number(instant, HOUR), F.lit(24)).cast("int")

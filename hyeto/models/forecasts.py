@@ -4,20 +4,20 @@ import logging
 from datetime import date
 from functools import reduce
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyeto.functions.measures import LIMITS, rain_label
-from hyeto.models.examples import (
-    examples_of,
-    hold_out,
+from hyeto.models.examples import examples_of, hold_out, latest_dates, split_at, squared_error
+from hyeto.models.training import (
+    condense,
+    fit_classifier,
+    fit_regression,
     known_before,
-    latest_dates,
+    save,
     side_by_side,
-    squared_error,
+    with_rain_probability,
 )
-from hyeto.models.training import default_classifier, fit, save, with_rain_probability
 from hyeto.operators.labelling import with_rain_label
 from hyeto.schemas import DATE, DOUBLE, LONG, READING_KEY, STRING, TIMESTAMP, struct
 from hyeto.sources.dataset import load
@@ -38,8 +38,8 @@ _BACKTEST = struct(
 
 def train_classifier(readings: DataFrame, model_dir: str, work: Workspace) -> DataFrame:
     """Train and save a rain classifier, and return its predictions for the held-out days."""
-    training, test = hold_out(work.keep(examples_of(readings)), latest_dates(readings))
-    model = fit(training, default_classifier())
+    training, test = hold_out(readings)
+    model = fit_classifier(work.keep(condense(training)))
     save(model, model_dir)
     return with_rain_label(with_rain_probability(test, model)).select(
         *READING_KEY,
@@ -54,13 +54,13 @@ def train_amount_model(readings: DataFrame, model_dir: str, work: Workspace) ->
 
     Examples whose next amount is an error code are left out.
     """
-    examples = examples_of(readings).withColumn("label", F.col("rain_next_hour"))
-    usable = work.keep(examples.where(F.col("label").between(*LIMITS["rain_1h"])))
-    training, test = hold_out(usable, latest_dates(readings))
-    model = fit(training, LinearRegression(solver="normal", regParam=1e-4))
+    is_amount = F.col("rain_next_hour").between(*LIMITS["rain_1h"])
+    training, test = (examples.where(is_amount) for examples in hold_out(readings))
+    cells = condense(training.withColumn("label", F.col("rain_next_hour")))
+    model = fit_regression(work.keep(cells))
     save(model, model_dir)
-    amount = F.greatest("prediction", F.lit(0.0))
-    return model.transform(test).select(*READING_KEY, "rain_next_hour", amount.alias("predicted_rain"))
+    amount = F.greatest("prediction", F.lit(0.0)).alias("predicted_rain")
+    return model.transform(test).select(*READING_KEY, "rain_next_hour", amount)
 
 
 def backtest(readings: DataFrame, report_dir: str, work: Workspace) -> DataFrame:
@@ -70,22 +70,27 @@ def backtest(readings: DataFrame, report_dir: str, work: Workspace) -> DataFrame
     logged and written to ``report_dir``, one row per test date.
     """
     spark = readings.sparkSession
-    examples = work.keep(examples_of(readings))
+    test_dates = latest_dates(readings)
+    first_date = min(test_dates, default=date.max)
+    cells = work.keep(condense(examples_of(readings), daily_from=first_date))
+    test = work.keep(split_at(readings, first_date)[1])
 
     def replay(day: date) -> DataFrame | None:
-        training = examples.where(known_before(day))
-        size, share = training.agg(F.count("*"), F.avg("label")).first()
+        training = known_before(cells, day)
+        rain_examples = F.sum(F.round(F.col("label") * F.col("weight")))
+        size, rainy = training.agg(F.sum("weight"), rain_examples).first()
         if not size:
             return None
-        model = fit(training, default_classifier())
-        return with_rain_probability(examples.where(F.col("date") == day), model).withColumns(
-            {"train_examples": F.lit(size).cast("long"), "baseline_probability": F.lit(share)}
+        scored = with_rain_probability(test.where(F.col("date") == day), fit_classifier(training))
+        return scored.withColumns(
+            {"train_examples": F.lit(size).cast(LONG), "baseline_probability": F.lit(rainy / size)}
         )
 
-    days = [day for day in side_by_side(spark, replay, latest_dates(readings)) if day is not None]
+    days = [day for day in side_by_side(spark, replay, test_dates) if day is not None]
     if not days:
         return spark.createDataFrame([], _BACKTEST)
-    scored = work.keep(reduce(DataFrame.union, days).withColumnRenamed("date", "test_date"))
+    together = with_rain_label(reduce(DataFrame.union, days)).withColumnRenamed("date", "test_date")
+    scored = work.keep(together.select(*_BACKTEST.names, "label"))
     errors = scored.groupBy("test_date").agg(
         F.count("*").alias("examples"),
         F.avg(squared_error("rain_probability")).alias("model_error"),
@@ -94,7 +99,7 @@ def backtest(readings: DataFrame, report_dir: str, work: Workspace) -> DataFrame
     errors.write.parquet(report_dir, mode="overwrite")
     for row in sorted(spark.read.schema(errors.schema).parquet(report_dir).collect()):
         log.info("%s: %d examples, error %.4f against a baseline of %.4f", *row)
-    return with_rain_label(scored).select(*_BACKTEST.names)
+    return scored.drop("label")
 
 
 def rain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyeto.models.examples import FEATURES, examples_of, hold_out, latest_dates
+from hyeto.models.examples import hold_out
+from hyeto.models.features import FEATURES
 from hyeto.operators.labelling import with_rain_label
 from hyeto.schemas import READING_KEY
 from hyeto.sources.dataset import load
@@ -68,9 +69,9 @@ def score_by_place(readings: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def train_place_models(readings: DataFrame, models_dir: str, work: Workspace) -> DataFrame:
-    """Train the models, save them as a table, and return their predictions for the held-out days."""
-    training, test = hold_out(work.keep(examples_of(readings)), latest_dates(readings))
+def train_place_models(readings: DataFrame, models_dir: str) -> DataFrame:
+    """Train the models, save them as a table, and score the held-out days with them."""
+    training, test = hold_out(readings)
     models = fit_place_models(training)
     models.write.parquet(models_dir, mode="overwrite")
     saved = readings.sparkSession.read.schema(models.schema).parquet(models_dir)
@@ -100,5 +101,5 @@ def _solve(sums: pd.Series) -> pd.Series:
 
 def per_place_rain_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's own rain classifier, on the five latest days."""
-    work = Workspace(spark, "per-place")
-    return train_place_models(load(spark, data_dir, "silver_readings"), work.path("models"), work)
+    models_dir = Workspace(spark, "per-place").path("models")
+    return train_place_models(load(spark, data_dir, "silver_readings"), models_dir)

@@ -42,6 +42,11 @@ def payload_field(column: str) -> Column:
     return finite(value) if READING[column].dataType == DOUBLE else value
 
 
+def fields_behind(*columns: str) -> list[str]:
+    """The top-level payload fields that the given columns of a reading come from."""
+    return list(dict.fromkeys(PAYLOAD_FIELDS[name].partition(".")[0] for name in columns))
+
+
 def is_reading() -> Column:
     """Whether a payload says where and when it was measured."""
     return F.col("id").isNotNull() & F.col("dt").isNotNull() & is_valid_epoch(F.col("dt"))

@@ -1,12 +1,20 @@
 """From silver readings to gold: each reading is labelled with the rain that follows it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyeto.functions.clock import HOUR
 from hyeto.functions.measures import is_wet, rain_label
 from hyeto.operators.cleaning import conform
-from hyeto.operators.series import with_next, with_reading_at
+from hyeto.operators.series import (
+    PLACE_DAY,
+    days_with_successor,
+    own_rows,
+    with_next,
+    with_reading_at,
+)
 from hyeto.schemas import GOLD, READING_KEY
 
 # How far a reading may be from exactly one hour later and still count as the next hour's.
@@ -43,6 +51,46 @@ def label(
     return require(labelled, needed).select(*GOLD.names)
 
 
+def merge_labelled(
+    stored: DataFrame,
+    arrivals: DataFrame,
+    precedence: Sequence[str] = (),
+    *,
+    in_date_order: bool = False,
+) -> DataFrame:
+    """Merge readings into labelled ones, and label each arrival and the reading before it.
+
+    Both have one row per key; the greatest ``precedence`` wins, and on a tie the arrival.
+    ``stored`` has to hold the neighbours of the arrivals, but may lack any other readings. Adds
+    ``old_rain_next_hour`` and the ``change``: ``inserted``, ``relabelled`` or null.
+    """
+    versions = arrivals.withColumn("_arrived", F.lit(True)).unionByName(
+        stored.withColumn("_arrived", F.lit(False)), allowMissingColumns=True
+    )
+    days = days_with_successor(
+        versions, ["rain_1h", *precedence], per=["_arrived"], in_date_order=in_date_order
+    )
+    # A key's two versions lie side by side, the winner first, so one sort serves every step.
+    winner_first = map(F.desc, [*precedence, "_arrived"])
+    in_day = Window.partitionBy(*PLACE_DAY).orderBy("timestamp", *winner_first)
+    arrived, timestamp = F.col("_arrived"), F.col("timestamp")
+    new, old = F.col("rain_next_hour"), F.col("old_rain_next_hour")
+    replaces = timestamp.eqNullSafe(F.lead(timestamp).over(in_day))
+    winners = days.withColumns(
+        {
+            "_beaten": timestamp.eqNullSafe(F.lag(timestamp).over(in_day)),
+            "_inserted": arrived & ~replaces,
+            "old_rain_next_hour": F.when(~arrived, new).when(replaces, F.lead(new).over(in_day)),
+        }
+    ).where(~F.col("_beaten"))
+
+    affected = arrived | F.lead(arrived).over(in_day)
+    next_rain = F.when(affected, F.lead("rain_1h").over(in_day)).otherwise(old)
+    change = F.when(F.col("_inserted"), "inserted").when(~new.eqNullSafe(old), "relabelled")
+    merged = with_rain_label(own_rows(winners.withColumn("rain_next_hour", next_rain)))
+    return merged.withColumn("change", change).drop("_arrived", "_beaten", "_inserted")
+
+
 def label_at_horizon(
     readings: DataFrame, horizon: int = HOUR, tolerance: int = HOUR_TOLERANCE
 ) -> DataFrame:

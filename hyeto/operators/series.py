@@ -7,7 +7,7 @@ from other days are brought in as extra rows that are dropped again afterwards.
 Every function expects one row per ``place_id`` and ``timestamp``, both filled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hyeto.functions.clock import DAY, HOUR, period_number, period_start, utc_date
 from hyeto.operators.dedup import last_values
 
-_PLACE_DAY = ("date", "place_id")
+PLACE_DAY = ("date", "place_id")
 
 
 def hourly_readings(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,20 +39,38 @@ def with_next(
     ``columns`` maps each new name to the column it is read from. With ``in_date_order`` the one
     shuffle is by ranges of date and place, which leaves the rows ready to be written by date.
     """
+    days = days_with_successor(readings, columns.values(), in_date_order=in_date_order)
+    in_day = Window.partitionBy(*PLACE_DAY).orderBy("timestamp")
+    ahead = {name: F.lead(source).over(in_day) for name, source in columns.items()}
+    return own_rows(days.withColumns(ahead))
+
+
+def days_with_successor(
+    readings: DataFrame,
+    columns: Iterable[str],
+    *,
+    per: Sequence[str] = (),
+    in_date_order: bool = False,
+) -> DataFrame:
+    """Add ``date``, and lend each ``PLACE_DAY`` the first reading of the place's next day.
+
+    The borrowed row has only ``timestamp`` and ``columns``, and ``own_rows`` drops it again. Where
+    the columns ``per`` tell several series of a place apart, each of them lends its first.
+    """
     rows = readings.withColumn("date", utc_date("timestamp"))
-    wanted = dict.fromkeys(["timestamp", *columns.values()])
-    day_openers = rows.groupBy(*_PLACE_DAY).agg(
+    wanted = dict.fromkeys(["timestamp", *columns])
+    openers = rows.groupBy(*PLACE_DAY, *per).agg(
         *(F.min_by(name, "timestamp").alias(name) for name in wanted)
     )
-    day_before = F.lag("date").over(Window.partitionBy("place_id").orderBy("date"))
-    borrowed = day_openers.withColumn("date", day_before).where(F.col("date").isNotNull())
+    by_date = Window.partitionBy("place_id").orderBy(F.unix_date("date"))
+    day_before = F.max("date").over(by_date.rangeBetween(Window.unboundedPreceding, -1))
+    borrowed = openers.withColumn("date", day_before).where(F.col("date").isNotNull())
+    days = _with_borrowed(rows, borrowed)
+    return days.repartitionByRange(*PLACE_DAY) if in_date_order else days
 
-    together = _with_borrowed(rows, borrowed)
-    if in_date_order:
-        together = together.repartitionByRange(*_PLACE_DAY)
-    in_day = Window.partitionBy(*_PLACE_DAY).orderBy("timestamp")
-    ahead = {name: F.lead(source).over(in_day) for name, source in columns.items()}
-    return _own_rows(together.withColumns(ahead))
+
+def own_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_borrowed")).drop("_borrowed")
 
 
 def with_surrounding_events(
@@ -68,7 +86,7 @@ def with_surrounding_events(
     has_event = F.count(event_time) > 0
     first = F.struct(*(F.min_by(name, event_time).alias(name) for name in fields))
     last = F.struct(*(F.max_by(name, event_time).alias(name) for name in fields))
-    days = rows.groupBy(*_PLACE_DAY).agg(
+    days = rows.groupBy(*PLACE_DAY).agg(
         F.when(has_event, first).alias("first"), F.when(has_event, last).alias("last")
     )
     by_place = Window.partitionBy("place_id")
@@ -78,17 +96,17 @@ def with_surrounding_events(
     )
     borrowed = (
         days.withColumn("around", around_day)
-        .select(*_PLACE_DAY, F.explode(F.array_compact("around")).alias("_event"))
+        .select(*PLACE_DAY, F.explode(F.array_compact("around")).alias("_event"))
         .withColumn("timestamp", F.col("_event.timestamp"))
     )
 
     marked = rows.withColumn("_event", F.when(is_event, F.struct(*fields)))
-    in_day = Window.partitionBy(*_PLACE_DAY)
+    in_day = Window.partitionBy(*PLACE_DAY)
     nearest = {
         "previous_event": _last_before("_event", in_day.orderBy("timestamp")),
         "next_event": _last_before("_event", in_day.orderBy(F.desc("timestamp"))),
     }
-    return _own_rows(_with_borrowed(marked, borrowed).withColumns(nearest)).drop("_event")
+    return own_rows(_with_borrowed(marked, borrowed).withColumns(nearest)).drop("_event")
 
 
 def with_reading_at(
@@ -116,7 +134,7 @@ def with_reading_at(
     )
     in_block = Window.partitionBy("place_id", "_block")
     first_met = _last_before("_found", in_block.orderBy(F.desc("_position"), F.desc("_borrowed")))
-    matched = _own_rows(_with_borrowed(searches, candidates).withColumn("_found", first_met))
+    matched = own_rows(_with_borrowed(searches, candidates).withColumn("_found", first_met))
     in_reach = F.col("_found._position") - F.col("_position") <= reach
     found = (F.when(in_reach, F.col("_found")[name]).alias(name) for name in columns)
     return matched.select(*readings.columns, *found)
@@ -130,7 +148,3 @@ def _with_borrowed(rows: DataFrame, borrowed: DataFrame) -> DataFrame:
     return rows.withColumn("_borrowed", F.lit(False)).unionByName(
         borrowed.withColumn("_borrowed", F.lit(True)), allowMissingColumns=True
     )
-
-
-def _own_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col("_borrowed")).drop("_borrowed")

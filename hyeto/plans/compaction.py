@@ -31,9 +31,9 @@ def compact(files: DataFrame, archive_dir: str) -> None:
     A file replaces the archived copy of its slot, so a rerun doubles nothing. Nothing is published
     unless the manifest of what was written equals that of what went in.
     """
-    archive = archive_table(files.sparkSession, archive_dir).recovered()
+    archive = archive_table(files.sparkSession, archive_dir)
     incoming = files.select(*BRONZE_FILE.names, F.col("ingest_date").alias("date"))
-    archived = archive.read(archive.partitions_of(incoming))
+    archived = archive.read_beside(incoming)
     packed = incoming.unionByName(archived.join(incoming, list(BRONZE_SLOT), "left_anti"))
 
     def verify(written: DataFrame) -> None:

@@ -4,15 +4,15 @@ All of them can be run again, also after a stop midway, and end in the same tabl
 """
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hyeto.functions.clock import midnight
 from hyeto.operators.cleaning import clean, conform, readings_of, with_calendar
-from hyeto.operators.dedup import keep_last
-from hyeto.operators.labelling import label, with_rain_label
-from hyeto.operators.series import with_next
+from hyeto.operators.labelling import label, merge_labelled
 from hyeto.plans.rebuild import rebuild_gold
 from hyeto.schemas import READING, READING_KEY
 from hyeto.sources.dataset import load, table_path
@@ -39,51 +39,53 @@ def refresh_gold(arrivals: DataFrame, gold_dir: str, work: Workspace) -> DataFra
     # Of the whole history only place_id is read here, which the files are sorted by.
     coverage = gold.read().select("place_id", "date").distinct()
     spans = coverage.withColumns({"first_date": F.col("date"), "last_date": F.col("date")})
-    written = upsert_labelled(gold, work.keep(arrivals), spans, work)
+    update = LabelUpdate(gold, work.keep(arrivals), spans)
+    changes = work.keep(update.changes())
+    update.apply(changes)
+    return changes.drop("date")
 
-    relabelled = ~F.col("rain_next_hour").eqNullSafe(F.col("old_rain_next_hour"))
-    change = F.when(~F.col("was_stored"), "inserted").when(relabelled, "relabelled")
-    return written.select(
-        *READING_KEY, change.alias("change"), "old_rain_next_hour", "rain_next_hour", "rain_label"
-    ).where(F.col("change").isNotNull())
 
-
-def upsert_labelled(
-    table: StoredTable,
-    arrivals: DataFrame,
-    spans: DataFrame,
-    work: Workspace,
-    precedence: Sequence[str] = (),
-) -> DataFrame:
-    """Upsert readings into a labelled table, and relabel the reading before each of them.
+class LabelUpdate:
+    """New readings, one per key, on their way into a labelled table.
 
     ``spans`` are runs of dates, ``first_date`` to ``last_date``, on each of which a ``place_id``
     has stored rows. They tell where the neighbours of an arrival are, however far away, so only
-    those dates are read. Returns the rows written, with ``was_stored`` and ``old_rain_next_hour``.
+    those dates are read.
     """
-    days = work.keep(_days_around(arrivals, spans))
-    stored = table.read(table.partitions_of(days)).join(days, ["place_id", "date"], "left_semi")
-    versions = arrivals.withColumn("arrived", F.lit(True)).unionByName(
-        stored.withColumn("arrived", F.lit(False)), allowMissingColumns=True
-    )
-    # A key has at most two versions: the stored one and the arrival.
-    same_key = Window.partitionBy(*READING_KEY)
-    past = {
-        "was_stored": ~F.min("arrived").over(same_key),
-        "old_rain_next_hour": F.max("rain_next_hour").over(same_key),
-    }
-    merged = keep_last(versions.withColumns(past), READING_KEY, [*precedence, "arrived"])
-    ahead = with_next(merged, {"rain_next_hour": "rain_1h", "next_arrived": "arrived"})
-    affected = work.keep(with_rain_label(ahead.where(F.col("arrived") | F.col("next_arrived"))))
-
-    unchanged = F.col("rain_next_hour").eqNullSafe(F.col("old_rain_next_hour"))
-    written = affected.where(F.col("arrived") | ~unchanged)
-    table.upsert(written.select(*table.schema.names))
-    return written
-
-
-def _days_around(arrivals: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each place's dates with arrivals, and its nearest stored dates before and after them."""
+
+    def __init__(
+        self,
+        table: StoredTable,
+        arrivals: DataFrame,
+        spans: DataFrame,
+        precedence: Sequence[str] = (),
+    ):
+        dates = _dates_around(arrivals, spans).collect()
+        stored = table.read([f"date={day}" for day, _ in dates])
+        self._table = table
+        self._merged = partial(merge_labelled, stored, arrivals, precedence)
+        self._arrival_dates = [day for day, has_arrivals in dates if has_arrivals]
+        self._other_dates = [day for day, has_arrivals in dates if not has_arrivals]
+
+    def changes(self) -> DataFrame:
+        """The labels that the update adds or alters. This can only be evaluated before it."""
+        changed = self._merged().where(F.col("change").isNotNull())
+        labels = ("old_rain_next_hour", "rain_next_hour", "rain_label")
+        return changed.select(*READING_KEY, "change", *labels, "date")
+
+    def apply(self, changes: DataFrame) -> None:
+        """Rewrite the dates that have arrivals or ``changes``, and no others."""
+        dates = list(self._arrival_dates)
+        if self._other_dates:
+            elsewhere = changes.where(F.col("date").isin(self._other_dates))
+            dates += [day for (day,) in elsewhere.select("date").distinct().collect()]
+        if dates:
+            rows = self._merged(in_date_order=True).where(F.col("date").isin(dates))
+            self._table.replace(rows, clustered=True)
+
+
+def _dates_around(arrivals: DataFrame, spans: DataFrame) -> DataFrame:
+    """The dates of the arrivals, and their places' nearest stored dates before and after them."""
     day = F.unix_date("date")
     touched = arrivals.select("place_id", "date", day.alias("first"), day.alias("last")).distinct()
     covered = spans.select(
@@ -101,9 +103,9 @@ def _days_around(arrivals: DataFrame, spans: DataFrame) -> DataFrame:
         touched.unionByName(covered, allowMissingColumns=True)
         .withColumn("around", around)
         .where(F.col("date").isNotNull())
-        .select("place_id", F.explode(F.array_compact("around")).alias("day"))
-        .select("place_id", F.date_from_unix_date("day").alias("date"))
-        .distinct()
+        .select("first", F.explode(F.array_compact("around")).alias("day"))
+        .groupBy(F.date_from_unix_date("day").alias("date"))
+        .agg(F.bool_or(F.col("day") == F.col("first")).alias("has_arrivals"))
     )
 
 
@@ -120,7 +122,7 @@ def backfill_gold(silver: DataFrame, gold_dir: str, first_date: date, last_date:
     successors = (
         silver.where(_from_date(after_range))
         .groupBy("place_id")
-        .agg(F.min("timestamp").alias("timestamp"), F.min_by("rain_1h", "timestamp").alias("rain_1h"))
+        .agg(*(F.min_by(name, "timestamp").alias(name) for name in ("timestamp", "rain_1h")))
     )
     readings = in_range.select(*READING.names).unionByName(successors, allowMissingColumns=True)
     rows = label(readings, in_date_order=True).where(F.col("date") <= last_date)
@@ -132,11 +134,11 @@ def backfill_gold(silver: DataFrame, gold_dir: str, first_date: date, last_date:
 
 def _from_date(day: date) -> Column:
     """Stated for both columns: the date prunes partitions and the timestamp row groups."""
-    return (F.col("date") >= day) & (F.col("timestamp") >= datetime.combine(day, time(), UTC))
+    return (F.col("date") >= day) & (F.col("timestamp") >= midnight(day))
 
 
 def _before_date(day: date) -> Column:
-    return (F.col("date") < day) & (F.col("timestamp") < datetime.combine(day, time(), UTC))
+    return (F.col("date") < day) & (F.col("timestamp") < midnight(day))
 
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:

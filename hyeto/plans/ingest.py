@@ -78,9 +78,11 @@ def fetch_once(places: DataFrame, runs: DataFrame, service: Service, folder: str
     journal = StoredTable(runs.sparkSession, folder, _FETCH, REQUEST_KEY, ("result", "date"))
     run_date = utc_date("started_at")
     both_results = F.explode(F.lit([_PAYLOADS, _FAILURES]))
-    partitions = runs.select(both_results.alias("result"), run_date.alias("date"))
+    partitions = journal.partitions_of(
+        runs.select(both_results.alias("result"), run_date.alias("date"))
+    )
 
-    made = journal.read(journal.partitions_of(partitions))
+    made = journal.read(partitions)
     pending = requests_of(places, runs).join(made, list(REQUEST_KEY), "left_anti")
     result = F.when(F.col("outcome") == "ok", _PAYLOADS).otherwise(_FAILURES)
     # No shuffle follows the fetch: a repeated task gets other answers, and must replace its own
@@ -88,7 +90,7 @@ def fetch_once(places: DataFrame, runs: DataFrame, service: Service, folder: str
     journal.append(
         fetch(pending, service).withColumns({"result": result, "date": run_date}), clustered=True
     )
-    return journal.read(journal.partitions_of(partitions)).join(runs, "run_id", "left_semi")
+    return journal.read(partitions).join(runs, "run_id", "left_semi")
 
 
 def deliveries_of(fetches: DataFrame) -> DataFrame:

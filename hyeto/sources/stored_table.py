@@ -33,9 +33,10 @@ def shard_of(key: str) -> Column:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path`` with one row per ``key``. A key always falls into the same partition.
+    """A table at ``path`` whose rows are identified by ``key`` and sorted by it within each file.
 
-    Partitions are named by their folder below the table, such as ``date=2025-10-04``.
+    A key always falls into the same partition. Partitions are named by their folder below the
+    table, such as ``date=2025-10-04``.
     """
 
     spark: SparkSession
@@ -46,31 +47,34 @@ class StoredTable:
     file_format: str = "parquet"
 
     def partitions(self) -> list[str]:
-        """The stored partitions of the first level, in order."""
-        return [name for name in folders.entries(self.spark, self.path) if "=" in name]
+        """The stored partitions, in order."""
+        return self._partitions_below(self.path)
 
     def is_new(self) -> bool:
-        return not self.partitions()
+        return not any("=" in name for name in folders.entries(self.spark, self.path))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The stored partitions that ``rows`` fall into."""
-        if self.is_new():
-            return []
-        levels = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by)
-        names = rows.select(*self.partition_by).distinct().select(F.concat_ws("/", *levels))
-        return self._existing(sorted(name for (name,) in names.collect()))
+        """The partitions that ``rows`` fall into, stored or not."""
+        return sorted(
+            "/".join(f"{name}={value}" for name, value in row.asDict().items())
+            for row in rows.select(*self.partition_by).distinct().collect()
+        )
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The whole table, or the given stored partitions without listing the others."""
+        """The whole table, or those of ``partitions`` that exist, without listing the others."""
         if partitions is None:
             paths = [] if self.is_new() else [self.path]
         else:
-            paths = [f"{self.path}/{name}" for name in partitions]
+            paths = [f"{self.path}/{name}" for name in self._existing(partitions)]
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(1).select(*nulls).limit(0)
         return self._load(self.path, paths)
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into."""
+        return self.read([] if self.recovered().is_new() else self.partitions_of(rows))
+
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace the whole table. ``clustered`` rows are written without another shuffle."""
         self._writer(rows, clustered).save(
@@ -80,19 +84,22 @@ class StoredTable:
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         self._writer(rows, clustered).save(self.path, mode="append")
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Append the rows, one per key, whose key is not stored yet. Nothing is rewritten."""
-        stored = self.recovered().read(self.partitions_of(rows)).alias("stored")
-        same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in self.key]
-        self.append(rows.alias("new").join(stored, same_key, "left_anti"))
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored yet."""
+        return rows.join(self.read_beside(rows), list(self.key), "left_anti")
 
-    def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> None:
-        """Merge rows into their partitions.
+    def upsert(
+        self,
+        rows: DataFrame,
+        precedence: Sequence[str] = (),
+        partitions: Sequence[str] | None = None,
+    ) -> None:
+        """Merge rows into their partitions. Naming those ``partitions`` spares a pass over rows.
 
         Per key the greatest ``precedence`` wins, and on a tie the new row. Precedence columns
         that the table does not store rank the stored row lowest.
         """
-        stored = self.recovered().read(self.partitions_of(rows))
+        stored = self.read_beside(rows) if partitions is None else self.recovered().read(partitions)
         both = rows.withColumn("_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
         self.replace(keep_last(both, self.key, [*precedence, "_new"]))
 
@@ -115,15 +122,13 @@ class StoredTable:
 
         stage = f"{self.path}/{_STAGING}/{uuid.uuid4().hex}"
         self._writer(rows, clustered).save(stage)
-        staged = self._load(stage, [stage])
         if verify is not None:
-            verify(staged)
+            verify(self._load(stage, [stage]))
         folders.touch(self.spark, f"{stage}/{_READY}")
-        self._overwrite_partitions(staged, clustered=True)
-        for name in self._existing(partitions):
-            if not folders.exists(self.spark, f"{stage}/{name}"):
-                nothing = self.read([]).drop(*self.partition_by)
-                nothing.write.save(f"{self.path}/{name}", self.file_format, mode="overwrite")
+        published = self._publish(stage)
+        for name in self._existing(sorted(set(partitions) - set(published))):
+            nothing = self.read([]).drop(*self.partition_by)
+            nothing.write.save(f"{self.path}/{name}", self.file_format, mode="overwrite")
 
         # The marker goes first, so that a half-removed stage is never published again.
         for made_here in (f"{stage}/{_READY}", stage):
@@ -134,14 +139,36 @@ class StoredTable:
         """This table, after finishing any publication that an earlier writer left half done."""
         for name in folders.entries(self.spark, f"{self.path}/{_STAGING}"):
             stage = f"{self.path}/{_STAGING}/{name}"
-            markers = folders.entries(self.spark, stage)
+            markers = set(folders.entries(self.spark, stage))
             if _READY in markers and _PUBLISHED not in markers:
-                self._overwrite_partitions(self._load(stage, [stage]), clustered=True)
+                self._publish(stage)
                 folders.touch(self.spark, f"{stage}/{_PUBLISHED}")
         return self
 
+    def _publish(self, stage: str) -> list[str]:
+        """New partitions are moved in. Stored ones get a copy, so the stage outlasts a stop."""
+        staged = self._partitions_below(stage)
+        stored = self._existing(staged)
+        if stored:
+            replacements = self._load(stage, [f"{stage}/{name}" for name in stored])
+            self._overwrite_partitions(replacements, clustered=True)
+        for name in sorted(set(staged) - set(stored)):
+            folders.move(self.spark, f"{stage}/{name}", f"{self.path}/{name}")
+        return staged
+
+    def _partitions_below(self, root: str) -> list[str]:
+        found = [root]
+        for column in self.partition_by:
+            found = [
+                f"{parent}/{name}"
+                for parent in found
+                for name in folders.entries(self.spark, parent)
+                if name.startswith(f"{column}=")
+            ]
+        return sorted(path.removeprefix(f"{root}/") for path in found)
+
     def _existing(self, partitions: Sequence[str]) -> list[str]:
-        return [name for name in partitions if folders.exists(self.spark, f"{self.path}/{name}")]
+        return folders.existing(self.spark, self.path, partitions)
 
     def _load(self, root: str, paths: list[str]) -> DataFrame:
         rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=root)

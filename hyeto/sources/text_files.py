@@ -1,5 +1,8 @@
 """Small text files as rows."""
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,20 +20,17 @@ def read_whole_files(spark: SparkSession, paths: list[str], skip: str | None = N
     files, so those are taken from its listing and have no ``modified_at``.
     """
     scan = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    wanted = ~F.col("uri").rlike(skip) if skip else F.lit(True)
+    uris = [uri for uri in scan.inputFiles() if not (skip and re.search(skip, uri))]
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     filled = scan.select(
-        _plain_uri(F.col("_metadata.file_path")).alias("uri"),
+        _plain_uri("_metadata.file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("body"),
     )
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    return (
-        listed.select(_plain_uri(F.col("uri")).alias("uri"))
-        .where(wanted)
-        .join(filled.where(wanted), "uri", "left")
-        .fillna({"body": ""})
-    )
+    if skip:
+        filled = filled.where(~F.col("uri").rlike(skip))
+    return listed.select(_plain_uri("uri")).join(filled, "uri", "left").fillna({"body": ""})
 
 
-def _plain_uri(uri: Column) -> Column:
-    return F.regexp_replace(uri, r"^(\w+):///", "$1:/")
+def _plain_uri(column: str) -> Column:
+    return F.regexp_replace(column, r"^(\w+):///", "$1:/").alias("uri")

@@ -1,17 +1,18 @@
 """Alerts that are raised, extended, joined and withdrawn as rows arrive."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hyeto.functions.clock import HOUR, utc_date
-from hyeto.operators.cleaning import readings_of, with_calendar
+from hyeto.operators.cleaning import fields_behind, readings_of, with_calendar
 from hyeto.operators.spans import is_within, merge_spans, spans_of
-from hyeto.schemas import DATE, DOUBLE, INT, LONG, READING_KEY, REQUEST_KEY, STRING, TIMESTAMP, struct
+from hyeto.schemas import DATE, DOUBLE, INT, LONG, READING_KEY, STRING, TIMESTAMP, struct
 from hyeto.sources.service import is_accepted
 from hyeto.sources.stored_table import StoredTable
+from hyeto.streaming.recount import recount
 from hyeto.streaming.runner import follow, replay
 from hyeto.workspace import Workspace
 
@@ -29,9 +30,8 @@ _EPISODES = struct(
     peak_rain=DOUBLE,
     date=DATE,
 )
-_ANSWERS = struct(
-    window_start=TIMESTAMP, run_id=LONG, catalog_id=LONG, attempt=INT, http_status=INT, date=DATE
-)
+_ANSWER = struct(run_id=LONG, catalog_id=LONG, attempt=INT, http_status=INT)
+_ANSWERS_BY_WINDOW = struct(_ANSWER, window_start=TIMESTAMP, date=DATE)
 _BURSTS = struct(
     window_start=TIMESTAMP,
     answers=LONG,
@@ -61,37 +61,38 @@ def update_heavy_rain_alerts(records: DataFrame, folder: str) -> None:
     Only the episodes that a batch touches are counted again, from a table of the heavy readings.
     """
     spark = records.sparkSession
-    seen = StoredTable(spark, f"{folder}/seen", _HEAVY_READINGS, (*READING_KEY, "rain_1h"))
+    seen = StoredTable(spark, f"{folder}/seen", _HEAVY_READINGS, key=())
     alerts = episodes_table(spark, folder).recovered()
     heavy = with_calendar(readings_of(records).where(F.col("rain_1h") >= HEAVY_RAIN_MM))
+    seen.append(heavy)
 
     with Workspace(spark, "batch") as work:
-        heavy = work.keep(heavy.select(*_HEAVY_READINGS.names).distinct())
-        seen.insert_new(heavy)
-        episode_days = work.keep(_episodes_reached(heavy, alerts.read()))
-        place_day = ["place_id", "date"]
+        reached = work.keep(_episodes_reached(heavy, alerts.read()))
+        partitions = alerts.partitions_of(reached)
+        place_day, first, last = ["place_id", "date"], F.col("first"), F.col("last")
         recounted = (
-            seen.read(seen.partitions_of(episode_days))
-            .join(episode_days, place_day)
-            .where(F.col("timestamp").between(F.col("first"), F.col("last")))
-            .groupBy("place_id", F.col("first").alias("started_at"), F.col("last").alias("ended_at"))
-            .agg(F.count_distinct("timestamp").alias("readings"), F.max("rain_1h").alias("peak_rain"))
+            seen.read(partitions)
+            .join(reached, place_day)
+            .where(F.col("timestamp").between(first, last))
+            .groupBy("place_id", first.alias("started_at"), last.alias("ended_at"))
+            .agg(
+                F.count_distinct("timestamp").alias("readings"),
+                F.max("rain_1h").alias("peak_rain"),
+            )
             .withColumn("date", utc_date("started_at"))
         )
-        partitions = alerts.partitions_of(episode_days)
         stored = alerts.read(partitions)
-        absorbed = [stored[name] == episode_days[name] for name in place_day]
-        absorbed.append(F.col("started_at").between(F.col("first"), F.col("last")))
-        untouched = stored.join(episode_days, absorbed, "left_anti")
+        absorbed = [stored[name] == reached[name] for name in place_day]
+        absorbed.append(F.col("started_at").between(first, last))
+        untouched = stored.join(reached, absorbed, "left_anti")
         alerts.replace(untouched.unionByName(recounted), partitions)
 
 
 def _episodes_reached(heavy: DataFrame, alerts: DataFrame) -> DataFrame:
     """The episodes, ``first`` to ``last``, that new readings now belong to, once per ``date``."""
-    earliest = heavy.agg(F.min("timestamp")).scalar()
-    in_reach = alerts.where(is_within("ended_at", earliest, EPISODE_GAP))
+    reach = heavy.agg(F.min("timestamp") - timedelta(seconds=EPISODE_GAP)).scalar()
     arrived = spans_of(heavy, "place_id", "timestamp", EPISODE_GAP).withColumn("new", F.lit(True))
-    spans = arrived.unionByName(in_reach, allowMissingColumns=True)
+    spans = arrived.unionByName(alerts.where(F.col("ended_at") >= reach), allowMissingColumns=True)
     days = F.sequence(*(F.unix_date(utc_date(end)) for end in ("started_at", "ended_at")))
     return (
         merge_spans(spans, "place_id", EPISODE_GAP, F.bool_or("new").alias("new"))
@@ -112,18 +113,17 @@ def update_fetch_error_alerts(responses: DataFrame, folder: str) -> None:
     Late answers can also withdraw an alert. No text of an answer is stored, so no URL or key is.
     """
     spark = responses.sparkSession
-    seen = StoredTable(spark, f"{folder}/seen", _ANSWERS, ("window_start", *REQUEST_KEY, "attempt"))
-    answers = (
-        responses.withColumn("window_start", F.window("responded_at", "10 minutes", "5 minutes").start)
-        .withColumn("date", utc_date("window_start"))
-        .select(*_ANSWERS.names)
-    )
-    seen.insert_new(answers.distinct())
+    window = F.window("responded_at", "10 minutes", "5 minutes")
+    answers = responses.select(*_ANSWER.names, window.start.alias("window_start"))
+    dated = answers.withColumn("date", utc_date("window_start"))
+    seen = StoredTable(spark, f"{folder}/seen", _ANSWERS_BY_WINDOW, key=())
+    recount(dated, "window_start", seen, bursts_table(spark, folder), _bursts)
 
+
+def _bursts(answers: DataFrame) -> DataFrame:
     status = F.col("http_status")
-    partitions = seen.partitions_of(answers)
-    windows = (
-        seen.read(partitions)
+    return (
+        answers.distinct()
         .groupBy("date", "window_start")
         .agg(
             F.count("*").alias("answers"),
@@ -132,9 +132,8 @@ def update_fetch_error_alerts(responses: DataFrame, folder: str) -> None:
             F.count_if(status == 401).alias("refused"),
             F.count_if(status.isNull()).alias("no_connection"),
         )
+        .where((F.col("answers") >= MIN_ANSWERS) & (2 * F.col("failed") > F.col("answers")))
     )
-    is_burst = (F.col("answers") >= MIN_ANSWERS) & (2 * F.col("failed") > F.col("answers"))
-    bursts_table(spark, folder).replace(windows.where(is_burst), partitions)
 
 
 def activity_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -163,11 +162,12 @@ def update_silence_alerts(records: DataFrame, folder: str) -> None:
     now = spans.agg(F.max("ended_at")).scalar()
     resumed_at = F.lead("started_at").over(Window.partitionBy("catalog_id").orderBy("started_at"))
     overdue = ~is_within("silent_since", now, MAX_SILENCE)
+    alert = F.when(F.col("resumed_at").isNotNull(), "closed").when(overdue, "open")
     stretches = (
         merge_spans(spans, "catalog_id", MAX_SILENCE)
         .withColumnRenamed("ended_at", "silent_since")
         .withColumn("resumed_at", resumed_at)
-        .withColumn("alert", F.when(F.col("resumed_at").isNotNull(), "closed").when(overdue, "open"))
+        .withColumn("alert", alert)
         .withColumn("date", F.coalesce(utc_date("resumed_at"), F.lit(date.max)))
     )
     table.replace(stretches, partitions)
@@ -182,7 +182,8 @@ def silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_heavy_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes of heavy rain after the data set's bronze records have arrived."""
     work = Workspace(spark, "stream-heavy-rain")
-    records = replay(spark, data_dir, "bronze_readings", work)
+    columns = fields_behind(*READING_KEY, "rain_1h")
+    records = replay(spark, data_dir, "bronze_readings", work, columns)
     follow(records, partial(update_heavy_rain_alerts, folder=work.root), work.path("checkpoint"))
     return episodes_table(spark, work.root).read().drop("date")
 
@@ -190,7 +191,7 @@ def stream_heavy_rain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of failures, such as rate limits, after the recorded answers have arrived."""
     work = Workspace(spark, "stream-errors")
-    responses = replay(spark, data_dir, "api_responses", work)
+    responses = replay(spark, data_dir, "api_responses", work, [*_ANSWER.names, "responded_at"])
     follow(responses, partial(update_fetch_error_alerts, folder=work.root), work.path("checkpoint"))
     return bursts_table(spark, work.root).read().drop("date")
 
@@ -198,6 +199,6 @@ def stream_fetch_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of polled places after the data set's bronze records have arrived."""
     work = Workspace(spark, "stream-silence")
-    records = replay(spark, data_dir, "bronze_readings", work)
+    records = replay(spark, data_dir, "bronze_readings", work, ["catalog_id", "fetched_at"])
     follow(records, partial(update_silence_alerts, folder=work.root), work.path("checkpoint"))
     return silence_alerts(spark, work.root)

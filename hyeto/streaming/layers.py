@@ -7,12 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hyeto.functions.clock import DAY, utc_date
 from hyeto.models.examples import examples_of
-from hyeto.models.training import default_classifier, fit, save, with_rain_probability
-from hyeto.operators.cleaning import clean, parse_payloads, readings_of, with_calendar
+from hyeto.models.training import condense, fit_classifier, save, with_rain_probability
+from hyeto.operators.cleaning import clean, fields_behind, parse_payloads, readings_of
 from hyeto.operators.dedup import last_values
 from hyeto.operators.spans import merge_spans, spans_of
-from hyeto.plans.incremental import upsert_labelled
-from hyeto.schemas import BRONZE_SLOT, DATE, DOUBLE, INT, LONG, READING_KEY, STRING, TIMESTAMP, struct
+from hyeto.plans.incremental import LabelUpdate
+from hyeto.schemas import (
+    BRONZE_SLOT,
+    DATE,
+    DOUBLE,
+    INT,
+    LONG,
+    MEASURES,
+    READING_KEY,
+    STRING,
+    TIMESTAMP,
+    struct,
+)
 from hyeto.sources.bronze import read_bronze, restore_bronze, watch_bronze
 from hyeto.sources.dataset import load
 from hyeto.sources.layers import silver_table
@@ -30,7 +41,8 @@ def add_to_silver(files: DataFrame, silver_dir: str) -> None:
     """Clean raw files and append the readings that silver does not have yet."""
     with Workspace(files.sparkSession, "batch") as work:
         readings = work.keep(clean(parse_payloads(files), precedence=BRONZE_SLOT))
-        silver_table(files.sparkSession, silver_dir).insert_new(readings)
+        silver = silver_table(files.sparkSession, silver_dir)
+        silver.append(silver.unseen(readings))
 
 
 def labels_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -54,7 +66,8 @@ def update_labels(records: DataFrame, folder: str) -> None:
     with Workspace(spark, "batch") as work:
         arrivals = work.keep(latest.withColumn("date", utc_date("timestamp")))
         labels = labels_table(spark, folder).recovered()
-        upsert_labelled(labels, arrivals, stretches.withColumns(dates), work, ["record_id"])
+        update = LabelUpdate(labels, arrivals, stretches.withColumns(dates), ["record_id"])
+        update.apply(update.changes())
         extended = stretches.union(spans_of(arrivals, "place_id", "timestamp", DAY))
         merged = merge_spans(extended, "place_id", DAY)
         coverage.replace(merged.withColumn("shard", shard_of("place_id")))
@@ -66,8 +79,10 @@ def scores_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def add_scores(records: DataFrame, folder: str, model: PipelineModel) -> None:
     """Append the probability of coming rain for each record that has not been scored yet."""
-    scored = with_rain_probability(with_calendar(readings_of(records, ["record_id"])), model)
-    scores_table(records.sparkSession, folder).insert_new(scored.select(*_SCORES.names).distinct())
+    scores = scores_table(records.sparkSession, folder)
+    readings = readings_of(records, ["record_id"]).select(*_RECORD.names, *MEASURES).distinct()
+    unscored = scores.unseen(readings.withColumn("date", utc_date("timestamp")))
+    scores.append(with_rain_probability(unscored, model))
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +98,8 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain labels after the data set's bronze records have arrived as a stream."""
     work = Workspace(spark, "stream-labels")
-    records = replay(spark, data_dir, "bronze_readings", work)
+    columns = ["record_id", *fields_behind(*READING_KEY, "rain_1h")]
+    records = replay(spark, data_dir, "bronze_readings", work, columns)
     follow(records, partial(update_labels, folder=work.root), work.path("checkpoint"))
     return labels_table(spark, work.root).read().drop("record_id", "date")
 
@@ -91,9 +107,11 @@ def stream_gold_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rain_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving bronze record, scored by a classifier trained beforehand on silver."""
     work = Workspace(spark, "stream-scores")
-    examples = work.keep(examples_of(load(spark, data_dir, "silver_readings")))
-    save(fit(examples, default_classifier()), work.path("model"))
+    cells = work.keep(condense(examples_of(load(spark, data_dir, "silver_readings"))))
+    save(fit_classifier(cells), work.path("model"))
 
+    columns = ["record_id", *fields_behind(*READING_KEY, *MEASURES)]
+    records = replay(spark, data_dir, "bronze_readings", work, columns)
     score = partial(add_scores, folder=work.root, model=PipelineModel.load(work.path("model")))
-    follow(replay(spark, data_dir, "bronze_readings", work), score, work.path("checkpoint"))
+    follow(records, score, work.path("checkpoint"))
     return scores_table(spark, work.root).read().drop("date")

@@ -5,17 +5,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyeto.functions.clock import HOUR, period_number, period_start, utc_date
+from hyeto.functions.clock import start_of_hour, utc_date
 from hyeto.functions.measures import is_wet
-from hyeto.operators.cleaning import readings_of
+from hyeto.operators.cleaning import fields_behind, readings_of
 from hyeto.schemas import DATE, DOUBLE, INT, LONG, MEASURED, READING_KEY, STRING, TIMESTAMP, struct
 from hyeto.sources.dataset import load
 from hyeto.sources.stored_table import StoredTable, shard_of
+from hyeto.streaming.recount import recount
 from hyeto.streaming.runner import follow, replay
 from hyeto.workspace import Workspace
 
-_CONDITIONS = struct(struct(place_id=LONG, timestamp=TIMESTAMP, record_id=LONG), MEASURED, shard=INT)
-_SEEN_RAIN = struct(timestamp=TIMESTAMP, place_id=LONG, country=STRING, rain_1h=DOUBLE, date=DATE)
+_CONDITIONS = struct(
+    struct(place_id=LONG, timestamp=TIMESTAMP, record_id=LONG), MEASURED, shard=INT
+)
+_SEEN_RAIN = struct(
+    hour_start=TIMESTAMP,
+    country=STRING,
+    place_id=LONG,
+    timestamp=TIMESTAMP,
+    rain_1h=DOUBLE,
+    date=DATE,
+)
 _HOURLY_RAIN = struct(
     country=STRING,
     hour_start=TIMESTAMP,
@@ -33,7 +43,8 @@ def conditions_table(spark: SparkSession, folder: str) -> StoredTable:
 def update_conditions(records: DataFrame, folder: str) -> None:
     """Keep each place's newest reading; a stale payload never overwrites a newer one."""
     readings = readings_of(records, ["record_id"]).withColumn("shard", shard_of("place_id"))
-    conditions_table(records.sparkSession, folder).upsert(readings, ["timestamp", "record_id"])
+    table = conditions_table(records.sparkSession, folder).recovered()
+    table.upsert(readings, ["timestamp", "record_id"], table.partitions())
 
 
 def hourly_rain_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -41,45 +52,34 @@ def hourly_rain_table(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def update_hourly_rain(records: DataFrame, folder: str, places: DataFrame) -> None:
-    """Count readings per catalogue country and hour again, for the hours that a batch touches.
-
-    Counts come from a table of the distinct amounts seen so far, so repeats change nothing.
-    """
+    """Keep the number of readings and of wet ones per catalogue country and hour."""
     spark = records.sparkSession
-    seen = StoredTable(spark, f"{folder}/seen", _SEEN_RAIN, _SEEN_RAIN.names[:-1])
     countries = places.select(F.col("id").alias("catalog_id"), "country")
-    readings = readings_of(records, ["catalog_id"]).drop("country")
-    hour = period_start(period_number("timestamp", HOUR), HOUR)
-
-    with Workspace(spark, "batch") as work:
-        amounts = work.keep(
-            readings.join(countries, "catalog_id", "left")
-            .withColumn("date", utc_date("timestamp"))
-            .select(*_SEEN_RAIN.names)
-            .distinct()
-        )
-        seen.insert_new(amounts)
-        touched = amounts.select(hour.alias("hour_start")).distinct()
-        counts = (
-            seen.read(seen.partitions_of(amounts))
-            .withColumn("hour_start", hour)
-            .join(touched, "hour_start", "left_semi")
-            .groupBy("date", "hour_start", "country", *READING_KEY)
-            .agg(F.max("rain_1h").alias("rain_1h"))
-            .groupBy("date", "hour_start", "country")
-            .agg(
-                F.count("*").alias("readings"),
-                F.count_if(is_wet()).alias("wet_readings"),
-                F.max("rain_1h").alias("peak_rain"),
-            )
-        )
-        hourly_rain_table(spark, folder).upsert(work.keep(counts))
+    amounts = (
+        readings_of(records, ["catalog_id"])
+        .drop("country")
+        .join(countries, "catalog_id", "left")
+        .withColumns({"hour_start": start_of_hour("timestamp"), "date": utc_date("timestamp")})
+    )
+    seen = StoredTable(spark, f"{folder}/seen", _SEEN_RAIN, key=())
+    recount(amounts, "hour_start", seen, hourly_rain_table(spark, folder), _count_readings)
+
+
+def _count_readings(amounts: DataFrame) -> DataFrame:
+    group = ("date", "hour_start", "country")
+    readings = amounts.groupBy(*group, *READING_KEY).agg(F.max("rain_1h").alias("rain_1h"))
+    return readings.groupBy(*group).agg(
+        F.count("*").alias("readings"),
+        F.count_if(is_wet()).alias("wet_readings"),
+        F.max("rain_1h").alias("peak_rain"),
+    )
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading per place after the data set's bronze records have arrived."""
     work = Workspace(spark, "stream-conditions")
-    records = replay(spark, data_dir, "bronze_readings", work)
+    columns = ["record_id", *fields_behind(*READING_KEY, *MEASURED.names)]
+    records = replay(spark, data_dir, "bronze_readings", work, columns)
     follow(records, partial(update_conditions, folder=work.root), work.path("checkpoint"))
     return conditions_table(spark, work.root).read().drop("shard")
 
@@ -87,6 +87,8 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rain counts per country after the data set's bronze records have arrived."""
     work = Workspace(spark, "stream-hourly")
+    columns = ["catalog_id", *fields_behind(*READING_KEY, "rain_1h")]
+    records = replay(spark, data_dir, "bronze_readings", work, columns)
     update = partial(update_hourly_rain, folder=work.root, places=load(spark, data_dir, "places"))
-    follow(replay(spark, data_dir, "bronze_readings", work), update, work.path("checkpoint"))
+    follow(records, update, work.path("checkpoint"))
     return hourly_rain_table(spark, work.root).read().drop("date")

@@ -1,10 +1,11 @@
 """Running a batch function over a stream."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hyeto import folders
 from hyeto.sources.dataset import TABLES, load, table_path
 from hyeto.workspace import Workspace
 
@@ -38,16 +39,20 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, work: Workspace) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, table: str, work: Workspace, columns: Sequence[str] = ("*",)
+) -> DataFrame:
     """A stored table as a stream of a few batches, to build a job's state from history.
 
-    A table of too few files to make up the batches is first cut into more.
+    If the table has too few files to make up the batches, its ``columns`` are first cut into more,
+    which then arrive in the table's own order.
     """
     rows, folder = load(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < REPLAY_BATCHES:
         folder = work.path(table)
         rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * _FILES_PER_REPLAY_BATCH))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        folders.date_in_name_order(spark, folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
     return watch_table(spark, folder, table, files_per_replay_batch(rows))
 

@@ -123,7 +123,7 @@ def test_each_place_learns_only_from_itself(spark, work):
         for place in (0, 1)
         for hour in range(12 * 24)
     ]
-    scored = per_place.train_place_models(readings(spark, rows), work.path("models"), work)
+    scored = per_place.train_place_models(readings(spark, rows), work.path("models"))
     outcomes = rows_of(scored, "rain_label", "rain_probability")
     assert all(p > 0.9 if label == "rain" else p < 0.1 for label, p in outcomes)
     assert rows_of(spark.read.parquet(work.path("models")), "place_id") == [(0,), (1,)]
@@ -132,7 +132,7 @@ def test_each_place_learns_only_from_itself(spark, work):
 def test_models_stay_defined_without_any_history(spark, work):
     rows = readings(spark, [reading(1, 0), reading(1, HOUR)])
     classified = forecasts.train_classifier(rows, work.path("classifier"), work)
-    by_place = per_place.train_place_models(rows, work.path("models"), work)
+    by_place = per_place.train_place_models(rows, work.path("models"))
     for scored in (classified, by_place):
         assert rows_of(scored, "rain_probability") == [(0.5,)]
     assert forecasts.train_amount_model(rows, work.path("amount"), work).first().predicted_rain >= 0

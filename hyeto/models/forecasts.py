@@ -15,11 +15,11 @@ from hyeto.models.training import (
     fit_regression,
     known_before,
     save,
-    side_by_side,
     with_rain_probability,
 )
 from hyeto.operators.labelling import with_rain_label
 from hyeto.schemas import DATE, DOUBLE, LONG, READING_KEY, STRING, TIMESTAMP, struct
+from hyeto.session import side_by_side
 from hyeto.sources.dataset import load
 from hyeto.workspace import Workspace
 
@@ -86,7 +86,7 @@ def backtest(readings: DataFrame, report_dir: str, work: Workspace) -> DataFrame
             {"train_examples": F.lit(size).cast(LONG), "baseline_probability": F.lit(rainy / size)}
         )
 
-    days = [day for day in side_by_side(spark, replay, test_dates) if day is not None]
+    days = [day for day in side_by_side(spark, replay, zip(test_dates)) if day is not None]
     if not days:
         return spark.createDataFrame([], _BACKTEST)
     together = with_rain_label(reduce(DataFrame.union, days)).withColumnRenamed("date", "test_date")

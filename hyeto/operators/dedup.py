@@ -20,7 +20,9 @@ def keep_last(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] =
     Without a precedence all other columns decide, so the survivor never depends on row order.
     """
     deciding = precedence or [name for name in rows.columns if name not in keys] or keys
-    return top_rows(rows, keys, [F.desc_nulls_last(name) for name in deciding], 1).drop("rank")
+    # Keys run from coarse to fine, and a sort is fastest when its first column tells rows apart.
+    finest_first = keys[::-1]
+    return top_rows(rows, finest_first, list(map(F.desc_nulls_last, deciding)), 1).drop("rank")
 
 
 def last_values(

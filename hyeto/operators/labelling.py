@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hyeto.functions.clock import HOUR
+from hyeto.functions.clock import HOUR, utc_hour
 from hyeto.functions.measures import is_wet, rain_label
-from hyeto.operators.cleaning import conform
+from hyeto.functions.names import sanitize
 from hyeto.operators.series import (
     PLACE_DAY,
     days_with_successor,
@@ -46,7 +46,9 @@ def label(
     leaves it out instead. ``rain_next_hour`` gives the label away and must not be a feature.
     """
     ahead = with_next_rain(require(readings, *READING_KEY), in_date_order=in_date_order)
-    labelled = conform(with_rain_label(ahead))
+    # The date is not derived again: that would hide the rows' order, and cost the writer a sort.
+    stored_form = {"place_name": sanitize("place_name"), "hour": utc_hour("timestamp")}
+    labelled = with_rain_label(ahead).withColumns(stored_form)
     needed = "rain_next_hour" if drop_unlabelled else "rain_label"
     return require(labelled, needed).select(*GOLD.names)
 

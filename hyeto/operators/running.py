@@ -1,6 +1,6 @@
 """Running totals in two levels: within blocks, plus what the blocks before add up to."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,9 +34,12 @@ def with_running_total(
 
 
 def with_totals_so_far(
-    periods: DataFrame, time: str, merges: Mapping[str, Callable[[str], Column]]
+    periods: DataFrame,
+    time: str,
+    merges: Mapping[str, Callable[[str], Column]],
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
-    """For one row per date or hour, add ``<column>_so_far``: its merge with all earlier rows.
+    """For one row per date, hour or run, add ``<column>_so_far``: its merge with all earlier rows.
 
     ``merges`` maps columns to aggregates that can be applied to their own results, such as a sum
     or a union of sketches. Each year is handled by itself and gets the totals of the years before.
@@ -51,7 +54,7 @@ def with_totals_so_far(
         .where(F.col("_year") > F.col("_from"))
         .drop("_from", "_until")
     )
-    so_far = Window.partitionBy("_year").orderBy(F.asc_nulls_first(time))
+    so_far = Window.partitionBy("_year").orderBy(F.asc_nulls_first(time), *then_by)
     return (
         rows.unionByName(carried, allowMissingColumns=True)
         .withColumns({f"{name}_so_far": merge(name).over(so_far) for name, merge in merges.items()})

@@ -7,18 +7,35 @@ request that is in the journal is never made again, which is what makes a restar
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyeto.functions.clock import ingest_keys, utc_date
-from hyeto.functions.json_text import one_line
-from hyeto.functions.names import slug
+from hyeto.functions.clock import utc_date
 from hyeto.operators.cleaning import parse_payloads
-from hyeto.operators.schedule import repeat_for
-from hyeto.schemas import BRONZE_SLOT, DATE, LONG, REQUEST_KEY, STRING, struct
-from hyeto.sources.bronze import ORIGIN, bronze_table, restore_bronze, with_folders
+from hyeto.operators.fetches import (
+    deliveries_of,
+    failures_of,
+    fetch,
+    fetches_on_record,
+    requests_of,
+    summarise_runs,
+)
+from hyeto.schemas import (
+    BRONZE_SLOT,
+    DATE,
+    DOUBLE,
+    INT,
+    LONG,
+    ORIGIN,
+    REQUEST_KEY,
+    STRING,
+    TIMESTAMP,
+    struct,
+)
+from hyeto.session import side_by_side
+from hyeto.sources.bronze import bronze_table, restore_bronze, with_folders
 from hyeto.sources.dataset import load
-from hyeto.sources.service import ANSWER, RecordedService, Service, is_accepted
+from hyeto.sources.service import ANSWER, RecordedService, Service
 from hyeto.sources.stored_table import StoredTable
 from hyeto.workspace import Workspace
 
@@ -27,11 +44,17 @@ log = logging.getLogger(__name__)
 # The journal and the reports lie here below bronze, where readers of payloads do not look.
 LOG_FOLDER = "_ingest"
 
-_FETCH = struct(
-    struct(run_id=LONG, catalog_id=LONG, slug=STRING),
-    ANSWER,
-    outcome=STRING,
-    result=STRING,
+_REQUEST = struct(run_id=LONG, catalog_id=LONG, slug=STRING)
+_FETCH = struct(_REQUEST, ANSWER, outcome=STRING, result=STRING, date=DATE)
+_FAILED_PLACE = struct(_REQUEST, attempts=INT, http_status=INT, reason=STRING, date=DATE)
+_TALLY = struct(
+    run_id=LONG,
+    started_at=TIMESTAMP,
+    successful=LONG,
+    total=LONG,
+    attempts=LONG,
+    recovered=LONG,
+    success_ratio=DOUBLE,
     date=DATE,
 )
 _PAYLOADS = "payloads"
@@ -44,32 +67,6 @@ def new_run(spark: SparkSession, started_at: datetime) -> DataFrame:
     return spark.range(1).select(F.unix_seconds(start).alias("run_id"), start.alias("started_at"))
 
 
-def requests_of(places: DataFrame, runs: DataFrame) -> DataFrame:
-    """One request per run and place."""
-    asked = places.select(F.col("id").alias("catalog_id"), slug("name").alias("slug"), "lat", "lon")
-    return repeat_for(asked, "catalog_id", runs.select("run_id", "started_at"))
-
-
-def fetch(requests: DataFrame, service: Service) -> DataFrame:
-    """Each request with its ``outcome`` and, where that is ``ok``, its ``body`` on one line.
-
-    No other text of the service is kept, since an error page can echo the request and its key.
-    """
-    outcome = (
-        F.when(F.col("is_json"), "ok")
-        .when(is_accepted(), "not_json")
-        .when(F.col("http_status").isNotNull(), "http_error")
-        .otherwise("request_error")
-    )
-    body = F.when(F.col("is_json"), one_line(F.col("body")))
-    return service.answer(requests).withColumns({"outcome": outcome, "body": body}).drop("is_json")
-
-
-def is_success() -> Column:
-    """Whether a fetch can be landed: it has a payload, and its place a name to file it under."""
-    return (F.col("outcome") == "ok") & F.col("slug").isNotNull()
-
-
 def fetch_once(places: DataFrame, runs: DataFrame, service: Service, folder: str) -> DataFrame:
     """Make the requests that the journal in ``folder`` lacks, and return all fetches of ``runs``.
 
@@ -93,38 +90,6 @@ def fetch_once(places: DataFrame, runs: DataFrame, service: Service, folder: str
     return journal.read(partitions).join(runs, "run_id", "left_semi")
 
 
-def deliveries_of(fetches: DataFrame) -> DataFrame:
-    """The successful fetches, each with the bronze slot of the hour in which it was answered."""
-    origin = {"responded_micros": F.unix_micros("responded_at")}
-    slotted = fetches.where(is_success()).withColumns(ingest_keys("responded_at") | origin)
-    return slotted.select(*BRONZE_SLOT, *ORIGIN, "body")
-
-
-def failures_of(fetches: DataFrame) -> DataFrame:
-    """The fetches that land nothing, with the ``reason``: their outcome, or ``no_name``."""
-    reason = F.when(F.col("outcome") == "ok", "no_name").otherwise(F.col("outcome"))
-    return fetches.where(~is_success()).select(
-        *REQUEST_KEY, "slug", "attempts", "http_status", reason.alias("reason")
-    )
-
-
-def summarise_runs(fetches: DataFrame, runs: DataFrame) -> DataFrame:
-    """Successful and total places of every run, and the attempts that they cost."""
-    counts = {
-        "successful": F.count_if(is_success()),
-        "total": F.count("*"),
-        "attempts": F.sum("attempts"),
-        "recovered": F.count_if(is_success() & (F.col("attempts") > 1)),
-    }
-    tallies = fetches.groupBy("run_id").agg(*(count.alias(name) for name, count in counts.items()))
-    return (
-        runs.select("run_id", "started_at")
-        .join(tallies, "run_id", "left")
-        .fillna(0, list(counts))
-        .withColumn("success_ratio", F.try_divide("successful", "total"))
-    )
-
-
 def ingest(
     places: DataFrame,
     runs: DataFrame,
@@ -140,42 +105,33 @@ def ingest(
     """
     if places.isEmpty():
         raise ValueError("the catalogue holds no places")
-    log_dir = f"{bronze_dir}/{LOG_FOLDER}"
+    spark, log_dir = runs.sparkSession, f"{bronze_dir}/{LOG_FOLDER}"
     fetches = fetch_once(places, runs, service, f"{log_dir}/fetches")
-    bronze_table(runs.sparkSession, bronze_dir).upsert(with_folders(deliveries_of(fetches)), ORIGIN)
+    bronze_table(spark, bronze_dir).upsert(with_folders(deliveries_of(fetches)), ORIGIN)
+
+    failed = StoredTable(spark, f"{log_dir}/failed_places", _FAILED_PLACE, REQUEST_KEY)
+    tallies = StoredTable(spark, f"{log_dir}/runs", _TALLY, ("run_id",))
+    summary = summarise_runs(fetches, runs, places).withColumn("date", utc_date("started_at"))
+    side_by_side(spark, StoredTable.upsert, [(failed, failures_of(fetches)), (tallies, summary)])
 
-    failures = failures_of(fetches).join(runs.select("run_id", "started_at"), "run_id")
-    _report(failures, f"{log_dir}/failed_places", REQUEST_KEY)
-    summary = _report(summarise_runs(fetches, runs), f"{log_dir}/runs", ("run_id",))
     poor_runs = []
-    for run in sorted(summary.join(runs, "run_id", "left_semi").collect()):
+    for run in sorted(tallies.read().join(runs, "run_id", "left_semi").collect()):
         log.info("run %d: %d of %d places landed", run.run_id, run.successful, run.total)
         if run.success_ratio < min_success_ratio:
             poor_runs.append(run.run_id)
     if poor_runs:
-        raise RuntimeError(f"too few places landed in runs {poor_runs}; see {log_dir}/failed_places")
+        raise RuntimeError(f"too few places landed in runs {poor_runs}; see {failed.path}")
     return fetches
 
 
-def _report(rows: DataFrame, folder: str, key: tuple[str, ...]) -> DataFrame:
-    dated = rows.withColumn("date", utc_date("started_at"))
-    table = StoredTable(rows.sparkSession, folder, dated.schema, key)
-    table.upsert(dated)
-    return table.read()
-
-
-def recorded_ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Service]:
+def recorded_ingest(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame, RecordedService]:
     """The catalogue, the runs and the recorded service of a data set."""
     service = RecordedService(load(spark, data_dir, "api_responses"))
     return load(spark, data_dir, "places"), load(spark, data_dir, "ingest_runs"), service
 
 
-def recorded_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetches of a data set. A replay has no side effect, so it needs no journal."""
-    places, runs, service = recorded_ingest(spark, data_dir)
-    return fetch(requests_of(places, runs), service)
-
-
 def ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all recorded runs in a new bronze folder, and return what it holds."""
     bronze_dir = Workspace(spark, "ingest").path("bronze")
@@ -213,4 +169,5 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful and total places of each recorded run."""
-    return summarise_runs(recorded_fetches(spark, data_dir), load(spark, data_dir, "ingest_runs"))
+    places, runs, service = recorded_ingest(spark, data_dir)
+    return summarise_runs(fetches_on_record(places, runs, service), runs, places)

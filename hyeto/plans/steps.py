@@ -16,11 +16,18 @@ from hyeto.operators.cleaning import (
     with_calendar,
 )
 from hyeto.operators.dedup import keep_last
+from hyeto.operators.fetches import (
+    deliveries_of,
+    failures_of,
+    fetch,
+    fetches_on_record,
+    requests_of,
+)
 from hyeto.operators.labelling import require, with_next_rain, with_rain_label
 from hyeto.plans.catalog import newest_entries
-from hyeto.plans.ingest import deliveries_of, failures_of, recorded_fetches
-from hyeto.schemas import BRONZE_SLOT, READING_KEY, REQUEST_KEY
-from hyeto.sources.bronze import ORIGIN, read_bronze, restore_bronze
+from hyeto.plans.ingest import recorded_ingest
+from hyeto.schemas import BRONZE_SLOT, ORIGIN, READING_KEY, REQUEST_KEY
+from hyeto.sources.bronze import read_bronze, restore_bronze
 from hyeto.sources.catalog import parse_catalog
 from hyeto.sources.dataset import load, table_path
 from hyeto.sources.layers import read_readings, silver_table
@@ -41,13 +48,15 @@ def slug_place_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload of every request that got one, and the attempts it took."""
-    answered = recorded_fetches(spark, data_dir).where(F.col("outcome") == "ok")
+    answered = fetches_on_record(*recorded_ingest(spark, data_dir)).where(F.col("outcome") == "ok")
     return answered.select(*REQUEST_KEY, "attempts", "responded_at", "body")
 
 
 def split_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places that each run skips, and why."""
-    return failures_of(recorded_fetches(spark, data_dir))
+    places, runs, service = recorded_ingest(spark, data_dir)
+    failures = failures_of(fetch(requests_of(places, runs), service))
+    return failures.select(*REQUEST_KEY, "slug", "attempts", "http_status", "reason")
 
 
 def json_payload_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +74,7 @@ def ingest_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_latest_per_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request whose answer ends up in each bronze slot."""
-    deliveries = deliveries_of(recorded_fetches(spark, data_dir))
+    deliveries = deliveries_of(fetches_on_record(*recorded_ingest(spark, data_dir)))
     return keep_last(deliveries, BRONZE_SLOT, ORIGIN).select(*BRONZE_SLOT, *REQUEST_KEY)
 
 

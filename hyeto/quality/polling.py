@@ -6,39 +6,43 @@ from pyspark.sql import functions as F
 from hyeto.functions.geo import great_circle_km, is_valid_position
 from hyeto.functions.names import slug
 from hyeto.operators.components import with_component
+from hyeto.operators.fetches import fetches_on_record, is_success
+from hyeto.operators.running import with_totals_so_far
 from hyeto.operators.schedule import repeat_for
-from hyeto.plans.ingest import is_success, recorded_fetches
+from hyeto.plans.ingest import recorded_ingest
 from hyeto.schemas import BRONZE_SLOT, INGEST_HOUR, REQUEST_KEY
 from hyeto.sources.dataset import load
 from hyeto.workspace import Workspace
 
 
-def failure_streaks(fetches: DataFrame, work: Workspace) -> DataFrame:
+def failure_streaks(fetches: DataFrame, places: DataFrame, work: Workspace) -> DataFrame:
     """Per place that ever fails: its failed runs, its longest and current streak of them.
 
-    A run in which no place succeeds says nothing about a place and is left out.
+    A run in which no place succeeds says nothing about a place and is left out. The others are
+    numbered, and a streak is a jump in the numbers of a place's successes.
     """
-    results = work.keep(fetches.select(*REQUEST_KEY, "started_at", is_success().alias("success")))
-    telling_runs = results.where("success").select("run_id").distinct()
-    in_run_order = Window.partitionBy("catalog_id").orderBy("started_at", "run_id")
-    # A stretch is a success and the failures that follow it.
-    stretches = (
-        results.join(telling_runs, "run_id", "left_semi")
-        .withColumn("stretch", F.count_if("success").over(in_run_order))
-        .groupBy("catalog_id", "stretch")
+    successes = work.keep(fetches.where(is_success()).select(*REQUEST_KEY, "started_at"))
+    runs = successes.select("run_id", "started_at", F.lit(1).alias("runs")).distinct()
+    runs, run_count = work.keep_counted(runs)
+    numbered = with_totals_so_far(runs, "started_at", {"runs": F.sum}, then_by=["run_id"])
+
+    number = F.col("runs_so_far")
+    previous = F.lag(number, default=0).over(Window.partitionBy("catalog_id").orderBy(number))
+    records = (
+        successes.join(numbered, ["run_id", "started_at"])
+        .withColumn("streak", number - previous - 1)
+        .groupBy("catalog_id")
         .agg(
-            F.count_if(~F.col("success")).alias("failures"),
-            F.max(F.when(F.col("success"), F.col("started_at"))).alias("succeeded_at"),
+            (run_count - F.count("*")).alias("failed_runs"),
+            F.greatest(F.max("streak"), run_count - F.max(number)).alias("longest_streak"),
+            (run_count - F.max(number)).alias("current_streak"),
+            F.max("started_at").alias("last_success_at"),
         )
     )
     return (
-        stretches.groupBy("catalog_id")
-        .agg(
-            F.sum("failures").alias("failed_runs"),
-            F.max("failures").alias("longest_streak"),
-            F.max_by("failures", "stretch").alias("current_streak"),
-            F.max("succeeded_at").alias("last_success_at"),
-        )
+        places.select(F.col("id").alias("catalog_id"))
+        .join(records, "catalog_id", "left")
+        .fillna(run_count, ["failed_runs", "longest_streak", "current_streak"])
         .where(F.col("failed_runs") > 0)
     )
 
@@ -131,7 +135,9 @@ def group_identities(records: DataFrame, work: Workspace) -> DataFrame:
 
 def failing_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places that keep failing from run to run, so that their entries can be fixed."""
-    return failure_streaks(recorded_fetches(spark, data_dir), Workspace(spark, "streaks"))
+    places, runs, service = recorded_ingest(spark, data_dir)
+    fetches = fetches_on_record(places, runs, service)
+    return failure_streaks(fetches, places, Workspace(spark, "streaks"))
 
 
 def missing_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,8 @@ GOLD = struct(READING, hour=INT, rain_next_hour=DOUBLE, rain_label=STRING, date=
 BRONZE_FILE = struct(ingest_date=STRING, ingest_hour=STRING, slug=STRING, body=STRING)
 INGEST_HOUR = ("ingest_date", "ingest_hour")
 BRONZE_SLOT = (*INGEST_HOUR, "slug")
+# Of the answers for one slot, the greatest in these columns is kept.
+ORIGIN = ("responded_micros", "run_id", "catalog_id")
 
 BRONZE_READING = struct(struct(record_id=LONG, catalog_id=LONG, fetched_at=TIMESTAMP), PAYLOAD)
 

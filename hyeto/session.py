@@ -1,7 +1,9 @@
 """A Spark session for the command line and the tests. The library works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -12,7 +14,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CONCURRENT_JOBS = 6
+
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; master, memory and partitions come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, job: Callable, cases: Iterable[tuple]) -> list:
+    """Call ``job`` with the arguments of each case at the same time, and return the results.
+
+    This is for independent Spark jobs of which each alone would leave most of a cluster idle.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), *case) for case in cases]
+        return [future.result() for future in started]

@@ -7,18 +7,17 @@ Bronze has one slot per hour and slug. A slot is stored in one of two ways, whic
 * loose, as a file ``<slug>.json`` that holds only the answer, the way a simple poller writes it.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyeto.schemas import BRONZE_FILE, BRONZE_SLOT, LONG, STRING, struct
+from hyeto.schemas import BRONZE_FILE, BRONZE_SLOT, LONG, ORIGIN, STRING, struct
 from hyeto.sources.stored_table import StoredTable
 from hyeto.sources.text_files import file_name_of, read_whole_files
 
-# Of the answers for one slot, the greatest in these columns is kept. Loose files have none.
-ORIGIN = ("responded_micros", "run_id", "catalog_id")
-
 _RECORD = struct(BRONZE_FILE, **dict.fromkeys(ORIGIN, LONG))
-_PACKED_FILE = r"/part-\d{5,}-[0-9a-f-]{36}[^/]*\.json$"
+_PACKED_FILE = r"(?:^|/)part-\d{5,}-[0-9a-f-]{36}[^/]*\.json$"
 
 
 class BronzeTable(StoredTable):
@@ -26,7 +25,9 @@ class BronzeTable(StoredTable):
 
     def _load(self, root: str, paths: list[str]) -> DataFrame:
         lines = self.spark.read.json(paths, _RECORD, recursiveFileLookup=True)
-        packed = lines.where(F.col("_metadata.file_path").rlike(_PACKED_FILE))
+        if all(re.search(_PACKED_FILE, uri) for uri in lines.inputFiles()):
+            return with_folders(lines)
+        packed = lines.where(_is_packed())
         loose = read_whole_files(self.spark, paths, skip=_PACKED_FILE).select(
             *_slot_of(F.col("uri")), "body"
         )
@@ -63,12 +64,15 @@ def watch_bronze(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 
 
 def _bodies(lines: DataFrame) -> DataFrame:
-    uri = F.col("_metadata.file_path")
-    loose = F.struct(*_slot_of(uri), F.col("value").alias("body"))
-    record = F.when(uri.rlike(_PACKED_FILE), F.from_json("value", BRONZE_FILE)).otherwise(loose)
+    loose = F.struct(*_slot_of(F.col("_metadata.file_path")), F.col("value").alias("body"))
+    record = F.when(_is_packed(), F.from_json("value", BRONZE_FILE)).otherwise(loose)
     return lines.select(F.inline(F.array(record)))
 
 
+def _is_packed() -> Column:
+    return F.col("_metadata.file_name").rlike(_PACKED_FILE)
+
+
 def _slot_of(uri: Column) -> list[Column]:
     return [
         F.regexp_extract(uri, r".*/date=([^/]*)/", 1).alias("ingest_date"),

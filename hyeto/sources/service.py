@@ -40,6 +40,11 @@ class RecordedService:
     max_attempts: int = MAX_ATTEMPTS
 
     def answer(self, requests: DataFrame) -> DataFrame:
+        answered = requests.join(self.endings(), list(REQUEST_KEY), "left")
+        return answered.fillna({"attempts": self.max_attempts, "is_json": False})
+
+    def endings(self) -> DataFrame:
+        """``answer`` for just those requests whose last attempt is in the table."""
         attempt = F.col("attempt")
         ends_request = attempt.between(1, self.max_attempts) & (
             is_accepted() | (attempt == self.max_attempts)
@@ -52,10 +57,8 @@ class RecordedService:
             # Checked before the shuffle, so that jobs which only count never shuffle a body.
             "is_json": is_accepted() & is_json(F.col("body")),
         }
-        endings = (
+        return (
             self.responses.where(ends_request)
             .groupBy(*REQUEST_KEY)
             .agg(*(F.min_by(value, attempt).alias(name) for name, value in ending.items()))
         )
-        answered = requests.join(endings, list(REQUEST_KEY), "left")
-        return answered.fillna({"attempts": self.max_attempts, "is_json": False})

@@ -19,20 +19,22 @@ from hyeto.models.forecasts import backtest, train_amount_model, train_classifie
 from hyeto.models.per_place import train_place_models
 from hyeto.models.selection import select_classifier
 from hyeto.operators.cleaning import clean
-from hyeto.plans import incremental, rebuild
+from hyeto.operators.labelling import HOUR_TOLERANCE
+from hyeto.plans import backfill, incremental, rebuild
 from hyeto.plans.catalog import load_catalog, merge_catalog, newest_entries
 from hyeto.plans.compaction import compact
-from hyeto.plans.ingest import ingest, new_run, recorded_ingest
+from hyeto.plans.export import export_records
+from hyeto.plans.ingest import ingest, journal_table, new_run, recorded_ingest
 from hyeto.quality.raw_files import quarantine
 from hyeto.quality.readings import check_ranges
 from hyeto.reports import REPORTS
-from hyeto.schemas import BRONZE_READING
 from hyeto.session import start_session
 from hyeto.sources.bronze import bronze_table, watch_bronze
 from hyeto.sources.catalog import catalog_table, read_catalog_files
 from hyeto.sources.http_service import HttpService
-from hyeto.sources.layers import read_readings, silver_table
+from hyeto.sources.layers import gold_table, read_readings, read_records, silver_table
 from hyeto.sources.service import Service
+from hyeto.sources.stored_table import StoredTable
 from hyeto.streaming import alerts, layers, live_tables
 from hyeto.streaming.runner import follow, watch_table
 from hyeto.workspace import Workspace
@@ -84,8 +86,15 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Ingest, clean and label, in that order."""
-    options = {"start_at": args.start_at, "min_success_ratio": args.min_success_ratio}
-    rebuild.run_all(*_polling(spark, args), args.lake, **options)
+    rebuilding = partial(rebuild.run_all, start_at=args.start_at)
+    run = incremental.run_incrementally if args.incremental else rebuilding
+    run(*_polling(spark, args), args.lake, min_success_ratio=args.min_success_ratio)
+
+
+def _export_records(spark: SparkSession, args: Namespace) -> None:
+    """Append the payloads that ingest has fetched to the typed bronze records."""
+    _existing(journal_table(spark, args.bronze))
+    export_records(spark, args.bronze, args.records, args.since)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
@@ -95,32 +104,43 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild gold from silver."""
-    rebuild.rebuild_gold(spark, args.silver, args.gold, drop_unlabelled=args.drop_unlabelled)
+    if args.horizon is None:
+        rebuild.rebuild_gold(spark, args.silver, args.gold, drop_unlabelled=args.drop_unlabelled)
+    else:
+        rebuild.rebuild_gold_by_horizon(spark, args.silver, args.gold, args.horizon, args.tolerance)
 
 
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Rebuild silver and gold from typed bronze records."""
-    rebuild.rebuild_from_records(_records(spark, args), args.silver, args.gold)
+    rebuild.rebuild_from_records(read_records(spark, args.records), args.silver, args.gold)
 
 
 def _merge_silver(spark: SparkSession, args: Namespace) -> None:
     """Upsert typed bronze records into silver."""
-    incremental.merge_silver(_records(spark, args), args.silver)
+    incremental.merge_silver(read_records(spark, args.records), args.silver)
 
 
 def _refresh_gold(spark: SparkSession, args: Namespace) -> None:
     """Upsert typed bronze records into gold, and append the changed labels to a log."""
-    arrivals = clean(_records(spark, args), precedence=["record_id"])
+    arrivals = clean(read_records(spark, args.records), precedence=["record_id"])
     with Workspace(spark, "refresh") as work:
         incremental.refresh_gold(arrivals, args.gold, work).write.parquet(args.changes, "append")
 
 
 def _backfill_gold(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a range of gold dates in place."""
-    silver = silver_table(spark, args.silver)
-    if silver.is_new():
-        raise ValueError(f"there is no silver table at {args.silver}")
-    incremental.backfill_gold(silver.read(), args.gold, args.first, args.last)
+    silver = _existing(silver_table(spark, args.silver)).read()
+    backfill.backfill_gold(silver, args.gold, args.first, args.last)
+
+
+def _check_gold(spark: SparkSession, args: Namespace) -> None:
+    """List the gold dates that do not agree with silver, and fail if there are any."""
+    gold = gold_table(spark, args.gold).read()
+    stale = sorted(backfill.find_stale_dates(read_readings(spark, args.silver), gold).collect())
+    for day in stale:
+        log.warning("%s is %s: %d readings in silver, %d in gold", *day)
+    if stale:
+        raise RuntimeError(f"gold needs a backfill from {stale[0].date} to {stale[-1].date}")
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -168,7 +188,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """Write a report on a data set as Parquet."""
+    """Write a report on a lake or a data set as Parquet."""
     REPORTS[args.name](spark, args.data).write.parquet(args.output, "overwrite")
 
 
@@ -188,15 +208,15 @@ def _places(spark: SparkSession, args: Namespace) -> DataFrame:
     return stored.read()
 
 
-def _records(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(BRONZE_READING).parquet(args.records, recursiveFileLookup=True)
+def _raw_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _existing(bronze_table(spark, args.bronze)).read()
 
 
-def _raw_files(spark: SparkSession, args: Namespace) -> DataFrame:
-    bronze = bronze_table(spark, args.bronze)
-    if bronze.is_new():
-        raise ValueError(f"there are no date or hour folders at {args.bronze}")
-    return bronze.read()
+def _existing(table: StoredTable) -> StoredTable:
+    """A table that is not there reads as empty, which would hide a mistyped path."""
+    if table.is_new():
+        raise ValueError(f"there is no table at {table.path}")
+    return table
 
 
 def _required(args: Namespace, option: str) -> str:
@@ -222,7 +242,9 @@ def _parser() -> ArgumentParser:
         return added
 
     run = command("run", _run, "lake")
-    run.add_argument("--start-at", choices=rebuild.LAYERS, default="bronze")
+    extent = run.add_mutually_exclusive_group()
+    extent.add_argument("--start-at", choices=rebuild.LAYERS, default="bronze")
+    extent.add_argument("--incremental", action="store_true", help="update instead of rebuilding")
     for polling in (run, command("ingest", _ingest, "bronze")):
         source = polling.add_mutually_exclusive_group(required=True)
         source.add_argument("--url", help=f"the service; its key is read from {API_KEY_VARIABLE}")
@@ -234,13 +256,19 @@ def _parser() -> ArgumentParser:
         polling.add_argument("--min-success-ratio", type=float, default=0.0)
 
     command("silver", _silver, "bronze", "silver")
-    command("gold", _gold, "silver", "gold").add_argument("--drop-unlabelled", action="store_true")
+    gold = command("gold", _gold, "silver", "gold")
+    gold.add_argument("--drop-unlabelled", action="store_true", help="leave out last readings")
+    gold.add_argument("--horizon", type=int, metavar="SECONDS", help="label by time, not by row")
+    gold.add_argument("--tolerance", type=int, metavar="SECONDS", default=HOUR_TOLERANCE)
+    export = command("export-records", _export_records, "bronze", "records")
+    export.add_argument("--since", type=date.fromisoformat, metavar="DATE", help="skip older runs")
     command("history", _history, "records", "silver", "gold")
     command("merge-silver", _merge_silver, "records", "silver")
     command("refresh-gold", _refresh_gold, "records", "gold", "changes")
-    backfill = command("backfill-gold", _backfill_gold, "silver", "gold")
+    command("check-gold", _check_gold, "silver", "gold")
+    dates = command("backfill-gold", _backfill_gold, "silver", "gold")
     for end in ("--first", "--last"):
-        backfill.add_argument(end, type=date.fromisoformat, required=True, metavar="DATE")
+        dates.add_argument(end, type=date.fromisoformat, required=True, metavar="DATE")
     command("compact", _compact, "bronze", "archive")
     command("merge-catalog", _merge_catalog, "files", "catalog", "rejects")
     command("quarantine", _quarantine, "bronze", "output")
@@ -250,7 +278,7 @@ def _parser() -> ArgumentParser:
 
     stream = command("stream", _stream, "input", "output", "checkpoint")
     stream.add_argument("kind", choices=STREAMS)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running; else stop when caught up")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running at this interval")
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--model", metavar="PATH", help="the classifier for scores")
     stream.add_argument("--catalog", metavar="PATH", help="the places for hourly-rain")

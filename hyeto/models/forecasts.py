@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyeto.functions.measures import LIMITS, rain_label
+from hyeto.functions.measures import LIMITS, RAIN, rain_label
 from hyeto.models.examples import examples_of, hold_out, latest_dates, split_at, squared_error
 from hyeto.models.training import (
     condense,
@@ -19,7 +19,7 @@ from hyeto.models.training import (
 )
 from hyeto.operators.labelling import with_rain_label
 from hyeto.schemas import DATE, DOUBLE, LONG, READING_KEY, STRING, TIMESTAMP, struct
-from hyeto.session import side_by_side
+from hyeto.session import side_by_side, small_table
 from hyeto.sources.dataset import load
 from hyeto.workspace import Workspace
 
@@ -49,6 +49,19 @@ def train_classifier(readings: DataFrame, model_dir: str, work: Workspace) -> Da
     )
 
 
+def calibration_of(predictions: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of ``rain_probability``, how often it was given and how often rain then followed.
+
+    Probabilities can be taken at face value where ``rain_share`` is close to ``mean_probability``.
+    """
+    band = F.least(F.floor(F.col("rain_probability") * bands), F.lit(bands - 1))
+    return predictions.groupBy((band / bands).alias("band_start")).agg(
+        F.count("*").alias("examples"),
+        F.avg("rain_probability").alias("mean_probability"),
+        F.avg((F.col("rain_label") == RAIN).cast("double")).alias("rain_share"),
+    )
+
+
 def train_amount_model(readings: DataFrame, model_dir: str, work: Workspace) -> DataFrame:
     """Train and save a model of the next rain in mm, and return it for the held-out days.
 
@@ -88,7 +101,7 @@ def backtest(readings: DataFrame, report_dir: str, work: Workspace) -> DataFrame
 
     days = [day for day in side_by_side(spark, replay, zip(test_dates)) if day is not None]
     if not days:
-        return spark.createDataFrame([], _BACKTEST)
+        return small_table(spark, _BACKTEST)
     together = with_rain_label(reduce(DataFrame.union, days)).withColumnRenamed("date", "test_date")
     scored = work.keep(together.select(*_BACKTEST.names, "label"))
     errors = scored.groupBy("test_date").agg(
@@ -108,6 +121,11 @@ def rain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_classifier(load(spark, data_dir, "silver_readings"), work.path("model"), work)
 
 
+def rain_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the classifier's probabilities hold true on the five latest days."""
+    return calibration_of(rain_classifier(spark, data_dir))
+
+
 def rain_amount_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much rain each place's next reading is expected to show, on the five latest days."""
     work = Workspace(spark, "amount")

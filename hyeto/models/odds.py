@@ -11,6 +11,7 @@ from hyeto.functions.measures import is_wet
 from hyeto.models.examples import examples_of
 from hyeto.operators.labelling import require
 from hyeto.schemas import DOUBLE, STRING, struct
+from hyeto.session import small_table
 from hyeto.sources.dataset import load
 from hyeto.workspace import Workspace
 
@@ -38,7 +39,7 @@ def fit_odds_ratios(readings: DataFrame, penalty: float = 0.005) -> DataFrame:
             )
         ).first()
         if moments["label"] is None:
-            return spark.createDataFrame([], _ODDS)
+            return small_table(spark, _ODDS)
 
         scaled = (
             (F.col(name) - moments[name][0]) / moments[name][1] if moments[name] else F.lit(0.0)
@@ -49,7 +50,8 @@ def fit_odds_ratios(readings: DataFrame, penalty: float = 0.005) -> DataFrame:
         model = regression.fit(examples.withColumn("features", array_to_vector(F.array(*scaled))))
 
     coefficients = dict(zip(_TERMS, model.coefficients.toArray()), intercept=model.intercept)
-    return spark.createDataFrame([(term, math.exp(c)) for term, c in coefficients.items()], _ODDS)
+    ratios = ({"term": term, "odds_ratio": math.exp(value)} for term, value in coefficients.items())
+    return small_table(spark, _ODDS, ratios)
 
 
 def rain_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,25 +3,48 @@
 All of them can be run again, also after a stop midway, and end in the same table.
 """
 
-from collections.abc import Sequence
-from datetime import date, timedelta
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyeto.functions.clock import midnight
-from hyeto.operators.cleaning import clean, conform, readings_of, with_calendar
-from hyeto.operators.labelling import label, merge_labelled
-from hyeto.plans.rebuild import rebuild_gold
-from hyeto.schemas import READING, READING_KEY
+from hyeto.operators.cleaning import clean, conform, parse_payloads, readings_of, with_calendar
+from hyeto.operators.fetches import deliveries_of
+from hyeto.plans.ingest import ingest, recorded_ingest
+from hyeto.plans.label_update import LabelUpdate
+from hyeto.plans.rebuild import rebuild_gold, rebuild_silver
+from hyeto.schemas import BRONZE_SLOT
+from hyeto.sources.bronze import bronze_table, restore_bronze, with_folders
 from hyeto.sources.dataset import load, table_path
-from hyeto.sources.layers import gold_table, silver_table
-from hyeto.sources.stored_table import StoredTable
+from hyeto.sources.layers import Lake, gold_table, silver_table
+from hyeto.sources.service import Service
 from hyeto.workspace import Workspace
 
-BACKFILL_FIRST_DATE = date(2025, 9, 22)
-BACKFILL_LAST_DATE = date(2025, 9, 28)
+
+def run_incrementally(
+    places: DataFrame,
+    runs: DataFrame,
+    service: Service,
+    lake_dir: str,
+    *,
+    min_success_ratio: float = 0.0,
+) -> None:
+    """Ingest ``runs`` into a lake that is up to date, and fold them into its silver and gold.
+
+    Only bronze from the first hour that the runs land in is cleaned again. The tables end up as a
+    full rebuild would leave them, except that a reading stays when its file has been replaced.
+    """
+    spark, lake = runs.sparkSession, Lake(lake_dir)
+    fetches = ingest(places, runs, service, lake.bronze, min_success_ratio)
+    bronze = bronze_table(spark, lake.bronze)
+    landed = bronze.partitions_of(with_folders(deliveries_of(fetches)))
+    if not landed:
+        return
+    # Copies in later hours outrank these, which matters when an old run is resumed.
+    files = bronze.read([hour for hour in bronze.partitions() if hour >= landed[0]])
+    with Workspace(spark, "arrivals") as work:
+        arrivals = work.keep(clean(parse_payloads(files), precedence=BRONZE_SLOT))
+        silver_table(spark, lake.silver).upsert(arrivals)
+        update = _gold_update(arrivals, lake.gold)
+        update.apply(update.changes())
 
 
 def merge_silver(records: DataFrame, silver_dir: str) -> None:
@@ -35,110 +58,18 @@ def refresh_gold(arrivals: DataFrame, gold_dir: str, work: Workspace) -> DataFra
 
     The log lists the ``inserted`` readings and the ``relabelled`` ones, and is read from ``work``.
     """
-    gold = gold_table(arrivals.sparkSession, gold_dir).recovered()
-    # Of the whole history only place_id is read here, which the files are sorted by.
-    coverage = gold.read().select("place_id", "date").distinct()
-    spans = coverage.withColumns({"first_date": F.col("date"), "last_date": F.col("date")})
-    update = LabelUpdate(gold, work.keep(arrivals), spans)
+    update = _gold_update(work.keep(arrivals), gold_dir)
     changes = work.keep(update.changes())
     update.apply(changes)
     return changes.drop("date")
 
 
-class LabelUpdate:
-    """New readings, one per key, on their way into a labelled table.
-
-    ``spans`` are runs of dates, ``first_date`` to ``last_date``, on each of which a ``place_id``
-    has stored rows. They tell where the neighbours of an arrival are, however far away, so only
-    those dates are read.
-    """
-
-    def __init__(
-        self,
-        table: StoredTable,
-        arrivals: DataFrame,
-        spans: DataFrame,
-        precedence: Sequence[str] = (),
-    ):
-        dates = _dates_around(arrivals, spans).collect()
-        stored = table.read([f"date={day}" for day, _ in dates])
-        self._table = table
-        self._merged = partial(merge_labelled, stored, arrivals, precedence)
-        self._arrival_dates = [day for day, has_arrivals in dates if has_arrivals]
-        self._other_dates = [day for day, has_arrivals in dates if not has_arrivals]
-
-    def changes(self) -> DataFrame:
-        """The labels that the update adds or alters. This can only be evaluated before it."""
-        changed = self._merged().where(F.col("change").isNotNull())
-        labels = ("old_rain_next_hour", "rain_next_hour", "rain_label")
-        return changed.select(*READING_KEY, "change", *labels, "date")
-
-    def apply(self, changes: DataFrame) -> None:
-        """Rewrite the dates that have arrivals or ``changes``, and no others."""
-        dates = list(self._arrival_dates)
-        if self._other_dates:
-            elsewhere = changes.where(F.col("date").isin(self._other_dates))
-            dates += [day for (day,) in elsewhere.select("date").distinct().collect()]
-        if dates:
-            rows = self._merged(in_date_order=True).where(F.col("date").isin(dates))
-            self._table.replace(rows, clustered=True)
-
-
-def _dates_around(arrivals: DataFrame, spans: DataFrame) -> DataFrame:
-    """The dates of the arrivals, and their places' nearest stored dates before and after them."""
-    day = F.unix_date("date")
-    touched = arrivals.select("place_id", "date", day.alias("first"), day.alias("last")).distinct()
-    covered = spans.select(
-        "place_id", F.unix_date("first_date").alias("first"), F.unix_date("last_date").alias("last")
-    )
-    earlier = Window.partitionBy("place_id").rangeBetween(Window.unboundedPreceding, -1)
-    covered_until = F.max("last").over(earlier.orderBy("first"))
-    covered_from = F.min("first").over(earlier.orderBy(F.desc("last")))
-    around = F.array(
-        F.when(covered_until >= day, day - 1).otherwise(covered_until),
-        day,
-        F.when(covered_from <= day, day + 1).otherwise(covered_from),
-    )
-    return (
-        touched.unionByName(covered, allowMissingColumns=True)
-        .withColumn("around", around)
-        .where(F.col("date").isNotNull())
-        .select("first", F.explode(F.array_compact("around")).alias("day"))
-        .groupBy(F.date_from_unix_date("day").alias("date"))
-        .agg(F.bool_or(F.col("day") == F.col("first")).alias("has_arrivals"))
-    )
-
-
-def backfill_gold(silver: DataFrame, gold_dir: str, first_date: date, last_date: date) -> None:
-    """Rebuild the gold dates ``first_date`` to ``last_date`` as a full rebuild would give them.
-
-    Labels at the end of the range come from each place's first later reading, and nothing else
-    of the later dates is shuffled. Dates of the range that have no readings end up empty.
-    """
-    if last_date < first_date:
-        raise ValueError(f"the range {first_date} to {last_date} is empty")
-    after_range = last_date + timedelta(days=1)
-    in_range = silver.where(_from_date(first_date) & _before_date(after_range))
-    successors = (
-        silver.where(_from_date(after_range))
-        .groupBy("place_id")
-        .agg(*(F.min_by(name, "timestamp").alias(name) for name in ("timestamp", "rain_1h")))
-    )
-    readings = in_range.select(*READING.names).unionByName(successors, allowMissingColumns=True)
-    rows = label(readings, in_date_order=True).where(F.col("date") <= last_date)
-
-    dates = (first_date + timedelta(days=n) for n in range((after_range - first_date).days))
-    partitions = [f"date={day}" for day in dates]
-    gold_table(silver.sparkSession, gold_dir).replace(rows, partitions, clustered=True)
-
-
-def _from_date(day: date) -> Column:
-    """Stated for both columns: the date prunes partitions and the timestamp row groups."""
-    return (F.col("date") >= day) & (F.col("timestamp") >= midnight(day))
-
-
-def _before_date(day: date) -> Column:
-    return (F.col("date") < day) & (F.col("timestamp") < midnight(day))
+def _gold_update(arrivals: DataFrame, gold_dir: str) -> LabelUpdate:
+    gold = gold_table(arrivals.sparkSession, gold_dir).recovered()
+    # Of the whole history only place_id is read here, which the files are sorted by.
+    coverage = gold.read().select("place_id", "date").distinct()
+    spans = coverage.withColumns({"first_date": F.col("date"), "last_date": F.col("date")})
+    return LabelUpdate(gold, arrivals, spans)
 
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,14 +88,12 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_gold(arrivals, work.path("gold"), work)
 
 
-def gold_backfill_dates(
-    spark: SparkSession,
-    data_dir: str,
-    first_date: date = BACKFILL_FIRST_DATE,
-    last_date: date = BACKFILL_LAST_DATE,
-) -> DataFrame:
-    """A range of gold dates as backfilled from the data set's silver."""
-    gold_dir = Workspace(spark, "backfill").path("gold")
-    silver = with_calendar(load(spark, data_dir, "silver_readings"))
-    backfill_gold(silver, gold_dir, first_date, last_date)
-    return gold_table(spark, gold_dir).read()
+def ingest_without_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold of the data set's raw files, after its recorded runs have been folded in."""
+    work = Workspace(spark, "incremental")
+    lake = Lake(work.path("lake"))
+    restore_bronze(load(spark, data_dir, "bronze_files"), lake.bronze)
+    rebuild_silver(spark, lake.bronze, lake.silver)
+    rebuild_gold(spark, lake.silver, lake.gold)
+    run_incrementally(*recorded_ingest(spark, data_dir), lake.root)
+    return gold_table(spark, lake.gold).read()

@@ -34,7 +34,7 @@ from hyeto.schemas import (
 )
 from hyeto.session import side_by_side
 from hyeto.sources.bronze import bronze_table, restore_bronze, with_folders
-from hyeto.sources.dataset import load
+from hyeto.sources.dataset import load, load_for_parsing
 from hyeto.sources.service import ANSWER, RecordedService, Service
 from hyeto.sources.stored_table import StoredTable
 from hyeto.workspace import Workspace
@@ -43,6 +43,8 @@ log = logging.getLogger(__name__)
 
 # The journal and the reports lie here below bronze, where readers of payloads do not look.
 LOG_FOLDER = "_ingest"
+PAYLOADS = "payloads"
+FAILURES = "failures"
 
 _REQUEST = struct(run_id=LONG, catalog_id=LONG, slug=STRING)
 _FETCH = struct(_REQUEST, ANSWER, outcome=STRING, result=STRING, date=DATE)
@@ -57,8 +59,6 @@ _TALLY = struct(
     success_ratio=DOUBLE,
     date=DATE,
 )
-_PAYLOADS = "payloads"
-_FAILURES = "failures"
 
 
 def new_run(spark: SparkSession, started_at: datetime) -> DataFrame:
@@ -67,21 +67,27 @@ def new_run(spark: SparkSession, started_at: datetime) -> DataFrame:
     return spark.range(1).select(F.unix_seconds(start).alias("run_id"), start.alias("started_at"))
 
 
-def fetch_once(places: DataFrame, runs: DataFrame, service: Service, folder: str) -> DataFrame:
-    """Make the requests that the journal in ``folder`` lacks, and return all fetches of ``runs``.
+def journal_table(spark: SparkSession, bronze_dir: str) -> StoredTable:
+    """Every fetch made for a bronze folder, by ``result`` and by the date of its run.
 
     Good payloads are stored under ``result=payloads`` and failures under ``result=failures``.
     """
-    journal = StoredTable(runs.sparkSession, folder, _FETCH, REQUEST_KEY, ("result", "date"))
+    folder = f"{bronze_dir}/{LOG_FOLDER}/fetches"
+    return StoredTable(spark, folder, _FETCH, REQUEST_KEY, ("result", "date"))
+
+
+def fetch_once(places: DataFrame, runs: DataFrame, service: Service, bronze_dir: str) -> DataFrame:
+    """Make the requests that the journal lacks, and return all fetches of ``runs``."""
+    journal = journal_table(runs.sparkSession, bronze_dir)
     run_date = utc_date("started_at")
-    both_results = F.explode(F.lit([_PAYLOADS, _FAILURES]))
+    both_results = F.explode(F.lit([PAYLOADS, FAILURES]))
     partitions = journal.partitions_of(
         runs.select(both_results.alias("result"), run_date.alias("date"))
     )
 
     made = journal.read(partitions)
     pending = requests_of(places, runs).join(made, list(REQUEST_KEY), "left_anti")
-    result = F.when(F.col("outcome") == "ok", _PAYLOADS).otherwise(_FAILURES)
+    result = F.when(F.col("outcome") == "ok", PAYLOADS).otherwise(FAILURES)
     # No shuffle follows the fetch: a repeated task gets other answers, and must replace its own
     # output rather than feed tasks that have already finished.
     journal.append(
@@ -106,7 +112,7 @@ def ingest(
     if places.isEmpty():
         raise ValueError("the catalogue holds no places")
     spark, log_dir = runs.sparkSession, f"{bronze_dir}/{LOG_FOLDER}"
-    fetches = fetch_once(places, runs, service, f"{log_dir}/fetches")
+    fetches = fetch_once(places, runs, service, bronze_dir)
     bronze_table(spark, bronze_dir).upsert(with_folders(deliveries_of(fetches)), ORIGIN)
 
     failed = StoredTable(spark, f"{log_dir}/failed_places", _FAILED_PLACE, REQUEST_KEY)
@@ -128,7 +134,7 @@ def recorded_ingest(
     spark: SparkSession, data_dir: str
 ) -> tuple[DataFrame, DataFrame, RecordedService]:
     """The catalogue, the runs and the recorded service of a data set."""
-    service = RecordedService(load(spark, data_dir, "api_responses"))
+    service = RecordedService(load_for_parsing(spark, data_dir, "api_responses"))
     return load(spark, data_dir, "places"), load(spark, data_dir, "ingest_runs"), service
 
 
@@ -162,8 +168,8 @@ def bronze_rerun_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every request, after payloads and failures have been stored apart."""
-    folder = Workspace(spark, "fetch").path("fetches")
-    fetches = fetch_once(*recorded_ingest(spark, data_dir), folder)
+    bronze_dir = Workspace(spark, "fetch").path("bronze")
+    fetches = fetch_once(*recorded_ingest(spark, data_dir), bronze_dir)
     return fetches.select(*REQUEST_KEY, "attempts", "http_status", "outcome")
 
 

@@ -8,13 +8,13 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hyeto.operators.cleaning import clean, parse_payloads
+from hyeto.operators.cleaning import clean, conform, parse_payloads
 from hyeto.operators.labelling import label, label_at_horizon
 from hyeto.plans.ingest import ingest, recorded_ingest
 from hyeto.schemas import BRONZE_SLOT, READING_KEY
 from hyeto.sources.bronze import read_bronze, restore_bronze
 from hyeto.sources.dataset import load, table_path
-from hyeto.sources.layers import gold_table, read_readings, silver_table
+from hyeto.sources.layers import Lake, gold_table, read_readings, silver_table
 from hyeto.sources.service import Service
 from hyeto.workspace import Workspace
 
@@ -38,8 +38,19 @@ def rebuild_gold(
     gold_table(spark, gold_dir).overwrite(gold, clustered=True)
 
 
+def rebuild_gold_by_horizon(
+    spark: SparkSession, silver_dir: str, gold_dir: str, horizon: int, tolerance: int
+) -> None:
+    """Gold whose labels look ``horizon`` ± ``tolerance`` seconds ahead instead of one reading.
+
+    Readings with nothing to go by are left out. The incremental jobs do not apply to this table.
+    """
+    labelled = label_at_horizon(read_readings(spark, silver_dir), horizon, tolerance)
+    gold_table(spark, gold_dir).overwrite(conform(labelled))
+
+
 def rebuild_from_records(records: DataFrame, silver_dir: str, gold_dir: str) -> None:
-    """Rebuild both tables from typed bronze records; the greatest ``record_id`` of a reading wins."""
+    """Rebuild both tables from typed bronze records; a reading's greatest ``record_id`` wins."""
     spark = records.sparkSession
     silver_table(spark, silver_dir).overwrite(clean(records, precedence=["record_id"]))
     rebuild_gold(spark, silver_dir, gold_dir)
@@ -59,12 +70,11 @@ def run_all(
     Each stage reads what the one before it wrote, and an error stops the later ones. Calling this
     again with the same runs fetches nothing twice; ``start_at`` skips finished stages altogether.
     """
-    spark = runs.sparkSession
-    bronze_dir, silver_dir, gold_dir = (f"{lake_dir}/{layer}" for layer in LAYERS)
+    spark, lake = runs.sparkSession, Lake(lake_dir)
     stages = {
-        "bronze": lambda: ingest(places, runs, service, bronze_dir, min_success_ratio),
-        "silver": lambda: rebuild_silver(spark, bronze_dir, silver_dir),
-        "gold": lambda: rebuild_gold(spark, silver_dir, gold_dir),
+        "bronze": lambda: ingest(places, runs, service, lake.bronze, min_success_ratio),
+        "silver": lambda: rebuild_silver(spark, lake.bronze, lake.silver),
+        "gold": lambda: rebuild_gold(spark, lake.silver, lake.gold),
     }
     for layer in LAYERS[LAYERS.index(start_at) :]:
         started = time.monotonic()
@@ -74,10 +84,10 @@ def run_all(
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as rebuilt from the data set's raw files."""
-    lake = Workspace(spark, "silver")
-    restore_bronze(load(spark, data_dir, "bronze_files"), lake.path("bronze"))
-    rebuild_silver(spark, lake.path("bronze"), lake.path("silver"))
-    return silver_table(spark, lake.path("silver")).read()
+    lake = Lake(Workspace(spark, "silver").root)
+    restore_bronze(load(spark, data_dir, "bronze_files"), lake.bronze)
+    rebuild_silver(spark, lake.bronze, lake.silver)
+    return silver_table(spark, lake.silver).read()
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,18 +99,18 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold as rebuilt, by way of silver, from the data set's typed bronze records."""
-    lake = Workspace(spark, "history")
+    lake = Lake(Workspace(spark, "history").root)
     records = load(spark, data_dir, "bronze_readings")
-    rebuild_from_records(records, lake.path("silver"), lake.path("gold"))
-    return gold_table(spark, lake.path("gold")).read()
+    rebuild_from_records(records, lake.silver, lake.gold)
+    return gold_table(spark, lake.gold).read()
 
 
 def ingest_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after all three stages have run on top of the data set's raw files."""
-    lake = Workspace(spark, "lake")
-    restore_bronze(load(spark, data_dir, "bronze_files"), lake.path("bronze"))
+    lake = Lake(Workspace(spark, "lake").root)
+    restore_bronze(load(spark, data_dir, "bronze_files"), lake.bronze)
     run_all(*recorded_ingest(spark, data_dir), lake.root)
-    return gold_table(spark, lake.path("gold")).read()
+    return gold_table(spark, lake.gold).read()
 
 
 def gold_true_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,6 +169,26 @@ GOLD_OF_RECORDS = f"SELECT * FROM {labelled(LAST_COPIES)}"
 
 GOLD_AFTER_INGEST = f"SELECT * FROM {labelled(_readings_in(_BRONZE_AFTER_RUNS))}"
 
+_HOURS_FROM_FIRST_LANDING = f"""(
+    SELECT * FROM {_BRONZE_AFTER_RUNS}
+    WHERE ingest_date || ingest_hour >= (SELECT min(ingest_date || ingest_hour) FROM {_LANDED}))"""
+
+GOLD_AFTER_FOLDING_IN = f"""
+WITH new AS {_readings_in(_HOURS_FROM_FIRST_LANDING)},
+merged AS (
+    SELECT * FROM new
+    UNION ALL
+    SELECT * FROM {_readings_in("bronze_files")} ANTI JOIN new USING (place_id, timestamp))
+SELECT * FROM {labelled("merged")}"""
+
+STALE_DATES = f"""
+WITH old AS {labelled(SILVER)}, new AS {labelled(_MERGED_SILVER)}
+SELECT date, CASE WHEN gold_rows IS NULL THEN 'missing' ELSE 'different' END AS fault,
+    silver_rows, coalesce(gold_rows, 0) AS gold_rows
+FROM (SELECT date, count(*) AS silver_rows FROM new GROUP BY date)
+LEFT JOIN (SELECT date, count(*) AS gold_rows FROM old GROUP BY date) USING (date)
+WHERE date IN (SELECT date FROM (SELECT * FROM new EXCEPT SELECT * FROM old))"""
+
 BACKFILLED_GOLD = f"{GOLD_OF_SILVER} WHERE date BETWEEN '2025-09-22' AND '2025-09-28'"
 
 GOLD_CHANGES = f"""

@@ -1,10 +1,13 @@
-"""A Spark session for the command line and the tests. The library works with any session."""
+"""Starting a Spark session, and small helpers around one. The library works with any session."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +26,11 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def small_table(spark: SparkSession, schema: StructType, rows: Iterable[dict] = ()) -> DataFrame:
+    """A few rows, or none, as a table that the planner sees whole and no Python task has to read."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
 def side_by_side(spark: SparkSession, job: Callable, cases: Iterable[tuple]) -> list:
     """Call ``job`` with the arguments of each case at the same time, and return the results.
 

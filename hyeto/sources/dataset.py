@@ -1,8 +1,13 @@
-"""A data set: a folder with one Parquet file or directory, ``<table>.parquet``, per table."""
+"""A data set: a folder with one Parquet file or directory, ``<table>.parquet``, per table.
+
+A lake serves as a data set too: where a table is missing, the layer that holds its rows is read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hyeto import schemas
+from hyeto import folders, schemas
+from hyeto.sources.bronze import bronze_table
+from hyeto.sources.layers import Lake
 
 TABLES = {
     "places": schemas.PLACE,
@@ -21,5 +26,23 @@ def table_path(data_dir: str, table: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table of the data set with its declared schema."""
-    schema = TABLES[table]
-    return spark.read.schema(schema).parquet(table_path(data_dir, table), recursiveFileLookup=True)
+    schema, path, lake = TABLES[table], table_path(data_dir, table), Lake(data_dir)
+    if not folders.exists(spark, path):
+        if table == "bronze_files" and folders.exists(spark, lake.bronze):
+            return bronze_table(spark, lake.bronze).read().select(*schema.names)
+        layers = {
+            "places": lake.catalog,
+            "bronze_readings": lake.records,
+            "silver_readings": lake.silver,
+        }
+        path = layers.get(table, path)
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def load_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of JSON text, dealt out to all cores if its files alone would leave most idle.
+
+    JSON compresses so well that a file too small to be split can still be long to parse.
+    """
+    rows, cores = load(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

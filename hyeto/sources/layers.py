@@ -1,19 +1,60 @@
-"""Silver and gold: Parquet partitioned by the date of the reading, sorted by place and time."""
+"""The Parquet layers, each partitioned by date, and where a lake keeps them."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hyeto.schemas import GOLD, READING, READING_KEY, SILVER
+from hyeto.schemas import BRONZE_READING, DATE, GOLD, READING, READING_KEY, SILVER, struct
 from hyeto.sources.stored_table import StoredTable
 
 
+@dataclass(frozen=True)
+class Lake:
+    """The folders of all layers below one root."""
+
+    root: str
+
+    @property
+    def catalog(self) -> str:
+        return f"{self.root}/catalog"
+
+    @property
+    def bronze(self) -> str:
+        return f"{self.root}/bronze"
+
+    @property
+    def records(self) -> str:
+        return f"{self.root}/records"
+
+    @property
+    def silver(self) -> str:
+        return f"{self.root}/silver"
+
+    @property
+    def gold(self) -> str:
+        return f"{self.root}/gold"
+
+
+def records_table(spark: SparkSession, folder: str) -> StoredTable:
+    """Bronze as typed records, by the date of the run that fetched them."""
+    return StoredTable(spark, folder, struct(BRONZE_READING, date=DATE), ("record_id",))
+
+
 def silver_table(spark: SparkSession, folder: str) -> StoredTable:
+    """Clean readings by their own date, sorted by place and time."""
     return StoredTable(spark, folder, SILVER, READING_KEY)
 
 
 def gold_table(spark: SparkSession, folder: str) -> StoredTable:
+    """Labelled readings, laid out like silver."""
     return StoredTable(spark, folder, GOLD, READING_KEY)
 
 
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed bronze records of all Parquet files below a folder, whatever its layout."""
+    return spark.read.schema(BRONZE_READING).parquet(folder, recursiveFileLookup=True)
+
+
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The readings of all Parquet files below a folder, whatever its layout."""
     return spark.read.schema(READING).parquet(folder, recursiveFileLookup=True)

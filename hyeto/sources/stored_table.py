@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from hyeto import folders
 from hyeto.operators.dedup import keep_last
+from hyeto.session import small_table
 
 # Spark's readers skip names that start with an underscore.
 _STAGING = "_staged"
@@ -66,10 +67,7 @@ class StoredTable:
             paths = [] if self.is_new() else [self.path]
         else:
             paths = [f"{self.path}/{name}" for name in self._existing(partitions)]
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self._load(self.path, paths)
+        return self._load(self.path, paths) if paths else small_table(self.spark, self.schema)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into."""

@@ -11,7 +11,7 @@ from hyeto.models.training import condense, fit_classifier, save, with_rain_prob
 from hyeto.operators.cleaning import clean, fields_behind, parse_payloads, readings_of
 from hyeto.operators.dedup import last_values
 from hyeto.operators.spans import merge_spans, spans_of
-from hyeto.plans.incremental import LabelUpdate
+from hyeto.plans.label_update import LabelUpdate
 from hyeto.schemas import (
     BRONZE_SLOT,
     DATE,
@@ -80,9 +80,11 @@ def scores_table(spark: SparkSession, folder: str) -> StoredTable:
 def add_scores(records: DataFrame, folder: str, model: PipelineModel) -> None:
     """Append the probability of coming rain for each record that has not been scored yet."""
     scores = scores_table(records.sparkSession, folder)
-    readings = readings_of(records, ["record_id"]).select(*_RECORD.names, *MEASURES).distinct()
-    unscored = scores.unseen(readings.withColumn("date", utc_date("timestamp")))
-    scores.append(with_rain_probability(unscored, model))
+    readings = readings_of(records, ["record_id"]).withColumn("date", utc_date("timestamp"))
+    # Scoring comes first, so that one number per record is shuffled instead of all its measures.
+    scored = with_rain_probability(readings, model).select(*_SCORES.names)
+    once = scored.dropDuplicates(["record_id"])
+    scores.append(once.join(scores.read_beside(readings), "record_id", "left_anti"))
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hyeto.sources.dataset import load, table_path
 from hyeto.sources.http_service import HttpService
 from hyeto.streaming.sql import NEWEST_RECORDS
 from tests.helpers import assert_matches_sql, rows_of, sql_rows, write_files
-from tests.test_ingest import KEY, SCRIPT, URL, ScriptedTransport
+from tests.services import KEY, SCRIPT, URL, ScriptedTransport
 
 
 @pytest.fixture
@@ -36,6 +36,12 @@ def test_a_live_run_from_catalogue_file_to_gold(spark, run, tmp_path, monkeypatc
     assert "2 of 3 places landed" in caplog.text and KEY not in caplog.text
     assert rows_of(spark.read.parquet(f"{tmp_path}/lake/gold"), "place_id") == [(1,), (6,)]
 
+    assert run(f"{line} --incremental --started-at 2100-01-01") == 0
+    assert run("export-records --bronze ~/lake/bronze --records ~/lake/records") == 0
+    assert spark.read.parquet(f"{tmp_path}/lake/records").count() == 4
+    assert run("check-gold --silver ~/lake/silver --gold ~/lake/gold") == 0
+    assert run("check-gold --silver ~/lake/silver --gold ~/missing") == 1
+
 
 @pytest.mark.parametrize(
     "line",
@@ -44,6 +50,8 @@ def test_a_live_run_from_catalogue_file_to_gold(spark, run, tmp_path, monkeypatc
         "gold --silver ~/missing --gold ~/out",
         "backfill-gold --silver ~/missing --gold ~/out --first 2025-10-01 --last 2025-10-02",
         "compact --bronze ~/missing --archive ~/out",
+        "export-records --bronze ~/missing --records ~/out",
+        "report rain_spells --data ~/missing --output ~/out",
         "stream scores --input ~/missing --output ~/out --checkpoint ~/checkpoint",
     ],
 )
@@ -75,6 +83,14 @@ def test_three_ways_from_records_to_the_same_gold(spark, run, odd_dir, tmp_path)
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{gold}"), sql.GOLD_OF_RECORDS, odd_dir)
 
 
+def test_gold_can_be_labelled_by_time(spark, run, odd_dir, tmp_path):
+    silver = table_path(odd_dir, "silver_readings")
+    assert run(f"gold --silver {silver} --gold ~/gold --horizon 3600") == 0
+    columns = ("place_id", "timestamp", "rain_next_hour", "rain_label")
+    expected = f"SELECT {', '.join(columns)} FROM ({sql.LABELS_ONE_HOUR_AHEAD})"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/gold").select(*columns), expected, odd_dir)
+
+
 def test_reports_checks_and_streams(spark, run, odd_dir, tmp_path):
     silver, records = (table_path(odd_dir, name) for name in ("silver_readings", "bronze_readings"))
     expected = {

@@ -5,7 +5,8 @@ import pytest
 from hyeto.functions.clock import DAY, HOUR
 from hyeto.operators.cleaning import clean, with_calendar
 from hyeto.operators.labelling import label
-from hyeto.plans.incremental import backfill_gold, merge_silver, refresh_gold
+from hyeto.plans.backfill import backfill_gold, find_stale_dates
+from hyeto.plans.incremental import merge_silver, refresh_gold
 from hyeto.plans.rebuild import rebuild_from_records, rebuild_gold
 from hyeto.sources.dataset import load
 from hyeto.sources.layers import gold_table, silver_table
@@ -105,3 +106,23 @@ def test_a_backfill_replaces_exactly_its_range(spark, lake):
 def test_a_backfill_refuses_a_reversed_range(spark, tmp_path):
     with pytest.raises(ValueError, match="empty"):
         backfill_gold(cleaned(spark, []), str(tmp_path), date(2025, 10, 2), date(2025, 10, 1))
+
+
+def test_stale_dates_are_found_and_a_backfill_clears_them(spark, lake):
+    gold = gold_table(spark, f"{lake}/gold")
+    assert find_stale_dates(cleaned(spark, HISTORY), gold.read()).isEmpty()
+
+    silver = cleaned(spark, HISTORY[:-1] + ARRIVALS)
+    assert rows_of(find_stale_dates(silver, gold.read())) == [
+        (date(2025, 10, 1), "different", 1, 1),
+        (date(2025, 10, 5), "surplus", 0, 1),
+        (date(2025, 10, 6), "different", 3, 2),
+        (date(2025, 10, 12), "missing", 1, 0),
+    ]
+    backfill_gold(silver, gold.path, date(2025, 10, 1), date(2025, 10, 12))
+    assert find_stale_dates(silver, gold.read()).isEmpty()
+
+
+def test_a_value_that_moves_to_the_next_column_makes_its_date_stale(spark):
+    old, new = ([record(1, 1, 0, main={measure: 90})] for measure in ("pressure", "humidity"))
+    assert find_stale_dates(cleaned(spark, new), label(cleaned(spark, old))).count() == 1

@@ -1,6 +1,6 @@
 import pytest
 
-from hyeto.plans import catalog, compaction, incremental, ingest, rebuild, sql, steps
+from hyeto.plans import backfill, catalog, compaction, incremental, ingest, rebuild, sql, steps
 from tests.helpers import assert_matches_sql
 
 EXPECTED = {
@@ -9,7 +9,9 @@ EXPECTED = {
     compaction.compact_bronze: sql.BRONZE_MANIFEST,
     incremental.silver_merge: sql.SILVER_AFTER_MERGE,
     incremental.gold_incremental_refresh: sql.GOLD_CHANGES,
-    incremental.gold_backfill_dates: sql.BACKFILLED_GOLD,
+    incremental.ingest_without_rebuild: sql.GOLD_AFTER_FOLDING_IN,
+    backfill.gold_backfill_dates: sql.BACKFILLED_GOLD,
+    backfill.stale_gold_dates: sql.STALE_DATES,
     ingest.ingest_to_bronze: sql.LANDED_BRONZE,
     ingest.bronze_rerun_upsert: sql.SLOTS_AFTER_RERUN,
     ingest.fetch_with_retries: sql.REQUEST_OUTCOMES,

@@ -10,7 +10,7 @@ from hyeto.functions.clock import ingest_keys
 from hyeto.functions.json_text import one_line
 from hyeto.functions.names import slug
 from hyeto.operators.schedule import repeat_for
-from hyeto.schemas import BRONZE_SLOT, ORIGIN, REQUEST_KEY
+from hyeto.schemas import BRONZE_SLOT, ORIGIN
 from hyeto.sources.service import MAX_ATTEMPTS, RecordedService, Service, is_accepted
 
 

@@ -12,6 +12,7 @@ def with_running_total(
     """Add ``running``, the key's amounts up to and including the row, and their ``total``.
 
     ``block`` must not fall as ``order`` rises. A task holds one block of a key, not all of it.
+    The rows are read twice, so costly ones should come from a stored table.
     """
     blocked = rows.withColumns({"_block": block, "_amount": amount})
     of_key = Window.partitionBy(key)

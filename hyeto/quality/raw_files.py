@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hyeto.functions.json_text import is_json, shape
 from hyeto.operators.cleaning import is_reading, parse_payloads, payload_field
 from hyeto.schemas import BRONZE_FILE, BRONZE_SLOT, INGEST_HOUR, STRING, struct
-from hyeto.sources.dataset import load
+from hyeto.sources.dataset import load_for_parsing
 from hyeto.sources.stored_table import StoredTable
 from hyeto.workspace import Workspace
 
@@ -68,9 +68,10 @@ def count_fields(files: DataFrame) -> DataFrame:
     Files are first reduced to their shape, of which there are few, and only those are walked.
     """
     body = F.col("body")
+    is_object = body.rlike(r"\A\s*\{") & is_json(body)
+    shape_of_object = F.when(is_object, shape(body)).otherwise("{}")
     shapes = (
-        files.where(body.rlike(r"\A\s*\{") & is_json(body))
-        .groupBy(shape(body).alias("shape"), F.concat_ws(" ", *INGEST_HOUR).alias("seen"))
+        files.groupBy(shape_of_object.alias("shape"), F.concat_ws(" ", *INGEST_HOUR).alias("seen"))
         .count()
         .groupBy("shape")
         .agg(
@@ -115,15 +116,15 @@ def _walk(text: str) -> Iterator[tuple[str, str]]:
 
 def scan_bronze_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw files read with the payload schema, keeping which file each row came from."""
-    return typed_files(load(spark, data_dir, "bronze_files"))
+    return typed_files(load_for_parsing(spark, data_dir, "bronze_files"))
 
 
 def quarantine_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw files that cleaning would drop, set aside with a reason."""
     folder = Workspace(spark, "quarantine").path("files")
-    return quarantine(load(spark, data_dir, "bronze_files"), folder)
+    return quarantine(load_for_parsing(spark, data_dir, "bronze_files"), folder)
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the service has sent, to show when its schema drifts."""
-    return count_fields(load(spark, data_dir, "bronze_files"))
+    return count_fields(load_for_parsing(spark, data_dir, "bronze_files"))

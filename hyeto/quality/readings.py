@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hyeto.functions.clock import (
     HOUR,
     period_number,
-    period_start,
     seconds_between,
+    start_of_hour,
     utc_date,
     utc_hour,
 )
@@ -26,12 +26,12 @@ _ATTRIBUTES = ("place_name", "country", "latitude", "longitude")
 _SENSORS = ("temp", "pressure", "humidity", "wind_speed")
 
 
-def attribute_versions(readings: DataFrame) -> DataFrame:
+def attribute_versions(readings: DataFrame, work: Workspace) -> DataFrame:
     """The periods in which a place kept its name, country and position, numbered from 1.
 
     Readings that lack any of these neither start nor end a period.
     """
-    runs = find_runs(require(readings, *_ATTRIBUTES), _ATTRIBUTES)
+    runs = work.keep(find_runs(require(readings, *_ATTRIBUTES), _ATTRIBUTES))
     numbered = with_running_total(runs, "place_id", "started_at", utc_date("started_at"), F.lit(1))
     return numbered.select(
         "place_id",
@@ -98,9 +98,8 @@ def find_gaps(readings: DataFrame, work: Workspace, outage_percent: int = 10) ->
     ``outage_hours`` are the skipped hours in which fewer than ``outage_percent`` of all places have
     a reading. They are counted from a running total, so a gap of any length costs the same.
     """
-    clock_hour = period_start(period_number("timestamp", HOUR), HOUR)
     hours = work.keep(
-        readings.groupBy("place_id", clock_hour.alias("hour")).agg(
+        readings.groupBy("place_id", start_of_hour("timestamp").alias("hour")).agg(
             F.min("timestamp").alias("timestamp"), F.max("timestamp").alias("gap_start")
         )
     )
@@ -147,7 +146,8 @@ def find_temperature_outliers(
     """Temperatures far from the place's median for that hour of the day.
 
     The score is in units of the median absolute deviation, taken as at least 1 K. Both medians are
-    exact, and come from a histogram, so a busy place costs only its distinct temperatures.
+    exact, and come from a histogram, so a busy place costs only its distinct temperatures, of which
+    each day can add at most 3,600 to a group.
     """
     group = ["place_id", "hour"]
     temps = require(readings, "temp").withColumn("hour", utc_hour("timestamp"))
@@ -167,7 +167,7 @@ def find_temperature_outliers(
 
 def place_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and positions that the service has given each place, with their validity."""
-    return attribute_versions(load(spark, data_dir, "silver_readings"))
+    return attribute_versions(load(spark, data_dir, "silver_readings"), Workspace(spark, "history"))
 
 
 def label_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,38 +10,42 @@ from hyeto.operators.quantiles import least_covering
 from hyeto.operators.running import with_running_total
 from hyeto.schemas import MEASURES, READING_KEY
 from hyeto.sources.dataset import load
+from hyeto.workspace import Workspace
 
 
 def fetch_date() -> Column:
     return utc_date("fetched_at").alias("fetch_date")
 
 
-def find_conflicts(records: DataFrame) -> DataFrame:
-    """The readings whose records disagree on a measure, and whether that decides a label."""
-    versions = (
-        readings_of(records, ["record_id"])
-        .groupBy(*READING_KEY, *MEASURES)
-        .agg(F.count_distinct("record_id").alias("records"))
-    )
+def find_conflicts(records: DataFrame, work: Workspace) -> DataFrame:
+    """The readings whose records disagree on a measure, and whether that decides a label.
+
+    One aggregation finds them, and distinct records and versions are counted for those few only.
+    """
 
     def varies(measure: str) -> Column:
         partly_null = F.count(measure).between(1, F.count("*") - 1)
         return partly_null | (F.min(measure) != F.max(measure))
 
+    copies = readings_of(records, ["record_id"])
     differing = F.concat_ws(",", *(F.when(varies(name), name) for name in sorted(MEASURES)))
+    changes_label = (F.min("rain_1h") <= 0) & (F.max("rain_1h") > 0)
+    conflicts = work.keep(
+        copies.groupBy(*READING_KEY)
+        .agg(differing.alias("differing"), changes_label.alias("changes_label"))
+        .where(F.col("differing") != "")
+    )
     return (
-        versions.groupBy(*READING_KEY)
-        .agg(
-            F.sum("records").alias("records"),
-            F.count("*").alias("versions"),
-            differing.alias("differing"),
-            ((F.min("rain_1h") <= 0) & (F.max("rain_1h") > 0)).alias("changes_label"),
-        )
-        .where(F.col("versions") > 1)
+        copies.join(conflicts, list(READING_KEY))
+        .groupBy(*conflicts.columns, *MEASURES)
+        .agg(F.count_distinct("record_id").alias("records"))
+        .groupBy(*conflicts.columns)
+        .agg(F.sum("records").alias("records"), F.count("*").alias("versions"))
+        .select(*READING_KEY, "records", "versions", "differing", "changes_label")
     )
 
 
-def measure_lateness(records: DataFrame) -> DataFrame:
+def measure_lateness(records: DataFrame, work: Workspace) -> DataFrame:
     """Per fetch date, exact quantiles of the seconds by which readings lag behind their fetch."""
     lags = readings_of(records, ["record_id", "fetched_at"]).select(
         "record_id",
@@ -49,7 +53,7 @@ def measure_lateness(records: DataFrame) -> DataFrame:
         seconds_between("timestamp", "fetched_at").alias("lag"),
         (utc_date("timestamp") < utc_date("fetched_at")).alias("earlier"),
     )
-    histogram = (
+    histogram = work.keep(
         lags.distinct()
         .groupBy("fetch_date", "lag")
         .agg(F.count("*").alias("count"), F.count_if("earlier").alias("earlier"))
@@ -71,9 +75,9 @@ def measure_lateness(records: DataFrame) -> DataFrame:
 
 def reconcile(records: DataFrame, silver: DataFrame) -> DataFrame:
     """Per fetch date, the delivered rows split by what becomes of them on the way to silver."""
-    no_id = F.col("id").isNull()
+    no_id, valid = F.col("id").isNull().alias("no_id"), is_reading().alias("valid")
     landed = (
-        records.groupBy("record_id", fetch_date(), no_id.alias("no_id"), is_reading().alias("valid"))
+        records.groupBy("record_id", fetch_date(), no_id, valid)
         .count()
         .groupBy("fetch_date")
         .agg(
@@ -106,12 +110,12 @@ def reconcile(records: DataFrame, silver: DataFrame) -> DataFrame:
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings for which the choice among copies changes silver."""
-    return find_conflicts(load(spark, data_dir, "bronze_readings"))
+    return find_conflicts(load(spark, data_dir, "bronze_readings"), Workspace(spark, "conflicts"))
 
 
 def reading_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late readings arrive, and so how far back incremental jobs must look."""
-    return measure_lateness(load(spark, data_dir, "bronze_readings"))
+    return measure_lateness(load(spark, data_dir, "bronze_readings"), Workspace(spark, "lateness"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

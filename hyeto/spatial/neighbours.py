@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyeto.functions.geo import arc_km
 from hyeto.functions.measures import exceeds, is_wet
 from hyeto.operators.labelling import require
 from hyeto.operators.point_index import PointIndex, locate, nearest_points
@@ -18,6 +19,8 @@ from hyeto.spatial.positions import (
 from hyeto.workspace import Workspace
 
 _PLACE_HOUR = ["place_id", "clock_hour"]
+# A search for one point, made for every reading, pays for opening smaller boxes than usual.
+_NEAREST_RAIN_LEAF_SIZE = 64
 
 
 def find_nearest_reporting(
@@ -50,7 +53,7 @@ def rain_nearby(
             _neighbours_where(wet.isNotNull()).alias("neighbours"),
             _neighbours_where(wet).alias("wet_neighbours"),
             F.max(F.when(wet, F.col("neighbour_rain_1h"))).alias("max_neighbour_rain"),
-            F.min(F.when(wet, F.col("distance_km"))).alias("nearest_rain_km"),
+            arc_km(F.min(F.when(wet, F.col("chord_km")))).alias("nearest_rain_km"),
         )
     )
     if index.has_crowds:
@@ -64,9 +67,11 @@ def rain_nearby(
             radius_km=radius_km,
             on=["clock_hour"],
             exclude_self=True,
+            leaf_size=_NEAREST_RAIN_LEAF_SIZE,
         ).select(*_PLACE_HOUR, F.col("distance_km").alias("nearest_rain_km"))
         nearby = nearby.drop("nearest_rain_km").join(nearest, _PLACE_HOUR, "left")
-    return nearby.withColumn("clock_hour", hour_start()).withColumnRenamed("clock_hour", "hour_start")
+    timed = nearby.withColumn("clock_hour", hour_start())
+    return timed.withColumnRenamed("clock_hour", "hour_start")
 
 
 def find_contradicted_temperatures(
@@ -102,7 +107,8 @@ def find_contradicted_temperatures(
         .groupBy(*_PLACE_HOUR, "temp", "neighbours")
         .agg(F.max("median").alias("neighbour_temp"))
         .where(exceeds(F.abs(F.col("temp") - F.col("neighbour_temp")), max_difference, decimals=3))
-        .select("place_id", hour_start().alias("hour_start"), "temp", "neighbours", "neighbour_temp")
+        .withColumn("hour_start", hour_start())
+        .select("place_id", "hour_start", "temp", "neighbours", "neighbour_temp")
     )
 
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyeto.functions.geo import EARTH_RADIUS_KM, great_circle_km
+from hyeto.functions.geo import EARTH_RADIUS_KM, haversine, km_of_haversine
 from hyeto.functions.measures import rain_amount
 from hyeto.operators.series import hour_start
 from hyeto.sources.dataset import load
@@ -18,42 +18,15 @@ _SLACK_DEGREES = 1e-6
 def interpolate_rain(
     readings: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM, nodes_per_degree: int = 4
 ) -> DataFrame:
-    """At each grid node, the mean rain of the readings in reach, weighted by inverse square distance.
+    """At each grid node, the mean rain of the readings in reach, by inverse square distance.
 
     Each reading hands its weighted rain to the few nodes around it, so there is no join, and a
     crowd of places adds up in the map tasks. Distances under 1 km count as 1 km.
     """
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    pole, half_turn = 90 * nodes_per_degree, 180 * nodes_per_degree
-    north = math.degrees(radius_km / EARTH_RADIUS_KM) + _SLACK_DEGREES
-    widening = math.sin(math.radians(north)) / F.cos(F.radians(latitude))
-    east = F.when(F.abs(latitude) + north < 90, F.degrees(F.asin(F.least(widening, F.lit(1.0)))))
-
-    lowest = F.greatest(F.ceil((latitude - north) * nodes_per_degree), F.lit(-pole))
-    highest = F.least(F.floor((latitude + north) * nodes_per_degree), F.lit(pole))
-    # Around a pole every longitude is in reach.
-    leftmost = F.coalesce(F.ceil((longitude - F.col("east")) * nodes_per_degree), F.lit(-half_turn))
-    rightmost = F.coalesce(
-        F.floor((longitude + F.col("east")) * nodes_per_degree), F.lit(half_turn - 1)
-    )
-    distance = great_circle_km(
-        latitude, longitude, F.col("row") / nodes_per_degree, F.col("column") / nodes_per_degree
-    )
-    floored = F.greatest("distance", F.lit(1.0))
-    weight = 1 / (floored * floored)
-    wrapped = F.pmod(F.col("column") + half_turn, F.lit(2 * half_turn)) - half_turn
+    weight = 1 / F.pow(F.greatest("distance", F.lit(1.0)), 2)
     return (
-        located_hours(readings, ["rain_1h"])
-        .withColumn("east", east)
-        .withColumn("row", F.explode(F.sequence(lowest, highest)))
-        .withColumn("column", F.explode(F.sequence(leftmost, rightmost)))
-        .withColumn("distance", distance)
-        .where(F.col("distance") <= radius_km)
-        .groupBy(
-            hour_start().alias("hour_start"),
-            F.col("row").cast("int").alias("lat_index"),
-            wrapped.cast("int").alias("lon_index"),
-        )
+        _with_nodes_in_reach(located_hours(readings, ["rain_1h"]), radius_km, nodes_per_degree)
+        .groupBy(hour_start().alias("hour_start"), "lat_index", "lon_index")
         .agg(
             F.count("*").alias("sources"),
             (F.sum(weight * rain_amount()) / F.sum(weight)).alias("rain"),
@@ -61,6 +34,47 @@ def interpolate_rain(
     )
 
 
+def _with_nodes_in_reach(points: DataFrame, radius_km: float, per_degree: int) -> DataFrame:
+    """One row per point and node within the radius: ``lat_index``, ``lon_index``, ``distance``."""
+    latitude, longitude, east = F.col("latitude"), F.col("longitude"), F.col("east")
+    pole, half_turn = 90 * per_degree, 180 * per_degree
+    angle = radius_km / EARTH_RADIUS_KM
+    north = math.degrees(angle) + _SLACK_DEGREES
+    widening = F.least(math.sin(math.radians(north)) / F.cos(F.radians(latitude)), F.lit(1.0))
+    # Null around a pole, where every longitude is in reach.
+    degrees_east = F.when(F.abs(latitude) + north < 90, F.degrees(F.asin(widening)))
+
+    rows = F.sequence(
+        F.greatest(F.ceil((latitude - north) * per_degree), F.lit(-pole)),
+        F.least(F.floor((latitude + north) * per_degree), F.lit(pole)),
+    )
+    columns = F.sequence(
+        F.coalesce(F.ceil((longitude - east) * per_degree), F.lit(-half_turn)),
+        F.coalesce(F.floor((longitude + east) * per_degree), F.lit(half_turn - 1)),
+    )
+    # The terms of the haversine formula that all nodes of a row share.
+    row_latitude = F.col("row") / per_degree
+    of_row = {
+        "along": haversine(row_latitude - latitude),
+        "narrowing": F.cos(F.radians(latitude)) * F.cos(F.radians(row_latitude)),
+    }
+    across = F.col("narrowing") * haversine(F.col("column") / per_degree - longitude)
+    node = {
+        "lat_index": F.col("row").cast("int"),
+        "lon_index": (F.pmod(F.col("column") + half_turn, 2 * half_turn) - half_turn).cast("int"),
+        "distance": km_of_haversine(F.col("share")),
+    }
+    return (
+        points.withColumn("east", degrees_east)
+        .withColumn("row", F.explode(rows))
+        .withColumns(of_row)
+        .withColumn("column", F.explode(columns))
+        .withColumn("share", F.col("along") + across)
+        .where(F.col("share") <= math.sin(angle / 2) ** 2)
+        .withColumns(node)
+    )
+
+
 def rain_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rain from the scattered places, on a quarter-degree map grid."""
     return interpolate_rain(load(spark, data_dir, "silver_readings"))

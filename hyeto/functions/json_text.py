@@ -28,6 +28,14 @@ def is_json(text: Column) -> Column:
     return after_first.eqNullSafe(F.array(F.lit(_MARKER)))
 
 
+def is_array(text: Column) -> Column:
+    return text.rlike(r"\A\s*\[") & is_json(text)
+
+
+def is_object(text: Column) -> Column:
+    return text.rlike(r"\A\s*\{") & is_json(text)
+
+
 def parse_object(text: Column, schema: StructType) -> Column:
     """The text as a struct, or null unless it is one complete JSON object.
 
@@ -57,7 +65,7 @@ def array_elements(text: Column) -> Column:
         F.from_json(_blank_strings(text), ArrayType(STRING), _STRICT),
         lambda element, blanked: F.when(blanked != "", element),
     )
-    return F.when(text.rlike(r"\A\s*\[") & is_json(text), elements)
+    return F.when(is_array(text), elements)
 
 
 def shape(text: Column) -> Column:

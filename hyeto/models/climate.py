@@ -71,7 +71,7 @@ def _fit_centres(
 def _all_in_use(
     profiles: DataFrame, scaled: list[Column], centres: list[list[float]], clusters: int
 ) -> list[list[float]]:
-    """K-means may leave clusters empty; each is restarted at the profile farthest from any centre."""
+    """K-means may leave clusters empty; each restarts at the profile farthest from any centre."""
     while True:
         used = (
             profiles.select(F.array(*scaled).alias("point"), _nearest(scaled, centres).alias("to"))

@@ -53,7 +53,7 @@ def fit_place_models(examples: DataFrame, min_examples: int = MIN_EXAMPLES) -> D
 
 
 def score_by_place(readings: DataFrame, models: DataFrame) -> DataFrame:
-    """Add ``rain_probability`` from the place's ``own`` model, or the overall share as ``fallback``."""
+    """Add ``rain_probability``: the place's ``own``, or the overall share as a ``fallback``."""
     share = F.coalesce(F.try_divide(F.sum("rain_examples"), F.sum("examples")), F.lit(0.5))
     own = F.col("weights").isNotNull()
     terms = (F.col("weights")[number] * F.col(term) for number, term in enumerate(_TERMS))

@@ -31,6 +31,12 @@ def hour_start(clock_hour: str = "clock_hour") -> Column:
     return period_start(F.col(clock_hour), HOUR)
 
 
+def with_hour_start(hours: DataFrame) -> DataFrame:
+    """Put the instant ``hour_start`` in the place of ``clock_hour``."""
+    timed = hours.withColumn("clock_hour", hour_start())
+    return timed.withColumnRenamed("clock_hour", "hour_start")
+
+
 def with_next(
     readings: DataFrame, columns: Mapping[str, str], *, in_date_order: bool = False
 ) -> DataFrame:

@@ -13,7 +13,7 @@ _MICROS = 1_000_000
 
 
 def spans_of(events: DataFrame, key: str, time: Column | str, max_gap: int) -> DataFrame:
-    """Reduce events to at most one span, ``started_at`` to ``ended_at``, per key and ``max_gap``."""
+    """Events as at most one span, ``started_at`` to ``ended_at``, per key and ``max_gap``."""
     return (
         events.groupBy(key, period_number(time, max_gap))
         .agg(F.min(time).alias("started_at"), F.max(time).alias("ended_at"))

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyeto.functions.json_text import is_array
 from hyeto.operators.dedup import keep_last
 from hyeto.schemas import PLACE
 from hyeto.sources.catalog import catalog_table, parse_catalog
@@ -22,10 +23,9 @@ def load_catalog(files: DataFrame) -> DataFrame:
 
     Unreadable files are logged by name and skipped. Fails if no file yields a place.
     """
-    parsed = parse_catalog(files)
-    for (name,) in parsed.where(~F.col("readable")).select("file_name").distinct().toLocalIterator():
+    for (name,) in files.where(~is_array(F.col("body"))).select("file_name").toLocalIterator():
         log.warning("catalogue file %s is not a complete JSON array", name)
-    entries = parsed.where(F.col("position").isNotNull())
+    entries = parse_catalog(files).where(F.col("position").isNotNull())
     if entries.isEmpty():
         raise ValueError("no catalogue file holds a place")
     return entries.select("file_name", "position", *PLACE.names)
@@ -34,7 +34,8 @@ def load_catalog(files: DataFrame) -> DataFrame:
 def newest_entries(entries: DataFrame) -> DataFrame:
     """One place per id: the last entry of the newest file. Entries without an id are skipped."""
     precedence = [name for name in _NEWEST_ENTRY if name in entries.columns]
-    return keep_last(entries.where(F.col("id").isNotNull()), ["id"], precedence).select(*PLACE.names)
+    identified = entries.where(F.col("id").isNotNull())
+    return keep_last(identified, ["id"], precedence).select(*PLACE.names)
 
 
 def merge_catalog(

@@ -79,7 +79,8 @@ CATALOG_ENTRIES = f"SELECT * EXCLUDE (modified_at) FROM {_CATALOG_ENTRIES}"
 
 MERGED_CATALOG = f"""
 WITH newest AS ({NEWEST_CATALOG_ENTRIES}),
-changed AS (SELECT * FROM newest EXCEPT SELECT id, name, country, lat, lon, code, status FROM places)
+changed AS (
+    SELECT * FROM newest EXCEPT SELECT id, name, country, lat, lon, code, status FROM places)
 SELECT *, CASE WHEN id IN (SELECT id FROM places) THEN 'updated' ELSE 'added' END AS action
 FROM changed
 UNION ALL BY NAME

@@ -142,7 +142,8 @@ def failing_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list for resuming an ingest that stopped."""
-    return find_missing_files(load(spark, data_dir, "places"), load(spark, data_dir, "bronze_files"))
+    places, files = load(spark, data_dir, "places"), load(spark, data_dir, "bronze_files")
+    return find_missing_files(places, files)
 
 
 def slug_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

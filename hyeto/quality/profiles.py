@@ -29,7 +29,7 @@ def sketch_table(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def store_daily_sketches(records: DataFrame, folder: str) -> None:
-    """Store HyperLogLog sketches of places and readings for the whole fetch dates in ``records``."""
+    """Store HyperLogLog sketches of places and readings; ``records`` holds whole fetch dates."""
     sketches = (
         records.where(is_reading())
         .groupBy(fetch_date())

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyeto.functions.json_text import is_json, shape
+from hyeto.functions.json_text import is_json, is_object, shape
 from hyeto.operators.cleaning import is_reading, parse_payloads, payload_field
 from hyeto.schemas import BRONZE_FILE, BRONZE_SLOT, INGEST_HOUR, STRING, struct
 from hyeto.sources.dataset import load_for_parsing
@@ -68,8 +68,7 @@ def count_fields(files: DataFrame) -> DataFrame:
     Files are first reduced to their shape, of which there are few, and only those are walked.
     """
     body = F.col("body")
-    is_object = body.rlike(r"\A\s*\{") & is_json(body)
-    shape_of_object = F.when(is_object, shape(body)).otherwise("{}")
+    shape_of_object = F.when(is_object(body), shape(body)).otherwise("{}")
     shapes = (
         files.groupBy(shape_of_object.alias("shape"), F.concat_ws(" ", *INGEST_HOUR).alias("seen"))
         .count()

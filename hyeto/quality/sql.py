@@ -22,7 +22,8 @@ WITH results AS (
     FROM (SELECT * FROM {FETCHES} QUALIFY bool_or(success) OVER (PARTITION BY run_id))),
 streaks AS (
     SELECT *, position - coalesce(
-        max(position) FILTER (success) OVER (PARTITION BY catalog_id ORDER BY position), 0) AS streak
+        max(position) FILTER (success) OVER (PARTITION BY catalog_id ORDER BY position),
+        0) AS streak
     FROM results)
 SELECT catalog_id, count(*) FILTER (NOT success) AS failed_runs, max(streak) AS longest_streak,
     arg_max(streak, position) AS current_streak,

@@ -27,7 +27,7 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 def small_table(spark: SparkSession, schema: StructType, rows: Iterable[dict] = ()) -> DataFrame:
-    """A few rows, or none, as a table that the planner sees whole and no Python task has to read."""
+    """A few rows, or none, as a table that the planner sees whole and no Python task reads."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 

@@ -20,7 +20,7 @@ from hyeto.functions.geo import AXES, EARTH_RADIUS_KM, chord_km
 from hyeto.operators.labelling import require
 from hyeto.operators.point_index import PointIndex
 from hyeto.operators.schedule import repeat_for
-from hyeto.operators.series import hour_start, hourly_readings
+from hyeto.operators.series import hourly_readings, with_hour_start
 from hyeto.schemas import DOUBLE, INT, LONG, struct
 from hyeto.sources.dataset import load
 from hyeto.spatial.positions import NEIGHBOUR_RADIUS_KM, POSITION, latest_positions
@@ -65,7 +65,7 @@ def fill_temperatures(
     finish = partial(_finish_hour, reach=chord_km(radius_km), steps_done=steps)
     results.append(unsettled.groupBy("clock_hour").applyInArrow(lambda hour: finish(hour), _FILLED))
     filled = reduce(DataFrame.union, (part.select(*_FILLED.names) for part in results))
-    return filled.select("place_id", hour_start().alias("hour_start"), "temp", "fill_round", "sources")
+    return with_hour_start(filled)
 
 
 def _fill_once(unsettled: DataFrame, step: int, radius_km: float, work: Workspace) -> DataFrame:

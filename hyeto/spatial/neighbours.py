@@ -8,7 +8,7 @@ from hyeto.functions.measures import exceeds, is_wet
 from hyeto.operators.labelling import require
 from hyeto.operators.point_index import PointIndex, locate, nearest_points
 from hyeto.operators.quantiles import with_median
-from hyeto.operators.series import hour_start
+from hyeto.operators.series import with_hour_start
 from hyeto.sources.dataset import load
 from hyeto.spatial.positions import (
     NEIGHBOUR_RADIUS_KM,
@@ -70,8 +70,7 @@ def rain_nearby(
             leaf_size=_NEAREST_RAIN_LEAF_SIZE,
         ).select(*_PLACE_HOUR, F.col("distance_km").alias("nearest_rain_km"))
         nearby = nearby.drop("nearest_rain_km").join(nearest, _PLACE_HOUR, "left")
-    timed = nearby.withColumn("clock_hour", hour_start())
-    return timed.withColumnRenamed("clock_hour", "hour_start")
+    return with_hour_start(nearby)
 
 
 def find_contradicted_temperatures(
@@ -107,8 +106,7 @@ def find_contradicted_temperatures(
         .groupBy(*_PLACE_HOUR, "temp", "neighbours")
         .agg(F.max("median").alias("neighbour_temp"))
         .where(exceeds(F.abs(F.col("temp") - F.col("neighbour_temp")), max_difference, decimals=3))
-        .withColumn("hour_start", hour_start())
-        .select("place_id", "hour_start", "temp", "neighbours", "neighbour_temp")
+        .transform(with_hour_start)
     )
 
 

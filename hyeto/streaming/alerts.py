@@ -1,6 +1,6 @@
 """Alerts that are raised, extended, joined and withdrawn as rows arrive."""
 
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,10 +64,16 @@ def update_heavy_rain_alerts(records: DataFrame, folder: str) -> None:
     seen = StoredTable(spark, f"{folder}/seen", _HEAVY_READINGS, key=())
     alerts = episodes_table(spark, folder).recovered()
     heavy = with_calendar(readings_of(records).where(F.col("rain_1h") >= HEAVY_RAIN_MM))
+    earliest = heavy.agg(F.min(F.unix_seconds("timestamp"))).first()[0]
+    if earliest is None:
+        return
     seen.append(heavy)
 
+    # A constant bound lets the scan skip the files of episodes that ended long ago.
+    reach = F.timestamp_seconds(F.lit(earliest - EPISODE_GAP))
+    recent = alerts.read().where(F.col("ended_at") >= reach)
     with Workspace(spark, "batch") as work:
-        reached = work.keep(_episodes_reached(heavy, alerts.read()))
+        reached = work.keep(_episodes_reached(heavy, recent))
         partitions = alerts.partitions_of(reached)
         place_day, first, last = ["place_id", "date"], F.col("first"), F.col("last")
         recounted = (
@@ -90,9 +96,8 @@ def update_heavy_rain_alerts(records: DataFrame, folder: str) -> None:
 
 def _episodes_reached(heavy: DataFrame, alerts: DataFrame) -> DataFrame:
     """The episodes, ``first`` to ``last``, that new readings now belong to, once per ``date``."""
-    reach = heavy.agg(F.min("timestamp") - timedelta(seconds=EPISODE_GAP)).scalar()
     arrived = spans_of(heavy, "place_id", "timestamp", EPISODE_GAP).withColumn("new", F.lit(True))
-    spans = arrived.unionByName(alerts.where(F.col("ended_at") >= reach), allowMissingColumns=True)
+    spans = arrived.unionByName(alerts, allowMissingColumns=True)
     days = F.sequence(*(F.unix_date(utc_date(end)) for end in ("started_at", "ended_at")))
     return (
         merge_spans(spans, "place_id", EPISODE_GAP, F.bool_or("new").alias("new"))

@@ -36,7 +36,8 @@ WITH steps AS (
     FROM {SILVER} WINDOW series AS {BY_PLACE}),
 wet AS (
     SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER {BY_PLACE} AS spell,
-        CASE WHEN next_step IS NULL THEN 'end' WHEN next_step > 7200 THEN 'gap' ELSE 'dry' END AS why
+        CASE WHEN next_step IS NULL THEN 'end'
+            WHEN next_step > 7200 THEN 'gap' ELSE 'dry' END AS why
     FROM steps WHERE rain_1h > 0)
 SELECT place_id, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS readings,
     max(rain_1h) AS peak_rain, arg_max(why, timestamp) AS ended_by

@@ -65,11 +65,11 @@ def summarise_days(records: DataFrame) -> DataFrame:
 
 def rank_by_peak_rain(readings: DataFrame, places: int = 10) -> DataFrame:
     """Per country and date, the places with the greatest rain, and when it first fell."""
-    peak_first = F.struct(F.negative("rain_1h"), "timestamp")
+    peak_at = F.min_by("timestamp", F.struct(F.negative("rain_1h"), "timestamp"))
     peaks = (
         readings.where(is_wet())
         .groupBy("country", utc_date("timestamp").alias("date"), "place_id")
-        .agg(F.max("rain_1h").alias("peak_rain"), F.min_by("timestamp", peak_first).alias("peak_at"))
+        .agg(F.max("rain_1h").alias("peak_rain"), peak_at.alias("peak_at"))
     )
     ranked = top_rows(peaks, ["country", "date"], [F.desc("peak_rain"), "place_id"], places)
     return ranked.select("country", "date", "rank", "place_id", "peak_rain", "peak_at")
@@ -109,7 +109,8 @@ def roll_up_by_catalog(readings: DataFrame, places: DataFrame) -> DataFrame:
 
 def latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading of every place, showing stale, silent and uncatalogued ones."""
-    return newest_readings(load(spark, data_dir, "silver_readings"), load(spark, data_dir, "places"))
+    readings = load(spark, data_dir, "silver_readings")
+    return newest_readings(readings, load(spark, data_dir, "places"))
 
 
 def daily_place_summary(spark: SparkSession, data_dir: str) -> DataFrame:

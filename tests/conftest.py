@@ -6,6 +6,9 @@ from hyeto.session import start_session
 from hyeto.workspace import CHECKPOINT_SETTING, Workspace
 from tests.odd_data import write_crowded_data_set, write_empty_data_set, write_odd_data_set
 
+# Tests run thousands of tiny jobs, whose code is never worth the optimising compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,8 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests run thousands of tiny jobs, whose code is never worth the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and off the full hour, so that any use of local time shows.

@@ -136,7 +136,8 @@ def _measures(rng):
 
 def _silver(rng):
     rows = []
-    for place_id, name, country, lat, lon in [*PLACES[:-4], *PLACES[-3:], (99, "X", "XD", 54.1, -1)]:
+    reporting = [*PLACES[:-4], *PLACES[-3:], (99, "X", "XD", 54.1, -1)]
+    for place_id, name, country, lat, lon in reporting:
         times = set(_times(rng, rng.choice([0, 0, 5 * HOUR]), 12 * DAY))
         if place_id == 1:
             times |= {rng.randrange(3 * DAY) for _ in range(900)} | set(range(DAY - 40, DAY + 40))
@@ -187,8 +188,8 @@ def _records(rng, silver):
         neighbour = {3: 4, 4: 5, 6: 5, 8: 200, 9: 200}.get(place_id, place_id)
         answered = rng.choice([place_id] * 20 + [neighbour, None])
         delay = timedelta(seconds=rng.choice([0, 0, 0, 0, 0.25, -30, 2 * DAY]))
-        landing = {"record_id": record_id, "catalog_id": place_id, "fetched_at": at(seconds) + delay}
-        rows.append({**landing, **_payload(rng, answered, dt)})
+        request = {"record_id": record_id, "catalog_id": place_id}
+        rows.append({**request, "fetched_at": at(seconds) + delay, **_payload(rng, answered, dt)})
     return rows + rng.sample(rows, 100) + [rows[5]] * 30
 
 
@@ -231,7 +232,8 @@ def _bronze_files(rng):
 
 
 def _catalog_files():
-    edited = [_place(*PLACES[0], status="city"), _place(*PLACES[2]), _place(50, "Ŵyn", "XA", 5, 6.5)]
+    added = _place(50, "Ŵyn", "XA", 5, 6.5)
+    edited = [_place(*PLACES[0], status="city"), _place(*PLACES[2]), added]
     odd_entries = [
         {"id": 50, "name": "Later", "lat": "5", "extra": {"id": 1}},
         {"id": "51"},
@@ -252,4 +254,4 @@ def _catalog_files():
         "none.json": "[\n]",
         "empty.json": "",
     }
-    return [{"file_name": name, "modified_at": at(0), "body": body} for name, body in bodies.items()]
+    return [{"file_name": name, "modified_at": at(0), "body": bodies[name]} for name in bodies]

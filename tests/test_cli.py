@@ -65,7 +65,8 @@ def test_jobs_on_raw_files(spark, run, odd_dir, tmp_path):
     assert run("silver --bronze ~/bronze --silver ~/silver") == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/silver"), sql.SILVER_OF_FILES, odd_dir)
     assert run("compact --bronze ~/bronze/date=2025-10-01 --archive ~/archive") == 0
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/archive").drop("date"), sql.RAW_FILES, odd_dir)
+    archive = spark.read.parquet(f"{tmp_path}/archive")
+    assert_matches_sql(archive.drop("date"), sql.RAW_FILES, odd_dir)
     assert run("quarantine --bronze ~/bronze --output ~/sorted") == 0
     quarantined = spark.read.parquet(f"{tmp_path}/sorted/verdict=quarantined")
     assert quarantined.count() == len(sql_rows(QUARANTINED_FILES, odd_dir))
@@ -100,7 +101,7 @@ def test_reports_checks_and_streams(spark, run, odd_dir, tmp_path):
     for line, statement in expected.items():
         assert run(f"{line} --output ~/out") == 0
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), statement, odd_dir)
-    assert run(f"stream conditions --input {records} --output ~/live --checkpoint ~/checkpoint") == 0
+    assert run(f"stream conditions --input {records} --output ~/live --checkpoint ~/state") == 0
     live = spark.read.parquet(f"{tmp_path}/live/conditions").drop("shard")
     assert_matches_sql(live, NEWEST_RECORDS, odd_dir)
     assert run(f"train climate --silver {silver} --model ~/centres --output ~/out") == 0

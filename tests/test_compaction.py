@@ -16,7 +16,8 @@ def test_loose_files_are_packed_byte_for_byte_and_only_once(spark, tmp_path):
     archive = archive_table(spark, f"{tmp_path}/archive")
     for hour in ("07", "08", "07"):
         folder = tmp_path / f"bronze-{hour}"
-        write_files(folder / f"date=2025-10-01/hour={hour}", {f"{s}.json": b for s, b in BODIES.items()})
+        files = {f"{slug}.json": body for slug, body in BODIES.items()}
+        write_files(folder / f"date=2025-10-01/hour={hour}", files)
         compact(bronze_table(spark, str(folder)).read(), archive.path)
 
     assert rows_of(archive.read(), *BRONZE_SLOT, F.col("body").cast("binary")) == [

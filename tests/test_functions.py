@@ -48,7 +48,8 @@ def test_unusable_epochs_become_null_instead_of_failing(spark):
 def test_the_hour_that_local_clocks_repeat_stays_two_hours(spark):
     # Both are 02:30 in the session's time zone, whose clocks go back that night.
     twice = [1_743_868_800, 1_743_872_400]
-    assert evaluate(spark, lambda dt: clock.utc_hour(clock.from_epoch(dt)), "long", twice) == [16, 17]
+    hours = evaluate(spark, lambda dt: clock.utc_hour(clock.from_epoch(dt)), "long", twice)
+    assert hours == [16, 17]
 
 
 def test_dates_and_folder_names_are_utc(spark):

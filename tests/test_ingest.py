@@ -1,4 +1,5 @@
 import logging
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -44,7 +45,7 @@ def test_a_request_carries_key_agent_and_timeouts_and_backs_off():
 
 
 def test_final_statuses_are_not_retried():
-    service = HttpService(URL, KEY, final_statuses={401}, transport=lambda: ScriptedTransport(SCRIPT))
+    service = replace(scripted(), final_statuses={401})
     assert service.ask(service.connect(), {"lat": 2.0, "lon": 0.0})["attempts"] == 1
 
 
@@ -73,8 +74,10 @@ def test_payloads_land_whole_on_one_line_and_namesakes_share_a_slot(spark, polle
 
 
 def test_failed_places_and_the_tally_are_reported(spark, polled):
-    failed, runs = (spark.read.parquet(f"{polled[0]}/{LOG_FOLDER}/{name}") for name in ("failed_places", "runs"))
-    assert rows_of(failed, "catalog_id", "reason") == [(2, "http_error"), (3, "not_json"), (7, "no_name")]
+    log_dir = f"{polled[0]}/{LOG_FOLDER}"
+    failed = rows_of(spark.read.parquet(f"{log_dir}/failed_places"), "catalog_id", "reason")
+    assert failed == [(2, "http_error"), (3, "not_json"), (7, "no_name")]
+    runs = spark.read.parquet(f"{log_dir}/runs")
     assert rows_of(runs, "successful", "total", "attempts", "recovered") == [(4, 7, 14, 2)]
 
 
@@ -132,4 +135,5 @@ def test_a_failed_stage_stops_the_rest_and_a_restart_does_not_fetch_again(
     # With an empty script any request fails the job.
     for start_at in ("bronze", "silver"):
         rebuild.run_all(places, run, scripted({}), str(tmp_path), start_at=start_at)
-        assert rows_of(gold_table(spark, f"{tmp_path}/gold").read(), "place_id") == [(1,), (4,), (6,)]
+        gold = gold_table(spark, f"{tmp_path}/gold").read()
+        assert rows_of(gold, "place_id") == [(1,), (4,), (6,)]

@@ -76,6 +76,21 @@ def test_a_saved_classifier_scores_alike_and_later_readings_change_nothing(spark
     assert both.agg(F.max(F.abs(F.col("rain_probability") - F.col("again")))).first()[0] < 1e-6
 
 
+def test_calibration_bands_include_both_ends(spark):
+    given = [(0.0, "no_rain"), (0.05, "rain"), (0.1, "no_rain"), (0.9, "no_rain"), (1.0, "rain")]
+    predictions = spark.createDataFrame(given, "rain_probability double, rain_label string")
+    bands = sorted(rows_of(forecasts.calibration_of(predictions)))
+    assert bands == [(0.0, 2, 0.025, 0.5), (0.1, 1, 0.1, 0.0), (0.9, 2, 0.95, 0.5)]
+
+
+def test_probabilities_hold_true_on_unseen_days(spark, sample_dir):
+    examples, days = examples_in(sample_dir)
+    bands = forecasts.rain_calibration(spark, sample_dir).toArrow().to_pandas()
+    assert bands.examples.sum() == (examples.date >= days[0]).sum()
+    gaps = (bands.mean_probability - bands.rain_share).abs()
+    assert np.average(gaps, weights=bands.examples) < 0.05
+
+
 def test_amount_regression(spark, data_dir, sample_dir):
     examples, days = examples_in(data_dir)
     examples = examples[examples.next_rain.between(0, 300)]
@@ -118,10 +133,11 @@ def test_models_per_place(spark, data_dir, sample_dir):
 
 def test_each_place_learns_only_from_itself(spark, work):
     # Rain follows cloud at the first place, and a clear sky at the second.
+    clouds = [(hour + 1) // 2 % 2 * 100 for hour in range(12 * 24)]
     rows = [
-        reading(place, hour * HOUR, float((hour // 2 + place) % 2), cloud_cover=(hour + 1) // 2 % 2 * 100)
+        reading(place, hour * HOUR, float((hour // 2 + place) % 2), cloud_cover=cloud_cover)
         for place in (0, 1)
-        for hour in range(12 * 24)
+        for hour, cloud_cover in enumerate(clouds)
     ]
     scored = per_place.train_place_models(readings(spark, rows), work.path("models"))
     outcomes = rows_of(scored, "rain_label", "rain_probability")
@@ -149,7 +165,8 @@ def newton_odds(examples):
     for _ in range(50):
         p = 1 / (1 + np.exp(-x.values @ weights))
         gradient = x.values.T @ (p - complete.rain.values) / len(x) + penalty @ weights
-        weights -= np.linalg.solve((x.values.T * p * (1 - p)) @ x.values / len(x) + penalty, gradient)
+        curvature = (x.values.T * p * (1 - p)) @ x.values / len(x) + penalty
+        weights -= np.linalg.solve(curvature, gradient)
     return dict(zip(x.columns, np.exp(weights)))
 
 
@@ -168,7 +185,8 @@ def test_climate_clusters(spark, data_dir):
     result = climate.climate_clusters(spark, data_dir)
     profiles = f"""SELECT place_id, avg(temp) AS mean_temp, avg(humidity) AS mean_humidity,
         avg(wind_speed) AS mean_wind_speed, avg((rain_1h > 0)::INTEGER) AS wet_share FROM {HOURLY}
-        GROUP BY 1 HAVING count(*) >= 24 AND mean_temp + mean_humidity + mean_wind_speed IS NOT NULL"""
+        GROUP BY 1
+        HAVING count(*) >= 24 AND mean_temp + mean_humidity + mean_wind_speed IS NOT NULL"""
     assert_matches_sql(result.drop("cluster"), profiles, data_dir)
 
     places = result.toArrow().to_pandas()
@@ -186,7 +204,8 @@ def test_equal_profiles_share_a_cluster_and_distinct_ones_use_all(spark, work, d
     clustered = climate.cluster_profiles(profiles, work.path("centres"), work)
     assigned = set(rows_of(clustered, "cluster", "mean_temp"))
     assert sorted(cluster for cluster, _ in assigned) == list(range(distinct))
-    assert set(rows_of(spark.read.parquet(work.path("centres")), "cluster", "mean_temp")) == assigned
+    centres = spark.read.parquet(work.path("centres"))
+    assert set(rows_of(centres, "cluster", "mean_temp")) == assigned
 
 
 def test_selection_keeps_the_candidate_with_the_least_error(spark, sample_dir, work):
@@ -207,7 +226,8 @@ def test_selection_keeps_the_candidate_with_the_least_error(spark, sample_dir, w
 
 
 def test_streamed_scores(spark, data_dir, sample_dir):
-    records = run_sql(f"SELECT DISTINCT record_id, place_id, timestamp FROM {VALID_RECORDS}", data_dir)
+    keys = f"SELECT DISTINCT record_id, place_id, timestamp FROM {VALID_RECORDS}"
+    records = run_sql(keys, data_dir)
     scores = beside(stream_rain_scoring(spark, data_dir), records.to_pandas(), ["record_id", *KEY])
     if data_dir == sample_dir:
         last_copies = scores.sort_values("record_id").drop_duplicates(KEY, keep="last")

@@ -16,9 +16,8 @@ from tests.helpers import at, rows_of, sql_rows
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     days = defaultdict(list)
-    for day, *key in sql_rows(
-        f"SELECT {utc('fetched_at')}::DATE d, id, dt FROM bronze_readings WHERE {IS_READING}", data_dir
-    ):
+    fetched = f"SELECT {utc('fetched_at')}::DATE d, id, dt FROM bronze_readings WHERE {IS_READING}"
+    for day, *key in sql_rows(fetched, data_dir):
         days[day].append(tuple(key))
 
     estimates = rows_of(profiles.approx_distinct_readings(spark, data_dir))

@@ -99,7 +99,9 @@ def test_filling_matches_a_plain_simulation(spark, map_dir):
 
 
 @pytest.mark.parametrize("data, places_per_task", [("odd_dir", 0), ("crowded_dir", 500)])
-def test_filling_is_the_same_when_hours_do_not_fit_a_task(spark, work, request, data, places_per_task):
+def test_filling_is_the_same_when_hours_do_not_fit_a_task(
+    spark, work, request, data, places_per_task
+):
     data_dir = request.getfixturevalue(data)
     readings = load(spark, data_dir, "silver_readings")
     filled = fill_temperatures(readings, work, places_per_task=places_per_task)

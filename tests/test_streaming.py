@@ -87,7 +87,8 @@ def test_a_stream_resumes_after_a_stop_between_its_write_and_its_checkpoint(spar
         run(stopping)
     land(11, 3)
     run(add)
-    assert rows_of(silver_table(spark, f"{tmp_path}/silver").read(), "place_id") == [(1,), (2,), (3,)]
+    silver = silver_table(spark, f"{tmp_path}/silver").read()
+    assert rows_of(silver, "place_id") == [(1,), (2,), (3,)]
 
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, odd_dir, work):
@@ -102,7 +103,8 @@ def test_labelling_a_batch_does_not_open_unrelated_dates(spark, tmp_path):
     layers.update_labels(records(spark, history), str(tmp_path))
     # Corrupted on purpose: reading this date would fail.
     write_files(tmp_path / "labels/date=2025-10-03", {"unreadable.parquet": "not Parquet"})
-    layers.update_labels(records(spark, [record(n, n % 3, 7 * DAY, 1.5) for n in (10, 11)]), str(tmp_path))
+    arrivals = [record(10, 1, 7 * DAY, 1.5), record(11, 2, 7 * DAY, 1.5)]
+    layers.update_labels(records(spark, arrivals), str(tmp_path))
 
     labels = layers.labels_table(spark, str(tmp_path)).read(["date=2025-10-01", "date=2025-10-05"])
     assert rows_of(labels, *READING_KEY, "rain_next_hour") == [

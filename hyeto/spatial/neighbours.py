@@ -19,8 +19,6 @@ from hyeto.spatial.positions import (
 from hyeto.workspace import Workspace
 
 _PLACE_HOUR = ["place_id", "clock_hour"]
-# A search for one point, made for every reading, pays for opening smaller boxes than usual.
-_NEAREST_RAIN_LEAF_SIZE = 64
 
 
 def find_nearest_reporting(
@@ -67,7 +65,6 @@ def rain_nearby(
             radius_km=radius_km,
             on=["clock_hour"],
             exclude_self=True,
-            leaf_size=_NEAREST_RAIN_LEAF_SIZE,
         ).select(*_PLACE_HOUR, F.col("distance_km").alias("nearest_rain_km"))
         nearby = nearby.drop("nearest_rain_km").join(nearest, _PLACE_HOUR, "left")
     return with_hour_start(nearby)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hyeto.functions.clock import DAY
 from hyeto.operators.cleaning import with_calendar
 from hyeto.operators.labelling import label
+from hyeto.operators.salting import SALT, salt_hot_keys
 from hyeto.plans import backfill, ingest, rebuild, steps
 from hyeto.quality import polling, readings, records
 from hyeto.schemas import READING_KEY
@@ -18,7 +19,7 @@ from hyeto.sources.layers import silver_table
 from hyeto.sources.stored_table import StoredTable
 from hyeto.weather import predictability, series, summaries
 from hyeto.workspace import Workspace
-from tests.helpers import START
+from tests.helpers import START, rows_of
 
 ROWS = 60_000
 DAYS = 100
@@ -123,6 +124,18 @@ def test_no_task_gets_a_hot_key_whole(spark, skewed_dir, monkeypatch, query):
     assert largest_share(shuffles) < FAIR_SHARE
 
 
+def test_salting_splits_only_hot_keys_and_keeps_every_pair(spark, work):
+    key = F.when(F.col("id") < 900, 0).otherwise(F.col("id") % 5).alias("key")
+    rows = spark.range(1000).select("id", key)
+    partners = spark.range(6).select(F.col("id").alias("partner"), (F.col("id") % 3).alias("key"))
+    dealt, copies = salt_hot_keys(rows, partners, ["key"], "id", 100, work)
+
+    expected = rows_of(rows.join(partners, "key"), "id", "partner")
+    assert rows_of(dealt.join(copies, ["key", SALT]), "id", "partner") == expected
+    assert dealt.groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 150
+    assert rows_of(copies.groupBy("key").count()) == [(0, 20), (1, 2), (2, 2)]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -6,7 +6,7 @@ A job that fails is logged and ends with status 1.
 import logging
 import os
 import time
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
@@ -27,7 +27,7 @@ from hyeto.plans.export import export_records
 from hyeto.plans.ingest import ingest, journal_table, new_run, recorded_ingest
 from hyeto.quality.raw_files import quarantine
 from hyeto.quality.readings import check_ranges
-from hyeto.reports import REPORTS
+from hyeto.reports import REPORTS, describe_reports
 from hyeto.session import start_session
 from hyeto.sources.bronze import bronze_table, watch_bronze
 from hyeto.sources.catalog import catalog_table, read_catalog_files
@@ -274,7 +274,9 @@ def _parser() -> ArgumentParser:
     command("quarantine", _quarantine, "bronze", "output")
     command("check-ranges", _check_ranges, "silver", "quarantine", "output")
     command("train", _train, "silver", "model", "output").add_argument("kind", choices=TRAINERS)
-    command("report", _report, "data", "output").add_argument("name", choices=sorted(REPORTS))
+    report = command("report", _report, "data", "output")
+    report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of those below")
+    report.epilog, report.formatter_class = describe_reports(), RawDescriptionHelpFormatter
 
     stream = command("stream", _stream, "input", "output", "checkpoint")
     stream.add_argument("kind", choices=STREAMS)

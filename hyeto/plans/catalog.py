@@ -10,7 +10,6 @@ from hyeto.operators.dedup import keep_last
 from hyeto.schemas import PLACE
 from hyeto.sources.catalog import catalog_table, parse_catalog
 from hyeto.sources.dataset import load
-from hyeto.sources.stored_table import shard_of
 from hyeto.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -67,8 +66,8 @@ def merge_catalog(
         .select("id", F.coalesce(new, old).alias("place"), action.alias("action"))
         .select("id", "place.*", "action")
     )
-    changed = merged.where(F.col("action") != "unchanged")
-    catalog.upsert(changed.withColumn("shard", shard_of("id")))
+    if not merged.where(F.col("action") != "unchanged").isEmpty():
+        catalog.replace(merged)
     return merged
 
 
@@ -81,6 +80,6 @@ def merge_place_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the data set's catalogue, after its catalogue files have been merged in."""
     work = Workspace(spark, "catalog")
     catalog = catalog_table(spark, work.path("places"))
-    catalog.overwrite(load(spark, data_dir, "places").withColumn("shard", shard_of("id")))
+    catalog.overwrite(load(spark, data_dir, "places"))
     files = load(spark, data_dir, "catalog_files")
     return merge_catalog(files, catalog.path, work.path("rejects"), work)

@@ -6,37 +6,19 @@ change, which is what the merges, the streams and the checks on lateness and cop
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyeto.operators.cleaning import flatten, parse_payloads
+from hyeto.operators.running import with_running_total
 from hyeto.plans.ingest import PAYLOADS, fetch_once, journal_table, recorded_ingest
+from hyeto.schemas import REQUEST_KEY
 from hyeto.sources.layers import Lake, records_table
 from hyeto.workspace import Workspace
 
-_RECORD_IDS_PER_RUN = 2**30
-_LANES = 4096
-
-
-def records_of(fetches: DataFrame) -> DataFrame:
-    """Add the typed payload fields, ``fetched_at``, and a ``record_id`` that rises with the run.
-
-    A run is numbered in many interleaved lanes, so that no task holds all of it. Within a lane
-    numbers follow the time of the answer, and so stay the same when a resumed run adds more.
-    """
-    lane = F.pmod(F.hash("catalog_id"), F.lit(_LANES))
-    in_lane = Window.partitionBy("run_id", lane).orderBy("responded_at", "catalog_id")
-    in_run = (F.row_number().over(in_lane) - 1).cast("long") * _LANES + lane
-    too_many = F.raise_error("a run holds more payloads than it has record ids")
-    offset = F.when(F.col("in_run") < _RECORD_IDS_PER_RUN, F.col("in_run")).otherwise(too_many)
-    return (
-        parse_payloads(fetches)
-        .drop("body")
-        .withColumn("in_run", in_run)
-        .withColumn("record_id", F.col("run_id") * _RECORD_IDS_PER_RUN + offset)
-        .withColumnRenamed("responded_at", "fetched_at")
-        .drop("in_run")
-    )
+# Each date has its own range of record ids. Those of all dates up to the year 9999 fit in 63 bits.
+_IDS_PER_DATE = 2**41
+_BLOCKS_PER_SECOND = 64
 
 
 def export_records(
@@ -46,11 +28,27 @@ def export_records(
 
     With ``since``, runs of earlier dates are not read.
     """
-    journal, records = journal_table(spark, bronze_dir), records_table(spark, records_dir)
-    fetches = journal.read().where(F.col("result") == PAYLOADS)
+    fetches = journal_table(spark, bronze_dir).read().where(F.col("result") == PAYLOADS)
     if since:
         fetches = fetches.where(F.col("date") >= since)
-    records.append(records_of(fetches).join(records.read_beside(fetches), "record_id", "left_anti"))
+    records = records_table(spark, records_dir)
+    stored = records.read_beside(fetches)
+    new = fetches.join(stored, list(REQUEST_KEY), "left_anti")
+    numbered = _with_record_id(new.withColumnRenamed("responded_at", "fetched_at"), stored)
+    records.append(parse_payloads(numbered))
+
+
+def _with_record_id(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Number each date's new rows, second by second, on from its last stored ``record_id``."""
+    block = F.struct(F.unix_seconds("fetched_at"), F.hash(*REQUEST_KEY) % _BLOCKS_PER_SECOND)
+    requests = new.withColumn("request", F.struct(*REQUEST_KEY))
+    last_ids = stored.groupBy("date").agg(F.max("record_id").alias("last_id"))
+    last_id = F.coalesce("last_id", F.unix_date("date").cast("long") * _IDS_PER_DATE)
+    return (
+        with_running_total(requests, "date", "request", block, F.lit(1))
+        .join(last_ids, "date", "left")
+        .select(*new.columns, (last_id + F.col("running")).alias("record_id"))
+    )
 
 
 def export_bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from hyeto.operators.cleaning import clean, conform, parse_payloads, readings_of
 from hyeto.operators.fetches import deliveries_of
 from hyeto.plans.ingest import ingest, recorded_ingest
 from hyeto.plans.label_update import LabelUpdate
-from hyeto.plans.rebuild import rebuild_gold, rebuild_silver
+from hyeto.plans.rebuild import rebuild_gold, run_all
 from hyeto.schemas import BRONZE_SLOT
 from hyeto.sources.bronze import bronze_table, restore_bronze, with_folders
 from hyeto.sources.dataset import load, table_path
-from hyeto.sources.layers import Lake, gold_table, silver_table
+from hyeto.sources.layers import Lake, gold_table, read_progress, silver_table, write_progress
 from hyeto.sources.service import Service
 from hyeto.workspace import Workspace
 
@@ -27,24 +27,27 @@ def run_incrementally(
     *,
     min_success_ratio: float = 0.0,
 ) -> None:
-    """Ingest ``runs`` into a lake that is up to date, and fold them into its silver and gold.
+    """Ingest ``runs``, and fold what is new in bronze into the lake's silver and gold.
 
-    Only bronze from the first hour that the runs land in is cleaned again. The tables end up as a
-    full rebuild would leave them, except that a reading stays when its file has been replaced.
+    Bronze is cleaned from the first hour that the runs land in, or from where the last complete
+    run left off if that is earlier. The tables end up as a full rebuild would leave them, except
+    that a reading stays when its file has been replaced.
     """
     spark, lake = runs.sparkSession, Lake(lake_dir)
     fetches = ingest(places, runs, service, lake.bronze, min_success_ratio)
     bronze = bronze_table(spark, lake.bronze)
     landed = bronze.partitions_of(with_folders(deliveries_of(fetches)))
-    if not landed:
+    first_hour = min([read_progress(spark, lake) or "", *landed])
+    # Copies in later hours outrank the new ones, which matters when an old run is resumed.
+    hours = [hour for hour in bronze.partitions() if hour >= first_hour]
+    if not hours:
         return
-    # Copies in later hours outrank these, which matters when an old run is resumed.
-    files = bronze.read([hour for hour in bronze.partitions() if hour >= landed[0]])
     with Workspace(spark, "arrivals") as work:
-        arrivals = work.keep(clean(parse_payloads(files), precedence=BRONZE_SLOT))
+        arrivals = work.keep(clean(parse_payloads(bronze.read(hours)), precedence=BRONZE_SLOT))
         silver_table(spark, lake.silver).upsert(arrivals)
         update = _gold_update(arrivals, lake.gold)
         update.apply(update.changes())
+    write_progress(spark, lake, hours[-1])
 
 
 def merge_silver(records: DataFrame, silver_dir: str) -> None:
@@ -90,10 +93,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_without_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold of the data set's raw files, after its recorded runs have been folded in."""
-    work = Workspace(spark, "incremental")
-    lake = Lake(work.path("lake"))
+    lake, polling = Lake(Workspace(spark, "incremental").root), recorded_ingest(spark, data_dir)
     restore_bronze(load(spark, data_dir, "bronze_files"), lake.bronze)
-    rebuild_silver(spark, lake.bronze, lake.silver)
-    rebuild_gold(spark, lake.silver, lake.gold)
-    run_incrementally(*recorded_ingest(spark, data_dir), lake.root)
+    run_all(*polling, lake.root, start_at="silver")
+    run_incrementally(*polling, lake.root)
     return gold_table(spark, lake.gold).read()

@@ -12,9 +12,9 @@ from hyeto.operators.cleaning import clean, conform, parse_payloads
 from hyeto.operators.labelling import label, label_at_horizon
 from hyeto.plans.ingest import ingest, recorded_ingest
 from hyeto.schemas import BRONZE_SLOT, READING_KEY
-from hyeto.sources.bronze import read_bronze, restore_bronze
+from hyeto.sources.bronze import bronze_table, read_bronze, restore_bronze
 from hyeto.sources.dataset import load, table_path
-from hyeto.sources.layers import Lake, gold_table, read_readings, silver_table
+from hyeto.sources.layers import Lake, gold_table, read_readings, silver_table, write_progress
 from hyeto.sources.service import Service
 from hyeto.workspace import Workspace
 
@@ -80,6 +80,9 @@ def run_all(
         started = time.monotonic()
         stages[layer]()
         log.info("%s is up to date after %.1f s", layer, time.monotonic() - started)
+    if start_at != "gold":
+        hours = bronze_table(spark, lake.bronze).partitions()
+        write_progress(spark, lake, max(hours, default=None))
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

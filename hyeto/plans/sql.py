@@ -170,12 +170,14 @@ GOLD_OF_RECORDS = f"SELECT * FROM {labelled(LAST_COPIES)}"
 
 GOLD_AFTER_INGEST = f"SELECT * FROM {labelled(_readings_in(_BRONZE_AFTER_RUNS))}"
 
-_HOURS_FROM_FIRST_LANDING = f"""(
+_HOURS_TO_FOLD_IN = f"""(
     SELECT * FROM {_BRONZE_AFTER_RUNS}
-    WHERE ingest_date || ingest_hour >= (SELECT min(ingest_date || ingest_hour) FROM {_LANDED}))"""
+    WHERE ingest_date || ingest_hour >= least(
+        (SELECT min(ingest_date || ingest_hour) FROM {_LANDED}),
+        (SELECT max(ingest_date || ingest_hour) FROM bronze_files)))"""
 
 GOLD_AFTER_FOLDING_IN = f"""
-WITH new AS {_readings_in(_HOURS_FROM_FIRST_LANDING)},
+WITH new AS {_readings_in(_HOURS_TO_FOLD_IN)},
 merged AS (
     SELECT * FROM new
     UNION ALL

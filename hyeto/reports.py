@@ -1,6 +1,6 @@
-"""The reports that the command line can write, by name. Each takes a session and a data set."""
+"""The reports that the command line can write, by name. Each takes a session and a folder."""
 
-from hyeto.models import odds
+from hyeto.models import forecasts, odds
 from hyeto.plans import ingest, rebuild
 from hyeto.quality import polling, profiles, raw_files, readings, records
 from hyeto.spatial import gap_filling, neighbours, rain_map, storms, systems
@@ -9,6 +9,7 @@ from hyeto.weather import predictability, series, summaries
 REPORTS = {
     report.__name__: report
     for report in (
+        forecasts.rain_calibration,
         gap_filling.fill_missing_temperature,
         ingest.ingest_run_summary,
         neighbours.nearest_reporting_places,
@@ -52,3 +53,8 @@ REPORTS = {
         systems.rain_systems,
     )
 }
+
+
+def describe_reports() -> str:
+    """Each report's name, followed by what it shows."""
+    return "\n".join(f"{name}\n    {REPORTS[name].__doc__}" for name in sorted(REPORTS))

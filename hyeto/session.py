@@ -1,4 +1,4 @@
-"""Starting a Spark session, and small helpers around one. The library works with any session."""
+"""Starting a Spark session, and small helpers around one."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyeto.functions.json_text import array_elements, finite, parse_object, parsed_once
-from hyeto.schemas import INT, PLACE, struct
-from hyeto.sources.stored_table import StoredTable
+from hyeto.schemas import PLACE
+from hyeto.sources.stored_table import StoredTable, UndatedTable
 from hyeto.sources.text_files import file_name_of, read_whole_files
 
 
 def catalog_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, folder, struct(PLACE, shard=INT), ("id",), ("shard",))
+    return UndatedTable(spark, folder, PLACE, ("id",))
 
 
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:

@@ -4,9 +4,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hyeto.schemas import BRONZE_READING, DATE, GOLD, READING, READING_KEY, SILVER, struct
+from hyeto import folders
+from hyeto.schemas import (
+    BRONZE_READING,
+    DATE,
+    GOLD,
+    LONG,
+    READING,
+    READING_KEY,
+    SILVER,
+    STRING,
+    struct,
+)
+from hyeto.session import small_table
 from hyeto.sources.stored_table import StoredTable
 
+# Kept inside gold, so that it goes when gold is replaced by anything but a run.
+_PROGRESS_FOLDER = "_runs/progress"
+_PROGRESS = struct(bronze_hour=STRING)
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -35,9 +51,22 @@ class Lake:
         return f"{self.root}/gold"
 
 
+def read_progress(spark: SparkSession, lake: Lake) -> str | None:
+    """The last bronze partition that silver and gold are known to have caught up with."""
+    path = f"{lake.gold}/{_PROGRESS_FOLDER}"
+    found = folders.exists(spark, path) and spark.read.schema(_PROGRESS).json(path).first()
+    return found.bronze_hour if found else None
+
+
+def write_progress(spark: SparkSession, lake: Lake, bronze_hour: str | None) -> None:
+    progress = small_table(spark, _PROGRESS, [{"bronze_hour": bronze_hour}])
+    progress.write.json(f"{lake.gold}/{_PROGRESS_FOLDER}", mode="overwrite")
+
+
 def records_table(spark: SparkSession, folder: str) -> StoredTable:
-    """Bronze as typed records, by the date of the run that fetched them."""
-    return StoredTable(spark, folder, struct(BRONZE_READING, date=DATE), ("record_id",))
+    """Bronze as typed records, with the run that fetched them and by its date."""
+    schema = struct(BRONZE_READING, run_id=LONG, date=DATE)
+    return StoredTable(spark, folder, schema, ("record_id",))
 
 
 def silver_table(spark: SparkSession, folder: str) -> StoredTable:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,13 +24,6 @@ _STAGING = "_staged"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
-SHARDS = 8
-
-
-def shard_of(key: str) -> Column:
-    """The partition of a row in a table that has no date to be partitioned by."""
-    return F.pmod(F.hash(key), F.lit(SHARDS))
-
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -86,18 +79,13 @@ class StoredTable:
         """The rows whose key is not stored yet."""
         return rows.join(self.read_beside(rows), list(self.key), "left_anti")
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        precedence: Sequence[str] = (),
-        partitions: Sequence[str] | None = None,
-    ) -> None:
-        """Merge rows into their partitions. Naming those ``partitions`` spares a pass over rows.
+    def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> None:
+        """Merge rows into the partitions that they fall into.
 
         Per key the greatest ``precedence`` wins, and on a tie the new row. Precedence columns
         that the table does not store rank the stored row lowest.
         """
-        stored = self.read_beside(rows) if partitions is None else self.recovered().read(partitions)
+        stored = self.read_beside(rows)
         both = rows.withColumn("_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
         self.replace(keep_last(both, self.key, [*precedence, "_new"]))
 
@@ -178,9 +166,26 @@ class StoredTable:
         )
 
     def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
-        rows = rows.select(*self.schema.names)
-        if not clustered:
-            # Unlike a repartition, this splits a large partition among several tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        in_order = rows.sortWithinPartitions(*self.partition_by, *self.key)
+        arranged = self._arranged(rows.select(*self.schema.names), clustered)
+        in_order = arranged.sortWithinPartitions(*self.partition_by, *self.key)
         return in_order.write.format(self.file_format).partitionBy(*self.partition_by)
+
+    def _arranged(self, rows: DataFrame, clustered: bool) -> DataFrame:
+        # Unlike a repartition, this splits a large partition among several tasks.
+        return rows if clustered else rows.hint("rebalance", *self.partition_by)
+
+
+@dataclass(frozen=True)
+class UndatedTable(StoredTable):
+    """A table of about one row per place, which every update rewrites whole.
+
+    All rows lie in the one partition ``part=all``, in a file for each task that computed them.
+    """
+
+    partition_by: Sequence[str] = ("part",)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        return ["part=all"]
+
+    def _arranged(self, rows: DataFrame, clustered: bool) -> DataFrame:
+        return rows.withColumn("part", F.lit("all"))

@@ -16,7 +16,6 @@ from hyeto.schemas import (
     BRONZE_SLOT,
     DATE,
     DOUBLE,
-    INT,
     LONG,
     MEASURES,
     READING_KEY,
@@ -27,13 +26,13 @@ from hyeto.schemas import (
 from hyeto.sources.bronze import read_bronze, restore_bronze, watch_bronze
 from hyeto.sources.dataset import load
 from hyeto.sources.layers import silver_table
-from hyeto.sources.stored_table import StoredTable, shard_of
+from hyeto.sources.stored_table import StoredTable, UndatedTable
 from hyeto.streaming.runner import files_per_replay_batch, follow, replay
 from hyeto.workspace import Workspace
 
 _RECORD = struct(record_id=LONG, place_id=LONG, timestamp=TIMESTAMP)
 _LABELS = struct(_RECORD, rain_1h=DOUBLE, rain_next_hour=DOUBLE, rain_label=STRING, date=DATE)
-_COVERAGE = struct(place_id=LONG, started_at=TIMESTAMP, ended_at=TIMESTAMP, shard=INT)
+_COVERAGE = struct(place_id=LONG, started_at=TIMESTAMP, ended_at=TIMESTAMP)
 _SCORES = struct(_RECORD, rain_probability=DOUBLE, date=DATE)
 
 
@@ -56,9 +55,8 @@ def update_labels(records: DataFrame, folder: str) -> None:
     It is about one row per place, and says which dates to open without a look at the history.
     """
     spark = records.sparkSession
-    key = ("place_id", "started_at")
-    coverage = StoredTable(spark, f"{folder}/coverage", _COVERAGE, key, ("shard",))
-    stretches = coverage.recovered().read().drop("shard")
+    coverage = UndatedTable(spark, f"{folder}/coverage", _COVERAGE, ("place_id", "started_at"))
+    stretches = coverage.recovered().read()
     dates = {"first_date": utc_date("started_at"), "last_date": utc_date("ended_at")}
     copies = readings_of(records, ["record_id"])
     latest = last_values(copies, READING_KEY, "record_id", ["record_id", "rain_1h"])
@@ -69,8 +67,7 @@ def update_labels(records: DataFrame, folder: str) -> None:
         update = LabelUpdate(labels, arrivals, stretches.withColumns(dates), ["record_id"])
         update.apply(update.changes())
         extended = stretches.union(spans_of(arrivals, "place_id", "timestamp", DAY))
-        merged = merge_spans(extended, "place_id", DAY)
-        coverage.replace(merged.withColumn("shard", shard_of("place_id")))
+        coverage.replace(merge_spans(extended, "place_id", DAY))
 
 
 def scores_table(spark: SparkSession, folder: str) -> StoredTable:

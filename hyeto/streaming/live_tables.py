@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from hyeto.functions.clock import start_of_hour, utc_date
 from hyeto.functions.measures import is_wet
 from hyeto.operators.cleaning import fields_behind, readings_of
-from hyeto.schemas import DATE, DOUBLE, INT, LONG, MEASURED, READING_KEY, STRING, TIMESTAMP, struct
+from hyeto.schemas import DATE, DOUBLE, LONG, MEASURED, READING_KEY, STRING, TIMESTAMP, struct
 from hyeto.sources.dataset import load
-from hyeto.sources.stored_table import StoredTable, shard_of
+from hyeto.sources.stored_table import StoredTable, UndatedTable
 from hyeto.streaming.recount import recount
 from hyeto.streaming.runner import follow, replay
 from hyeto.workspace import Workspace
 
-_CONDITIONS = struct(
-    struct(place_id=LONG, timestamp=TIMESTAMP, record_id=LONG), MEASURED, shard=INT
-)
+_CONDITIONS = struct(struct(place_id=LONG, timestamp=TIMESTAMP, record_id=LONG), MEASURED)
 _SEEN_RAIN = struct(
     hour_start=TIMESTAMP,
     country=STRING,
@@ -37,14 +35,13 @@ _HOURLY_RAIN = struct(
 
 
 def conditions_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/conditions", _CONDITIONS, ("place_id",), ("shard",))
+    return UndatedTable(spark, f"{folder}/conditions", _CONDITIONS, ("place_id",))
 
 
 def update_conditions(records: DataFrame, folder: str) -> None:
     """Keep each place's newest reading; a stale payload never overwrites a newer one."""
-    readings = readings_of(records, ["record_id"]).withColumn("shard", shard_of("place_id"))
-    table = conditions_table(records.sparkSession, folder).recovered()
-    table.upsert(readings, ["timestamp", "record_id"], table.partitions())
+    readings = readings_of(records, ["record_id"])
+    conditions_table(records.sparkSession, folder).upsert(readings, ["timestamp", "record_id"])
 
 
 def hourly_rain_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -81,7 +78,7 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["record_id", *fields_behind(*READING_KEY, *MEASURED.names)]
     records = replay(spark, data_dir, "bronze_readings", work, columns)
     follow(records, partial(update_conditions, folder=work.root), work.path("checkpoint"))
-    return conditions_table(spark, work.root).read().drop("shard")
+    return conditions_table(spark, work.root).read()
 
 
 def stream_hourly_rain(spark: SparkSession, data_dir: str) -> DataFrame:

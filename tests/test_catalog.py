@@ -34,7 +34,7 @@ def test_a_merge_is_stored_sets_rejects_aside_and_can_be_repeated(spark, odd_dir
     written = files_in(tmp_path / "places")
     second = merge_catalog(files, *folders, work)
 
-    stored = catalog_table(spark, folders[0]).read().drop("shard")
+    stored = catalog_table(spark, folders[0]).read()
     assert rows_of(stored) == rows_of(first.drop("action")) == rows_of(second.drop("action"))
     assert set(rows_of(second, "action")) == {("unchanged",)}
     assert files_in(tmp_path / "places") == written

@@ -102,7 +102,7 @@ def test_reports_checks_and_streams(spark, run, odd_dir, tmp_path):
         assert run(f"{line} --output ~/out") == 0
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), statement, odd_dir)
     assert run(f"stream conditions --input {records} --output ~/live --checkpoint ~/state") == 0
-    live = spark.read.parquet(f"{tmp_path}/live/conditions").drop("shard")
+    live = spark.read.parquet(f"{tmp_path}/live/conditions").drop("part")
     assert_matches_sql(live, NEWEST_RECORDS, odd_dir)
     assert run(f"train climate --silver {silver} --model ~/centres --output ~/out") == 0
     assert spark.read.parquet(f"{tmp_path}/centres").count() == 5

@@ -1,5 +1,6 @@
 """A lake that is kept up to date run by run, and the jobs that feed on it."""
 
+import json
 from datetime import date
 from unittest.mock import patch
 
@@ -12,13 +13,14 @@ from hyeto.plans.export import export_bronze_records, export_records
 from hyeto.plans.incremental import run_incrementally
 from hyeto.plans.ingest import fetch_once, new_run
 from hyeto.plans.label_update import LabelUpdate
+from hyeto.plans.rebuild import run_all
 from hyeto.plans.steps import fetch_observations
 from hyeto.quality.raw_files import scan_bronze_json
 from hyeto.quality.records import conflicting_duplicates
 from hyeto.schemas import PLACE, READING, READING_KEY
 from hyeto.sources.layers import Lake, gold_table, read_readings, read_records
 from hyeto.weather.series import rain_spells
-from tests.helpers import at, files_in, frame, rows_of
+from tests.helpers import at, files_in, frame, rows_of, write_files
 from tests.services import payload, recorded
 
 # Made up for the test. Per start of a run, each place's reading time and rain. The run that is
@@ -47,13 +49,15 @@ def polling(spark):
 
 @pytest.fixture(scope="module")
 def lake(spark, polling, tmp_path_factory):
+    """The second run stops before it reaches gold and is never repeated."""
     lake = Lake(str(tmp_path_factory.mktemp("lake")))
     for start in RUNS:
         if start == 2 * DAY:
             stop_before_gold = patch.object(LabelUpdate, "apply", side_effect=InterruptedError)
             with stop_before_gold, pytest.raises(InterruptedError):
                 run_incrementally(*polling(start), lake.root)
-        run_incrementally(*polling(start), lake.root)
+        else:
+            run_incrementally(*polling(start), lake.root)
     export_records(spark, lake.bronze, lake.records)
     return lake
 
@@ -70,6 +74,19 @@ def test_runs_folded_in_one_by_one_give_the_labels_of_a_rebuild(spark, lake):
     assert find_stale_dates(read_readings(spark, lake.silver), gold).isEmpty()
 
 
+def test_hours_that_a_rebuild_covered_are_not_read_again(spark, polling, tmp_path):
+    def land(hour, place):
+        write_files(tmp_path / f"bronze/date=2025-09-30/hour={hour}", {"a.json": json.dumps(place)})
+
+    land("00", {"id": 7, "dt": 0})
+    land("01", {"id": 8, "dt": 0})
+    run_all(*polling(0), str(tmp_path), start_at="silver")
+    land("00", {"id": 9, "dt": 0})
+    run_incrementally(*polling(0), str(tmp_path))
+    gold = gold_table(spark, f"{tmp_path}/gold").read()
+    assert rows_of(gold, "place_id") == [(1,), (2,), (7,), (8,)]
+
+
 def test_a_run_that_lands_nothing_touches_no_later_layer(polling, tmp_path):
     run_incrementally(*polling(5 * DAY), str(tmp_path))
     assert [path.name for path in tmp_path.iterdir()] == ["bronze"]

@@ -30,7 +30,7 @@ from tests.helpers import (
 
 
 def reader(table, *hidden):
-    return lambda spark, folder: table(spark, folder).read().drop("date", "shard", *hidden)
+    return lambda spark, folder: table(spark, folder).read().drop("date", *hidden)
 
 
 JOBS = {

@@ -60,9 +60,10 @@ def backfill_gold(silver: DataFrame, gold_dir: str, first_date: date, last_date:
     readings = in_range.select(*READING.names).unionByName(successors, allowMissingColumns=True)
     rows = label(readings, in_date_order=True).where(F.col("date") <= last_date)
 
-    dates = (first_date + timedelta(days=n) for n in range((after_range - first_date).days))
-    partitions = [f"date={day}" for day in dates]
-    gold_table(silver.sparkSession, gold_dir).replace(rows, partitions, clustered=True)
+    gold = gold_table(silver.sparkSession, gold_dir).recovered()
+    first, last = f"date={first_date}", f"date={last_date}"
+    stored = [name for name in gold.partitions() if first <= name <= last]
+    gold.replace(rows, stored, clustered=True)
 
 
 def _from_date(day: date) -> Column:

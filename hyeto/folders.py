@@ -18,6 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same on every machine."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at and below a path."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
     """Those of the relative ``names`` that exist below a folder."""
     system, location = resolve(spark, folder)

@@ -87,7 +87,7 @@ def _merge_locally(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.
         _scrambled(ends, seed), return_index=True, return_inverse=True
     )
     nodes = ends[first_seen]
-    root = _least_connected(*numbers.reshape(2, -1), len(nodes))
+    root = least_connected(*numbers.reshape(2, -1), len(nodes))
     yield pa.record_batch({"a": nodes, "b": nodes[root], "rank": ranks[root]})
 
 
@@ -100,7 +100,8 @@ def _scrambled(nodes: np.ndarray, seed: int) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` numbered nodes, the least one that the edges connect it to."""
     root = np.arange(size)
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))

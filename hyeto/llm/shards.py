@@ -6,6 +6,7 @@ for one receiver travel as a single row. A reply in the order of the request nee
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hyeto.llm.arrays import runs
+from hyeto.llm.arrays import Ragged, runs
 
 BLOCKS = "receiver int, sender int, block binary"
 
@@ -35,25 +36,58 @@ def by_shard(docs: DataFrame, shards: int) -> GroupedData:
     return rows.withColumn("shard", shard).repartition("shard").groupBy("shard")
 
 
+def on_each(
+    groups: GroupedData, step: Callable[[pa.Table], pa.Table], schema: str = BLOCKS
+) -> DataFrame:
+    """Call ``step`` with the rows of each shard or receiver."""
+    return groups.applyInArrow(lambda rows: step(rows), schema)
+
+
+def with_blocks(
+    groups: GroupedData,
+    blocks: DataFrame,
+    step: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str = BLOCKS,
+) -> DataFrame:
+    """Call ``step`` with the rows of each group, and the blocks that were sent to its number."""
+    received = groups.cogroup(blocks.groupBy("receiver"))
+    return received.applyInArrow(lambda rows, arrived: step(rows, arrived), schema)
+
+
 def in_fixed_order(shard: pa.Table) -> pa.Table:
     """A shard's documents in an order that is the same in every pass and every retry."""
     return shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def send(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
-    """One block for each receiver, with its records in their given order.
+def pack(records: np.ndarray) -> bytes:
+    """Records as one block.
 
     Numbers are stored byte plane by byte plane, so that their unused high bytes cost nothing. A
     last field called ``text`` is stored as it is.
     """
-    order = np.argsort(receivers, kind="stable")
     rows, numeric = _as_bytes(np.ascontiguousarray(records)), _numeric_bytes(records.dtype)
+    return zstandard.compress(rows[:, :numeric].T.tobytes() + rows[:, numeric:].tobytes(), 1)
+
+
+def unpack(blocks: list[bytes], dtype: np.dtype) -> Ragged:
+    """The records of each block."""
+    dtype = np.dtype(dtype)
+    counts = [zstandard.frame_content_size(block) // dtype.itemsize for block in blocks]
+    records, numeric = np.empty(sum(counts), dtype), _numeric_bytes(dtype)
+    decompressor, rows = zstandard.ZstdDecompressor(), _as_bytes(records)
+    for block, count in zip(blocks, counts):
+        plain = np.frombuffer(decompressor.decompress(block), np.uint8)
+        rows[:count, :numeric] = plain[: count * numeric].reshape(numeric, count).T
+        rows[:count, numeric:] = plain[count * numeric :].reshape(count, dtype.itemsize - numeric)
+        rows = rows[count:]
+    return Ragged.of_lengths(records, counts)
+
+
+def send(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
+    """One block for each receiver, with its records in their given order."""
+    order = _receiver_order(receivers)
     starts, lengths = runs(receivers[order])
-    compressor, blocks = zstandard.ZstdCompressor(level=1), []
-    for start, length in zip(starts.tolist(), lengths.tolist()):
-        part = rows.take(order[start : start + length], axis=0)
-        plain = part[:, :numeric].T.tobytes() + part[:, numeric:].tobytes()
-        blocks.append(compressor.compress(plain))
+    blocks = [pack(records.take(order[at : at + count])) for at, count in zip(starts, lengths)]
     return pa.table(
         {
             "receiver": receivers[order[starts]].astype(np.int32),
@@ -65,26 +99,23 @@ def send(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
 
 def receive(blocks: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of some blocks, in the order of their senders, and the sender of each."""
-    order = np.argsort(blocks["sender"].to_numpy(), kind="stable")
-    contents, dtype = blocks["block"].take(order).to_pylist(), np.dtype(dtype)
-    counts = [zstandard.frame_content_size(block) // dtype.itemsize for block in contents]
-    records, numeric = np.empty(sum(counts), dtype), _numeric_bytes(dtype)
-    decompressor, rows = zstandard.ZstdDecompressor(), _as_bytes(records)
-    for block, count in zip(contents, counts):
-        plain = np.frombuffer(decompressor.decompress(block), np.uint8)
-        rows[:count, :numeric] = plain[: count * numeric].reshape(numeric, count).T
-        rows[:count, numeric:] = plain[count * numeric :].reshape(count, -1)
-        rows = rows[count:]
-    return records, np.repeat(blocks["sender"].to_numpy()[order], counts)
+    blocks = blocks.sort_by("sender")
+    records = unpack(blocks["block"].to_pylist(), dtype)
+    return records.values, np.repeat(blocks["sender"].to_numpy(), records.lengths)
 
 
 def replies(blocks: pa.Table, dtype: np.dtype, receivers: np.ndarray) -> np.ndarray:
     """The answer to each of the records that were sent to ``receivers``."""
     answers = np.empty(len(receivers), dtype)
-    answers[np.argsort(receivers, kind="stable")] = receive(blocks, dtype)[0]
+    answers[_receiver_order(receivers)] = receive(blocks, dtype)[0]
     return answers
 
 
+def _receiver_order(receivers: np.ndarray) -> np.ndarray:
+    narrow = receivers.astype(np.min_scalar_type(receivers.max(initial=0)))
+    return np.argsort(narrow, kind="stable")
+
+
 def _as_bytes(records: np.ndarray) -> np.ndarray:
     return records.view(np.uint8).reshape(len(records), records.dtype.itemsize)
 

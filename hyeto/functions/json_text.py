@@ -5,16 +5,18 @@ parsed as the first element of an array whose second element is a marker: the ma
 second place only if the text was exactly one complete value.
 """
 
+import secrets
 import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, StructType
 
 from hyeto.schemas import INT, STRING, struct
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARKER = "_end_of_text"
+# Drawn at random, so that no text can hold it.
+_MARKER = f"_end_{secrets.token_hex(8)}"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_STRING_VALUE = rf'\G(?<kept>(?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
@@ -68,6 +70,20 @@ def array_elements(text: Column) -> Column:
     return F.when(is_array(text), elements)
 
 
+def typed_value(text: Column, path: str, kind: DataType) -> Column:
+    """The string, number or boolean at a path of valid JSON, such as ``weather[0].main``.
+
+    It is null if it is missing, too large or of another type, like a quoted number or a decimal
+    for an integer.
+    """
+    token = F.get_json_object(_blank_strings(text), f"$.{path}")
+    if kind == STRING:
+        return F.when(token == "", F.get_json_object(text, f"$.{path}"))
+    if kind == BooleanType():
+        return F.when(token.isin("true", "false"), token == "true")
+    return token.try_cast(kind) if isinstance(kind, IntegralType) else finite(token.try_cast(kind))
+
+
 def shape(text: Column) -> Column:
     """Valid JSON with its keys kept, every string value emptied and every number set to 0."""
     return F.regexp_replace(_blank_strings(text), _UP_TO_NUMBER, "${kept}0")

@@ -75,8 +75,11 @@ def conform(readings: DataFrame) -> DataFrame:
     return with_calendar(readings).withColumn("place_name", sanitize("place_name"))
 
 
-def clean(payloads: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
+def clean(
+    payloads: DataFrame, precedence: Sequence[str] = (), carry: Sequence[str] = ()
+) -> DataFrame:
     """Silver rows: one per place and time, taken whole from the copy of greatest ``precedence``."""
-    copies = readings_of(payloads, precedence)
+    copies = readings_of(payloads, [*precedence, *carry])
     values = [name for name in READING.names if name not in READING_KEY]
-    return conform(keep_last(copies, READING_KEY, [*precedence, *values])).select(*SILVER.names)
+    survivors = keep_last(copies, READING_KEY, [*precedence, *values, *carry])
+    return conform(survivors).select(*SILVER.names, *carry)

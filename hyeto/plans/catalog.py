@@ -15,15 +15,21 @@ from hyeto.workspace import Workspace
 log = logging.getLogger(__name__)
 
 _NEWEST_ENTRY = ("modified_at", "file_name", "position")
+_NAMES_IN_LOG = 1000
 
 
 def load_catalog(files: DataFrame) -> DataFrame:
     """The entries of all readable files, with ``file_name`` and ``position``.
 
-    Unreadable files are logged by name and skipped. Fails if no file yields a place.
+    Unreadable files are skipped, and logged by number and the first of their names; a merge lists
+    them all. Fails if no file yields a place.
     """
-    for (name,) in files.where(~is_array(F.col("body"))).select("file_name").toLocalIterator():
+    unreadable = files.where(~is_array(F.col("body"))).select("file_name")
+    names = unreadable.orderBy("file_name").take(_NAMES_IN_LOG)
+    for (name,) in names:
         log.warning("catalogue file %s is not a complete JSON array", name)
+    if len(names) == _NAMES_IN_LOG:
+        log.warning("%d catalogue files are unreadable in all", unreadable.count())
     entries = parse_catalog(files).where(F.col("position").isNotNull())
     if entries.isEmpty():
         raise ValueError("no catalogue file holds a place")

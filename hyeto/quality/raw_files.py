@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hyeto.functions.json_text import is_json, is_object, shape
 from hyeto.operators.cleaning import is_reading, parse_payloads, payload_field
 from hyeto.schemas import BRONZE_FILE, BRONZE_SLOT, INGEST_HOUR, STRING, struct
+from hyeto.sources.bronze import lines_of
 from hyeto.sources.dataset import load_for_parsing
 from hyeto.sources.stored_table import StoredTable
 from hyeto.workspace import Workspace
@@ -20,7 +21,7 @@ _SCALAR_TYPES = {str: "string", int: "number", bool: "boolean", type(None): "nul
 def typed_files(files: DataFrame) -> DataFrame:
     """Each file's slot and payload fields, with nothing dropped, defaulted or merged."""
     measures = ("temp", "pressure", "humidity", "wind_speed", "cloud_cover", "rain_1h")
-    return parse_payloads(files).select(
+    return parse_payloads(lines_of(files)).select(
         *BRONZE_SLOT,
         "is_object",
         "id",
@@ -37,8 +38,10 @@ def quarantine(files: DataFrame, folder: str) -> DataFrame:
     """Sort files into the tables ``verdict=accepted`` and ``verdict=quarantined`` of ``folder``.
 
     Both are written in one pass, and must add up to the input. Returns the quarantined files, each
-    with the first ``reason`` why it yields no reading.
+    with the first ``reason`` why it yields no reading. A file of several lines is judged line by
+    line, as cleaning reads it.
     """
+    files = lines_of(files)
     reason = (
         F.when(is_reading(), None)
         .when(F.col("body") == "", "empty")
@@ -70,7 +73,8 @@ def count_fields(files: DataFrame) -> DataFrame:
     body = F.col("body")
     shape_of_object = F.when(is_object(body), shape(body)).otherwise("{}")
     shapes = (
-        files.groupBy(shape_of_object.alias("shape"), F.concat_ws(" ", *INGEST_HOUR).alias("seen"))
+        lines_of(files)
+        .groupBy(shape_of_object.alias("shape"), F.concat_ws(" ", *INGEST_HOUR).alias("seen"))
         .count()
         .groupBy("shape")
         .agg(

@@ -2,36 +2,43 @@
 
 Bronze has one slot per hour and slug. A slot is stored in one of two ways, which can be mixed:
 
-* packed, as a line of a ``part-*.json`` file that holds the slot, its origin and the answer's
-  text. This is what the jobs write, because a file per place and hour does not scale.
-* loose, as a file ``<slug>.json`` that holds only the answer, the way a simple poller writes it.
-"""
+* packed, as a line that holds the slot, its origin and the answer's text. This is what the jobs
+  write, because a file per place and hour does not scale.
+* loose, as a file of bare payloads, such as a simple poller's ``<slug>.json`` or the output of
+  another Spark job. Its name is the slug.
 
-import re
+The two are told apart by content alone: a packed line starts with the field ``ingest_date`` and
+has all fields of a slot. Whatever is judged or cleaned, it is line by line, as JSON readers do.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyeto.functions.json_text import parsed_once
 from hyeto.schemas import BRONZE_FILE, BRONZE_SLOT, LONG, ORIGIN, STRING, struct
-from hyeto.sources.stored_table import StoredTable
-from hyeto.sources.text_files import file_name_of, read_whole_files
+from hyeto.sources.stored_table import StoredTable, require_published
+from hyeto.sources.text_files import read_whole_files, with_file
+
+# A loose file that is larger would make too large a row, so each of its lines gets a slot.
+MAX_SLOT_BYTES = 1 << 20
 
 _RECORD = struct(BRONZE_FILE, **dict.fromkeys(ORIGIN, LONG))
-_PACKED_FILE = r"(?:^|/)part-\d{5,}-[0-9a-f-]{36}[^/]*\.json$"
+_PACKED_LINE = '{"ingest_date":'
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class BronzeTable(StoredTable):
     """Bronze as a table of slots. Rewriting an hour packs its loose files along with the rest."""
 
     def _load(self, root: str, paths: list[str]) -> DataFrame:
-        lines = self.spark.read.json(paths, _RECORD, recursiveFileLookup=True)
-        if all(re.search(_PACKED_FILE, uri) for uri in lines.inputFiles()):
-            return with_folders(lines)
-        packed = lines.where(_is_packed())
-        loose = read_whole_files(self.spark, paths, skip=_PACKED_FILE).select(
-            *_slot_of(F.col("uri")), "body"
-        )
-        return with_folders(packed.unionByName(loose, allowMissingColumns=True))
+        fits_a_slot = F.col("size") <= MAX_SLOT_BYTES
+        levels = len(self.partition_by) if paths == [root] else 0
+        small = read_whole_files(self.spark, paths, levels).where(fits_a_slot)
+        large = with_file(self.spark.read.text(paths, recursiveFileLookup=True)).where(~fits_a_slot)
+        body = F.col("body")
+        is_packed = _is_slot(_unpacked(F.substring_index(body, "\n", 1)))
+        parts = F.explode(F.when(is_packed, _lines(body)).otherwise(F.array(body)))
+        return with_folders(_slots(small.withColumn("body", parts).union(large)))
 
 
 def bronze_table(spark: SparkSession, folder: str) -> BronzeTable:
@@ -51,31 +58,54 @@ def restore_bronze(files: DataFrame, folder: str) -> None:
     )
 
 
+def lines_of(slots: DataFrame) -> DataFrame:
+    """A row for each line of each ``body``. A body without any stays as it is."""
+    body = F.col("body")
+    has_breaks = body.contains("\n") | body.contains("\r") | body.startswith(_BYTE_ORDER_MARK)
+    lines = F.when(has_breaks & (F.size(_lines(body)) > 0), _lines(body))
+    return slots.withColumn("body", F.explode(lines.otherwise(F.array(body))))
+
+
 def read_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Slot and ``body`` of every JSON line at any depth below a folder, in a single scan."""
-    return _bodies(spark.read.text(folder, recursiveFileLookup=True))
+    """Slot and ``body`` of every line at any depth below a folder, in a single scan."""
+    require_published(spark, folder)
+    return _payload_lines(spark.read.text(folder, recursiveFileLookup=True))
 
 
-def watch_bronze(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def watch_bronze(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
     """``read_bronze`` as a stream of the files that land."""
     # A file that vanishes before it is read was packed into a newer one, which is read instead.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, ignoreMissingFiles=True)
-    return _bodies(reader.text(folder, recursiveFileLookup=True))
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, ignoreMissingFiles=True)
+    return _payload_lines(reader.text(folder, recursiveFileLookup=True))
 
 
-def _bodies(lines: DataFrame) -> DataFrame:
-    loose = F.struct(*_slot_of(F.col("_metadata.file_path")), F.col("value").alias("body"))
-    record = F.when(_is_packed(), F.from_json("value", BRONZE_FILE)).otherwise(loose)
-    return lines.select(F.inline(F.array(record)))
+def _payload_lines(scan: DataFrame) -> DataFrame:
+    return lines_of(_slots(with_file(scan)).select(*BRONZE_FILE.names))
 
 
-def _is_packed() -> Column:
-    return F.col("_metadata.file_name").rlike(_PACKED_FILE)
+def _lines(text: Column) -> Column:
+    return F.array_remove(F.split(text, rf"\A{_BYTE_ORDER_MARK}|[\r\n]"), "")
 
 
-def _slot_of(uri: Column) -> list[Column]:
-    return [
-        F.regexp_extract(uri, r".*/date=([^/]*)/", 1).alias("ingest_date"),
-        F.regexp_extract(uri, r".*/hour=([^/]*)/", 1).alias("ingest_hour"),
-        F.regexp_replace(file_name_of(uri), r"\.json\z", "").alias("slug"),
-    ]
+def _unpacked(text: Column) -> Column:
+    return F.when(text.startswith(_PACKED_LINE), F.from_json(text, _RECORD))
+
+
+def _is_slot(record: Column) -> Column:
+    return record["slug"].isNotNull() & record["body"].isNotNull()
+
+
+def _slots(texts: DataFrame) -> DataFrame:
+    """Packed lines as the slots that they hold, and any other text as a slot named by its file."""
+    path, packed = F.col("path"), F.col("packed")
+    name = F.regexp_replace(path, r"\A(?:.*/hour=[^/]*/|.*/)|\.json\z", "")
+    of_line = F.concat(name, F.lit("#"), F.md5("body"))
+    loose = F.struct(
+        F.regexp_extract(path, r".*/date=([^/]*)/", 1).alias("ingest_date"),
+        F.regexp_extract(path, r".*/hour=([^/]*)/", 1).alias("ingest_hour"),
+        F.when(F.col("size") <= MAX_SLOT_BYTES, name).otherwise(of_line).alias("slug"),
+        "body",
+        *(F.lit(None).cast(LONG).alias(column) for column in ORIGIN),
+    )
+    parsed = texts.withColumn("packed", parsed_once(_unpacked(F.col("body"))))
+    return parsed.select(F.inline(F.array(F.when(_is_slot(packed), packed).otherwise(loose))))

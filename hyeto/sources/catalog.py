@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hyeto.functions.json_text import array_elements, finite, parse_object, parsed_once
 from hyeto.schemas import PLACE
 from hyeto.sources.stored_table import StoredTable, UndatedTable
-from hyeto.sources.text_files import file_name_of, read_whole_files
+from hyeto.sources.text_files import read_whole_files
 
 
 def catalog_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -16,7 +16,8 @@ def catalog_table(spark: SparkSession, folder: str) -> StoredTable:
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``modified_at`` and ``body`` of one catalogue file or a folder of them."""
     files = read_whole_files(spark, [path])
-    return files.select(file_name_of(F.col("uri")).alias("file_name"), "modified_at", "body")
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    return files.select(name, "modified_at", "body")
 
 
 def parse_catalog(files: DataFrame) -> DataFrame:

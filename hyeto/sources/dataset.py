@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hyeto import folders, schemas
 from hyeto.sources.bronze import bronze_table
 from hyeto.sources.layers import Lake
+from hyeto.sources.stored_table import require_published
 
 TABLES = {
     "places": schemas.PLACE,
@@ -36,6 +37,7 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
             "silver_readings": lake.silver,
         }
         path = layers.get(table, path)
+        require_published(spark, path)
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 

@@ -17,7 +17,7 @@ from hyeto.schemas import (
     struct,
 )
 from hyeto.session import small_table
-from hyeto.sources.stored_table import StoredTable
+from hyeto.sources.stored_table import StoredTable, require_published
 
 # Kept inside gold, so that it goes when gold is replaced by anything but a run.
 _PROGRESS_FOLDER = "_runs/progress"
@@ -81,9 +81,11 @@ def gold_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The typed bronze records of all Parquet files below a folder, whatever its layout."""
+    require_published(spark, folder)
     return spark.read.schema(BRONZE_READING).parquet(folder, recursiveFileLookup=True)
 
 
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The readings of all Parquet files below a folder, whatever its layout."""
+    require_published(spark, folder)
     return spark.read.schema(READING).parquet(folder, recursiveFileLookup=True)

@@ -3,7 +3,7 @@
 Spark's dynamic overwrite drops a partition before it moves the new files in, so a stop between
 the two would lose rows that exist nowhere else. Updates are therefore written whole to a staging
 folder first and published from there; the next writer finishes a publication that was cut short.
-A table has one writer at a time.
+Until then, reading the table fails. A table has one writer at a time.
 """
 
 import uuid
@@ -25,6 +25,18 @@ _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
 
+def require_published(spark: SparkSession, path: str) -> None:
+    """Fail if an update of the table is half done, since some of its partitions may be missing."""
+    if _unpublished(spark, path):
+        raise RuntimeError(f"an update of {path} is unfinished; let it end, or run it again")
+
+
+def _unpublished(spark: SparkSession, path: str) -> list[str]:
+    stages = (f"{path}/{_STAGING}/{name}" for name in folders.entries(spark, f"{path}/{_STAGING}"))
+    markers = [_READY, _PUBLISHED]
+    return [stage for stage in stages if folders.existing(spark, stage, markers) == [_READY]]
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table at ``path`` whose rows are identified by ``key`` and sorted by it within each file.
@@ -56,6 +68,7 @@ class StoredTable:
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or those of ``partitions`` that exist, without listing the others."""
+        require_published(self.spark, self.path)
         if partitions is None:
             paths = [] if self.is_new() else [self.path]
         else:
@@ -79,15 +92,22 @@ class StoredTable:
         """The rows whose key is not stored yet."""
         return rows.join(self.read_beside(rows), list(self.key), "left_anti")
 
-    def upsert(self, rows: DataFrame, precedence: Sequence[str] = ()) -> None:
+    def upsert(
+        self, rows: DataFrame, precedence: Sequence[str] = (), deleting: DataFrame | None = None
+    ) -> None:
         """Merge rows into the partitions that they fall into.
 
         Per key the greatest ``precedence`` wins, and on a tie the new row. Precedence columns
-        that the table does not store rank the stored row lowest.
+        that the table does not store rank the stored row lowest. ``deleting`` holds the keys and
+        partition columns of stored rows that go in the same update.
         """
-        stored = self.read_beside(rows)
+        if deleting is None:
+            stored, partitions = self.read_beside(rows), []
+        else:
+            partitions = self.partitions_of(rows.unionByName(deleting, allowMissingColumns=True))
+            stored = self.recovered().read(partitions).join(deleting, list(self.key), "left_anti")
         both = rows.withColumn("_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-        self.replace(keep_last(both, self.key, [*precedence, "_new"]))
+        self.replace(keep_last(both, self.key, [*precedence, "_new"]), partitions)
 
     def replace(
         self,
@@ -109,11 +129,11 @@ class StoredTable:
         stage = f"{self.path}/{_STAGING}/{uuid.uuid4().hex}"
         self._writer(rows, clustered).save(stage)
         if verify is not None:
-            verify(self._load(stage, [stage]))
+            verify(self._load_written(stage, [stage]))
         folders.touch(self.spark, f"{stage}/{_READY}")
         published = self._publish(stage)
         for name in self._existing(sorted(set(partitions) - set(published))):
-            nothing = self.read([]).drop(*self.partition_by)
+            nothing = small_table(self.spark, self.schema).drop(*self.partition_by)
             nothing.write.save(f"{self.path}/{name}", self.file_format, mode="overwrite")
 
         # The marker goes first, so that a half-removed stage is never published again.
@@ -123,12 +143,9 @@ class StoredTable:
 
     def recovered(self) -> Self:
         """This table, after finishing any publication that an earlier writer left half done."""
-        for name in folders.entries(self.spark, f"{self.path}/{_STAGING}"):
-            stage = f"{self.path}/{_STAGING}/{name}"
-            markers = set(folders.entries(self.spark, stage))
-            if _READY in markers and _PUBLISHED not in markers:
-                self._publish(stage)
-                folders.touch(self.spark, f"{stage}/{_PUBLISHED}")
+        for stage in _unpublished(self.spark, self.path):
+            self._publish(stage)
+            folders.touch(self.spark, f"{stage}/{_PUBLISHED}")
         return self
 
     def _publish(self, stage: str) -> list[str]:
@@ -136,7 +153,7 @@ class StoredTable:
         staged = self._partitions_below(stage)
         stored = self._existing(staged)
         if stored:
-            replacements = self._load(stage, [f"{stage}/{name}" for name in stored])
+            replacements = self._load_written(stage, [f"{stage}/{name}" for name in stored])
             self._overwrite_partitions(replacements, clustered=True)
         for name in sorted(set(staged) - set(stored)):
             folders.move(self.spark, f"{stage}/{name}", f"{self.path}/{name}")
@@ -157,6 +174,10 @@ class StoredTable:
         return folders.existing(self.spark, self.path, partitions)
 
     def _load(self, root: str, paths: list[str]) -> DataFrame:
+        return self._load_written(root, paths)
+
+    def _load_written(self, root: str, paths: list[str]) -> DataFrame:
+        """Read files that only this class has written."""
         rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=root)
         return rows.select(*self.schema.names)
 

@@ -1,36 +1,57 @@
-"""Small text files as rows."""
+"""Text files as rows. No list of files passes through the Python process that submits a job."""
 
-import re
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from hyeto import folders
+from hyeto.files import visible_entries
+from hyeto.schemas import LONG, STRING, TIMESTAMP, struct
+from hyeto.session import small_table
 
-def file_name_of(uri: Column) -> Column:
-    """The decoded last segment of a file's URI."""
-    name = F.substring_index(uri, "/", -1)
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+_ENTRY = struct(path=STRING, size=LONG)
 
 
-def read_whole_files(spark: SparkSession, paths: list[str], skip: str | None = None) -> DataFrame:
-    """``uri``, ``modified_at`` and ``body`` of the files at any depth below ``paths``.
-
-    Files whose URI matches the pattern ``skip`` are not opened. Spark's scan passes over empty
-    files, so those are taken from its listing and have no ``modified_at``.
-    """
-    scan = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    uris = [uri for uri in scan.inputFiles() if not (skip and re.search(skip, uri))]
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    filled = scan.select(
-        _plain_uri("_metadata.file_path"),
+def with_file(scan: DataFrame) -> DataFrame:
+    """The rows of a text scan as ``body``, with their file's ``path``, ``size`` and time."""
+    escaped = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+    return scan.select(
+        F.url_decode(escaped).alias("path"),
+        F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("body"),
     )
-    if skip:
-        filled = filled.where(~F.col("uri").rlike(skip))
-    return listed.select(_plain_uri("uri")).join(filled, "uri", "left").fillna({"body": ""})
 
 
-def _plain_uri(column: str) -> Column:
-    return F.regexp_replace(column, r"^(\w+):///", "$1:/").alias("uri")
+def read_whole_files(spark: SparkSession, paths: Sequence[str], levels: int = 0) -> DataFrame:
+    """A row, as of ``with_file``, for each file at any depth below ``paths``.
+
+    Spark's scan passes over empty files, so tasks look for those, and they have no time. The
+    folders that lie ``levels`` below the paths are shared out among the tasks.
+    """
+    filled = with_file(spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True))
+    entries = small_table(spark, _ENTRY, ({"path": folders.qualified(spark, p)} for p in paths))
+    for _ in range(levels):
+        entries = entries.mapInArrow(partial(_empty_files, descend=False), _ENTRY)
+        entries = entries.repartition(spark.sparkContext.defaultParallelism)
+    empty = entries.mapInArrow(partial(_empty_files, descend=True), _ENTRY)
+    return filled.union(empty.select("*", F.lit(None).cast(TIMESTAMP), F.lit("")))
+
+
+def _empty_files(batches: Iterator[pa.RecordBatch], descend: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its empty files and, unless it is to ``descend``, its folders."""
+
+    def below(folder: str) -> Iterator[dict]:
+        for path, size in visible_entries(folder):
+            if size is None and descend:
+                yield from below(path)
+            elif not size:
+                yield {"path": path, "size": size}
+
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        found = list(below(entry["path"])) if entry["size"] is None else [entry]
+        yield pa.RecordBatch.from_pylist(found, to_arrow_schema(_ENTRY))

@@ -1,18 +1,26 @@
 """What is expected of each place on each occasion: a request per run, a file per hour."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 2_000_000
 _LANES_PER_TASK = 8
 
 
-def repeat_for(rows: DataFrame, key: str, occasions: DataFrame) -> DataFrame:
+def repeat_for(
+    rows: DataFrame, key: str, occasions: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """One copy of every row per occasion, with the occasion's columns added.
 
     Rows are dealt into lanes by ``key`` and each lane is joined with the timetable, so the copies
-    are made evenly by all tasks and neither side has to fit in memory.
+    are made evenly by all tasks and neither side has to fit in memory. This is a full product,
+    so both sides are counted first, and it gets a task for every ``rows_per_task``.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    sides = rows.select(F.lit(True).alias("is_row")).union(occasions.select(F.lit(False)))
+    size = sides.agg(F.count_if("is_row") * F.count_if(~F.col("is_row"))).first()[0]
+    tasks = max(math.ceil(size / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
     lanes = tasks * _LANES_PER_TASK
     dealt = rows.withColumn("_lane", F.pmod(F.hash(key), F.lit(lanes)))
     timetable = occasions.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))

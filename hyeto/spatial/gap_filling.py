@@ -3,115 +3,72 @@
 Filling spreads inward in steps, counted in ``fill_round``. A value still missing after a step had
 no known neighbour before it, so the next step needs only the values just filled: the front.
 
-Hours are independent. While some hour has too many places at the front or missing to fit in one
-task, a step is a distributed join; after that each hour is finished inside a task, which spares
-dozens of shuffles when an outage leaves only a few places to start from.
+Places do not move, so their neighbourhoods are worked out once, as a few parts each: single
+places, or whole boxes of a crowd. A step sums the front by part and joins the sums to the missing.
 """
 
-from functools import partial, reduce
+from functools import reduce
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyeto.functions.clock import HOUR, period_number
-from hyeto.functions.geo import AXES, EARTH_RADIUS_KM, chord_km
 from hyeto.operators.labelling import require
-from hyeto.operators.point_index import PointIndex
+from hyeto.operators.point_index import LEAF_SIZE, PointIndex
 from hyeto.operators.schedule import repeat_for
 from hyeto.operators.series import hourly_readings, with_hour_start
-from hyeto.schemas import DOUBLE, INT, LONG, struct
 from hyeto.sources.dataset import load
 from hyeto.spatial.positions import NEIGHBOUR_RADIUS_KM, POSITION, latest_positions
 from hyeto.workspace import Workspace
 
-MAX_PLACES_PER_TASK = 50_000
-_TARGETS_AT_ONCE = 128
-
 _PLACE_HOUR = ["place_id", "clock_hour"]
-_FILLED = struct(place_id=LONG, clock_hour=LONG, temp=DOUBLE, fill_round=INT, sources=LONG)
 
 
 def fill_temperatures(
     readings: DataFrame,
     work: Workspace,
     radius_km: float = NEIGHBOUR_RADIUS_KM,
-    places_per_task: int = MAX_PLACES_PER_TASK,
+    leaf_size: int = LEAF_SIZE,
 ) -> DataFrame:
     """For each place and polled hour without a temperature, the mean of its known neighbours'.
 
     ``temp``, ``fill_round`` and ``sources`` are null where no chain of neighbours leads to one.
     """
-    places, largest_hour = work.keep_counted(latest_positions(readings).drop(*POSITION))
-    hours = readings.select(period_number("timestamp", HOUR).alias("clock_hour")).distinct()
-    known = hourly_readings(require(readings, "temp"), ["temp"])
-    unsettled = repeat_for(places, "place_id", hours).join(known, _PLACE_HOUR, "left")
+    places = work.keep(latest_positions(readings).drop(*POSITION))
+    index = PointIndex(places, radius_km, work, leaf_size=leaf_size)
+    around, members = index.parts_within(places)
 
-    results, steps = [], 0
-    while largest_hour > places_per_task:
-        steps += 1
-        tried = work.keep(_fill_once(work.keep(unsettled), steps, radius_km, work))
-        progress = work.keep(
-            tried.groupBy("clock_hour")
-            .agg(F.count("*").alias("places"), F.count("temp").alias("filled"))
-            .where(F.col("filled").between(1, F.col("places") - 1))
+    hours = readings.select(period_number("timestamp", HOUR).alias("clock_hour")).distinct()
+    front = work.keep(hourly_readings(require(readings, "temp"), ["temp"]))
+    expected = repeat_for(places.select("place_id"), "place_id", work.keep(hours))
+    gaps = missing = work.keep(expected.join(front, _PLACE_HOUR, "left_anti"))
+
+    filled = []
+    for step in count(1):
+        sums = (
+            front.join(members, "place_id")
+            .groupBy("clock_hour", "part")
+            .agg(F.sum("temp").alias("total"), F.count("*").alias("sources"))
         )
-        unreachable = tried.where(F.col("temp").isNull()).join(progress, "clock_hour", "left_anti")
-        results += [require(tried, "temp"), unreachable]
-        unsettled = tried.join(progress, "clock_hour", "left_semi").select(*unsettled.columns)
-        largest_hour = progress.agg(F.max("places")).first()[0] or 0
-
-    finish = partial(_finish_hour, reach=chord_km(radius_km), steps_done=steps)
-    results.append(unsettled.groupBy("clock_hour").applyInArrow(lambda hour: finish(hour), _FILLED))
-    filled = reduce(DataFrame.union, (part.select(*_FILLED.names) for part in results))
-    return with_hour_start(filled)
-
-
-def _fill_once(unsettled: DataFrame, step: int, radius_km: float, work: Workspace) -> DataFrame:
-    """The missing values, filled where the front is within reach."""
-    missing = unsettled.where(F.col("temp").isNull()).drop("temp")
-    front = PointIndex(require(unsettled, "temp"), radius_km, work, on=["clock_hour"])
-    means = (
-        front.within(missing, totals={"temp": F.sum}, exclude_self=False)
-        .groupBy(*_PLACE_HOUR)
-        .agg(
-            (F.sum("neighbour_temp") / F.sum("count")).alias("temp"),
-            F.lit(step).alias("fill_round"),
-            F.sum("count").alias("sources"),
+        means = (
+            missing.join(around, "place_id")
+            .join(sums, ["clock_hour", "part"], "left")
+            .groupBy(*_PLACE_HOUR)
+            .agg(
+                (F.sum("total") / F.sum("sources")).alias("temp"),
+                F.lit(step).alias("fill_round"),
+                F.sum("sources").alias("sources"),
+            )
         )
-    )
-    return missing.join(means, _PLACE_HOUR, "left")
-
-
-def _finish_hour(hour: pa.Table, reach: float, steps_done: int) -> pa.Table:
-    """All remaining steps for one hour's front and missing values."""
-    points = np.column_stack([hour[axis].to_numpy() for axis in AXES])
-    temp = hour["temp"].to_numpy().copy()
-    was_missing = np.isnan(temp)
-    fill_round = np.zeros(len(temp), np.int32)
-    sources = np.zeros(len(temp), np.int64)
-
-    axis = points.std(axis=0).argmax()
-    in_order = points[:, axis].argsort()
-    front, missing = in_order[~was_missing[in_order]], in_order[was_missing[in_order]]
-    while len(front) and len(missing):
-        steps_done += 1
-        along = points[front, axis]
-        for start in range(0, len(missing), _TARGETS_AT_ONCE):
-            targets = missing[start : start + _TARGETS_AT_ONCE]
-            low = along.searchsorted(points[targets[0], axis] - reach, "left")
-            high = along.searchsorted(points[targets[-1], axis] + reach, "right")
-            band = front[low:high]
-            near = points[targets] @ points[band].T >= EARTH_RADIUS_KM**2 - reach**2 / 2
-            sources[targets] = near.sum(axis=1)
-            temp[targets] = near @ temp[band] / np.maximum(sources[targets], 1)
-        front, missing = missing[sources[missing] > 0], missing[sources[missing] == 0]
-        fill_round[front] = steps_done
-
-    found = {"temp": temp, "fill_round": fill_round, "sources": sources}
-    columns = {name: pa.array(values, mask=sources == 0) for name, values in found.items()}
-    return pa.table({name: hour[name] for name in _PLACE_HOUR} | columns).filter(was_missing)
+        tried = work.keep(means)
+        front = require(tried, "temp")
+        filled.append(front)
+        if front.isEmpty():
+            break
+        still_missing = tried.where(F.col("temp").isNull()).select(*_PLACE_HOUR)
+        missing = still_missing.join(front.select("clock_hour").distinct(), "clock_hour")
+    return with_hour_start(gaps.join(reduce(DataFrame.union, filled), _PLACE_HOUR, "left"))
 
 
 def fill_missing_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,22 +52,24 @@ def rain_nearby(
             _neighbours_where(wet).alias("wet_neighbours"),
             F.max(F.when(wet, F.col("neighbour_rain_1h"))).alias("max_neighbour_rain"),
             arc_km(F.min(F.when(wet, F.col("chord_km")))).alias("nearest_rain_km"),
+            F.bool_or(wet & F.col("chord_km").isNull()).alias("unmeasured"),
         )
     )
     if index.has_crowds:
         # Boxes that were counted as a whole have no distance, so that takes a search of its own.
         nearby = work.keep(nearby)
         nearest = nearest_points(
-            targets.join(nearby.where(F.col("wet_neighbours") > 0), _PLACE_HOUR, "left_semi"),
+            targets.join(nearby.where("unmeasured"), _PLACE_HOUR, "left_semi"),
             hours.where(is_wet()),
             1,
             work,
             radius_km=radius_km,
             on=["clock_hour"],
             exclude_self=True,
-        ).select(*_PLACE_HOUR, F.col("distance_km").alias("nearest_rain_km"))
-        nearby = nearby.drop("nearest_rain_km").join(nearest, _PLACE_HOUR, "left")
-    return with_hour_start(nearby)
+        ).select(*_PLACE_HOUR, "distance_km")
+        measured = F.coalesce("distance_km", "nearest_rain_km")
+        nearby = nearby.join(nearest, _PLACE_HOUR, "left").withColumn("nearest_rain_km", measured)
+    return with_hour_start(nearby.drop("unmeasured", "distance_km"))
 
 
 def find_contradicted_temperatures(

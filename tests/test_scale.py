@@ -11,6 +11,7 @@ from hyeto.functions.clock import DAY
 from hyeto.operators.cleaning import with_calendar
 from hyeto.operators.labelling import label
 from hyeto.operators.salting import SALT, salt_hot_keys
+from hyeto.operators.schedule import repeat_for
 from hyeto.plans import backfill, ingest, rebuild, steps
 from hyeto.quality import polling, readings, records
 from hyeto.schemas import READING_KEY
@@ -124,6 +125,14 @@ def test_no_task_gets_a_hot_key_whole(spark, skewed_dir, monkeypatch, query):
     assert largest_share(shuffles) < FAIR_SHARE
 
 
+def test_a_product_gets_tasks_by_its_rows(spark):
+    hours = spark.range(50).toDF("hour")
+    product = repeat_for(spark.range(400), "id", hours, rows_per_task=500)
+    sizes = product.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count"))
+    total, largest = sizes.first()
+    assert total == 20_000 and largest <= 1500
+
+
 def test_salting_splits_only_hot_keys_and_keeps_every_pair(spark, work):
     key = F.when(F.col("id") < 900, 0).otherwise(F.col("id") % 5).alias("key")
     rows = spark.range(1000).select("id", key)

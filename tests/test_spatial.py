@@ -98,13 +98,11 @@ def test_filling_matches_a_plain_simulation(spark, map_dir):
     assert_same_rows(rows_of(fill_missing_temperature(spark, map_dir)), expected_fills(map_dir))
 
 
-@pytest.mark.parametrize("data, places_per_task", [("odd_dir", 0), ("crowded_dir", 500)])
-def test_filling_is_the_same_when_hours_do_not_fit_a_task(
-    spark, work, request, data, places_per_task
-):
+@pytest.mark.parametrize("data, leaf_size", [("odd_dir", 4), ("crowded_dir", 32)])
+def test_filling_is_the_same_when_places_are_summed_in_boxes(spark, work, request, data, leaf_size):
     data_dir = request.getfixturevalue(data)
     readings = load(spark, data_dir, "silver_readings")
-    filled = fill_temperatures(readings, work, places_per_task=places_per_task)
+    filled = fill_temperatures(readings, work, leaf_size=leaf_size)
     assert_same_rows(rows_of(filled), expected_fills(data_dir))
 
 

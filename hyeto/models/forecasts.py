@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from hyeto.functions.measures import LIMITS, RAIN, rain_label
 from hyeto.models.examples import examples_of, hold_out, latest_dates, split_at, squared_error
 from hyeto.models.training import (
-    condense,
     fit_classifier,
     fit_regression,
     known_before,
     save,
+    training_set,
     with_rain_probability,
 )
 from hyeto.operators.labelling import with_rain_label
@@ -39,7 +39,7 @@ _BACKTEST = struct(
 def train_classifier(readings: DataFrame, model_dir: str, work: Workspace) -> DataFrame:
     """Train and save a rain classifier, and return its predictions for the held-out days."""
     training, test = hold_out(readings)
-    model = fit_classifier(work.keep(condense(training)))
+    model = fit_classifier(training_set(training, work), work)
     save(model, model_dir)
     return with_rain_label(with_rain_probability(test, model)).select(
         *READING_KEY,
@@ -69,8 +69,8 @@ def train_amount_model(readings: DataFrame, model_dir: str, work: Workspace) ->
     """
     is_amount = F.col("rain_next_hour").between(*LIMITS["rain_1h"])
     training, test = (examples.where(is_amount) for examples in hold_out(readings))
-    cells = condense(training.withColumn("label", F.col("rain_next_hour")))
-    model = fit_regression(work.keep(cells))
+    amounts = training_set(training.withColumn("label", F.col("rain_next_hour")), work)
+    model = fit_regression(amounts, work)
     save(model, model_dir)
     amount = F.greatest("prediction", F.lit(0.0)).alias("predicted_rain")
     return model.transform(test).select(*READING_KEY, "rain_next_hour", amount)
@@ -85,16 +85,16 @@ def backtest(readings: DataFrame, report_dir: str, work: Workspace) -> DataFrame
     spark = readings.sparkSession
     test_dates = latest_dates(readings)
     first_date = min(test_dates, default=date.max)
-    cells = work.keep(condense(examples_of(readings), daily_from=first_date))
+    examples = training_set(examples_of(readings), work)
     test = work.keep(split_at(readings, first_date)[1])
 
     def replay(day: date) -> DataFrame | None:
-        training = known_before(cells, day)
-        rain_examples = F.sum(F.round(F.col("label") * F.col("weight")))
-        size, rainy = training.agg(F.sum("weight"), rain_examples).first()
+        training = known_before(examples, day)
+        size, rainy = training.agg(F.count("*"), F.sum("label")).first()
         if not size:
             return None
-        scored = with_rain_probability(test.where(F.col("date") == day), fit_classifier(training))
+        model = fit_classifier(training, work)
+        scored = with_rain_probability(test.where(F.col("date") == day), model)
         return scored.withColumns(
             {"train_examples": F.lit(size).cast(LONG), "baseline_probability": F.lit(rainy / size)}
         )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hyeto.functions.clock import DAY, HOUR
 from hyeto.models import climate, forecasts, odds, per_place, selection
-from hyeto.models.training import with_rain_probability
+from hyeto.models.training import fit_regression, with_rain_probability
 from hyeto.operators.sql import BY_PLACE, HOURLY, LAST_COPIES, SILVER, VALID_RECORDS
 from hyeto.sources.dataset import load
 from hyeto.streaming.layers import stream_rain_scoring
@@ -225,6 +225,21 @@ def test_selection_keeps_the_candidate_with_the_least_error(spark, sample_dir, w
     assert PipelineModel.load(work.path("model")).stages[-1].getRegParam() == 0.001
 
 
+def test_every_default_candidate_is_judged_and_the_best_is_kept(spark, sample_dir):
+    results = selection.rain_model_selection(spark, sample_dir).toArrow().to_pandas()
+    errors = (results.squared_error * results.examples).groupby(results.candidate).sum()
+    assert set(errors.index) == set(selection.default_candidates()) and len(results) == 12
+    assert set(results[results.selected].candidate) == {errors.idxmin()}
+    assert (results.squared_error < results.rain_share * (1 - results.rain_share)).all()
+
+
+def test_a_fit_sees_differences_that_averaging_like_examples_would_hide(spark, work):
+    rows = readings(spark, [reading(1, n, temp=285.0 + n % 2) for n in range(2000)])
+    examples = rows.withColumn("label", 2 * (F.col("temp") - 285))
+    scored = fit_regression(examples, work).transform(examples)
+    assert scored.agg(F.max(F.abs(F.col("prediction") - F.col("label")))).first()[0] < 0.01
+
+
 def test_streamed_scores(spark, data_dir, sample_dir):
     keys = f"SELECT DISTINCT record_id, place_id, timestamp FROM {VALID_RECORDS}"
     records = run_sql(keys, data_dir)

@@ -31,7 +31,6 @@ _EPISODES = struct(
     date=DATE,
 )
 _ANSWER = struct(run_id=LONG, catalog_id=LONG, attempt=INT, http_status=INT)
-_ANSWERS_BY_WINDOW = struct(_ANSWER, window_start=TIMESTAMP, date=DATE)
 _BURSTS = struct(
     window_start=TIMESTAMP,
     answers=LONG,
@@ -120,16 +119,13 @@ def update_fetch_error_alerts(responses: DataFrame, folder: str) -> None:
     spark = responses.sparkSession
     window = F.window("responded_at", "10 minutes", "5 minutes")
     answers = responses.select(*_ANSWER.names, window.start.alias("window_start"))
-    dated = answers.withColumn("date", utc_date("window_start"))
-    seen = StoredTable(spark, f"{folder}/seen", _ANSWERS_BY_WINDOW, key=())
-    recount(dated, "window_start", seen, bursts_table(spark, folder), _bursts)
+    recount(answers, "window_start", f"{folder}/seen", bursts_table(spark, folder), _bursts)
 
 
 def _bursts(answers: DataFrame) -> DataFrame:
     status = F.col("http_status")
     return (
-        answers.distinct()
-        .groupBy("date", "window_start")
+        answers.groupBy("date", "window_start")
         .agg(
             F.count("*").alias("answers"),
             F.count_if(~is_accepted()).alias("failed"),

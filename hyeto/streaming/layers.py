@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hyeto.functions.clock import DAY, utc_date
 from hyeto.models.examples import examples_of
-from hyeto.models.training import condense, fit_classifier, save, with_rain_probability
+from hyeto.models.training import fit_classifier, save, training_set, with_rain_probability
 from hyeto.operators.cleaning import clean, fields_behind, parse_payloads, readings_of
 from hyeto.operators.dedup import last_values
 from hyeto.operators.spans import merge_spans, spans_of
@@ -23,11 +23,11 @@ from hyeto.schemas import (
     TIMESTAMP,
     struct,
 )
-from hyeto.sources.bronze import read_bronze, restore_bronze, watch_bronze
+from hyeto.sources.bronze import restore_bronze, watch_bronze
 from hyeto.sources.dataset import load
 from hyeto.sources.layers import silver_table
 from hyeto.sources.stored_table import StoredTable, UndatedTable
-from hyeto.streaming.runner import files_per_replay_batch, follow, replay
+from hyeto.streaming.runner import follow, replay, replay_batch_bytes
 from hyeto.workspace import Workspace
 
 _RECORD = struct(record_id=LONG, place_id=LONG, timestamp=TIMESTAMP)
@@ -89,7 +89,7 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "stream-silver")
     bronze_dir, silver_dir = work.path("bronze"), work.path("silver")
     restore_bronze(load(spark, data_dir, "bronze_files"), bronze_dir)
-    files = watch_bronze(spark, bronze_dir, files_per_replay_batch(read_bronze(spark, bronze_dir)))
+    files = watch_bronze(spark, bronze_dir, replay_batch_bytes(spark, bronze_dir))
     follow(files, partial(add_to_silver, silver_dir=silver_dir), work.path("checkpoint"))
     return silver_table(spark, silver_dir).read()
 
@@ -106,8 +106,8 @@ def stream_gold_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rain_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving bronze record, scored by a classifier trained beforehand on silver."""
     work = Workspace(spark, "stream-scores")
-    cells = work.keep(condense(examples_of(load(spark, data_dir, "silver_readings"))))
-    save(fit_classifier(cells), work.path("model"))
+    examples = training_set(examples_of(load(spark, data_dir, "silver_readings")), work)
+    save(fit_classifier(examples, work), work.path("model"))
 
     columns = ["record_id", *fields_behind(*READING_KEY, *MEASURES)]
     records = replay(spark, data_dir, "bronze_readings", work, columns)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyeto.functions.clock import start_of_hour, utc_date
+from hyeto.functions.clock import start_of_hour
 from hyeto.functions.measures import is_wet
 from hyeto.operators.cleaning import fields_behind, readings_of
 from hyeto.schemas import DATE, DOUBLE, LONG, MEASURED, READING_KEY, STRING, TIMESTAMP, struct
@@ -16,14 +16,6 @@ from hyeto.streaming.runner import follow, replay
 from hyeto.workspace import Workspace
 
 _CONDITIONS = struct(struct(place_id=LONG, timestamp=TIMESTAMP, record_id=LONG), MEASURED)
-_SEEN_RAIN = struct(
-    hour_start=TIMESTAMP,
-    country=STRING,
-    place_id=LONG,
-    timestamp=TIMESTAMP,
-    rain_1h=DOUBLE,
-    date=DATE,
-)
 _HOURLY_RAIN = struct(
     country=STRING,
     hour_start=TIMESTAMP,
@@ -56,10 +48,10 @@ def update_hourly_rain(records: DataFrame, folder: str, places: DataFrame) -> No
         readings_of(records, ["catalog_id"])
         .drop("country")
         .join(countries, "catalog_id", "left")
-        .withColumns({"hour_start": start_of_hour("timestamp"), "date": utc_date("timestamp")})
+        .select(start_of_hour("timestamp").alias("hour_start"), "country", *READING_KEY, "rain_1h")
     )
-    seen = StoredTable(spark, f"{folder}/seen", _SEEN_RAIN, key=())
-    recount(amounts, "hour_start", seen, hourly_rain_table(spark, folder), _count_readings)
+    counts = hourly_rain_table(spark, folder)
+    recount(amounts, "hour_start", f"{folder}/seen", counts, _count_readings)
 
 
 def _count_readings(amounts: DataFrame) -> DataFrame:

@@ -3,27 +3,38 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hyeto.functions.clock import HOUR, period_number, utc_date, utc_hour
 from hyeto.sources.stored_table import StoredTable
+from hyeto.workspace import Workspace
 
 
 def recount(
     arrivals: DataFrame,
     period: str,
-    seen: StoredTable,
+    seen_dir: str,
     summary: StoredTable,
     summarise: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Append ``arrivals`` to ``seen``, and summarise the periods that they touch afresh.
+    """Summarise afresh the hours to which ``arrivals`` add a row that was not seen before.
 
-    Both tables are partitioned by the date of the column ``period``. ``summarise`` has to count
-    repeated rows once, which also makes it safe to apply a batch twice.
+    Each distinct row is kept once in ``seen_dir``, under the hour of its column ``period``, and a
+    batch reads no other hours than its own. ``summary`` is partitioned by that column's date.
     """
-    partitions = seen.partitions_of(arrivals)
-    if not partitions:
-        return
-    seen.append(arrivals)
-    touched = arrivals.select(period).distinct()
-    fresh = summarise(seen.read(partitions).join(touched, period, "left_semi"))
-    untouched = summary.recovered().read(partitions).join(touched, period, "left_anti")
-    summary.replace(untouched.unionByName(fresh), partitions)
+    spark = arrivals.sparkSession
+    dated = arrivals.withColumns({"date": utc_date(period), "hour": utc_hour(period)})
+    seen = StoredTable(spark, seen_dir, dated.schema, (period,), ("date", "hour"))
+    with Workspace(spark, "batch") as work:
+        stored = seen.read_beside(dated)
+        new = work.keep(dated.subtract(stored))
+        dates = summary.recovered().partitions_of(new)
+        if not dates:
+            return
+        touched = new.select(period_number(period, HOUR).alias("touched")).distinct()
+        in_touched = period_number(period, HOUR) == F.col("touched")
+        fresh = summarise(stored.join(touched, in_touched, "left_semi").union(new))
+        untouched = summary.read(dates).join(touched, in_touched, "left_anti")
+        summary.replace(untouched.unionByName(fresh), dates)
+        # Only now do the rows count as seen, so that a batch that stopped before is redone.
+        seen.append(new)

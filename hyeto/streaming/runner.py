@@ -6,11 +6,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hyeto import folders
-from hyeto.sources.dataset import TABLES, load, table_path
+from hyeto.sources.dataset import TABLES, load
 from hyeto.workspace import Workspace
 
-REPLAY_BATCHES = 3
-_FILES_PER_REPLAY_BATCH = 4
+# A batch takes whole files up to this size, and always at least one.
+BATCH_BYTES = 8 << 30
+
+MIN_REPLAY_BATCHES = 3
+_MIN_FILES_PER_REPLAY_BATCH = 4
+_MAX_ROWS_PER_FILE = 5_000_000
 
 
 def follow(
@@ -33,29 +37,35 @@ def follow(
         query.stop()
 
 
-def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
+def watch_table(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, work: Workspace, columns: Sequence[str] = ("*",)
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    work: Workspace,
+    columns: Sequence[str] = ("*",),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """A stored table as a stream of a few batches, to build a job's state from history.
+    """A table of a data set or lake as a stream, to build a job's state from history.
 
-    If the table has too few files to make up the batches, its ``columns`` are first cut into more,
-    which then arrive in the table's own order.
+    Its ``columns`` are cut into even files, however the table is stored, and arrive in its order.
     """
-    rows, folder = load(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < REPLAY_BATCHES:
-        folder = work.path(table)
-        rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * _FILES_PER_REPLAY_BATCH))
-        rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        folders.date_in_name_order(spark, folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return watch_table(spark, folder, table, files_per_replay_batch(rows))
-
-
-def files_per_replay_batch(rows: DataFrame) -> int:
-    return max(1, math.ceil(len(rows.inputFiles()) / REPLAY_BATCHES))
+    rows, folder = load(spark, data_dir, table).select(*columns), work.path(table)
+    files = MIN_REPLAY_BATCHES * _MIN_FILES_PER_REPLAY_BATCH
+    rows_per_file = min(math.ceil(rows.count() / files), _MAX_ROWS_PER_FILE)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    folders.date_in_name_order(spark, folder)
+    return watch_table(spark, folder, table, replay_batch_bytes(spark, folder, batch_bytes))
+
+
+def replay_batch_bytes(spark: SparkSession, folder: str, limit: int = BATCH_BYTES) -> int:
+    """A batch size within ``limit`` at which even a small folder arrives in several batches."""
+    # Half a batch is left spare, since files rarely fill one exactly.
+    return min(limit, int(folders.size(spark, folder) / (MIN_REPLAY_BATCHES - 0.5)) + 1)

@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hyeto.functions.clock import DAY, HOUR
+from hyeto.models.examples import examples_of
+from hyeto.models.training import fit_classifier
 from hyeto.operators.cleaning import conform, parse_payloads, readings_of
-from hyeto.schemas import API_RESPONSE, READING_KEY
+from hyeto.schemas import API_RESPONSE, PLACE, READING_KEY
 from hyeto.sources.bronze import watch_bronze
 from hyeto.sources.dataset import TABLES, load, table_path
 from hyeto.sources.layers import silver_table
@@ -98,6 +100,54 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, odd_dir, work):
     assert len(sizes) == 3 and sum(sizes) == load(spark, odd_dir, "bronze_readings").count()
 
 
+@pytest.mark.parametrize("files", [1, 2, 3, 50])
+def test_a_lake_is_replayed_alike_whatever_its_number_of_files(spark, odd_dir, tmp_path, files):
+    table = pq.read_table(table_path(odd_dir, "bronze_readings"))
+    (tmp_path / "records").mkdir()
+    for number in range(files):
+        rows = table.take(list(range(number, len(table), files)))
+        pq.write_table(rows, tmp_path / f"records/{number}.parquet")
+    live = live_tables.stream_latest_conditions(spark, str(tmp_path))
+    assert_matches_sql(live, sql.NEWEST_RECORDS, odd_dir)
+
+
+def test_batches_are_bounded_by_bytes(spark, odd_dir, work):
+    sizes = []
+    stream = replay(spark, odd_dir, "bronze_readings", work, ["record_id"], batch_bytes=1)
+    follow(stream, lambda batch: sizes.append(batch.count()), work.path("checkpoint"))
+    assert len(sizes) == 12 and sum(sizes) == load(spark, odd_dir, "bronze_readings").count()
+
+
+def test_scoring_resumes_after_a_stop_without_losing_or_doubling_rows(spark, odd_dir, work):
+    model = fit_classifier(examples_of(load(spark, odd_dir, "silver_readings")), work)
+    score = partial(layers.add_scores, folder=work.root, model=model)
+
+    def stopping(batch):
+        score(batch)
+        raise OSError("stopped")
+
+    stream = replay(spark, odd_dir, "bronze_readings", work)
+    with pytest.raises(StreamingQueryException):
+        follow(stream, stopping, work.path("checkpoint"))
+    follow(stream, score, work.path("checkpoint"))
+    expected = readings_of(load(spark, odd_dir, "bronze_readings"), ["record_id"])
+    scored = layers.scores_table(spark, work.root).read()
+    assert rows_of(scored, "record_id") == sorted(set(rows_of(expected, "record_id")))
+
+
+def test_a_recount_opens_only_its_own_hours_and_keeps_a_row_once(spark, tmp_path):
+    def count(*rows):
+        live_tables.update_hourly_rain(records(spark, rows), str(tmp_path), frame(spark, PLACE, []))
+
+    count(record(1, 1, 0), record(2, 1, HOUR), record(3, 1, HOUR))
+    # Corrupted on purpose: reading this hour would fail.
+    write_files(tmp_path / "seen/date=2025-10-01/hour=0", {"unreadable.parquet": "not Parquet"})
+    count(record(2, 1, HOUR), record(4, 2, HOUR, 1.0))
+    counts = live_tables.hourly_rain_table(spark, str(tmp_path)).read()
+    assert rows_of(counts, "hour_start", "readings") == [(at(0), 1), (at(HOUR), 2)]
+    assert spark.read.parquet(f"{tmp_path}/seen/date=2025-10-01/hour=1").count() == 2
+
+
 def test_labelling_a_batch_does_not_open_unrelated_dates(spark, tmp_path):
     history = [record(day, 1, day * DAY) for day in range(5)] + [record(9, 2, 0)]
     layers.update_labels(records(spark, history), str(tmp_path))

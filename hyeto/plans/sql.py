@@ -170,19 +170,27 @@ GOLD_OF_RECORDS = f"SELECT * FROM {labelled(LAST_COPIES)}"
 
 GOLD_AFTER_INGEST = f"SELECT * FROM {labelled(_readings_in(_BRONZE_AFTER_RUNS))}"
 
-_HOURS_TO_FOLD_IN = f"""(
-    SELECT * FROM {_BRONZE_AFTER_RUNS}
-    WHERE ingest_date || ingest_hour >= least(
-        (SELECT min(ingest_date || ingest_hour) FROM {_LANDED}),
-        (SELECT max(ingest_date || ingest_hour) FROM bronze_files)))"""
-
-GOLD_AFTER_FOLDING_IN = f"""
-WITH new AS {_readings_in(_HOURS_TO_FOLD_IN)},
+PUBLISHED_LINES = f"""
+SELECT ingest_date, ingest_hour, id, dt, body
+FROM {parsed("bronze_files")} JOIN bronze_files USING (ingest_date, ingest_hour, slug)
+WHERE json_valid(body)"""
+
+WIDENED_SILVER = f"""
+WITH new AS {_readings_in("bronze_files")},
 merged AS (
-    SELECT * FROM new
-    UNION ALL
-    SELECT * FROM {_readings_in("bronze_files")} ANTI JOIN new USING (place_id, timestamp))
-SELECT * FROM {labelled("merged")}"""
+    SELECT * FROM new UNION ALL SELECT * FROM {SILVER} ANTI JOIN new USING (place_id, timestamp)),
+sources AS (
+    SELECT id AS place_id, {from_epoch("dt")} AS timestamp,
+        CASE WHEN json_valid(body) THEN body END AS doc
+    FROM {parsed("bronze_files")} JOIN bronze_files USING (ingest_date, ingest_hour, slug)
+    QUALIFY row_number() OVER (
+        PARTITION BY id, dt ORDER BY ingest_date DESC, ingest_hour DESC, slug DESC) = 1)
+SELECT * EXCLUDE (doc), {json_integer("doc", "visibility", "INTEGER")} AS visibility,
+    {json_integer("doc", "wind.deg", "INTEGER")} AS wind_deg,
+    [gust FOR gust IN [{json_double("doc", "wind.gust")}] IF isfinite(gust)][1] AS wind_gust,
+    CASE WHEN json_type(doc, '$.weather[0].main') = 'VARCHAR'
+        THEN json_extract_string(doc, '$.weather[0].main') END AS weather_main
+FROM {with_calendar("merged")} LEFT JOIN sources USING (place_id, timestamp)"""
 
 STALE_DATES = f"""
 WITH old AS {labelled(SILVER)}, new AS {labelled(_MERGED_SILVER)}

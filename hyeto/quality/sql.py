@@ -4,6 +4,7 @@ from hyeto.operators.sql import (
     BY_PLACE,
     FETCHES,
     IS_READING,
+    LAST_COPIES,
     SILVER,
     SLUG,
     VALID_POSITION,
@@ -219,3 +220,32 @@ SELECT {_FETCH_DATE} AS fetch_date, id AS place_id,
     (sum(count(*)) OVER (PARTITION BY fetch_date))::BIGINT AS day_rows, count(*) AS estimated_rows
 FROM bronze_readings WHERE id IS NOT NULL GROUP BY fetch_date, id
 QUALIFY estimated_rows * 20 >= day_rows"""
+
+_MEASURED_VALUES = """(
+    UNPIVOT (
+        SELECT country, timestamp::DATE AS date,
+            COLUMNS('^(cloud_cover|temp|pressure|humidity|wind_speed|rain_1h)$')::DOUBLE
+        FROM {readings})
+    ON COLUMNS(* EXCLUDE (country, date)) INTO NAME measure VALUE value)"""
+
+_UNSTORED_COPIES = f"{LAST_COPIES} ANTI JOIN {SILVER} USING (place_id, timestamp)"
+
+DISTRIBUTION_GAPS = f"""
+WITH new AS {_MEASURED_VALUES.format(readings=_UNSTORED_COPIES)},
+history AS (
+    SELECT country, measure, value, count(*) AS n
+    FROM {_MEASURED_VALUES.format(readings=SILVER)} GROUP BY ALL),
+together AS (
+    SELECT country, date, measure, value, 1 AS is_new, 0 AS n FROM new
+    UNION ALL
+    SELECT d.country, date, d.measure, value, 0, n
+    FROM (SELECT DISTINCT country, date, measure FROM new) d
+    JOIN history h ON d.country IS NOT DISTINCT FROM h.country AND d.measure = h.measure),
+shares AS (
+    SELECT *, sum(is_new) OVER upto / sum(is_new) OVER day
+        - sum(n) OVER upto / nullif(sum(n) OVER day, 0) AS gap
+    FROM together
+    WINDOW day AS (PARTITION BY country, date, measure), upto AS (day ORDER BY value))
+SELECT country, date, measure, sum(is_new)::BIGINT AS new_values,
+    sum(n)::BIGINT AS history_values, max(abs(gap)) AS drift
+FROM shares GROUP BY ALL"""

@@ -2,13 +2,14 @@
 
 from hyeto.models import forecasts, odds
 from hyeto.plans import ingest, rebuild
-from hyeto.quality import polling, profiles, raw_files, readings, records
+from hyeto.quality import drift, polling, profiles, raw_files, readings, records
 from hyeto.spatial import gap_filling, neighbours, rain_map, storms, systems
 from hyeto.weather import predictability, series, summaries
 
 REPORTS = {
     report.__name__: report
     for report in (
+        drift.measure_drift,
         forecasts.rain_calibration,
         gap_filling.fill_missing_temperature,
         ingest.ingest_run_summary,

@@ -1,15 +1,28 @@
 import pytest
 
-from hyeto.plans import backfill, catalog, compaction, incremental, ingest, rebuild, sql, steps
+from hyeto.plans import (
+    backfill,
+    catalog,
+    compaction,
+    incremental,
+    ingest,
+    publication,
+    rebuild,
+    sql,
+    steps,
+    widening,
+)
 from tests.helpers import assert_matches_sql
 
 EXPECTED = {
     catalog.load_place_catalog: sql.CATALOG_ENTRIES,
     catalog.merge_place_catalog: sql.MERGED_CATALOG,
     compaction.compact_bronze: sql.BRONZE_MANIFEST,
+    publication.publish_plain_bronze: sql.PUBLISHED_LINES,
+    widening.backfill_payload_fields: sql.WIDENED_SILVER,
     incremental.silver_merge: sql.SILVER_AFTER_MERGE,
     incremental.gold_incremental_refresh: sql.GOLD_CHANGES,
-    incremental.ingest_without_rebuild: sql.GOLD_AFTER_FOLDING_IN,
+    incremental.ingest_without_rebuild: sql.GOLD_AFTER_INGEST,
     backfill.gold_backfill_dates: sql.BACKFILLED_GOLD,
     backfill.stale_gold_dates: sql.STALE_DATES,
     ingest.ingest_to_bronze: sql.LANDED_BRONZE,

@@ -1,9 +1,10 @@
 import pytest
 
-from hyeto.quality import polling, profiles, raw_files, readings, records, sql
+from hyeto.quality import drift, polling, profiles, raw_files, readings, records, sql
 from tests.helpers import assert_matches_sql
 
 EXPECTED = {
+    drift.measure_drift: sql.DISTRIBUTION_GAPS,
     polling.failing_places: sql.FAILURE_STREAKS,
     polling.missing_bronze_files: sql.MISSING_FILES,
     polling.slug_collisions: sql.SHARED_SLUGS,

@@ -13,18 +13,20 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from hyeto.models.climate import climate_profiles, cluster_profiles
 from hyeto.models.forecasts import backtest, train_amount_model, train_classifier
 from hyeto.models.per_place import train_place_models
 from hyeto.models.selection import select_classifier
-from hyeto.operators.cleaning import clean
 from hyeto.operators.labelling import HOUR_TOLERANCE
 from hyeto.plans import backfill, incremental, rebuild
 from hyeto.plans.catalog import load_catalog, merge_catalog, newest_entries
 from hyeto.plans.compaction import compact
 from hyeto.plans.export import export_records
 from hyeto.plans.ingest import ingest, journal_table, new_run, recorded_ingest
+from hyeto.plans.publication import publish_bronze
+from hyeto.plans.widening import PayloadField, widen_silver
 from hyeto.quality.raw_files import quarantine
 from hyeto.quality.readings import check_ranges
 from hyeto.reports import REPORTS, describe_reports
@@ -36,7 +38,7 @@ from hyeto.sources.layers import gold_table, read_readings, read_records, silver
 from hyeto.sources.service import Service
 from hyeto.sources.stored_table import StoredTable
 from hyeto.streaming import alerts, layers, live_tables
-from hyeto.streaming.runner import follow, watch_table
+from hyeto.streaming.runner import BATCH_BYTES, follow, watch_table
 from hyeto.workspace import Workspace
 
 log = logging.getLogger("hyeto")
@@ -116,15 +118,25 @@ def _history(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge_silver(spark: SparkSession, args: Namespace) -> None:
-    """Upsert typed bronze records into silver."""
-    incremental.merge_silver(read_records(spark, args.records), args.silver)
+    """Upsert the typed bronze records that are new to it into silver."""
+    incremental.merge_new_records(spark, args.records, args.silver)
 
 
 def _refresh_gold(spark: SparkSession, args: Namespace) -> None:
-    """Upsert typed bronze records into gold, and append the changed labels to a log."""
-    arrivals = clean(read_records(spark, args.records), precedence=["record_id"])
-    with Workspace(spark, "refresh") as work:
-        incremental.refresh_gold(arrivals, args.gold, work).write.parquet(args.changes, "append")
+    """Upsert the typed bronze records that are new to it into gold, and log the changed labels."""
+    incremental.refresh_from_new_records(spark, args.records, args.gold, args.changes)
+
+
+def _widen_silver(spark: SparkSession, args: Namespace) -> None:
+    """Add payload fields to silver as new columns, and fill them from bronze."""
+    _existing(silver_table(spark, args.silver).recovered())
+    fields = [PayloadField(path, name, DataType.fromDDL(kind)) for path, name, kind in args.field]
+    widen_silver(spark, args.bronze, args.silver, fields)
+
+
+def _publish_bronze(spark: SparkSession, args: Namespace) -> None:
+    """Write bronze, or one date folder of it, as bare payload lines for any JSON reader."""
+    publish_bronze(spark, _existing(bronze_table(spark, args.bronze)).path, args.output)
 
 
 def _backfill_gold(spark: SparkSession, args: Namespace) -> None:
@@ -180,10 +192,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if args.kind == "hourly-rain":
         update = partial(update, places=_places(spark, args))
     if args.kind == "silver":
-        stream = watch_bronze(spark, args.input, args.files_per_batch)
+        stream = watch_bronze(spark, args.input, args.batch_bytes)
     else:
         table = "api_responses" if args.kind == "fetch-errors" else "bronze_readings"
-        stream = watch_table(spark, args.input, table, args.files_per_batch)
+        stream = watch_table(spark, args.input, table, args.batch_bytes)
     follow(stream, lambda batch: update(batch, args.output), args.checkpoint, args.every)
 
 
@@ -269,6 +281,10 @@ def _parser() -> ArgumentParser:
     dates = command("backfill-gold", _backfill_gold, "silver", "gold")
     for end in ("--first", "--last"):
         dates.add_argument(end, type=date.fromisoformat, required=True, metavar="DATE")
+    widen = command("widen-silver", _widen_silver, "bronze", "silver")
+    field = ("PATH", "NAME", "TYPE")
+    widen.add_argument("--field", nargs=3, action="append", required=True, metavar=field)
+    command("publish-bronze", _publish_bronze, "bronze", "output")
     command("compact", _compact, "bronze", "archive")
     command("merge-catalog", _merge_catalog, "files", "catalog", "rejects")
     command("quarantine", _quarantine, "bronze", "output")
@@ -281,7 +297,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, "input", "output", "checkpoint")
     stream.add_argument("kind", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running at this interval")
-    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES)
     stream.add_argument("--model", metavar="PATH", help="the classifier for scores")
     stream.add_argument("--catalog", metavar="PATH", help="the places for hourly-rain")
     return parser

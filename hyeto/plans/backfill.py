@@ -10,6 +10,7 @@ from hyeto.operators.cleaning import with_calendar
 from hyeto.operators.labelling import label
 from hyeto.plans.incremental import silver_merge
 from hyeto.schemas import GOLD, READING
+from hyeto.sources.coverage import Coverage
 from hyeto.sources.dataset import load
 from hyeto.sources.layers import gold_table
 from hyeto.workspace import Workspace
@@ -63,7 +64,9 @@ def backfill_gold(silver: DataFrame, gold_dir: str, first_date: date, last_date:
     gold = gold_table(silver.sparkSession, gold_dir).recovered()
     first, last = f"date={first_date}", f"date={last_date}"
     stored = [name for name in gold.partitions() if first <= name <= last]
-    gold.replace(rows, stored, clustered=True)
+    days = (first_date + timedelta(days=n) for n in range((after_range - first_date).days))
+    with Coverage(gold).rewriting(days):
+        gold.replace(rows, stored, clustered=True)
 
 
 def _from_date(day: date) -> Column:

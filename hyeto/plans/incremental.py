@@ -3,21 +3,37 @@
 All of them can be run again, also after a stop midway, and end in the same table.
 """
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyeto import folders
 from hyeto.operators.cleaning import clean, conform, parse_payloads, readings_of, with_calendar
 from hyeto.operators.fetches import deliveries_of
-from hyeto.plans.ingest import ingest, recorded_ingest
-from hyeto.plans.label_update import LabelUpdate
+from hyeto.plans.ingest import ingest, recorded_ingest, replaced_table
+from hyeto.plans.label_update import LabelUpdate, readings_before
 from hyeto.plans.rebuild import rebuild_gold, run_all
-from hyeto.schemas import BRONZE_SLOT
-from hyeto.sources.bronze import bronze_table, restore_bronze, with_folders
+from hyeto.schemas import BRONZE_SLOT, READING_KEY, SILVER
+from hyeto.sources.bronze import bronze_table, lines_of, restore_bronze, with_folders
+from hyeto.sources.coverage import Coverage
 from hyeto.sources.dataset import load, table_path
-from hyeto.sources.layers import Lake, gold_table, read_progress, silver_table, write_progress
+from hyeto.sources.hour_index import HourIndex
+from hyeto.sources.layers import (
+    Lake,
+    gold_table,
+    read_progress,
+    read_records,
+    silver_table,
+    write_progress,
+)
 from hyeto.sources.service import Service
+from hyeto.streaming.runner import follow, watch_table
 from hyeto.workspace import Workspace
 
+_KEY = list(READING_KEY)
+
 
 def run_incrementally(
     places: DataFrame,
@@ -27,11 +43,11 @@ def run_incrementally(
     *,
     min_success_ratio: float = 0.0,
 ) -> None:
-    """Ingest ``runs``, and fold what is new in bronze into the lake's silver and gold.
+    """Ingest ``runs``, and bring the lake's silver and gold to what a full rebuild would give.
 
     Bronze is cleaned from the first hour that the runs land in, or from where the last complete
-    run left off if that is earlier. The tables end up as a full rebuild would leave them, except
-    that a reading stays when its file has been replaced.
+    run left off if that is earlier. A reading whose file was replaced falls back to its copy in an
+    earlier hour, and is retracted if there is none.
     """
     spark, lake = runs.sparkSession, Lake(lake_dir)
     fetches = ingest(places, runs, service, lake.bronze, min_success_ratio)
@@ -42,37 +58,97 @@ def run_incrementally(
     hours = [hour for hour in bronze.partitions() if hour >= first_hour]
     if not hours:
         return
+    index = HourIndex(bronze, lake)
+    index.forget_from(first_hour)
     with Workspace(spark, "arrivals") as work:
-        arrivals = work.keep(clean(parse_payloads(bronze.read(hours)), precedence=BRONZE_SLOT))
-        silver_table(spark, lake.silver).upsert(arrivals)
-        update = _gold_update(arrivals, lake.gold)
-        update.apply(update.changes())
+        arrivals, gone = work.keep(_cleaned(bronze.read(hours))), None
+        displaced = _cleaned(replaced_table(spark, lake.bronze).read(hours))
+        orphans = work.keep(displaced.join(arrivals, _KEY, "left_anti").select(*_KEY, "date"))
+        if not orphans.isEmpty():
+            earlier = _cleaned(bronze.read(index.hours_with(orphans, before=first_hour)))
+            survivors = work.keep(earlier.join(orphans, _KEY, "left_semi"))
+            arrivals = arrivals.unionByName(survivors)
+            gone = work.keep(orphans.join(survivors, _KEY, "left_anti"))
+        silver_table(spark, lake.silver).upsert(arrivals, deleting=gone)
+        refresh_gold(arrivals, lake.gold, work, gone)
     write_progress(spark, lake, hours[-1])
 
 
+def _cleaned(slots: DataFrame) -> DataFrame:
+    return clean(parse_payloads(lines_of(slots)), precedence=BRONZE_SLOT)
+
+
 def merge_silver(records: DataFrame, silver_dir: str) -> None:
     """Upsert typed bronze records into silver; the greatest ``record_id`` of a reading wins."""
     arrivals = conform(readings_of(records, ["record_id"]))
     silver_table(records.sparkSession, silver_dir).upsert(arrivals, ["record_id"])
 
 
-def refresh_gold(arrivals: DataFrame, gold_dir: str, work: Workspace) -> DataFrame:
+def refresh_gold(
+    arrivals: DataFrame,
+    gold_dir: str,
+    work: Workspace,
+    gone: DataFrame | None = None,
+    log_dir: str | None = None,
+) -> DataFrame:
     """Upsert silver rows, one per key, into gold, and return the log of changed labels.
 
-    The log lists the ``inserted`` readings and the ``relabelled`` ones, and is read from ``work``.
+    The readings whose key and date are in ``gone`` are removed. The log lists the ``inserted``
+    readings and the ``relabelled`` ones, and is read from ``work``. It is stored in ``log_dir``
+    before gold changes, unless an earlier try at this update has done so.
     """
-    update = _gold_update(work.keep(arrivals), gold_dir)
+    spark = arrivals.sparkSession
+    gold = gold_table(spark, gold_dir).recovered()
+    coverage = Coverage(gold)
+    spans = coverage.spans()
+    if gone is not None:
+        bereft = readings_before(gone, gold, spans).select(*SILVER.names)
+        arrivals = arrivals.unionByName(bereft.join(arrivals, _KEY, "left_anti"))
+    update = LabelUpdate(gold, work.keep(arrivals), spans, gone=gone)
     changes = work.keep(update.changes())
-    update.apply(changes)
+    if log_dir and not folders.exists(spark, log_dir):
+        draft = f"{log_dir.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        changes.drop("date").write.parquet(draft)
+        folders.move(spark, draft, log_dir)
+    with coverage.rewriting(update.own_dates):
+        update.apply(changes)
     return changes.drop("date")
 
 
-def _gold_update(arrivals: DataFrame, gold_dir: str) -> LabelUpdate:
-    gold = gold_table(arrivals.sparkSession, gold_dir).recovered()
-    # Of the whole history only place_id is read here, which the files are sorted by.
-    coverage = gold.read().select("place_id", "date").distinct()
-    spans = coverage.withColumns({"first_date": F.col("date"), "last_date": F.col("date")})
-    return LabelUpdate(gold, arrivals, spans)
+def merge_new_records(spark: SparkSession, records_dir: str, silver_dir: str) -> None:
+    """``merge_silver`` for the files of ``records_dir`` that this silver has not had yet."""
+    _follow_records(spark, records_dir, silver_dir, lambda new: merge_silver(new, silver_dir))
+
+
+def refresh_from_new_records(
+    spark: SparkSession, records_dir: str, gold_dir: str, changes_dir: str
+) -> None:
+    """``refresh_gold`` for the files that this gold has not had yet, with a log for each batch."""
+
+    def refresh(records: DataFrame) -> None:
+        ids = records.select("record_id").distinct()
+        last, checksum = ids.agg(F.max("record_id"), F.bit_xor(F.xxhash64("record_id"))).first()
+        with Workspace(spark, "refresh") as work:
+            log_dir = f"{changes_dir}/batch={last}_{checksum}"
+            refresh_gold(clean(records, ["record_id"]), gold_dir, work, log_dir=log_dir)
+
+    _follow_records(spark, records_dir, gold_dir, refresh)
+
+
+def _follow_records(
+    spark: SparkSession, records_dir: str, table_dir: str, update: Callable[[DataFrame], None]
+) -> None:
+    """The checkpoint lies inside the table, so a rebuilt table starts from the first file again."""
+
+    def with_later_copies(batch: DataFrame) -> None:
+        # A record that comes late must not undo a greater one. Statistics skip the older files.
+        first = batch.agg(F.min("record_id")).first()[0]
+        if first is not None:
+            recent = read_records(batch.sparkSession, records_dir)
+            update(recent.where(F.col("record_id") >= first).join(batch, ["id", "dt"], "left_semi"))
+
+    stream = watch_table(spark, records_dir, "bronze_readings")
+    follow(stream, with_later_copies, f"{table_dir}/_records/checkpoint")
 
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:

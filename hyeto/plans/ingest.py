@@ -7,11 +7,12 @@ request that is in the journal is never made again, which is what makes a restar
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hyeto.functions.clock import utc_date
 from hyeto.operators.cleaning import parse_payloads
+from hyeto.operators.dedup import keep_last
 from hyeto.operators.fetches import (
     deliveries_of,
     failures_of,
@@ -21,6 +22,7 @@ from hyeto.operators.fetches import (
     summarise_runs,
 )
 from hyeto.schemas import (
+    BRONZE_FILE,
     BRONZE_SLOT,
     DATE,
     DOUBLE,
@@ -76,6 +78,33 @@ def journal_table(spark: SparkSession, bronze_dir: str) -> StoredTable:
     return StoredTable(spark, folder, _FETCH, REQUEST_KEY, ("result", "date"))
 
 
+def replaced_table(spark: SparkSession, bronze_dir: str) -> StoredTable:
+    """The bodies that later answers took the slots of, in the same folders as bronze."""
+    schema = struct(BRONZE_FILE, date=STRING, hour=STRING)
+    folder = f"{bronze_dir}/{LOG_FOLDER}/replaced"
+    return StoredTable(spark, folder, schema, BRONZE_SLOT, ("date", "hour"))
+
+
+def land(deliveries: DataFrame, bronze_dir: str) -> None:
+    """Put answers into their slots, after noting the bodies that they are about to replace."""
+    spark, slot = deliveries.sparkSession, list(BRONZE_SLOT)
+    bronze, new = bronze_table(spark, bronze_dir), with_folders(deliveries)
+    stored = bronze.read_beside(new)
+    both = new.withColumn("new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    if bronze.is_new():
+        bronze.replace(keep_last(both, slot, ORIGIN))
+        return
+    latest_first = Window.partitionBy(*slot[::-1]).orderBy(*map(F.desc, [*ORIGIN, "new"]))
+    ranked = both.withColumns(
+        {"place": F.row_number().over(latest_first), "kept": F.first("body").over(latest_first)}
+    )
+    displaced = F.col("new").isNull() & (F.col("body") != F.col("kept"))
+    with Workspace(spark, "landing") as work:
+        ranked = work.keep(ranked.where((F.col("place") == 1) | displaced).drop("kept"))
+        replaced_table(spark, bronze_dir).append(ranked.where(F.col("place") > 1))
+        bronze.replace(ranked.where(F.col("place") == 1))
+
+
 def fetch_once(places: DataFrame, runs: DataFrame, service: Service, bronze_dir: str) -> DataFrame:
     """Make the requests that the journal lacks, and return all fetches of ``runs``."""
     journal = journal_table(runs.sparkSession, bronze_dir)
@@ -113,7 +142,7 @@ def ingest(
         raise ValueError("the catalogue holds no places")
     spark, log_dir = runs.sparkSession, f"{bronze_dir}/{LOG_FOLDER}"
     fetches = fetch_once(places, runs, service, bronze_dir)
-    bronze_table(spark, bronze_dir).upsert(with_folders(deliveries_of(fetches)), ORIGIN)
+    land(deliveries_of(fetches), bronze_dir)
 
     failed = StoredTable(spark, f"{log_dir}/failed_places", _FAILED_PLACE, REQUEST_KEY)
     tallies = StoredTable(spark, f"{log_dir}/runs", _TALLY, ("run_id",))

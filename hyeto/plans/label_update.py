@@ -1,4 +1,4 @@
-"""Adding readings to a labelled table, which also changes the label of the reading before each."""
+"""Adding and removing labelled readings, which changes the label of the reading before each."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyeto.operators.labelling import merge_labelled
+from hyeto.operators.series import with_next
 from hyeto.schemas import READING_KEY
 from hyeto.sources.stored_table import StoredTable
 
@@ -16,7 +17,8 @@ class LabelUpdate:
 
     ``spans`` are runs of dates, ``first_date`` to ``last_date``, on each of which a ``place_id``
     has stored rows. They tell where the neighbours of an arrival are, however far away, so only
-    those dates are read.
+    those dates are read. The readings in ``gone`` are removed; the ``readings_before`` them have
+    to be among the arrivals.
     """
 
     def __init__(
@@ -25,13 +27,19 @@ class LabelUpdate:
         arrivals: DataFrame,
         spans: DataFrame,
         precedence: Sequence[str] = (),
+        gone: DataFrame | None = None,
     ):
-        dates = _dates_around(arrivals, spans).collect()
+        touched = arrivals.select("place_id", "date")
+        if gone is not None:
+            touched = touched.union(gone.select("place_id", "date"))
+        dates = _dates_around(touched, spans).collect()
         stored = table.read([f"date={day}" for day, _ in dates])
+        if gone is not None:
+            stored = stored.join(gone, list(READING_KEY), "left_anti")
         self._table = table
         self._merged = partial(merge_labelled, stored, arrivals, precedence)
-        self._arrival_dates = [day for day, has_arrivals in dates if has_arrivals]
-        self._other_dates = [day for day, has_arrivals in dates if not has_arrivals]
+        self.own_dates = [day for day, is_touched in dates if is_touched]
+        self._other_dates = [day for day, is_touched in dates if not is_touched]
 
     def changes(self) -> DataFrame:
         """The labels that the update adds or alters. This can only be evaluated before it."""
@@ -40,14 +48,25 @@ class LabelUpdate:
         return changed.select(*READING_KEY, "change", *labels, "date")
 
     def apply(self, changes: DataFrame) -> None:
-        """Rewrite the dates that have arrivals or ``changes``, and no others."""
-        dates = list(self._arrival_dates)
+        """Rewrite the dates that gain or lose rows or have ``changes``, and no others."""
+        dates = list(self.own_dates)
         if self._other_dates:
             elsewhere = changes.where(F.col("date").isin(self._other_dates))
             dates += [day for (day,) in elsewhere.select("date").distinct().collect()]
         if dates:
             rows = self._merged(in_date_order=True).where(F.col("date").isin(dates))
-            self._table.replace(rows, clustered=True)
+            self._table.replace(rows, [f"date={day}" for day in dates], clustered=True)
+
+
+def readings_before(gone: DataFrame, table: StoredTable, spans: DataFrame) -> DataFrame:
+    """The stored rows that stay, and whose next reading is one of those that are ``gone``."""
+    stored = table.read([f"date={day}" for day, _ in _dates_around(gone, spans).collect()])
+    successors = gone.select("place_id", F.col("timestamp").alias("next_at"))
+    return (
+        with_next(stored, {"next_at": "timestamp"})
+        .join(successors, successors.columns, "left_semi")
+        .join(gone, list(READING_KEY), "left_anti")
+    )
 
 
 def _dates_around(arrivals: DataFrame, spans: DataFrame) -> DataFrame:
@@ -71,5 +90,5 @@ def _dates_around(arrivals: DataFrame, spans: DataFrame) -> DataFrame:
         .where(F.col("date").isNotNull())
         .select("first", F.explode(F.array_compact("around")).alias("day"))
         .groupBy(F.date_from_unix_date("day").alias("date"))
-        .agg(F.bool_or(F.col("day") == F.col("first")).alias("has_arrivals"))
+        .agg(F.bool_or(F.col("day") == F.col("first")).alias("is_touched"))
     )

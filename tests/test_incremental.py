@@ -1,16 +1,24 @@
 from datetime import date
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from hyeto.functions.clock import DAY, HOUR
 from hyeto.operators.cleaning import clean, with_calendar
 from hyeto.operators.labelling import label
 from hyeto.plans.backfill import backfill_gold, find_stale_dates
-from hyeto.plans.incremental import merge_silver, refresh_gold
+from hyeto.plans.incremental import (
+    merge_new_records,
+    merge_silver,
+    refresh_from_new_records,
+    refresh_gold,
+)
 from hyeto.plans.rebuild import rebuild_from_records, rebuild_gold
+from hyeto.sources.coverage import Coverage
 from hyeto.sources.dataset import load
 from hyeto.sources.layers import gold_table, silver_table
-from tests.helpers import at, files_in, record, records, rows_of, stop_while_publishing
+from tests.helpers import at, files_in, record, records, rows_of, stop_while_publishing, write_files
 
 HISTORY = [
     record(1, 1, 0, 1.0),
@@ -56,6 +64,8 @@ def test_a_merge_that_stopped_midway_loses_nothing(spark, lake):
     with stop_while_publishing():
         merge_silver(records(spark, ARRIVALS), f"{lake}/silver")
     assert "date=2025-10-06" not in files_in(lake / "silver")
+    with pytest.raises(RuntimeError, match="unfinished"):
+        rebuild_gold(spark, f"{lake}/silver", f"{lake}/gold")
 
     later = [record(10, 2, 5 * DAY + 2 * HOUR, 8.0)]
     for rows in (ARRIVALS, later, []):
@@ -90,6 +100,40 @@ def test_a_refresh_that_stopped_midway_ends_as_a_full_rebuild(spark, odd_dir, tm
     assert rows_of(gold_table(spark, f"{tmp_path}/gold").read()) == rows_of(label(silver.read()))
 
 
+def test_one_new_record_touches_only_its_own_dates_and_its_log_survives_a_stop(spark, lake):
+    def follow(*rows):
+        records(spark, rows).coalesce(1).write.parquet(f"{lake}/records", mode="append")
+        merge_new_records(spark, f"{lake}/records", f"{lake}/silver")
+        refresh_from_new_records(spark, f"{lake}/records", f"{lake}/gold", f"{lake}/changes")
+
+    follow(*HISTORY)
+    # Corrupted on purpose: reading this date would fail.
+    write_files(lake / "gold/date=2025-10-03", {"unreadable.parquet": "not Parquet"})
+    silver, gold = files_in(lake / "silver"), files_in(lake / "gold")
+    stop_after_gold = patch.object(Coverage, "_bring_up_to_date", side_effect=[None, OSError])
+    with stop_after_gold, pytest.raises(StreamingQueryException):
+        follow(record(8, 1, 12 * DAY, 1.5))
+    # A record that comes late is outranked by the one before.
+    follow(record(7, 1, 12 * DAY, 0.0))
+
+    assert rewritten(silver, lake / "silver") == ["13"]
+    assert rewritten(gold, lake / "gold") == ["10", "13"]
+    assert rows_of(spark.read.parquet(f"{lake}/changes").drop("batch")) == [
+        (1, at(9 * DAY), "relabelled", None, 1.5, "rain"),
+        (1, at(12 * DAY), "inserted", None, None, "no_rain"),
+    ]
+
+
+def test_a_refresh_knows_what_a_backfill_has_changed(spark, lake, work):
+    gold = gold_table(spark, f"{lake}/gold")
+    Coverage(gold).spans()
+    moved = [*HISTORY[:1], *HISTORY[2:], record(7, 1, 6 * DAY)]
+    backfill_gold(cleaned(spark, moved), gold.path, date(2025, 10, 1), date(2025, 10, 10))
+    late = [record(8, 1, 20 * DAY, 1.0)]
+    refresh_gold(cleaned(spark, late), gold.path, work)
+    assert rows_of(gold.read()) == rows_of(label(cleaned(spark, moved + late)))
+
+
 def test_a_backfill_replaces_exactly_its_range(spark, lake):
     gold = gold_table(spark, f"{lake}/gold")
     before, old_rows = files_in(lake / "gold"), rows_of(gold.read())

@@ -74,6 +74,27 @@ def test_runs_folded_in_one_by_one_give_the_labels_of_a_rebuild(spark, lake):
     assert find_stale_dates(read_readings(spark, lake.silver), gold).isEmpty()
 
 
+def test_a_reading_whose_file_is_replaced_falls_back_or_goes(spark, tmp_path):
+    places = frame(spark, PLACE, [{"id": place, "name": f"Place {place}"} for place in (1, 2)])
+    runs = {
+        0: {1: (-5 * DAY, 0.0), 2: (0, 1.0)},
+        HOUR: {1: (-3 * DAY, 2.0), 2: (0, 3.0)},
+        HOUR + 60: {1: (HOUR, 0.0), 2: (HOUR, 4.0)},
+    }
+    for start, sent in runs.items():
+        answers = [(start, n, 200, payload(n, dt, rain={"1h": mm})) for n, (dt, mm) in sent.items()]
+        service = recorded(spark, *answers)
+        run_incrementally(places, new_run(spark, at(start)), service, str(tmp_path))
+    gold = gold_table(spark, f"{tmp_path}/gold").read()
+    assert rows_of(gold, *READING_KEY, "rain_1h", "rain_next_hour") == [
+        (1, at(-5 * DAY), 0.0, 0.0),
+        (1, at(HOUR), 0.0, None),
+        (2, at(0), 1.0, 4.0),
+        (2, at(HOUR), 4.0, None),
+    ]
+    assert find_stale_dates(read_readings(spark, f"{tmp_path}/silver"), gold).isEmpty()
+
+
 def test_hours_that_a_rebuild_covered_are_not_read_again(spark, polling, tmp_path):
     def land(hour, place):
         write_files(tmp_path / f"bronze/date=2025-09-30/hour={hour}", {"a.json": json.dumps(place)})

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyeto import folders
+from hyeto.files import new_file, open_file
 from hyeto.llm.arrays import Ragged, ranges, runs
 from hyeto.llm.corpus import in_fold, load
-from hyeto.llm.files import new_file, open_file
 from hyeto.llm.ngram_trie import PROBABILITIES, Level, Trie, quantise, write_trie
 from hyeto.llm.scratch import Scratch, lasting, store
 from hyeto.llm.shards import (

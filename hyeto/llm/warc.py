@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hyeto import folders
+from hyeto.files import new_file, open_file
 from hyeto.llm.corpus import load
-from hyeto.llm.files import new_file, open_file
 from hyeto.llm.scratch import Scratch, store
 from hyeto.llm.seekable import SeekableReader, SeekableWriter
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hyeto.operators.salting import spread_join
 from hyeto.workspace import Workspace
 
 MAX_EDGES_PER_TASK = 2_000_000
@@ -46,7 +47,7 @@ def with_component(
             contractions.append(groups)
             break
         contractions.append(work.keep(groups.groupBy("a").agg(F.min_by("b", "rank").alias("b"))))
-        between = _renamed(_renamed(groups, "a", contractions[-1]), "b", contractions[-1])
+        between = _renamed(_renamed(groups, "b", contractions[-1], "a"), "a", contractions[-1])
         edges, count = work.keep_counted(_simplified(between))
 
     labelled = rows.withColumn("component", F.col(node))
@@ -55,7 +56,7 @@ def with_component(
     # From the smallest graph back to the first, so that the large tables are joined only once.
     final = contractions.pop()
     for contraction in reversed(contractions):
-        final = _renamed(contraction, "b", final)
+        final = _renamed(contraction, "b", final, "a")
     return _renamed(labelled, "component", final)
 
 
@@ -70,11 +71,19 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _renamed(rows: DataFrame, column: str, contraction: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by the groups that they were merged into."""
+def _renamed(
+    rows: DataFrame, column: str, contraction: DataFrame, deal_by: str | None = None
+) -> DataFrame:
+    """Replace the nodes in ``column`` by the groups that they were merged into.
+
+    Where one node can stand for a giant group, its rows are dealt by the column ``deal_by``.
+    """
     groups = contraction.select(F.col("a").alias(column), F.col("b").alias("_group"))
-    merged = rows.join(groups, column, "left").withColumn(column, F.coalesce("_group", column))
-    return merged.select(*rows.columns)
+    if deal_by:
+        merged = spread_join(rows, groups, column, deal_by, "left")
+    else:
+        merged = rows.join(groups, column, "left")
+    return merged.withColumn(column, F.coalesce("_group", column)).select(*rows.columns)
 
 
 def _merge_locally(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hyeto.workspace import Workspace
 
 SALT = "_salt"
+_MIN_SALTS = 64
 
 
 def salt_hot_keys(
@@ -34,3 +35,17 @@ def salt_hot_keys(
     each_salt = F.explode(F.sequence(F.lit(0), count - 1))
     copies = partners.join(hot, list(key), "left").withColumn(SALT, each_salt)
     return dealt.drop("_salts"), copies.drop("_salts")
+
+
+def spread_join(
+    rows: DataFrame, table: DataFrame, key: str, deal_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with a ``table`` of one row per ``key``, however many of them share a key.
+
+    Each key's rows are dealt over all partitions by their column ``deal_by``, and a table row is
+    copied only to where its key went. The rows are read twice.
+    """
+    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(deal_by), F.lit(salts)))
+    copies = salted.select(key, SALT).distinct().join(table, key)
+    return salted.join(copies, [key, SALT], how).drop(SALT)

@@ -8,6 +8,7 @@ from hyeto.functions.names import slug
 from hyeto.operators.components import with_component
 from hyeto.operators.fetches import fetches_on_record, is_success
 from hyeto.operators.running import with_totals_so_far
+from hyeto.operators.salting import spread_join
 from hyeto.operators.schedule import repeat_for
 from hyeto.plans.ingest import recorded_ingest
 from hyeto.schemas import BRONZE_SLOT, INGEST_HOUR, REQUEST_KEY
@@ -124,13 +125,13 @@ def group_identities(records: DataFrame, work: Workspace) -> DataFrame:
         .groupBy("member_id")
         .agg((F.min("end") == 0).alias("polled"))
     )
-    grouped = with_component(members, "member_id", links, work)
+    grouped = work.keep(with_component(members, "member_id", links, work))
     groups = grouped.groupBy("component").agg(
         F.min("member_id").alias("group_id"),
         F.count("*").alias("group_size"),
         F.count_if("polled").alias("polled_members"),
     )
-    return grouped.join(groups, "component").drop("component", "polled")
+    return spread_join(grouped, groups, "component", "member_id").drop("component", "polled")
 
 
 def failing_places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from hyeto.functions.clock import DAY
 from hyeto.operators.cleaning import with_calendar
 from hyeto.operators.labelling import label
-from hyeto.operators.salting import SALT, salt_hot_keys
+from hyeto.operators.point_index import PointIndex, locate
+from hyeto.operators.salting import SALT, salt_hot_keys, spread_join
 from hyeto.operators.schedule import repeat_for
 from hyeto.plans import backfill, ingest, rebuild, steps
 from hyeto.quality import polling, readings, records
@@ -125,6 +126,32 @@ def test_no_task_gets_a_hot_key_whole(spark, skewed_dir, monkeypatch, query):
     assert largest_share(shuffles) < FAIR_SHARE
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_giant_component_is_spread_over_the_tasks_of_a_join(spark, without_broadcasts):
+    component = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 500).alias("component")
+    members = spark.range(ROWS).select(F.xxhash64("id").alias("member"), component)
+    names = spark.range(400).select(F.col("id").alias("component"), (-F.col("id")).alias("name"))
+    plain = members.join(names, "component", "left")
+    spread = spread_join(members, names, "component", "member", "left")
+    assert largest_share(shuffles_of(spread)) < FAIR_SHARE < largest_share(shuffles_of(plain))
+    assert rows_of(spread) == rows_of(plain)
+
+
+def test_the_probes_of_a_crowded_box_are_spread(spark, work, without_broadcasts):
+    position = {"latitude": 50.3 + F.rand(1) / 100, "longitude": 8.3 + F.rand(2) / 100}
+    crowd = work.keep(locate(spark.range(ROWS).toDF("place_id").withColumns(position)))
+    index = PointIndex(crowd.where(F.col("place_id") < 300), 30.0, work)
+    assert index.has_crowds
+    counted = index.within(crowd, exclude_self=False)
+    assert largest_share(shuffles_of(counted)) < FAIR_SHARE
+
+
 def test_a_product_gets_tasks_by_its_rows(spark):
     hours = spark.range(50).toDF("hour")
     product = repeat_for(spark.range(400), "id", hours, rows_per_task=500)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyeto import folders
+from hyeto.operators.salting import spread_join
 from hyeto.workspace import Workspace
 
 BROADCAST_BYTES = 4 << 20
@@ -62,7 +63,4 @@ class Scratch(Workspace):
             return rows.join(F.broadcast(table), key, how)
         if spread is None:
             return rows.join(table, key, how)
-        salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)))
-        copies = salted.select(key, "_salt").distinct().join(table, key)
-        return salted.join(copies, [key, "_salt"], how).drop("_salt")
+        return spread_join(rows, table, key, spread, how)

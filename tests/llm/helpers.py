@@ -21,8 +21,8 @@ CLASHING = "count score shard node group rank host verdict class_id n_tokens row
 
 def prose(seed, words, language="north"):
     chance = random.Random(seed)
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    parts = (chance.choices(SYLLABLES[language], k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, parts))
 
 
 def table(spark, rows, **types):

@@ -25,7 +25,8 @@ def guesses(spark, filters, texts):
 def test_held_out_documents_of_the_sample_are_identified(spark, sample_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in stored(sample_dir, "documents")}
     found = tuples(document_languages(spark, sample_dir))
-    assert [row[:2] for row in found] == [(n, zlib.crc32(b"%d" % n) % 4 == 2) for n in sorted(truth)]
+    folds = [(doc_id, zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id in sorted(truth)]
+    assert [row[:2] for row in found] == folds
     right = [truth[doc_id] == lang for doc_id, held_out, lang, _ in found if held_out]
     assert sum(right) >= 0.98 * len(right) and all(0 <= row[3] <= 1 for row in found)
 

@@ -41,11 +41,9 @@ def test_ties_and_odd_vectors_match_brute_force_in_small_blocks(spark):
     vectors = vectors_of(spark, rows)
 
     def ranked(query):
-        scores = {
-            other: sum(math.floor(256 * a) * math.floor(256 * b) for a, b in zip(own, usable[query]))
-            for other, own in usable.items()
-            if other != query
-        }
+        whole = {name: [math.floor(256 * x) for x in vector] for name, vector in usable.items()}
+        asked = whole.pop(query)
+        scores = {other: sum(a * b for a, b in zip(own, asked)) for other, own in whole.items()}
         best = sorted(scores, key=lambda other: (-scores[other], other))[:4]
         return [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
 

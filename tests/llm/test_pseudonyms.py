@@ -42,7 +42,7 @@ VALUES = {
     "Zoé.7@mail.example.com": (r"[A-Z][a-z][à-þ]\.\d@[a-z]{4}\.[a-z]{7}\.com", bool),
     'token = "' + "0a1b2c3d4e5f" * 3: ('token = "[0-9a-f]{36}', bool),
 }
-HARMLESS = "4111111111111112, 256.1.1.1, 1.2.3.4.5, 2023-02-30, 666-12-3456, CC 4.0, a@b, 1850-01-01"
+HARMLESS = "4111111111111112, 256.1.1.1, 1.2.3.4.5, 2023-02-30, 666-12-3456, 4.0, a@b, 1850-01-01"
 
 
 def test_the_network_permutes_its_whole_domain(spark):

@@ -55,7 +55,8 @@ def test_rules_decide_first_and_unseen_hosts_are_judged_by_their_words(spark, no
     urls += [*enumerate(ODD_URLS, 100), (200, "http://casinoslots.org/"), urls[0]]
     lexicon = [(word, 1000) for word in BAD + GOOD + NEUTRAL] + [(None, 1), ("my", None)]
     worded = words_of(spark, urls, lexicon)
-    examples = worded.withColumn("blocked", F.when(F.col("page_id") < 40, F.col("page_id") % 2 == 1))
+    page_id = F.col("page_id")
+    examples = worded.withColumn("blocked", F.when(page_id < 40, page_id % 2 == 1))
     rules = rules_of(spark, [*PAGE_RULES, ("allow", "com", "/de/"), ("block", None, "/")])
     rows = tuples(judge_urls(worded, examples, rules))
     judged = {row[0]: row for row in rows}

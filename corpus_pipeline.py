@@ -3,7 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and
 ``sf_dir`` the data set, which also holds the benchmark. All stages but the last return the columns
 of ``documents``. Each result is written to the shared checkpoint folder before the next stage
-reads it, so a lost executor costs only the tasks that it was running.
+reads it, so a lost executor costs only the tasks that it was running. Every stage reads whole
+texts, carries other columns along unchanged, and gives no rows for no rows.
 
 Set ``spark.hyeto.pseudonyms.secret``, or anyone can undo the pseudonyms.
 """
@@ -21,28 +22,34 @@ from hyeto.llm.tokenizer import Tokenizer
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are in none of them."""
+    """Learn the languages from the labelled documents, and drop those that are in none of them.
+
+    Null texts and texts without a letter go. A row is judged by its text, with or without a label.
+    """
     return language_id.keep_identified(docs, language_id.learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    A repeated row stays once. A row without doc_id goes, and one without words is no copy.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark, edited or not."""
+    """Drop the documents that hold an item of the benchmark, edited or not. Null texts stay."""
     return decontamination.drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the place of personal data, and count the characters again."""
+    """Put pseudonyms in the place of personal data, and recount ``n_chars``. Null stays null."""
     replaced = pseudonyms.pseudonymise(docs, pseudonyms.session_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a training sequence."""
+    """Place every token of every row in a training sequence. An empty text has its end token."""
     return packing.pack(packing.token_counts(docs, Tokenizer.from_file()))
 
 

@@ -11,6 +11,9 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# Below this mean length, rows are summed faster all at once than one by one.
+_SHORT_ROW = 8
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -58,6 +61,8 @@ class Ragged:
     def sums(self, amounts: np.ndarray) -> np.ndarray:
         """The sum in each row of ``amounts``, which has one entry for each value."""
         totals = np.zeros(len(self), np.result_type(amounts, np.int64))
+        if totals.dtype == np.int64 and len(amounts) < _SHORT_ROW * len(self):
+            return np.diff(np.concatenate([[0], amounts], dtype=np.int64).cumsum()[self.offsets])
         filled = self.lengths > 0
         totals[filled] = np.add.reduceat(amounts, self.starts[filled], dtype=totals.dtype)
         return totals
@@ -88,6 +93,24 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[:-1], edges[1:] - edges[:-1]
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative integers.
+
+    Sorting values is several times faster than sorting indices, so as many bits of a key as fit
+    are packed with its position, from the lowest bits up.
+    """
+    keys, positions = keys.astype(np.uint64, copy=False), np.arange(len(keys), dtype=np.uint64)
+    index_bits, order = len(keys).bit_length(), slice(None)
+    for shift in range(0, int(keys.max(initial=1)).bit_length(), 64 - index_bits):
+        packed = keys[order] >> shift
+        packed <<= index_bits
+        packed |= positions
+        packed.sort()
+        packed &= (1 << index_bits) - 1
+        order = order[packed.view(np.int64)] if shift else packed.view(np.int64)
+    return order
+
+
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose weights add up to at most ``limit``, or that hold a single one."""
     totals, start = np.concatenate([[0], np.cumsum(weights, dtype=np.int64)]), 0

@@ -74,6 +74,13 @@ class EliasFano:
     def _select(self, ranks: np.ndarray, bit: int) -> np.ndarray:
         """The position of the ones or zeros that have ``ranks`` of their kind before them."""
         before = self._ones_before if bit else self._zeros_before
+        if len(ranks):
+            # Ranks that lie close together are found fastest by unpacking their stretch of words.
+            first, last = np.searchsorted(before, [ranks.min(), ranks.max()], side="right") - 1
+            if last - first < len(ranks) // 8:
+                stretch = self._high[first : last + 1].view(np.uint8)
+                found = np.flatnonzero(np.unpackbits(stretch, bitorder="little") == bit)
+                return 64 * first + found[ranks - before[first]]
         word = np.searchsorted(before, ranks, side="right") - 1
         bits = self._high[word] if bit else ~self._high[word]
         left, skipped = (ranks - before[word]).astype(np.uint8), np.zeros(len(ranks), np.uint8)

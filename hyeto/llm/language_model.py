@@ -7,27 +7,27 @@ discounting, down to add-one unigrams:
 
 The trie grows with the corpus, so it is cut into *parts*, each a range of the sorted n-grams that
 starts at a *fence*. Ranges are even whatever the data: a frequent context simply spans several,
-and only the totals of such contexts pass between parts. To be scored, shards of documents send
-their distinct n-grams to the parts; the task of a part maps its file and replies with the codes.
+and only the totals of such contexts pass between parts. Shards of documents send their distinct
+n-grams to the parts, and the task of a part maps its file and replies with the codes. In training
+the n-grams carry counts, from which the task first writes the file, so one shuffle serves both.
 """
 
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hyeto import folders
 from hyeto.files import new_file, open_file
-from hyeto.llm.arrays import Ragged, ranges, runs
+from hyeto.llm.arrays import Ragged, ranges, runs, sort_order
 from hyeto.llm.corpus import in_fold, load
 from hyeto.llm.ngram_trie import PROBABILITIES, Level, Trie, quantise, write_trie
-from hyeto.llm.scratch import Scratch, lasting, store
+from hyeto.llm.scratch import Scratch, lasting
 from hyeto.llm.shards import (
     BLOCKS,
     SHARD_BYTES,
@@ -37,7 +37,7 @@ from hyeto.llm.shards import (
     shard_count,
     with_blocks,
 )
-from hyeto.llm.vocabulary import BEGIN, Vocabulary, count_words, sequences
+from hyeto.llm.vocabulary import BEGIN, FIGURES, EncodedShard, Vocabulary, count_words
 
 UNIGRAM_SCORES_SQL = r"""
 WITH texts AS (
@@ -63,7 +63,7 @@ FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY doc_id, held_out, n
 """
 
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SCORES = f"{FIGURES}, score double"
 _BORDER_TOTALS = "receiver int, context array<long>, count long, followers long"
 _SAMPLES_PER_PART = 256
 
@@ -86,67 +86,66 @@ class LanguageModel:
         vocabulary = Vocabulary(**fields["vocabulary"] | {"path": f"{folder}/vocabulary"})
         return cls(**fields | {"folder": folder, "vocabulary": vocabulary})
 
-    def score(self, docs: DataFrame, turns: int = 2, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
         """For each row: doc_id, n_tokens, n_known, base_score and score.
 
         ``score`` is the log10 probability of the whole text and its end, and ``base_score`` that
         under the add-one unigrams alone. A null or empty text is just its end. Repeated rows and
         null ids are scored like any others, other columns are ignored, and no rows give no rows.
-        The shards are scored in ``turns``, each of which frees its shuffle space for the next.
         """
         with Scratch(docs.sparkSession, "scoring") as work:
-            encoded = work.keep(self.vocabulary.encode(docs, shard_count(docs, shard_bytes)))
-            scores = []
-            for turn in range(turns):
-                shards = encoded.where(F.col("shard") % turns == turn)
-                ngrams = shards.mapInArrow(partial(self._send_ngrams, counted=False), BLOCKS)
-                codes = on_each(ngrams.groupBy("receiver"), self._look_up)
-                scored = with_blocks(shards.groupBy("shard"), codes, self._interpolate, _SCORES)
-                scores.append(lasting(scored, "scores"))
-        return reduce(DataFrame.unionByName, scores)
-
-    def part_path(self, part: int) -> str:
+            shards = shard_count(docs, shard_bytes)
+            encoded = work.keep(self.vocabulary.encode(docs, shards, F.lit(False)))
+            parts = encoded.mapInArrow(self._send_ngrams, BLOCKS).groupBy("receiver")
+            return self._scores(encoded, work.keep(on_each(parts, self._look_up)))
+
+    def _scores(self, encoded: DataFrame, codes: DataFrame) -> DataFrame:
+        scored = with_blocks(encoded.groupBy("shard"), codes, self._interpolate, _SCORES)
+        return lasting(scored, "scores")
+
+    def _part_path(self, part: int) -> str:
         return f"{self.folder}/trie/{part:07d}.bin"
 
-    def _ngram_type(self, counted: bool) -> np.dtype:
-        names = [f"word{place}" for place in range(self.order)] + ["count"] * counted
-        return np.dtype([(name, np.int64) for name in names])
+    def _ngram_type(self) -> np.dtype:
+        word = np.uint32 if self.vocabulary.id_limit < 1 << 32 else np.int64
+        return np.dtype([*((f"word{n}", word) for n in range(self.order)), ("count", np.uint32)])
 
     def _code_type(self) -> np.dtype:
         names = [f"{kind}{place}" for place in range(self.order) for kind in ("weight", "backoff")]
         return np.dtype([(name, np.uint8) for name in names])
 
-    def _send_ngrams(
-        self, batches: Iterator[pa.RecordBatch], counted: bool
-    ) -> Iterator[pa.RecordBatch]:
-        fences = _sortable(np.array(self.fences, np.int64).reshape(-1, self.order).T)
-        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            columns = _ngrams_at_each_token(sequences(shard), self.order)
+    def _send_ngrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each distinct n-gram of a shard, with its count in the documents to learn from."""
+        for shard in _shards(batches):
+            columns = _ngrams_at_each_token(shard.codes, self.order)
             copies = _sorted_distinct(columns)
-            columns = [column[copies.values[copies.starts]] for column in columns]
-            ngrams = np.empty(len(copies), self._ngram_type(counted))
-            for name, values in zip(ngrams.dtype.names, [*columns, copies.lengths]):
-                ngrams[name] = values
-            bounds = np.concatenate([[0], _sortable(columns).searchsorted(fences), [len(ngrams)]])
-            parts = Ragged(ngrams, bounds).row_numbers()
-            yield from send(ngrams, parts, shard["shard"][0].as_py()).to_batches()
-
-    def _counts(self, blocks: pa.Table, borders_only: bool = False) -> "_Counts":
-        part, ngrams = blocks["receiver"][0].as_py(), receive(blocks, self._ngram_type(True))[0]
-        # The next fence is added with no count: a context that begins there is then known here,
-        # where the unseen n-grams before it are looked up.
+            firsts, marks = copies.values[copies.starts], shard.marks.repeat(shard.codes.lengths)
+            columns = [shard.ids.take(column[firsts]) for column in columns]
+            ngrams = np.empty(len(copies), self._ngram_type())
+            ngrams["count"] = copies.sums(marks[copies.values])
+            for name, column in zip(ngrams.dtype.names, columns):
+                ngrams[name] = column
+            bounds = [0, *(_rows_before(columns, fence) for fence in self.fences), len(ngrams)]
+            parts = np.arange(len(bounds) - 1, dtype=np.int32).repeat(np.diff(bounds))
+            yield from send(ngrams, parts, shard.number).to_batches()
+
+    def _fenced(self, ngrams: np.ndarray, part: int) -> "_Counts":
+        """Those of a part's merged n-grams that were counted, and the next fence with no count.
+
+        A context that begins with the fence is so known here too, where the unseen n-grams before
+        it are looked up.
+        """
         fence = np.array([(*words, 0) for words in self.fences[part : part + 1]], ngrams.dtype)
-        if borders_only:
-            first_words = [words[0] for words in self.fences[max(part - 1, 0) : part + 1]]
-            ngrams = ngrams[np.isin(ngrams["word0"], first_words)]
-        *columns, counts = (np.append(ngrams[name], fence[name]) for name in ngrams.dtype.names)
-        copies = _sorted_distinct(columns)
-        columns = [column[copies.values[copies.starts]] for column in columns]
-        return _Counts(columns, copies.sums(counts[copies.values]), ends_in_fence=len(fence) > 0)
+        counted = ngrams.compress(ngrams["count"] > 0)
+        *columns, counts = (np.append(counted[name], fence[name]) for name in ngrams.dtype.names)
+        return _Counts(columns, counts, ends_in_fence=len(fence) > 0)
 
     def _border_totals(self, blocks: pa.Table) -> pa.Table:
         """A part's share of the totals of its first and last contexts."""
-        counts, part, rows = self._counts(blocks, True), blocks["receiver"][0].as_py(), []
+        part, ngrams = blocks["receiver"][0].as_py(), receive(blocks, self._ngram_type())[0]
+        first_words = [words[0] for words in self.fences[max(part - 1, 0) : part + 1]]
+        near_fences = ngrams.compress(np.isin(ngrams["word0"], first_words))
+        counts, rows = self._fenced(_merged(near_fences)[0], part), []
         for length in range(1, self.order):
             nodes = counts.nodes(length)
             totals, followers = nodes.sums(nodes.values), counts.followers(length)
@@ -174,37 +173,36 @@ class LanguageModel:
             else:
                 parents = contexts.row_at(nodes.starts)
                 weights = (totals - self.discount) / context_totals[parents]
-            words = counts.columns[length - 1][nodes.starts]
+            words = counts.columns[length - 1][nodes.starts].astype(np.int64)
             yield Level(parents, words, quantise(weights), quantise(backoffs))
             contexts, context_totals = nodes, totals
 
-    def _write_part(self, blocks: pa.Table, borders: pa.Table) -> pa.Table:
-        counts, part = self._counts(blocks), blocks["receiver"][0].as_py()
-        totals = {tuple(border["context"]): border for border in borders.to_pylist()}
-        with new_file(self.part_path(part)) as stream:
-            write_trie(stream, self._levels(counts, totals))
-            size = stream.tell()
-        ngrams = len(counts.counts) - counts.ends_in_fence
-        return pa.table({"part": [part], "ngrams": [ngrams], "bytes": [size]})
+    def _write_part(self, part: int, ngrams: np.ndarray, borders: list[dict]) -> None:
+        totals = {tuple(border["context"]): border for border in borders}
+        with new_file(self._part_path(part)) as stream:
+            write_trie(stream, self._levels(self._fenced(ngrams, part), totals))
 
-    def _look_up(self, blocks: pa.Table) -> pa.Table:
+    def _look_up(self, blocks: pa.Table, borders: pa.Table | None = None) -> pa.Table:
+        """Answer the n-grams of a part. Given the totals at its ``borders``, write it first."""
         part = blocks["receiver"][0].as_py()
-        ngrams, senders = receive(blocks, self._ngram_type(False))
-        codes, step = np.empty(len(ngrams), self._code_type()), 1 << 14
-        with open_file(self.part_path(part)) as stream:
+        ngrams, senders = receive(blocks, self._ngram_type())
+        ngrams, copies = _merged(ngrams)
+        if borders is not None:
+            self._write_part(part, ngrams, borders.to_pylist())
+        with open_file(self._part_path(part)) as stream:
             trie = Trie(stream.read_buffer())
+        codes, step = np.empty(len(ngrams), self._code_type()), 1 << 14
         for rows in (slice(start, start + step) for start in range(0, len(ngrams), step)):
-            walk = trie.walk([ngrams[name][rows] for name in ngrams.dtype.names])
+            walk = trie.walk([ngrams[name][rows] for name in ngrams.dtype.names[:-1]])
             for place, (weight, backoff) in enumerate(walk):
                 codes[f"weight{place}"][rows], codes[f"backoff{place}"][rows] = weight, backoff
-        return send(codes, senders, part)
+        return send(_for_each_copy(codes, copies), senders, part)
 
-    def _interpolate(self, shard: pa.Table, blocks: pa.Table) -> pa.Table:
-        tokens = sequences(shard)
+    def _interpolate(self, row: pa.Table, blocks: pa.Table) -> pa.Table:
+        shard = EncodedShard(row)
+        tokens = shard.codes
         copies = _sorted_distinct(_ngrams_at_each_token(tokens, self.order))
-        ngram_at = np.empty(len(tokens.values), np.int64)
-        ngram_at[copies.values] = copies.row_numbers()
-        codes = receive(blocks, self._code_type())[0].take(ngram_at)
+        codes = _for_each_copy(receive(blocks, self._code_type())[0], copies)
 
         history = ranges(0, tokens.lengths)
         chances = PROBABILITIES[codes["weight0"]] + self.vocabulary.unseen_probability
@@ -215,10 +213,10 @@ class LanguageModel:
             np.copyto(chances[back:], longer, where=history[back:] >= back)
         chances[tokens.starts] = 1
         scores = tokens.sums(np.log10(np.minimum(chances, 1)))
-        return pa.Table.from_struct_array(shard["docs"][0].values).append_column("score", [scores])
+        return pa.Table.from_struct_array(shard.figures).append_column("score", [scores])
 
-    def _write(self, encoded: DataFrame) -> None:
-        ngrams = encoded.mapInArrow(partial(self._send_ngrams, counted=True), BLOCKS)
+    def _build_and_score(self, encoded: DataFrame, work: Scratch) -> DataFrame:
+        ngrams = encoded.mapInArrow(self._send_ngrams, BLOCKS)
         parts = ngrams.repartition("receiver").groupBy("receiver")
         borders = (
             on_each(parts, self._border_totals, _BORDER_TOTALS)
@@ -229,54 +227,55 @@ class LanguageModel:
                 F.explode(F.sequence(F.min("receiver"), F.max("receiver"))).alias("receiver"),
             )
         )
-        sizes = with_blocks(parts, borders, self._write_part, "part long, ngrams long, bytes long")
-        store(sizes, f"{self.folder}/parts")
+        scores = self._scores(encoded, work.keep(with_blocks(parts, borders, self._look_up)))
         if not self.vocabulary.tokens:
-            nothing = _Counts([np.zeros(0, np.int64)] * self.order, np.zeros(0, np.int64), False)
-            with new_file(self.part_path(0)) as stream:
-                write_trie(stream, self._levels(nothing, {}))
+            self._write_part(0, np.zeros(0, self._ngram_type()), [])
         with new_file(f"{self.folder}/model.json") as stream:
             stream.write(json.dumps(asdict(self)).encode())
+        return scores
 
     @classmethod
     def train(
         cls,
         docs: DataFrame,
         folder: str,
+        learn_from: Column | None = None,
         order: int = 3,
         discount: float = 0.9,
         shard_bytes: int = SHARD_BYTES,
-    ) -> Self:
-        """Learn from every whole ``text``, repeated ones each time, and save to a new folder.
+    ) -> tuple[Self, DataFrame]:
+        """Save a model to a new folder, and give it with its ``score`` of all ``docs``.
 
-        A model that learned from no rows knows only the unseen word, so it scores every text 0.
+        It learns from every whole ``text`` for which ``learn_from`` is true, by default from all,
+        and from repeated ones each time. If there are none it knows only the unseen word, and
+        scores every text 0.
         """
         if order < 1 or not 0 < discount < 1:
             raise ValueError("the order must be positive, and the discount between 0 and 1")
         spark, shards = docs.sparkSession, shard_count(docs, shard_bytes)
         folder = folders.qualified(spark, folder)
-        vocabulary = count_words(docs, f"{folder}/vocabulary", shards)
+        learn_from = F.lit(True) if learn_from is None else learn_from
+        vocabulary = count_words(docs.where(learn_from), f"{folder}/vocabulary", shards)
         with Scratch(spark, "training") as work:
-            encoded = work.keep(vocabulary.encode(docs, shards))
+            encoded = work.keep(vocabulary.encode(docs, shards, learn_from))
             model = cls(folder, order, discount, vocabulary, _fences(encoded, order, shards, work))
-            model._write(encoded)
-        return model
+            return model, model._build_and_score(encoded, work)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document under a trigram model of six sevenths of them."""
     docs, held_out = load(spark, data_dir, "documents"), in_fold(2, 7)
     with Scratch(spark, "model") as work:
-        model = LanguageModel.train(docs.where(~held_out), work.path("model"))
-        return model.score(docs).select(
-            "doc_id",
-            held_out.alias("held_out"),
-            "n_tokens",
-            "n_known",
-            F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
-            "base_score",
-            "score",
-        )
+        model, scores = LanguageModel.train(docs, work.path("model"), learn_from=~held_out)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
 
 
 @dataclass(frozen=True)
@@ -302,42 +301,65 @@ class _Counts:
         return self.nodes(length).sums(is_new)
 
 
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[EncodedShard]:
+    return (EncodedShard(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+
+
 def _ngrams_at_each_token(tokens: Ragged, order: int) -> list[np.ndarray]:
     """The n-gram that starts at each token, word by word; ``BEGIN`` fills up after the end."""
-    padded = np.insert(tokens.values, np.repeat(tokens.offsets[1:], order - 1), BEGIN)
-    starts = ranges(tokens.starts + (order - 1) * np.arange(len(tokens)), tokens.lengths)
-    return [padded[place:][starts] for place in range(order)]
+    columns = [tokens.values]
+    for _ in range(1, order):
+        columns.append(np.roll(columns[-1], -1))
+        columns[-1][tokens.offsets[1:] - 1] = BEGIN
+    return columns
 
 
 def _sorted_distinct(columns: Sequence[np.ndarray]) -> Ragged:
     """For each distinct n-gram, in order, the numbers of the rows that have it."""
-    keys = columns[0]
-    for column in columns[1:]:
-        radix = int(column.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * radix >= 1 << 63:
+    keys = np.zeros(len(columns[0]), np.int64)
+    for column in columns if len(keys) else ():
+        least, radix = column.min(), int(np.ptp(column)) + 1
+        if (int(keys.max()) + 1) * radix >= 1 << 63:
             keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * radix + column
-    order = np.argsort(keys)
+        keys *= radix
+        keys += column - least
+    order = sort_order(keys)
     return Ragged.of_lengths(order, runs(keys[order])[1])
 
 
-def _sortable(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """N-grams as byte strings of the same order."""
-    rows = np.stack(columns, axis=1).astype(">i8", order="C")
-    return rows.view(f"S{8 * len(columns)}").ravel()
+def _merged(ngrams: np.ndarray) -> tuple[np.ndarray, Ragged]:
+    """The distinct n-grams, sorted and with their total counts, and the rows of each."""
+    words = ngrams.dtype.descr[:-1]
+    copies = _sorted_distinct([ngrams[name].copy() for name, _ in words])
+    merged = ngrams.take(copies.values[copies.starts]).astype([*words, ("count", np.int64)])
+    merged["count"] = copies.sums(ngrams["count"][copies.values])
+    return merged, copies
+
+
+def _for_each_copy(codes: np.ndarray, copies: Ragged) -> np.ndarray:
+    distinct = np.empty(len(copies.values), np.int32)
+    distinct[copies.values] = copies.row_numbers()
+    return codes.take(distinct)
+
+
+def _rows_before(columns: Sequence[np.ndarray], ngram: Sequence[int]) -> int:
+    """How many of the sorted n-grams come before another."""
+    low, high = 0, len(columns[0])
+    for column, word in zip(columns, ngram):
+        low, high = low + column[low:high].searchsorted([word, word + 1])
+    return low
 
 
 def _fences(encoded: DataFrame, order: int, parts: int, work: Scratch) -> list[list[int]]:
     """N-grams that cut what the shards will send into even ranges. They affect no score."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            columns = _ngrams_at_each_token(sequences(shard), order)
-            copies = _sorted_distinct(columns)
-            random = np.random.default_rng(shard["shard"][0].as_py())
-            rows = copies.values[random.choice(copies.starts, _SAMPLES_PER_PART)]
-            ngrams = np.stack([column[rows] for column in columns], axis=1)
-            yield pa.record_batch({"ngram": ngrams.tolist()})
+        for shard in (shard for shard in _shards(batches) if shard.marks.any()):
+            learned = np.flatnonzero(shard.marks.repeat(shard.codes.lengths))
+            rows = np.random.default_rng(shard.number).choice(learned, _SAMPLES_PER_PART)
+            columns = _ngrams_at_each_token(shard.codes, order)
+            ngrams = np.stack([shard.ids[column[rows]] for column in columns], axis=1)
+            yield pa.record_batch({"ngram": np.unique(ngrams, axis=0).tolist()})
 
     ranged = work.keep(encoded.mapInArrow(sample, "ngram array<long>"))
     ranged = ranged.repartitionByRange(parts, "ngram").withColumn("range", F.spark_partition_id())

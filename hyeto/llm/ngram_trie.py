@@ -90,7 +90,11 @@ def _children(
 ) -> np.ndarray:
     """The node of each wanted word below its context, or -1."""
     firsts, repeats = runs(contexts)
-    targets = words.at(pointers.at(contexts[firsts])).repeat(repeats) + wanted + 1
-    ends = pointers.at(np.minimum(contexts[firsts] + 1, len(pointers) - 1)).repeat(repeats)
+    # Contexts mostly follow one another, and then one's end is the next one's begin.
+    bounds = np.column_stack([contexts[firsts], contexts[firsts] + 1]).ravel()
+    distinct, uses = runs(bounds)
+    bounds = pointers.at(np.minimum(bounds[distinct], len(pointers) - 1)).repeat(uses)
+    targets = words.at(bounds[::2]).repeat(repeats) + wanted + 1
+    ends = bounds[1::2].repeat(repeats)
     found = np.minimum(words.successor(targets), ends)
     return np.where(words.at(found) == targets, found - 1, -1)

@@ -18,7 +18,7 @@ from hyeto.llm.arrays import Ragged, runs
 
 BLOCKS = "receiver int, sender int, block binary"
 
-# A task needs about thirty times this much memory. Larger shards make larger, cheaper blocks.
+# A task needs about fifty times this much memory. Larger shards make larger, cheaper blocks.
 SHARD_BYTES = 8 << 20
 _ROW_BYTES = 64
 
@@ -29,9 +29,9 @@ def shard_count(docs: DataFrame, shard_bytes: int) -> int:
     return max(math.ceil(total / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
 
-def by_shard(docs: DataFrame, shards: int) -> GroupedData:
+def by_shard(docs: DataFrame, shards: int, *carry: str) -> GroupedData:
     """Documents dealt evenly, copies too. All uses of the result in a plan share one shuffle."""
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carry)
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")
     return rows.withColumn("shard", shard).repartition("shard").groupBy("shard")
 
@@ -66,7 +66,8 @@ def pack(records: np.ndarray) -> bytes:
     last field called ``text`` is stored as it is.
     """
     rows, numeric = _as_bytes(np.ascontiguousarray(records)), _numeric_bytes(records.dtype)
-    return zstandard.compress(rows[:, :numeric].T.tobytes() + rows[:, numeric:].tobytes(), 1)
+    planes, text = np.ascontiguousarray(rows[:, :numeric].T), rows[:, numeric:]
+    return zstandard.compress(np.concatenate([planes.ravel(), text.ravel()]), 1)
 
 
 def unpack(blocks: list[bytes], dtype: np.dtype) -> Ragged:

@@ -57,14 +57,16 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all bytes of each span. Spans must not be empty."""
-    loads, pieces = eight_bytes(data), (lengths + 7) // 8
-    hashes = np.empty(len(starts), np.uint64)
-    for part in portions(pieces, 1 << 15):
-        done = 8 * ranges(0, pieces[part])
-        left = (np.repeat(lengths[part], pieces[part]) - done).astype(np.uint64)
-        loaded = loads[np.repeat(starts[part], pieces[part]) + done]
-        loaded <<= 64 - 8 * np.minimum(left, 8)
-        hashes[part] = np.add.reduceat(mix(loaded + left * GOLDEN), np.flatnonzero(done == 0))
+    loads = eight_bytes(data)
+
+    def of_pieces(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        left = left.view(np.uint64)
+        return mix((loads[at] << 64 - 8 * np.minimum(left, 8)) + left * GOLDEN)
+
+    hashes, longer = of_pieces(starts, lengths), np.flatnonzero(lengths > 8)
+    more = (lengths[longer] - 1) >> 3
+    spans, done = np.repeat(longer, more), 8 * ranges(1, more)
+    np.add.at(hashes, spans, of_pieces(starts[spans] + done, lengths[spans] - done))
     return hashes
 
 

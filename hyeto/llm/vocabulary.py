@@ -11,10 +11,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hyeto.llm.arrays import Ragged, tallies
+from hyeto.llm.arrays import Ragged, runs, sort_order, tallies
 from hyeto.llm.scratch import store
 from hyeto.llm.shards import (
     BLOCKS,
@@ -37,10 +37,8 @@ _ENTRY = np.dtype([*_COUNT.descr, ("id", np.int64)])
 _ANSWER = np.dtype([("count", np.int64), ("id", np.int64)])
 
 _BUCKET = f"{BLOCKS}, words long, tokens long"
-_ENCODED = (
-    "shard int, ids binary, "
-    "docs array<struct<doc_id: long, n_tokens: long, n_known: long, base_score: double>>"
-)
+FIGURES = "doc_id long, n_tokens long, n_known long, base_score double"
+_ENCODED = f"shard int, ids binary, codes binary, marks binary, docs array<struct<{FIGURES}>>"
 
 
 @dataclass(frozen=True)
@@ -51,28 +49,30 @@ class Vocabulary:
     buckets: int
     words: int
     tokens: int
+    id_limit: int
 
     @property
     def unseen_probability(self) -> float:
         """With add-one smoothing, in which all unseen words count as one."""
         return 1 / (self.tokens + self.words + 1)
 
-    def encode(self, docs: DataFrame, shards: int) -> DataFrame:
-        """One row for each shard: its packed token ``ids``, and the figures of its ``docs``."""
-        dealt = by_shard(docs, shards)
+    def encode(self, docs: DataFrame, shards: int, mark: Column) -> DataFrame:
+        """One row for each shard, to be read as an ``EncodedShard``, with the ``docs``' figures."""
+        dealt = by_shard(docs.withColumn("mark", F.coalesce(mark, F.lit(False))), shards, "mark")
         buckets = docs.sparkSession.read.schema(_BUCKET).parquet(self.path).groupBy("receiver")
         answers = with_blocks(buckets, on_each(dealt, self._ask), _answer)
         return with_blocks(dealt, answers, self._encoded, _ENCODED)
 
     def _ask(self, shard: pa.Table) -> pa.Table:
-        distinct = np.sort(pa.array(_tokens(shard["text"]).values).unique().to_numpy())
+        hashes = np.sort(_tokens(shard["text"]).values)
+        distinct = hashes[runs(hashes)[0]]
         return send(distinct, distinct % self.buckets, shard["shard"][0].as_py())
 
     def _encoded(self, shard: pa.Table, blocks: pa.Table) -> pa.Table:
         tokens = _tokens(shard["text"])
         coded = pa.array(tokens.values).dictionary_encode()
         distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        order, entries = np.argsort(distinct), np.empty(len(distinct), _ANSWER)
+        order, entries = sort_order(distinct), np.empty(len(distinct), _ANSWER)
         entries[order] = replies(blocks, _ANSWER, distinct[order] % self.buckets)
         scores = np.log10((entries["count"] + 1) * self.unseen_probability)
         figures = {
@@ -82,8 +82,25 @@ class Vocabulary:
             "base_score": tokens.sums(scores[codes]),
         }
         docs = pa.ListArray.from_arrays([0, len(shard)], pa.record_batch(figures).to_struct_array())
-        ids = pa.array([pack(entries["id"][codes])])
-        return pa.table({"shard": shard["shard"][:1], "ids": ids, "docs": docs})
+        ids, ranks = np.unique(np.append(entries["id"], BEGIN), return_inverse=True)
+        marks = shard["mark"].to_numpy()
+        arrays = {"ids": ids, "codes": ranks.astype(np.uint32)[codes], "marks": marks}
+        packed = {name: [pack(values)] for name, values in arrays.items()}
+        return pa.table({"shard": shard["shard"][:1], **packed, "docs": docs})
+
+
+class EncodedShard:
+    """Documents as ``codes``, each after a ``BEGIN``: positions in the shard's rising ``ids``."""
+
+    def __init__(self, row: pa.Table | pa.RecordBatch):
+        def array(column: str, dtype: type) -> np.ndarray:
+            return unpack([row[column][0].as_py()], dtype).values
+
+        self.number, self.figures = row["shard"][0].as_py(), row["docs"][0].values
+        self.ids, self.marks = array("ids", np.int64), array("marks", bool)
+        tokens = Ragged.of_lengths(array("codes", np.uint32), self.figures.field("n_tokens"))
+        begun = np.insert(tokens.values, tokens.starts, BEGIN)
+        self.codes = Ragged.of_lengths(begun, tokens.lengths + 1)
 
 
 def count_words(docs: DataFrame, path: str, buckets: int) -> Vocabulary:
@@ -91,15 +108,9 @@ def count_words(docs: DataFrame, path: str, buckets: int) -> Vocabulary:
     texts = docs.select(F.col("text").cast("string"))
     counts = texts.mapInArrow(partial(_send_counts, buckets=buckets), BLOCKS)
     numbered = on_each(counts.groupBy("receiver"), partial(_numbered, buckets=buckets), _BUCKET)
-    words, tokens = store(numbered, path).agg(F.sum("words"), F.sum("tokens")).first()
-    return Vocabulary(path, buckets, words or 0, tokens or 0)
-
-
-def sequences(encoded: pa.Table | pa.RecordBatch) -> Ragged:
-    """The ids of each document of one encoded shard, after a ``BEGIN``."""
-    lengths = encoded["docs"][0].values.field("n_tokens").to_numpy()
-    ids = Ragged.of_lengths(unpack([encoded["ids"][0].as_py()], np.int64).values, lengths)
-    return Ragged.of_lengths(np.insert(ids.values, ids.starts, BEGIN), lengths + 1)
+    sizes = store(numbered, path).agg(F.sum("words"), F.sum("tokens"), F.max("words")).first()
+    words, tokens, fullest = (size or 0 for size in sizes)
+    return Vocabulary(path, buckets, words, tokens, _FIRST_WORD + buckets * fullest)
 
 
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> Ragged:

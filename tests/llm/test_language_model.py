@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hyeto.llm.elias_fano import EliasFano, encode
 from hyeto.llm.language_model import UNIGRAM_SCORES_SQL, LanguageModel, document_scores
@@ -27,6 +28,9 @@ def test_elias_fano_gives_values_and_successors(values, probes):
 def test_elias_fano_takes_two_bits_beyond_the_mean_gap():
     values = np.cumsum(np.random.default_rng(0).integers(0, 2048, 50_000))
     assert 64 * len(encode(values)) / len(values) < 12.1
+    coded, far_apart = EliasFano(encode(values)), np.arange(0, len(values), 37)
+    assert (coded.at(far_apart) == values[far_apart]).all()
+    assert (coded.successor(1000 * far_apart) == np.searchsorted(values, 1000 * far_apart)).all()
 
 
 def test_quantised_probabilities_are_close():
@@ -74,17 +78,19 @@ def test_a_partitioned_model_scores_as_the_formula_does(spark, tmp_path, order):
     training += [None, "", " \t\n", "ÉTÉ Été été OF", prose(1, 4000), *["same text"] * 30]
     rows = [*enumerate(training), (None, "of the"), (7, "of the")]
     rows += [(500 + n, prose(500 + n, 30).replace(" ", " of the ", 20)) for n in range(30)]
-    folder = str(tmp_path / "a model")
-    model = LanguageModel.train(documents(spark, enumerate(training)), folder, order, 0.7, 4000)
+    folder, docs = str(tmp_path / "a model"), documents(spark, rows)
+    learn_from = F.col("doc_id") < len(training)
+    model, scores = LanguageModel.train(docs, folder, learn_from, order, 0.7, shard_bytes=4000)
     assert len({fence[0] for fence in model.fences}) < len(model.fences)
-    scores = LanguageModel.load(spark, folder).score(documents(spark, rows))
-    assert_same_rows(tuples(scores), in_order(brute_force(training, rows, order, 0.7)))
+    expected = in_order(brute_force([*training, "of the"], rows, order, 0.7))
+    assert_same_rows(tuples(scores), expected)
+    assert_same_rows(tuples(LanguageModel.load(spark, folder).score(docs)), expected)
 
 
 def test_empty_tables(spark, tmp_path):
-    model = LanguageModel.train(documents(spark, []), str(tmp_path / "model"))
-    assert tuples(model.score(documents(spark, [(1, "a b")]), turns=1)) == [(1, 3, 0, 0.0, 0.0)]
-    assert tuples(model.score(documents(spark, []), turns=1)) == []
+    model, scores = LanguageModel.train(documents(spark, []), str(tmp_path / "model"))
+    assert tuples(scores) == []
+    assert tuples(model.score(documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0.0, 0.0)]
 
 
 def test_the_sample_matches_sql_and_held_out_text_gains_from_context(spark, sample_dir):

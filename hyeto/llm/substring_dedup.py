@@ -12,8 +12,9 @@ independent ones:
 3. Shards cut the reported spans out of their documents.
 
 No anchor grows large. Identical passages are reduced to the earliest, in the shard and again in
-the bucket, and where an anchor has many different ones, each window travels under its own hash.
-Hashes only decide where bytes meet; the result is exact.
+the bucket. An anchor with many different ones is broken up by giving each window its own hash as
+its anchor: within its bucket, or before it is sent if it would overload that. Hashes only decide
+where bytes meet; the result is exact.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyeto.llm.arrays import GOLDEN, Ragged, mix, portions, ranges, runs
+from hyeto.llm.arrays import GOLDEN, Ragged, mix, portions, ranges, runs, sort_order
 from hyeto.llm.corpus import load
 from hyeto.llm.shards import (
     SHARD_BYTES,
@@ -43,10 +44,7 @@ from hyeto.llm.texts import eight_bytes
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 _SINGLE, _SHARED, _CROWDED = range(3)
-_VARIANTS_PER_ANCHOR = 16
-
-# The variant is a short hash of the whole passage, which shows how many different ones there are.
-_ANCHOR = np.dtype([("anchor", np.uint32), ("variant", np.uint8)])
+_PASSAGES_PER_ARRAY = 16
 _SPAN = np.dtype([("start", np.uint32), ("size", np.uint16)])
 
 
@@ -63,7 +61,8 @@ def remove_repeats(
     """
     if not 16 <= min_bytes <= 1024:
         raise ValueError("min_bytes must be between 16 and 1024")
-    steps = _Steps(min_bytes, shard_count(docs, shard_bytes))
+    crowd = shard_bytes // (10 * min_bytes)
+    steps = _Steps(min_bytes, shard_count(docs, shard_bytes), crowd)
     shards = by_shard(docs, steps.buckets)
     anchors = on_each(shards, steps.send_anchors)
     states = on_each(anchors.groupBy("receiver"), steps.judge_anchors)
@@ -85,10 +84,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Steps:
-    """What shards and buckets do. A passage's key holds its bucket, anchor and variant."""
+    """What shards and buckets do. An anchor of more than ``crowd`` passages overloads its bucket.
+
+    A passage's key is 48 bits of its anchor, followed by 16 bits of a hash of all its bytes.
+    """
 
     window: int
     buckets: int
+    crowd: int
 
     @property
     def anchor_bytes(self) -> int:
@@ -105,72 +108,48 @@ class _Steps:
 
     def send_anchors(self, shard: pa.Table) -> pa.Table:
         keys = np.sort(self._passages(Ragged.of_bytes(in_fixed_order(shard)["text"]))[0])
-        keys = keys[_first_two(keys)]
-        anchors = np.empty(len(keys), _ANCHOR)
-        anchors["anchor"], anchors["variant"] = keys >> 8, keys
-        return send(anchors, keys >> 40, shard["shard"][0].as_py())
+        buckets, anchors = self._addresses(keys[_first_two(keys)])
+        return send(anchors, buckets, shard["shard"][0].as_py())
 
     def judge_anchors(self, blocks: pa.Table) -> pa.Table:
-        anchors, senders = receive(blocks, _ANCHOR)
-        keys = anchors["anchor"].astype(np.int64) << 8 | anchors["variant"]
-        order = np.argsort(keys)
-        of_anchor = Ragged.of_lengths(keys[order], runs(keys[order] >> 8)[1])
-        variants = of_anchor.sums(np.diff(of_anchor.values, prepend=-1) > 0)
-        cases = [variants > _VARIANTS_PER_ANCHOR, of_anchor.lengths > 1]
-        states = np.empty(len(keys), np.uint8)
-        states[order] = np.repeat(np.select(cases, [_CROWDED, _SHARED], _SINGLE), of_anchor.lengths)
-        return send(states, senders, blocks["receiver"][0].as_py())
+        anchors, senders = receive(blocks, np.uint32)
+        counts = _occurrences(anchors)
+        states = np.select([counts > self.crowd, counts > 1], [_CROWDED, _SHARED], _SINGLE)
+        return send(states.astype(np.uint8), senders, blocks["receiver"][0].as_py())
 
     def send_passages(self, shard: pa.Table, blocks: pa.Table) -> pa.Table:
         shard, number = in_fixed_order(shard), shard["shard"][0].as_py()
         texts = Ragged.of_bytes(shard["text"])
         doc_ids = shard["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         keys, starts, sizes = self._passages(texts)
-        order = np.argsort(keys)
-        states = receive(blocks, np.uint8)[0][np.cumsum(_first_two(keys[order])) - 1]
-        order, crowded = order[states != _SINGLE], states[states != _SINGLE] == _CROWDED
-        padded = np.concatenate([texts.values, np.zeros(self.passage_bytes, np.uint8)])
-        loads = eight_bytes(texts.values)
-
-        def packed(keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-            passages = np.zeros(len(keys), self.passage_type)
-            passages["anchor"], passages["doc_id"] = keys >> 8, doc_ids[texts.row_at(starts)]
-            passages["start"], passages["size"] = starts, sizes
-            inside = np.arange(self.passage_bytes, dtype=np.uint16) < passages["size"][:, None]
-            passages["text"] = sliding_window_view(padded, self.passage_bytes)[starts] * inside
-            _mark_copies(passages)
-            return passages
-
-        def addressed(passages: np.ndarray, keys: np.ndarray) -> pa.Table:
+        order, states = sort_order(keys), np.empty(len(keys), np.uint8)
+        states[order] = receive(blocks, np.uint8)[0][np.cumsum(_first_two(keys[order])) - 1]
+        wanted = np.flatnonzero(states != _SINGLE)
+        passages = self._records(texts.values, starts[wanted], sizes[wanted])
+        buckets, passages["anchor"] = self._addresses(keys[wanted])
+        passages["doc_id"] = doc_ids[texts.row_at(starts[wanted])]
+        _mark_copies(passages)
+
+        def addressed(passages: np.ndarray, buckets: np.ndarray) -> pa.Table:
             # A known copy only has to come back as a span, which any bucket can see to.
-            return send(passages, np.where(passages["is_copy"], number, keys >> 40), number)
-
-        sent = [send(np.zeros(0, self.passage_type), keys[:0], number)]
-        for part in portions(np.where(crowded, self.passage_bytes - self.window, 1), 1 << 18):
-            rows = order[part]
-            passages = packed(keys[rows], starts[rows], sizes[rows])
-            split = crowded[part] & ~passages["is_copy"]
-            sent.append(addressed(passages[~split], keys[rows[~split]]))
-            window_starts = ranges(starts[rows[split]], sizes[rows[split]] - self.window + 1)
-            window_sizes = np.full(len(window_starts), self.window)
-            window_keys = self._keys(self._content_hashes(loads, window_starts, window_sizes))
-            sent.append(addressed(packed(window_keys, window_starts, window_sizes), window_keys))
+            return send(passages, np.where(passages["is_copy"], number, buckets), number)
+
+        crowded = (states[wanted] == _CROWDED) & ~passages["is_copy"]
+        sent = [addressed(passages.compress(~crowded), buckets[~crowded])]
+        passages = passages.compress(crowded)
+        for part in portions(passages["size"] - self.window + 1, 1 << 17):
+            windows, buckets, _ = self._windows(passages[part], repeated_only=False)
+            _mark_copies(windows)
+            sent.append(addressed(windows, buckets))
         return pa.concat_tables(sent)
 
     def find_repeats(self, blocks: pa.Table) -> pa.Table:
         passages, senders = receive(blocks, self.passage_type)
-        _mark_copies(passages)
-        spans = np.empty(len(passages), _SPAN)
-        spans["start"], spans["size"] = passages["start"], passages["size"] * passages["is_copy"]
-        for of_anchor in _similar_anchors(passages):
-            rows, offsets = self._later_windows(passages[of_anchor.values], of_anchor.offsets)
-            # The windows of a passage all overlap, so those that repeat form a single span.
-            firsts, counts = runs(rows)
-            repeating = of_anchor.values[rows[firsts]]
-            spans["start"][repeating] = passages["start"][repeating] + offsets[firsts]
-            spans["size"][repeating] = offsets[firsts + counts - 1] - offsets[firsts] + self.window
-        found = spans["size"] > 0
-        return send(spans[found], senders[found], blocks["receiver"][0].as_py())
+        first, last = self._repeated_windows(passages)
+        # The windows of a passage all overlap, so those that repeat form a single span.
+        spans, found = np.empty(len(passages), _SPAN), first <= last
+        spans["start"], spans["size"] = passages["start"] + first, last - first + self.window
+        return send(spans.compress(found), senders[found], blocks["receiver"][0].as_py())
 
     def cut_spans(self, shard: pa.Table, blocks: pa.Table) -> pa.Table:
         shard, spans = in_fixed_order(shard), receive(blocks, _SPAN)[0]
@@ -196,7 +175,7 @@ class _Steps:
             }
         )
 
-    def _passages(self, texts: Ragged) -> np.ndarray:
+    def _passages(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The keys, starts and sizes of passages that together hold every window once."""
         loads, found = eight_bytes(texts.values), [np.zeros((3, 0), np.int64)]
         choices, step = self.window - self.anchor_bytes + 1, 1 << 15
@@ -215,9 +194,11 @@ class _Steps:
             pieces = -((starts - ends) // choices)
             starts = np.repeat(starts, pieces) + choices * ranges(0, pieces)
             sizes = np.minimum(np.repeat(ends, pieces) - starts, choices) + self.window - 1
-            variants = (self._content_hashes(loads, starts, sizes) >> 56).view(np.int64)
-            found.append(np.stack([self._keys(anchors[starts - origin]) | variants, starts, sizes]))
-        return np.concatenate(found, axis=1)
+            variants = self._content_hashes(loads, starts, sizes) >> 48
+            keys = mix(anchors[starts - origin]) << 16 | variants
+            found.append(np.stack([keys.view(np.int64), starts, sizes]))
+        keys, starts, sizes = np.concatenate(found, axis=1)
+        return keys.view(np.uint64), starts, sizes
 
     def _anchors(self, loads: np.ndarray) -> np.ndarray:
         """The anchor of each window that lies wholly within a stretch of text."""
@@ -240,9 +221,55 @@ class _Steps:
             hashes *= GOLDEN
         return hashes
 
-    def _keys(self, anchors: np.ndarray) -> np.ndarray:
-        mixed = mix(anchors)
-        return ((mixed >> 32) % self.buckets << 40 | (mixed & 0xFFFFFFFF) << 8).view(np.int64)
+    def _addresses(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's bucket, which rises with it, and a name for its anchor within that."""
+        names = (keys >> 16) * self.buckets >> 16
+        return (keys >> 32) * self.buckets >> 32, names.astype(np.uint32)
+
+    def _records(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        padded = np.concatenate([data, np.zeros(self.passage_bytes, np.uint8)])
+        records = np.zeros(len(starts), self.passage_type)
+        records["start"], records["size"] = starts, sizes
+        inside = np.tri(self.passage_bytes + 1, self.passage_bytes, -1, np.uint8).take(sizes, 0)
+        records["text"] = sliding_window_view(padded, self.passage_bytes)[starts] * inside
+        return records
+
+    def _windows(
+        self, passages: np.ndarray, repeated_only: bool
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Windows as passages that are anchored on their own hash, their buckets and origins."""
+        data, counts = passages["text"].ravel(), passages["size"].astype(int) - self.window + 1
+        starts = ranges(self.passage_bytes * np.arange(len(passages)), counts)
+        keys = self._content_hashes(eight_bytes(data), starts, np.full(len(starts), self.window))
+        if repeated_only:
+            wanted = _occurrences(keys) > 1
+            starts, keys = starts[wanted], keys[wanted]
+        origins, offsets = np.divmod(starts, self.passage_bytes)
+        windows = self._records(data, starts, np.full(len(starts), self.window))
+        buckets, windows["anchor"] = self._addresses(mix(keys))
+        windows["doc_id"] = passages["doc_id"][origins]
+        windows["start"] = passages["start"][origins] + offsets
+        return windows, buckets, origins
+
+    def _repeated_windows(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets of each passage's first and last window that an earlier document has."""
+        twins = _mark_copies(passages)
+        first, last = np.ones(len(passages), int), np.zeros(len(passages), int)
+        distinct = np.flatnonzero((twins == np.arange(len(twins))) & ~passages["is_copy"])
+        for of_anchor in _anchors_in_batches(passages, distinct):
+            batch = passages.take(of_anchor.values)
+            if of_anchor.lengths[0] > _PASSAGES_PER_ARRAY and batch["size"].max() > self.window:
+                windows, _, origins = self._windows(batch, repeated_only=True)
+                repeated = self._repeated_windows(windows)[0] == 0
+                rows = origins[repeated]
+                offsets = windows["start"][repeated] - batch["start"][rows]
+            else:
+                rows, offsets = self._later_windows(batch, of_anchor.offsets)
+            starts, counts = runs(rows)
+            repeating = of_anchor.values[rows[starts]]
+            first[repeating], last[repeating] = offsets[starts], offsets[starts + counts - 1]
+        whole, last_window = passages["is_copy"], passages["size"] - self.window
+        return np.where(whole, 0, first[twins]), np.where(whole, last_window, last[twins])
 
     def _later_windows(
         self, passages: np.ndarray, anchor_bounds: np.ndarray
@@ -270,27 +297,43 @@ def _first_two(keys: np.ndarray) -> np.ndarray:
     return wanted
 
 
-def _mark_copies(passages: np.ndarray) -> None:
-    """Reduce the passages that an earlier document has byte for byte to their spans."""
-    rows = np.flatnonzero(~passages["is_copy"])
+def _occurrences(values: np.ndarray) -> np.ndarray:
+    order, counts = sort_order(values), np.empty(len(values), np.int64)
+    lengths = runs(values[order])[1]
+    counts[order] = np.repeat(lengths, lengths)
+    return counts
+
+
+def _mark_copies(passages: np.ndarray) -> np.ndarray:
+    """Reduce the passages that an earlier document has byte for byte to their spans.
+
+    Gives for each other passage the one that stands for all its twins in its own document.
+    """
+    rows, twins = np.flatnonzero(~passages["is_copy"]), np.arange(len(passages))
     texts, sizes, doc_ids = (passages[field][rows] for field in ("text", "size", "doc_id"))
-    inside = np.arange(texts.shape[1], dtype=sizes.dtype) < sizes[:, None]
-    contents = Ragged.of_lengths(texts[inside], sizes).to_binary()
+    sized = np.concatenate([texts, sizes[:, None].view(np.uint8)], axis=1)
+    contents = Ragged(sized.ravel(), sized.shape[1] * np.arange(len(rows) + 1)).to_binary()
     variants = contents.dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(rows), np.iinfo(np.int64).max)
+    earliest, chosen = np.full(len(rows), np.iinfo(np.int64).max), np.empty_like(rows)
     np.minimum.at(earliest, variants, doc_ids)
-    copies = rows[doc_ids > earliest[variants]]
-    passages["is_copy"][copies], passages["text"][copies] = True, 0
+    later = doc_ids > earliest[variants]
+    chosen[variants[~later]] = rows[~later]
+    twins[rows] = chosen[variants]
+    for field, blank in (("is_copy", True), ("anchor", 0), ("doc_id", 0), ("text", 0)):
+        passages[field][rows[later]] = blank
+    return twins
 
 
-def _similar_anchors(passages: np.ndarray) -> Iterator[Ragged]:
-    """The passages of each anchor that has several, in batches of about one size."""
-    rows = np.flatnonzero(~passages["is_copy"])
-    rows = rows[np.argsort(passages["anchor"][rows])]
+def _anchors_in_batches(passages: np.ndarray, rows: np.ndarray) -> Iterator[Ragged]:
+    """The ``rows`` of each anchor that several documents have, in batches of about one size."""
+    rows = rows[sort_order(passages["anchor"][rows])]
     of_anchor = Ragged.of_lengths(rows, runs(passages["anchor"][rows])[1])
-    sizes, counts = of_anchor.sums(passages["size"][rows]), of_anchor.lengths
-    order = np.argsort(sizes)
-    order = order[counts[order] > 1]
-    for part in portions(sizes[order], 1 << 18):
-        chosen = ranges(of_anchor.starts[order[part]], counts[order[part]])
-        yield Ragged.of_lengths(rows[chosen], counts[order[part]])
+    doc_ids, counts = passages["doc_id"][rows], of_anchor.lengths
+    shared = of_anchor.sums(doc_ids != doc_ids[of_anchor.starts].repeat(counts)) > 0
+    sizes = of_anchor.sums(passages["size"][rows])
+    for kind in (counts <= _PASSAGES_PER_ARRAY, counts > _PASSAGES_PER_ARRAY):
+        anchors = np.flatnonzero(shared & kind)
+        anchors = anchors[np.argsort(-sizes[anchors])]
+        for part in portions(sizes[anchors], 1 << 18):
+            chosen = ranges(of_anchor.starts[anchors[part]], counts[anchors[part]])
+            yield Ragged.of_lengths(rows[chosen], counts[anchors[part]])

@@ -48,25 +48,32 @@ class _Groups:
 
     def promote(self, suffixes: np.ndarray, children: np.ndarray) -> None:
         """Move suffixes to new groups just above their old ones, higher with more children."""
-        old = self.first_slot[suffixes]
-        order = np.argsort(old * (children.max() + 1) + children, kind="stable")
-        suffixes, children, old = suffixes[order], children[order], old[order]
-
-        starts, leaving = runs(old)
-        kept_until = self.end[old[starts]] - leaving
-        self.end[old[starts]] = kept_until
-        sources, targets = self.slot[suffixes], ranges(kept_until, leaving)
-
+        keys = self.first_slot[suffixes] << 32 | children
+        order = np.argsort(keys, kind="stable")
+        suffixes, keys = suffixes[order], keys[order]
+        old, ranks = keys >> 32, np.arange(len(keys))
+
+        first, last = _run_bounds(old)
+        sources, targets = self.slot[suffixes], self.end[old] - 1 - last + ranks
+        self.end[old] = kept_until = targets[first]
         self.suffix_in[sources] = -1
         in_the_way = self.suffix_in[targets]
-        in_the_way = in_the_way[in_the_way >= 0]
-        vacated = sources[sources < np.repeat(kept_until, leaving)]
+        in_the_way = in_the_way.compress(in_the_way >= 0)
+        vacated = sources.compress(sources < kept_until)
         self.suffix_in[vacated], self.slot[in_the_way] = in_the_way, vacated
         self.suffix_in[targets], self.slot[suffixes] = suffixes, targets
 
-        starts, sizes = runs(old, children)
-        self.first_slot[suffixes] = np.repeat(targets[starts], sizes)
-        self.end[targets[starts]] = targets[starts] + sizes
+        first, last = _run_bounds(keys)
+        self.first_slot[suffixes] = new = targets[first]
+        self.end[new] = targets[last] + 1
+
+
+def _run_bounds(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value, the first and the last position of its run of equal ones."""
+    changes = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=changes[1:-1])
+    edges, run = changes.nonzero()[0], changes[:-1].astype(np.intp).cumsum()
+    return edges[run - 1], edges[run] - 1
 
 
 def _refine(groups: _Groups, sentinels: np.ndarray) -> np.ndarray:
@@ -83,7 +90,7 @@ def _refine(groups: _Groups, sentinels: np.ndarray) -> np.ndarray:
         jumping = np.flatnonzero(groups.first_slot[before] > group)
         while len(jumping):
             before[jumping] = landed = previous[before[jumping]]
-            jumping = jumping[groups.first_slot[landed] > group[jumping]]
+            jumping = jumping.compress(groups.first_slot[landed] > group[jumping])
 
         # A member that landed on the member before it has the same parent.
         eldest = np.flatnonzero(groups.first_slot[before] != group)
@@ -103,7 +110,7 @@ def _emit(first_slot: np.ndarray, previous: np.ndarray, sentinels: np.ndarray) -
     slot, last = sentinels[:-1] + 1, sentinels[1:]
     while len(slot):
         chain = order[slot] - 1
-        while len(chain := chain[waiting[chain]]):
+        while len(chain := chain.compress(waiting[chain])):
             group = first_slot[chain]
             free = next_slot[group]
             order[free], next_slot[group], waiting[chain] = chain, free + 1, False

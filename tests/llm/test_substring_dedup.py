@@ -50,6 +50,7 @@ def awkward_documents():
     rows += [(7, "a" * 500), (8, "a" * 49), (9, "b" + "a" * 50), (10, "ab" * 99), (11, "ba" * 30)]
     rows += [(12, "x" * 30), (13, "y" * 30), (14, "x" * 30 + "y" * 30), (15, "\0" * 70)]
     rows += [(16, "\0" * 55), (17, "é" * 40 + "è"), (18, "é" * 41), (-5, line)]
+    rows += [(19, "za" * 200_000), (21, "!" + "za" * 40 + "?")]
     rows += [(20, prose(5, 30, "east"))] * 2 + [(None, prose(5, 30, "east"))]
     return rows
 

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hyeto.llm.arrays import GOLDEN, Ragged, mix, portions, ranges
+from hyeto.llm.arrays import GOLDEN, Ragged, mix, portions, ranges, runs, sort_order
 from hyeto.llm.scratch import Scratch
+from hyeto.llm.shards import on_each, receive, replies, send, with_blocks
 from hyeto.operators.components import least_connected
 
 POSITIONS = 128
@@ -30,6 +31,11 @@ _STRIDE = 4
 _FAR_BITS = 12
 _FACTORS = (mix(np.arange(1, POSITIONS + 1, dtype=np.uint64)) >> 32).astype(np.uint32) | 1
 
+_NODES_PER_SHARD = 8192
+# A bucket is named by its path, and its head is its least node.
+_BUCKET = np.dtype([("path", "u8"), ("size", "i8"), ("head", "i8"), ("bits", "u8")])
+_PLACED = "path long, node long, size long, head long, far boolean"
+
 
 @dataclass(frozen=True)
 class Search:
@@ -62,10 +68,10 @@ def plan_search(
     for _ in range(max_depth):
         lost = 1 - survival * agreements / POSITIONS
         survival = 1 - lost**branches * (1 - extra + extra * lost)
-    runs = 1
-    while (chances * (1 - (1 - survival) ** runs))[least:].sum() < recall:
-        runs += 1
-    return Search(threshold, max_depth, bucket_size, runs, least)
+    repeats = 1
+    while (chances * (1 - (1 - survival) ** repeats))[least:].sum() < recall:
+        repeats += 1
+    return Search(threshold, max_depth, bucket_size, repeats, least)
 
 
 def sketch(sets: Ragged) -> pa.Array:
@@ -87,10 +93,10 @@ def candidate_edges(sketches: DataFrame, search: Search, work: Scratch) -> DataF
     splitting it further would only multiply it.
     """
     walking = sketches.withColumn("paths", F.lit(list(range(search.runs))).cast("array<long>"))
-    descend = partial(_descend, threshold=search.threshold)
+    shards = math.ceil(sketches.count() / _NODES_PER_SHARD) or 1
     leaves, crowds = [], []
     for depth in range(_STRIDE, search.max_depth + 1, _STRIDE):
-        placed = _in_buckets(walking.mapInArrow(descend, "path long, node long, bits long"), work)
+        placed = work.keep(_in_buckets(walking, search.threshold, shards))
         leaves.append(placed.where(F.col("size") <= search.bucket_size))
         large = placed.where(F.col("size") > search.bucket_size)
         strangers = large.where("far").groupBy("path").count()
@@ -109,21 +115,48 @@ def candidate_edges(sketches: DataFrame, search: Search, work: Scratch) -> DataF
     return reduce(DataFrame.unionByName, edges)
 
 
-def _in_buckets(steps: DataFrame, work: Scratch) -> DataFrame:
-    """The steps that are not alone, with their bucket's size and head, and if that is far off."""
-    steps = work.keep(steps)
-    buckets = (
-        steps.groupBy("path")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("node").alias("head"),
-            F.min_by("bits", "node").alias("head_bits"),
-        )
-        .where(F.col("size") > 1)
-    )
-    far = F.bit_count(F.col("bits").bitwiseXOR(F.col("head_bits"))) > _FAR_BITS
-    placed = work.lookup(steps, buckets, "path", "inner", spread="node")
-    return work.keep(placed.select("path", "node", "size", "head", far.alias("far")))
+def _in_buckets(walking: DataFrame, threshold: float, shards: int) -> DataFrame:
+    """Extend the ``paths`` of each node, and give a row for each new bucket that it shares.
+
+    Most buckets hold one node. So shards first send only their part of each bucket's size and
+    head, one record however large the part, and make rows when they hear that it is shared.
+    """
+
+    def announce(nodes: pa.Table) -> pa.Table:
+        buckets = _totals(_descend(nodes, threshold))[0]
+        return send(buckets, buckets["path"] % shards, nodes["shard"][0].as_py())
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        parts, senders = receive(blocks, _BUCKET)
+        buckets, bucket_of = _totals(parts)
+        buckets[buckets["size"] == 1] = 0
+        return send(buckets.take(bucket_of), senders, blocks["receiver"][0].as_py())
+
+    def place(nodes: pa.Table, blocks: pa.Table) -> pa.Table:
+        steps = _descend(nodes, threshold)
+        parts, part_of = _totals(steps)
+        buckets = replies(blocks, _BUCKET, parts["path"] % shards)
+        shared = buckets["size"][part_of] > 1
+        steps, buckets = steps.compress(shared), buckets.take(part_of[shared])
+        far = np.bitwise_count(steps["bits"] ^ buckets["bits"]) > _FAR_BITS
+        own = {"path": steps["path"].astype(np.int64), "node": steps["head"]}
+        return pa.table(own | {"size": buckets["size"], "head": buckets["head"], "far": far})
+
+    shard = F.pmod(F.hash("node"), F.lit(shards))
+    dealt = walking.withColumn("shard", shard).repartition("shard").groupBy("shard")
+    totals = on_each(on_each(dealt, announce).groupBy("receiver"), add_up)
+    return with_blocks(dealt, totals, place, _PLACED)
+
+
+def _totals(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that some parts add up to, in the order of their paths, and that of each part."""
+    order = sort_order(parts["head"])
+    order = order[sort_order(parts["path"][order])]
+    of_bucket = Ragged.of_lengths(order, runs(parts["path"][order])[1])
+    buckets, bucket_of = parts.take(order[of_bucket.starts]), np.empty_like(order)
+    buckets["size"] = of_bucket.sums(parts["size"][order])
+    bucket_of[order] = of_bucket.row_numbers()
+    return buckets, bucket_of
 
 
 def _compared(leaves: DataFrame, sketches: DataFrame, search: Search) -> DataFrame:
@@ -145,22 +178,24 @@ def _compared(leaves: DataFrame, sketches: DataFrame, search: Search) -> DataFra
     )
 
 
-def _descend(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+def _descend(nodes: pa.Table, threshold: float) -> np.ndarray:
+    """For each node and each path that it reaches in some more splits, a bucket of it alone."""
     extra, branches = math.modf(1 / threshold)
-    for batch in (whole[at : at + 1024] for whole in batches for at in range(0, len(whole), 1024)):
-        planes = Ragged.of_bytes(batch["sketch"]).values.reshape(-1, 4, POSITIONS)
-        tokens = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0]
-        bits = np.packbits(planes[:, 0, :64] & 1, axis=1).view(np.int64)[:, 0]
-        paths = batch["paths"].flatten().to_numpy().view(np.uint64)
-        rows = np.repeat(np.arange(len(batch)), batch["paths"].value_lengths())
-        for _ in range(_STRIDE):
-            paths = mix(paths + GOLDEN)
-            sampled = int(branches) + (paths < extra * 2.0**64)
-            rows = np.repeat(rows, sampled)
-            paths = mix(np.repeat(paths, sampled) + ranges(0, sampled).view(np.uint64))
-            paths = mix(paths ^ tokens[rows, paths % POSITIONS])
-        nodes = batch["node"].to_numpy()[rows]
-        yield pa.record_batch({"path": paths.view(np.int64), "node": nodes, "bits": bits[rows]})
+    planes = Ragged.of_bytes(nodes["sketch"]).values.reshape(-1, 4, POSITIONS)
+    tokens = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[:, :, 0]
+    bits = np.packbits(planes[:, 0, :64] & 1, axis=1).view(np.uint64)[:, 0]
+    so_far = nodes["paths"].combine_chunks()
+    paths = so_far.flatten().to_numpy().view(np.uint64)
+    rows = np.repeat(np.arange(len(nodes)), so_far.value_lengths())
+    for _ in range(_STRIDE):
+        paths = mix(paths + GOLDEN)
+        sampled = int(branches) + (paths < extra * 2.0**64)
+        rows = np.repeat(rows, sampled)
+        paths = mix(np.repeat(paths, sampled) + ranges(0, sampled).view(np.uint64))
+        paths = mix(paths ^ tokens[rows, paths % POSITIONS])
+    steps = np.ones(len(paths), _BUCKET)
+    steps["path"], steps["head"], steps["bits"] = paths, nodes["node"].to_numpy()[rows], bits[rows]
+    return steps
 
 
 def _brute_force(batches: Iterator[pa.RecordBatch], min_agreement: int) -> Iterator[pa.RecordBatch]:

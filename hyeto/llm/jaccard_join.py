@@ -107,7 +107,7 @@ def _members(
     )
     members = work.lookup(grouped, groups.drop("size"), "group", "inner", spread="node")
     of_doc = members.groupBy("doc_id").agg(F.collect_list(F.struct(*members.columns)).alias("all"))
-    texts = work.lookup(docs, of_doc, "doc_id", "inner").select("text", F.inline("all"))
+    texts = docs.join(of_doc, "doc_id").select("text", F.inline("all"))
 
     @F.arrow_udf("binary")
     def fingerprint(texts: pa.Array) -> pa.Array:

@@ -11,10 +11,11 @@ independent ones:
    passages, in which equal windows are neighbours, and reports all but the first document's.
 3. Shards cut the reported spans out of their documents.
 
-No anchor grows large. Identical passages are reduced to the earliest, in the shard and again in
-the bucket. An anchor with many different ones is broken up by giving each window its own hash as
-its anchor: within its bucket, or before it is sent if it would overload that. Hashes only decide
-where bytes meet; the result is exact.
+No anchor grows large. Of identical passages, a bucket sorts those of the first two documents, and
+all later ones share the verdict of the second; a shard sends no more than those two. An anchor
+with many different passages is broken up by giving each window its own hash as its anchor: within
+its bucket, where equal windows then meet without a sort, or before it is sent if it would overload
+that. Hashes only decide where bytes meet; the result is exact.
 """
 
 from collections.abc import Iterator
@@ -253,14 +254,14 @@ class _Steps:
 
     def _repeated_windows(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of each passage's first and last window that an earlier document has."""
-        twins = _mark_copies(passages)
+        twins = _representatives(passages)
         first, last = np.ones(len(passages), int), np.zeros(len(passages), int)
         distinct = np.flatnonzero((twins == np.arange(len(twins))) & ~passages["is_copy"])
         for of_anchor in _anchors_in_batches(passages, distinct):
             batch = passages.take(of_anchor.values)
             if of_anchor.lengths[0] > _PASSAGES_PER_ARRAY and batch["size"].max() > self.window:
                 windows, _, origins = self._windows(batch, repeated_only=True)
-                repeated = self._repeated_windows(windows)[0] == 0
+                repeated = _follows(_variants(windows), windows["doc_id"])
                 rows = origins[repeated]
                 offsets = windows["start"][repeated] - batch["start"][rows]
             else:
@@ -304,26 +305,43 @@ def _occurrences(values: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _mark_copies(passages: np.ndarray) -> np.ndarray:
-    """Reduce the passages that an earlier document has byte for byte to their spans.
+def _variants(passages: np.ndarray) -> np.ndarray:
+    """Numbers from 0 that are equal for passages with the same bytes."""
+    sizes = passages["size"].copy()[:, None].view(np.uint8)
+    sized = np.concatenate([passages["text"], sizes], axis=1)
+    contents = Ragged(sized.ravel(), sized.shape[1] * np.arange(len(sized) + 1)).to_binary()
+    return contents.dictionary_encode().indices.to_numpy()
 
-    Gives for each other passage the one that stands for all its twins in its own document.
+
+def _follows(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether each member's group also has one from an earlier document."""
+    earliest = np.full(groups.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, groups, doc_ids)
+    return doc_ids > earliest[groups]
+
+
+def _representatives(passages: np.ndarray) -> np.ndarray:
+    """For each passage, an identical one that must get the same verdict.
+
+    One stands for those in the first document that has these bytes, and one from the second
+    document for all the others.
     """
     rows, twins = np.flatnonzero(~passages["is_copy"]), np.arange(len(passages))
-    texts, sizes, doc_ids = (passages[field][rows] for field in ("text", "size", "doc_id"))
-    sized = np.concatenate([texts, sizes[:, None].view(np.uint8)], axis=1)
-    contents = Ragged(sized.ravel(), sized.shape[1] * np.arange(len(rows) + 1)).to_binary()
-    variants = contents.dictionary_encode().indices.to_numpy()
-    earliest, chosen = np.full(len(rows), np.iinfo(np.int64).max), np.empty_like(rows)
-    np.minimum.at(earliest, variants, doc_ids)
-    later = doc_ids > earliest[variants]
-    chosen[variants[~later]] = rows[~later]
-    twins[rows] = chosen[variants]
-    for field, blank in (("is_copy", True), ("anchor", 0), ("doc_id", 0), ("text", 0)):
-        passages[field][rows[later]] = blank
+    variants, doc_ids = _variants(passages.take(rows)), passages["doc_id"][rows]
+    groups = 2 * variants + _follows(variants, doc_ids)
+    leading, chosen = ~_follows(groups, doc_ids), np.empty(2 * len(rows), rows.dtype)
+    chosen[groups[leading]] = rows[leading]
+    twins[rows] = chosen[groups]
     return twins
 
 
+def _mark_copies(passages: np.ndarray) -> None:
+    """Reduce the passages that two earlier documents have byte for byte to their spans."""
+    surplus = passages["doc_id"] > passages["doc_id"][_representatives(passages)]
+    for field, blank in (("is_copy", True), ("anchor", 0), ("doc_id", 0), ("text", 0)):
+        passages[field][surplus] = blank
+
+
 def _anchors_in_batches(passages: np.ndarray, rows: np.ndarray) -> Iterator[Ragged]:
     """The ``rows`` of each anchor that several documents have, in batches of about one size."""
     rows = rows[sort_order(passages["anchor"][rows])]

@@ -65,6 +65,19 @@ def test_awkward_documents_match_brute_force(spark, size, shard_bytes):
     assert in_order(found) == in_order(brute_force(rows, size))
 
 
+@pytest.mark.parametrize("shard_bytes", [2_000, 1 << 20])
+def test_copies_share_a_verdict_only_after_the_first_document(spark, shard_bytes):
+    holders = [[1, 2], [3, 3], [4, 4, 5, 5, 6], [7, None, None], range(100, 160)]
+    rows = [
+        (doc_id, f"{prose(number, 20)} {doc_id} {prose(number, 20)}")
+        for number, doc_ids in enumerate(holders)
+        for doc_id in doc_ids
+    ]
+    kept = remove_repeats(documents(spark, rows), shard_bytes=shard_bytes).collect()
+    expected = [(doc_id, rest) for doc_id, _, _, rest in brute_force(rows, 50)]
+    assert in_order((row.doc_id, bytes(row.kept)) for row in kept) == in_order(expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_text(spark, rows):
     assert tuples(remove_repeats(documents(spark, rows))) == [(n, 0, [], b"") for n, _ in rows]

@@ -23,7 +23,9 @@ _SECRET_ALPHABETS = (string.digits, string.ascii_lowercase[:6], string.ascii_low
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_SECRET_NAME = r"""(?i:token|secret|password|api[_-]?key)["']? ?[:=] ?["']?"""
+_HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"\p{XDigit}{1,4}"
+_SECRET_WORD = "(?i:token|secret|password|(?:api|access|secret|private)[_-]?key)"
+_SECRET_NAME = rf"""(?:{_SECRET_WORD}["']? ?[:=] ?["']?|Bearer )"""
 
 
 @dataclass(frozen=True)
@@ -183,10 +185,27 @@ FORMATS = (
     ),
     _by_character(
         "secret",
-        _SECRET_NAME + r"(?=[A-Za-z_-]{0,255}\d)[\w-]{16,256}",
+        _SECRET_NAME + r"(?=[A-Za-z_/+-]{0,255}\d)[\w/+-]{16,256}",
         rf"^({_SECRET_NAME})(.*)()$",
         _SECRET_ALPHABETS,
     ),
+    # The first group has four places and a digit, unlike a time of day or a scope such as a::b.
+    _by_character(
+        "ipv6_address",
+        rf"(?=\p{{XDigit}}{{4}}:)(?=[a-fA-F]{{0,3}}\d){_HEX_GROUP}"
+        rf"(?:(?::{_HEX_GROUP}){{7}}|(?::{_HEX_GROUP}){{0,5}}:(?::{_HEX_GROUP}){{1,6}})"
+        + _ENDS_HERE,
+        "^(....)(.*)()$",
+        _SECRET_ALPHABETS,
+    ),
+    # Exactly six pairs. With hyphens they need a letter, or they might be a date and a time.
+    _by_character(
+        "hardware_address",
+        rf"{_HEX_PAIR}(?=:|[\d-]{{0,14}}[a-fA-F])(?:[:-]{_HEX_PAIR}){{5}}"
+        rf"(?<!\b{_HEX_PAIR}[:-].{{17}})(?![:-]{_HEX_PAIR}\b)" + _ENDS_HERE,
+        "^()(.*)()$",
+        _SECRET_ALPHABETS,
+    ),
     Format(
         "iban",
         r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)" + _ENDS_HERE,

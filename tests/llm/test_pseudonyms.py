@@ -41,8 +41,20 @@ VALUES = {
     "02/29/2024": (".{10}", day("%m/%d/%Y")),
     "Zoé.7@mail.example.com": (r"[A-Z][a-z][à-þ]\.\d@[a-z]{4}\.[a-z]{7}\.com", bool),
     'token = "' + "0a1b2c3d4e5f" * 3: ('token = "[0-9a-f]{36}', bool),
+    "APP_ACCESS_KEY=zz/0000+ZZZZ1111aaaa": (
+        r"APP_ACCESS_KEY=[g-z]{2}/\d{4}\+[G-Z]{4}\d{4}[a-f]{4}",
+        bool,
+    ),
+    "Bearer " + "0a1b2c3d" * 3: ("Bearer [0-9a-f]{24}", bool),
+    "2001:db8:0:1:2:8a2e:370:7334": ("2001:.+", ipaddress.IPv6Address),
+    "2001:db8::8a2e:7334": (r"2001:\w{3}::\w{4}:\d{4}", ipaddress.IPv6Address),
+    "00:00:5e:00:53:af": (r"(\w\w:){5}[a-f]{2}", bool),
+    "00-00-5E-00-53-AF": (r"(\w\w-){5}[A-F]{2}", bool),
 }
-HARMLESS = "4111111111111112, 256.1.1.1, 1.2.3.4.5, 2023-02-30, 666-12-3456, 4.0, a@b, 1850-01-01"
+HARMLESS = (
+    "4111111111111112, 256.1.1.1, 1.2.3.4.5, 2023-02-30, 666-12-3456, 4.0, a@b, 1850-01-01, "
+    "12:30:45, face::add, 24-01-05-10-30-00, 0a:1b:2c:3d:4e:5f:6a:7b, Bearer responsibilities"
+)
 
 
 def test_the_network_permutes_its_whole_domain(spark):
@@ -69,6 +81,8 @@ def test_pseudonyms_are_valid_linked_and_reversible(spark):
     assert new[-4:] == [f"{prose(1, 20_000)} {'; '.join(new[:-4])}.", HARMLESS, "", None]
     assert pseudonym["4111-1111-1111-1111"].replace("-", "") == pseudonym["4111111111111111"]
     assert pseudonym["+1 (202) 555-0143"][-4:] == pseudonym["202.555.0143"][-4:]
+    with_colons = pseudonym["00-00-5E-00-53-AF"].lower().replace("-", ":")
+    assert with_colons == pseudonym["00:00:5e:00:53:af"]
     assert len({VALUES[date][1](pseudonym[date]) for date in VALUES if "2024" in date}) == 1
 
     undone = pseudonymised(F.col("text"), KEY, inverse=True).alias("text")

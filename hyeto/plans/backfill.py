@@ -9,7 +9,7 @@ from hyeto.functions.clock import midnight
 from hyeto.operators.cleaning import with_calendar
 from hyeto.operators.labelling import label
 from hyeto.plans.incremental import silver_merge
-from hyeto.schemas import GOLD, READING
+from hyeto.schemas import GOLD, READING, READING_KEY
 from hyeto.sources.coverage import Coverage
 from hyeto.sources.dataset import load
 from hyeto.sources.layers import gold_table
@@ -38,9 +38,17 @@ def find_stale_dates(silver: DataFrame, gold: DataFrame) -> DataFrame:
 
 
 def _checksums(gold: DataFrame) -> DataFrame:
+    """Labels are hashed apart, with their key, so labelling need not shuffle the other columns."""
+    labels = ("rain_next_hour", "rain_label")
+    measured = [name for name in GOLD.names if name not in labels]
+    readings = gold.select("date", F.lit(1).alias("rows"), _hash(*measured))
+    outcomes = gold.select("date", F.lit(0).alias("rows"), _hash(*READING_KEY, *labels))
+    return readings.union(outcomes).groupBy("date").agg(F.sum("rows"), F.bit_xor("hash"))
+
+
+def _hash(*columns: str) -> Column:
     # The hash skips nulls, so it is also told where they are.
-    row_hash = F.xxhash64(*GOLD.names, *map(F.isnull, GOLD.names))
-    return gold.groupBy("date").agg(F.count("*"), F.bit_xor(row_hash))
+    return F.xxhash64(*columns, *map(F.isnull, columns)).alias("hash")
 
 
 def backfill_gold(silver: DataFrame, gold_dir: str, first_date: date, last_date: date) -> None:

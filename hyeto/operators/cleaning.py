@@ -9,7 +9,7 @@ from hyeto.functions.clock import from_epoch, is_valid_epoch, utc_date, utc_hour
 from hyeto.functions.json_text import finite, parse_object
 from hyeto.functions.measures import rain_or_zero
 from hyeto.functions.names import sanitize
-from hyeto.operators.dedup import keep_last
+from hyeto.operators.dedup import keep_last, keep_last_clustered
 from hyeto.schemas import DOUBLE, PAYLOAD, READING, READING_KEY, SILVER
 
 # Each column of a reading and the payload field that it comes from.
@@ -76,10 +76,23 @@ def conform(readings: DataFrame) -> DataFrame:
 
 
 def clean(
-    payloads: DataFrame, precedence: Sequence[str] = (), carry: Sequence[str] = ()
+    payloads: DataFrame,
+    precedence: Sequence[str] = (),
+    carry: Sequence[str] = (),
+    *,
+    in_date_order: bool = False,
 ) -> DataFrame:
-    """Silver rows: one per place and time, taken whole from the copy of greatest ``precedence``."""
+    """Silver rows: one per place and time, taken whole from the copy of greatest ``precedence``.
+
+    With ``in_date_order`` they come out by date, place and time, which makes them far smaller to
+    store and to shuffle again. The payloads' keys are then read twice.
+    """
     copies = readings_of(payloads, [*precedence, *carry])
     values = [name for name in READING.names if name not in READING_KEY]
-    survivors = keep_last(copies, READING_KEY, [*precedence, *values, *carry])
+    deciding = [*precedence, *values, *carry]
+    if in_date_order:
+        dated = copies.withColumn("date", utc_date("timestamp"))
+        survivors = keep_last_clustered(dated, ["date"], READING_KEY, deciding)
+    else:
+        survivors = keep_last(copies, READING_KEY, deciding)
     return conform(survivors).select(*SILVER.names, *carry)

@@ -130,7 +130,8 @@ def refresh_from_new_records(
         last, checksum = ids.agg(F.max("record_id"), F.bit_xor(F.xxhash64("record_id"))).first()
         with Workspace(spark, "refresh") as work:
             log_dir = f"{changes_dir}/batch={last}_{checksum}"
-            refresh_gold(clean(records, ["record_id"]), gold_dir, work, log_dir=log_dir)
+            arrivals = clean(records, ["record_id"], in_date_order=True)
+            refresh_gold(arrivals, gold_dir, work, log_dir=log_dir)
 
     _follow_records(spark, records_dir, gold_dir, refresh)
 
@@ -163,7 +164,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of bringing the gold of the data set's silver up to its bronze records."""
     work = Workspace(spark, "refresh")
     rebuild_gold(spark, table_path(data_dir, "silver_readings"), work.path("gold"))
-    arrivals = clean(load(spark, data_dir, "bronze_readings"), precedence=["record_id"])
+    arrivals = clean(load(spark, data_dir, "bronze_readings"), ["record_id"], in_date_order=True)
     return refresh_gold(arrivals, work.path("gold"), work)
 
 

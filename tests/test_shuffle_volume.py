@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hyeto.functions.clock import HOUR
 from hyeto.operators.labelling import label
-from hyeto.plans import backfill
+from hyeto.plans import backfill, incremental
 from hyeto.sources.dataset import load, table_path
 from tests.helpers import START
 from tests.test_scale import shuffles_of
@@ -85,3 +85,8 @@ def test_finding_stale_dates_shuffles_only_what_labels_need(spark, weather_dir):
     silver = load(spark, weather_dir, "silver_readings")
     stale = backfill.find_stale_dates(silver, label(silver.where("place_id > 0")))
     assert bytes_per_reading(shuffles_of(stale)) < 36
+
+
+def test_a_refresh_shuffles_its_arrivals_in_series_order(spark, weather_dir, shuffles_in):
+    shuffles = shuffles_in(incremental.gold_incremental_refresh, spark, weather_dir)
+    assert bytes_per_reading(shuffles) < 175

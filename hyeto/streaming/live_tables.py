@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hyeto.functions.clock import start_of_hour
 from hyeto.functions.measures import is_wet
 from hyeto.operators.cleaning import fields_behind, readings_of
+from hyeto.operators.sizing import in_bounded_tasks
 from hyeto.schemas import DATE, DOUBLE, LONG, MEASURED, READING_KEY, STRING, TIMESTAMP, struct
 from hyeto.sources.dataset import load
 from hyeto.sources.stored_table import StoredTable, UndatedTable
@@ -56,7 +57,8 @@ def update_hourly_rain(records: DataFrame, folder: str, places: DataFrame) -> No
 
 def _count_readings(amounts: DataFrame) -> DataFrame:
     group = ("date", "hour_start", "country")
-    readings = amounts.groupBy(*group, *READING_KEY).agg(F.max("rain_1h").alias("rain_1h"))
+    copies = in_bounded_tasks(amounts, *READING_KEY)
+    readings = copies.groupBy(*group, *READING_KEY).agg(F.max("rain_1h").alias("rain_1h"))
     return readings.groupBy(*group).agg(
         F.count("*").alias("readings"),
         F.count_if(is_wet()).alias("wet_readings"),

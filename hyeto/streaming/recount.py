@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hyeto.functions.clock import HOUR, period_number, utc_date, utc_hour
+from hyeto.operators.sizing import tasks_for
 from hyeto.sources.stored_table import StoredTable
 from hyeto.workspace import Workspace
 
@@ -27,7 +28,7 @@ def recount(
     seen = StoredTable(spark, seen_dir, dated.schema, (period,), ("date", "hour"))
     with Workspace(spark, "batch") as work:
         stored = seen.read_beside(dated)
-        new = work.keep(dated.subtract(stored))
+        new = work.keep(_unseen(dated, stored))
         dates = summary.recovered().partitions_of(new)
         if not dates:
             return
@@ -38,3 +39,22 @@ def recount(
         summary.replace(untouched.unionByName(fresh), dates)
         # Only now do the rows count as seen, so that a batch that stopped before is redone.
         seen.append(new)
+
+
+def _unseen(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct arrivals that are not stored, in tasks that do not grow with the batch."""
+    columns = arrivals.columns
+    both = arrivals.withColumn("_source", F.spark_partition_id()).unionByName(
+        stored, allowMissingColumns=True
+    )
+    tasks = tasks_for(arrivals.sparkSession, both.count())
+    # Copies are first reduced by the task that read them, so that no task gets all those of a row.
+    return (
+        both.repartition(tasks, *columns, "_source")
+        .distinct()
+        .repartition(tasks, *columns)
+        .groupBy(*columns)
+        .agg(F.bool_and(F.col("_source").isNotNull()).alias("_unseen"))
+        .where("_unseen")
+        .select(*columns)
+    )

@@ -5,10 +5,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hyeto.functions.clock import HOUR
+from hyeto.operators import sizing
 from hyeto.operators.labelling import label
 from hyeto.plans import backfill, incremental
+from hyeto.schemas import PLACE
 from hyeto.sources.dataset import load, table_path
-from tests.helpers import START
+from hyeto.streaming.live_tables import hourly_rain_table, update_hourly_rain
+from tests.helpers import START, frame, rows_of
 from tests.test_scale import shuffles_of
 
 SIDE = 20
@@ -90,3 +93,19 @@ def test_finding_stale_dates_shuffles_only_what_labels_need(spark, weather_dir):
 def test_a_refresh_shuffles_its_arrivals_in_series_order(spark, weather_dir, shuffles_in):
     shuffles = shuffles_in(incremental.gold_incremental_refresh, spark, weather_dir)
     assert bytes_per_reading(shuffles) < 175
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Makes the readings call for this many tasks."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", READINGS // 40)
+    return 40
+
+
+def test_a_batch_gets_tasks_by_its_rows(spark, weather_dir, tmp_path, shuffles_in, small_tasks):
+    batch, places = load(spark, weather_dir, "bronze_readings"), frame(spark, PLACE, [])
+    shuffles = shuffles_in(update_hourly_rain, batch.union(batch), str(tmp_path), places)
+    *hashed, _written = (sizes for sizes in shuffles if sum(sizes) > 5 * READINGS)
+    assert min(map(len, hashed)) >= small_tasks
+    counts = hourly_rain_table(spark, str(tmp_path)).read()
+    assert rows_of(counts, "readings") == [(SIDE * SIDE,)] * HOURS

@@ -12,7 +12,7 @@ from hyeto.schemas import PLACE
 from hyeto.sources.dataset import load, table_path
 from hyeto.streaming.live_tables import hourly_rain_table, update_hourly_rain
 from tests.helpers import START, frame, rows_of
-from tests.test_scale import shuffles_of
+from tests.test_scale import FAIR_SHARE, largest_share, shuffles_of
 
 SIDE = 20
 HOURS = 48
@@ -109,3 +109,23 @@ def test_a_batch_gets_tasks_by_its_rows(spark, weather_dir, tmp_path, shuffles_i
     assert min(map(len, hashed)) >= small_tasks
     counts = hourly_rain_table(spark, str(tmp_path)).read()
     assert rows_of(counts, "readings") == [(SIDE * SIDE,)] * HOURS
+
+
+def test_a_merge_shuffles_its_rows_once(spark, weather_dir, tmp_path, shuffles_in):
+    batch = load(spark, weather_dir, "bronze_readings")
+    for _ in range(2):
+        assert len(shuffles_in(incremental.merge_silver, batch, f"{tmp_path}/silver")) == 1
+
+
+def test_a_merge_splits_large_dates_and_thins_out_copies(
+    spark, weather_dir, tmp_path, shuffles_in, small_tasks
+):
+    batch = load(spark, weather_dir, "bronze_readings")
+    copy = F.explode(F.sequence(F.lit(READINGS), F.lit(2 * READINGS)))
+    copies = batch.where("record_id = 0").withColumn("record_id", copy)
+    copies = copies.withColumn("name", F.col("record_id").cast("string"))
+    shuffles = shuffles_in(incremental.merge_silver, batch.union(copies), f"{tmp_path}/silver")
+    assert largest_share(shuffles) < FAIR_SHARE
+    merged = rows_of(spark.read.parquet(f"{tmp_path}/silver"), "timestamp", "place_name")
+    assert len(merged) == READINGS
+    assert [name for _, name in merged if len(name) < 32] == [str(2 * READINGS)]

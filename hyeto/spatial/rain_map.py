@@ -5,14 +5,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hyeto.functions.clock import utc_date
 from hyeto.functions.geo import EARTH_RADIUS_KM, haversine, km_of_haversine
 from hyeto.functions.measures import rain_amount
 from hyeto.operators.series import hour_start
+from hyeto.operators.sizing import tasks_for
 from hyeto.sources.dataset import load
 from hyeto.spatial.positions import NEIGHBOUR_RADIUS_KM, located_hours
 
 # Widens the range of candidate nodes against rounding; the distance alone decides.
 _SLACK_DEGREES = 1e-6
+_BAND_DEGREES = 4
 
 
 def interpolate_rain(
@@ -20,12 +23,18 @@ def interpolate_rain(
 ) -> DataFrame:
     """At each grid node, the mean rain of the readings in reach, by inverse square distance.
 
-    Each reading hands its weighted rain to the few nodes around it, so there is no join, and a
-    crowd of places adds up in the map tasks. Distances under 1 km count as 1 km.
+    Each reading hands its weighted rain to the few nodes around it, so there is no join. A task
+    gets readings that are close in time and space, so most nodes are added up before they are
+    shuffled, and a crowd is still shared among tasks. Distances under 1 km count as 1 km.
     """
+    tasks = tasks_for(readings.sparkSession, readings.count())
+    band = F.floor(F.col("latitude") / _BAND_DEGREES)
+    regions = located_hours(readings, ["rain_1h"]).repartitionByRange(
+        tasks, utc_date(hour_start()), band, "longitude", "place_id"
+    )
     weight = 1 / F.pow(F.greatest("distance", F.lit(1.0)), 2)
     return (
-        _with_nodes_in_reach(located_hours(readings, ["rain_1h"]), radius_km, nodes_per_degree)
+        _with_nodes_in_reach(regions, radius_km, nodes_per_degree)
         .groupBy(hour_start().alias("hour_start"), "lat_index", "lon_index")
         .agg(
             F.count("*").alias("sources"),

@@ -10,6 +10,7 @@ from hyeto.operators.labelling import label
 from hyeto.plans import backfill, incremental
 from hyeto.schemas import PLACE
 from hyeto.sources.dataset import load, table_path
+from hyeto.spatial import rain_map
 from hyeto.streaming.live_tables import hourly_rain_table, update_hourly_rain
 from tests.helpers import START, frame, rows_of
 from tests.test_scale import FAIR_SHARE, largest_share, shuffles_of
@@ -129,3 +130,7 @@ def test_a_merge_splits_large_dates_and_thins_out_copies(
     merged = rows_of(spark.read.parquet(f"{tmp_path}/silver"), "timestamp", "place_name")
     assert len(merged) == READINGS
     assert [name for _, name in merged if len(name) < 32] == [str(2 * READINGS)]
+
+
+def test_the_rain_map_adds_nodes_up_before_it_shuffles_them(spark, weather_dir):
+    assert bytes_per_reading(shuffles_of(rain_map.rain_map_grid(spark, weather_dir))) < 39

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hyeto.functions.geo import arc_km
+from hyeto.functions.geo import AXES, arc_km
 from hyeto.functions.measures import exceeds, is_wet
 from hyeto.operators.labelling import require
 from hyeto.operators.point_index import PointIndex, locate, nearest_points
@@ -94,12 +94,12 @@ def find_contradicted_temperatures(
     )
     suspects = (
         index.within(hours, by=["kelvin"])
-        .groupBy(*_PLACE_HOUR)
+        .groupBy(*_PLACE_HOUR, "temp", *AXES)
         .agg(F.sum("count").alias("neighbours"), far_off.alias("far_off"))
         .where(F.col("neighbours").between(min_neighbours, 2 * F.col("far_off")))
         .drop("far_off")
     )
-    around = index.within(work.keep(hours.join(suspects, _PLACE_HOUR)), by=["temp"])
+    around = index.within(work.keep(suspects), by=["temp"])
     return (
         with_median(around, _PLACE_HOUR, F.col("neighbour_temp"), "median")
         .groupBy(*_PLACE_HOUR, "temp", "neighbours")

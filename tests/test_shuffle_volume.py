@@ -10,7 +10,7 @@ from hyeto.operators.labelling import label
 from hyeto.plans import backfill, incremental
 from hyeto.schemas import PLACE
 from hyeto.sources.dataset import load, table_path
-from hyeto.spatial import rain_map
+from hyeto.spatial import neighbours, rain_map
 from hyeto.streaming.live_tables import hourly_rain_table, update_hourly_rain
 from tests.helpers import START, frame, rows_of
 from tests.test_scale import FAIR_SHARE, largest_share, shuffles_of
@@ -134,3 +134,8 @@ def test_a_merge_splits_large_dates_and_thins_out_copies(
 
 def test_the_rain_map_adds_nodes_up_before_it_shuffles_them(spark, weather_dir):
     assert bytes_per_reading(shuffles_of(rain_map.rain_map_grid(spark, weather_dir))) < 39
+
+
+def test_checking_temperatures_shuffles_a_position_once_a_day(spark, weather_dir, shuffles_in):
+    shuffles = shuffles_in(neighbours.neighbour_temperature_check, spark, weather_dir)
+    assert bytes_per_reading(shuffles) < 145

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hyeto.functions.clock import HOUR, period_start, seconds_between
+from hyeto.functions.clock import HOUR, period_start, seconds_between, utc_date
 from hyeto.functions.measures import is_wet, rain_amount
 from hyeto.operators.labelling import require
 from hyeto.operators.runs import find_runs
 from hyeto.operators.series import (
+    PLACE_DAY,
     hour_start,
     hourly_readings,
     with_reading_at,
     with_surrounding_events,
 )
+from hyeto.operators.sizing import tasks_for
 from hyeto.schemas import MEASURES, READING_KEY
 from hyeto.sources.dataset import load
 
@@ -23,15 +25,21 @@ _BLOCK_HOURS = 30 * 24
 def resample_hourly(readings: DataFrame, carry_hours: int = 3) -> DataFrame:
     """Each measure's latest value at every full hour, if it is less than ``carry_hours`` old."""
     first_mark = F.ceil(F.unix_seconds("timestamp") / HOUR)
-    marks = F.array(*(period_start(first_mark + later, HOUR) for later in range(carry_hours)))
+    marks = [period_start(first_mark + later, HOUR) for later in range(carry_hours)]
     latest = (
         F.max_by(name, F.when(F.col(name).isNotNull(), F.col("timestamp"))).alias(name)
         for name in MEASURES
     )
+    # A reading is sent once to each date that it reaches, and is only there copied to its marks.
+    dates = F.array_distinct(F.array(*map(utc_date, marks)))
     return (
-        readings.withColumn("hour_mark", F.explode(marks))
-        .groupBy("place_id", "hour_mark")
+        readings.withColumn("date", F.explode(dates))
+        .repartition(tasks_for(readings.sparkSession, readings.count()), *PLACE_DAY)
+        .withColumn("hour_mark", F.explode(F.array(*marks)))
+        .where(utc_date("hour_mark").eqNullSafe(F.col("date")))
+        .groupBy(*PLACE_DAY, "hour_mark")
         .agg(F.max("timestamp").alias("source_timestamp"), *latest)
+        .drop("date")
     )
 
 

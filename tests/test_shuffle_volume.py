@@ -12,8 +12,9 @@ from hyeto.schemas import PLACE
 from hyeto.sources.dataset import load, table_path
 from hyeto.spatial import neighbours, rain_map
 from hyeto.streaming.live_tables import hourly_rain_table, update_hourly_rain
+from hyeto.weather import series
 from tests.helpers import START, frame, rows_of
-from tests.test_scale import FAIR_SHARE, largest_share, shuffles_of
+from tests.test_scale import FAIR_SHARE, largest_share, plan_of, shuffles_of
 
 SIDE = 20
 HOURS = 48
@@ -139,3 +140,9 @@ def test_the_rain_map_adds_nodes_up_before_it_shuffles_them(spark, weather_dir):
 def test_checking_temperatures_shuffles_a_position_once_a_day(spark, weather_dir, shuffles_in):
     shuffles = shuffles_in(neighbours.neighbour_temperature_check, spark, weather_dir)
     assert bytes_per_reading(shuffles) < 145
+
+
+def test_resampling_gets_tasks_by_its_rows(spark, weather_dir, small_tasks):
+    resampled = series.hourly_resample(spark, weather_dir)
+    assert "Aggregate" not in plan_of(resampled).toString().rpartition("Exchange")[2]
+    assert min(map(len, shuffles_of(resampled))) >= small_tasks

@@ -5,6 +5,9 @@ no known neighbour before it, so the next step needs only the values just filled
 
 Places do not move, so their neighbourhoods are worked out once, as a few parts each: single
 places, or whole boxes of a crowd. A step sums the front by part and joins the sums to the missing.
+
+These tables grow with the places, but compress so well that Spark would take them for small and
+broadcast them, through the driver and anew in every step. Their joins are therefore merge joins.
 """
 
 from functools import reduce
@@ -42,18 +45,18 @@ def fill_temperatures(
     hours = readings.select(period_number("timestamp", HOUR).alias("clock_hour")).distinct()
     front = work.keep(hourly_readings(require(readings, "temp"), ["temp"]))
     expected = repeat_for(places.select("place_id"), "place_id", work.keep(hours))
-    gaps = missing = work.keep(expected.join(front, _PLACE_HOUR, "left_anti"))
+    gaps = missing = work.keep(expected.join(front.hint("merge"), _PLACE_HOUR, "left_anti"))
 
     filled = []
     for step in count(1):
         sums = (
-            front.join(members, "place_id")
+            front.join(members.hint("merge"), "place_id")
             .groupBy("clock_hour", "part")
             .agg(F.sum("temp").alias("total"), F.count("*").alias("sources"))
         )
         means = (
-            missing.join(around, "place_id")
-            .join(sums, ["clock_hour", "part"], "left")
+            missing.join(around.hint("merge"), "place_id")
+            .join(sums.hint("merge"), ["clock_hour", "part"], "left")
             .groupBy(*_PLACE_HOUR)
             .agg(
                 (F.sum("total") / F.sum("sources")).alias("temp"),
@@ -67,8 +70,10 @@ def fill_temperatures(
         if front.isEmpty():
             break
         still_missing = tried.where(F.col("temp").isNull()).select(*_PLACE_HOUR)
-        missing = still_missing.join(front.select("clock_hour").distinct(), "clock_hour")
-    return with_hour_start(gaps.join(reduce(DataFrame.union, filled), _PLACE_HOUR, "left"))
+        spreading = front.select("clock_hour").distinct()
+        missing = still_missing.join(spreading, "clock_hour", "left_semi")
+    values = reduce(DataFrame.union, filled)
+    return with_hour_start(gaps.join(values.hint("merge"), _PLACE_HOUR, "left"))
 
 
 def fill_missing_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

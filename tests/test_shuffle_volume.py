@@ -1,5 +1,7 @@
 """What the jobs shuffle, hold in one task and send through the driver, on made-up weather."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from hyeto.operators.labelling import label
 from hyeto.plans import backfill, incremental
 from hyeto.schemas import PLACE
 from hyeto.sources.dataset import load, table_path
-from hyeto.spatial import neighbours, rain_map
+from hyeto.spatial import gap_filling, neighbours, rain_map
 from hyeto.streaming.live_tables import hourly_rain_table, update_hourly_rain
 from hyeto.weather import series
 from tests.helpers import START, frame, rows_of
@@ -146,3 +148,19 @@ def test_resampling_gets_tasks_by_its_rows(spark, weather_dir, small_tasks):
     resampled = series.hourly_resample(spark, weather_dir)
     assert "Aggregate" not in plan_of(resampled).toString().rpartition("Exchange")[2]
     assert min(map(len, shuffles_of(resampled))) >= small_tasks
+
+
+def test_filling_broadcasts_neither_values_nor_neighbourhoods(spark, weather_dir, work):
+    broadcast, keep = set(), work.keep
+
+    def watched_keep(rows):
+        rows.toArrow()
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        for columns in re.findall(r"\) BroadcastExchange\nInput.*", plan):
+            broadcast.update(re.findall(r"(\w+)#", columns))
+        return keep(rows)
+
+    work.keep = watched_keep
+    with_gaps = load(spark, weather_dir, "silver_readings").where("temp < 286")
+    assert not work.keep(gap_filling.fill_temperatures(with_gaps, work)).isEmpty()
+    assert "clock_hour" in broadcast and not broadcast & {"temp", "part"}

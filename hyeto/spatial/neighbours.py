@@ -9,6 +9,7 @@ from hyeto.operators.labelling import require
 from hyeto.operators.point_index import PointIndex, locate, nearest_points
 from hyeto.operators.quantiles import with_median
 from hyeto.operators.series import with_hour_start
+from hyeto.operators.sizing import in_bounded_tasks
 from hyeto.sources.dataset import load
 from hyeto.spatial.positions import (
     NEIGHBOUR_RADIUS_KM,
@@ -43,9 +44,10 @@ def rain_nearby(
     index = PointIndex(hours.withColumn("wet", is_wet()), radius_km, work, on=["clock_hour"])
     wet = F.col("neighbour_wet")
     # Each target is added once as a row of no neighbours, so that isolated ones are kept.
+    alone = in_bounded_tasks(hours.select(*_PLACE_HOUR), *_PLACE_HOUR)
     nearby = (
         index.within(targets, by=["wet"], totals={"rain_1h": F.max})
-        .unionByName(targets, allowMissingColumns=True)
+        .unionByName(alone, allowMissingColumns=True)
         .groupBy(*_PLACE_HOUR)
         .agg(
             _neighbours_where(wet.isNotNull()).alias("neighbours"),

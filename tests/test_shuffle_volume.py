@@ -164,3 +164,7 @@ def test_filling_broadcasts_neither_values_nor_neighbourhoods(spark, weather_dir
     with_gaps = load(spark, weather_dir, "silver_readings").where("temp < 286")
     assert not work.keep(gap_filling.fill_temperatures(with_gaps, work)).isEmpty()
     assert "clock_hour" in broadcast and not broadcast & {"temp", "part"}
+
+
+def test_rain_nearby_shuffles_a_position_once_a_day(spark, weather_dir, shuffles_in):
+    assert bytes_per_reading(shuffles_in(neighbours.neighbour_rain, spark, weather_dir)) < 120

@@ -168,3 +168,9 @@ def test_filling_broadcasts_neither_values_nor_neighbourhoods(spark, weather_dir
 
 def test_rain_nearby_shuffles_a_position_once_a_day(spark, weather_dir, shuffles_in):
     assert bytes_per_reading(shuffles_in(neighbours.neighbour_rain, spark, weather_dir)) < 120
+
+
+def test_the_search_for_rain_gets_tasks_by_its_rows(spark, weather_dir, small_tasks):
+    times = series.time_to_next_rain(spark, weather_dir)
+    sizes = times.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("seconds_to_rain"))
+    assert max(size for _, size, _ in sizes.collect()) < 2.5 * READINGS / small_tasks

@@ -12,7 +12,7 @@ from hyeto.operators.labelling import label
 from hyeto.plans import backfill, incremental
 from hyeto.schemas import PLACE
 from hyeto.sources.dataset import load, table_path
-from hyeto.spatial import gap_filling, neighbours, rain_map
+from hyeto.spatial import gap_filling, neighbours, rain_map, storms
 from hyeto.streaming.live_tables import hourly_rain_table, update_hourly_rain
 from hyeto.weather import series
 from tests.helpers import START, frame, rows_of
@@ -88,6 +88,10 @@ def bytes_per_reading(shuffles):
     return sum(map(sum, shuffles)) / READINGS
 
 
+def test_tracking_does_not_shuffle_every_circle_of_every_path(spark, weather_dir, shuffles_in):
+    assert bytes_per_reading(shuffles_in(storms.storm_tracks, spark, weather_dir)) < 280
+
+
 def test_finding_stale_dates_shuffles_only_what_labels_need(spark, weather_dir):
     silver = load(spark, weather_dir, "silver_readings")
     stale = backfill.find_stale_dates(silver, label(silver.where("place_id > 0")))

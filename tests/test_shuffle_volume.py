@@ -92,6 +92,12 @@ def test_tracking_does_not_shuffle_every_circle_of_every_path(spark, weather_dir
     assert bytes_per_reading(shuffles_in(storms.storm_tracks, spark, weather_dir)) < 280
 
 
+def test_legs_and_circles_give_the_same_arrivals(spark, weather_dir, monkeypatch):
+    by_legs = rows_of(storms.storm_arrivals(spark, weather_dir))
+    monkeypatch.setattr(storms, "_MAX_CELLS_IN_A_SPARSE_PATCH", 0)
+    assert by_legs and by_legs == rows_of(storms.storm_arrivals(spark, weather_dir))
+
+
 def test_finding_stale_dates_shuffles_only_what_labels_need(spark, weather_dir):
     silver = load(spark, weather_dir, "silver_readings")
     stale = backfill.find_stale_dates(silver, label(silver.where("place_id > 0")))

@@ -10,12 +10,11 @@ from hyeto.functions.clock import HOUR
 from hyeto.operators import sizing
 from hyeto.operators.labelling import label
 from hyeto.plans import backfill, incremental
-from hyeto.schemas import PLACE
 from hyeto.sources.dataset import load, table_path
 from hyeto.spatial import gap_filling, neighbours, rain_map, storms
 from hyeto.streaming.live_tables import hourly_rain_table, update_hourly_rain
 from hyeto.weather import series
-from tests.helpers import START, frame, rows_of
+from tests.helpers import START, rows_of, write_table
 from tests.test_scale import FAIR_SHARE, largest_share, plan_of, shuffles_of
 
 SIDE = 20
@@ -117,7 +116,8 @@ def small_tasks(monkeypatch):
 
 
 def test_a_batch_gets_tasks_by_its_rows(spark, weather_dir, tmp_path, shuffles_in, small_tasks):
-    batch, places = load(spark, weather_dir, "bronze_readings"), frame(spark, PLACE, [])
+    write_table(tmp_path, "places", [{"id": n, "country": "GB"} for n in range(SIDE * SIDE)])
+    batch, places = load(spark, weather_dir, "bronze_readings"), load(spark, tmp_path, "places")
     shuffles = shuffles_in(update_hourly_rain, batch.union(batch), str(tmp_path), places)
     *hashed, _written = (sizes for sizes in shuffles if sum(sizes) > 5 * READINGS)
     assert min(map(len, hashed)) >= small_tasks

@@ -155,7 +155,7 @@ def _follow_records(
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the data set's silver, after its bronze records have been merged in."""
     silver = silver_table(spark, Workspace(spark, "merge").path("silver"))
-    silver.overwrite(with_calendar(load(spark, data_dir, "silver_readings")))
+    silver.copy_from(with_calendar(load(spark, data_dir, "silver_readings")))
     merge_silver(load(spark, data_dir, "bronze_readings"), silver.path)
     return silver.read()
 

@@ -72,7 +72,7 @@ def backfill_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(Workspace(spark, "widened").root)
     restore_bronze(load(spark, data_dir, "bronze_files"), lake.bronze)
     silver = silver_table(spark, lake.silver)
-    silver.overwrite(with_calendar(load(spark, data_dir, "silver_readings")))
+    silver.copy_from(with_calendar(load(spark, data_dir, "silver_readings")))
     silver.upsert(clean(parse_payloads(read_bronze(spark, lake.bronze)), BRONZE_SLOT))
     widen_silver(spark, lake.bronze, lake.silver, UNREAD_FIELDS)
     return widened_silver(spark, lake.silver, UNREAD_FIELDS).read()

Bound the rows a task sorts in gold_incremental_refresh

Symptom: On large tables gold_incremental_refresh spilled while it cleaned the arrivals, logged the changes, merged and published.
Evidence: Sorting tasks were sized by compressed bytes, and hashed dates met in one task: on 0.13 GB, one task sorted 1,007,075 of 4,443,541 arrivals and held 201 MB.
Fix: Cut the dates into equal lanes of about 500,000 rows at most, one for each task, and read smaller splits where a scan feeds a sort; upserts and the label stream share these lanes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2294 -> 2060 s, shuffle 7.61 -> 7.58 GB, spill 1.09 -> 0.00 GB, read 5.51 -> 4.34 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1376 -> 369 MB; at 6 GB of input CPU 11233 -> 10779 s, shuffle 70.62 -> 70.58 GB, spill 7.38 -> 1.72 GB, read 32.78 -> 25.41 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 1141 -> 973 MB; with hot keys, at 1 GB of input CPU 1995 -> 1913 s, shuffle 7.79 -> 7.76 GB, spill 1.11 -> 0.00 GB, read 5.56 -> 4.42 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1376 -> 369 MB.

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyeto.operators import sizing
-from hyeto.session import small_table
 
 
 def top_rows(
@@ -36,31 +35,14 @@ def keep_last_clustered(
     They come out in order of ``partition_by``, which the keys must determine, and of the keys. A
     large partition is dealt into lanes by the first key, so those columns are read twice.
     """
-    series = rows.groupBy(*partition_by, keys[0]).count()
-    sizes = series.groupBy(*partition_by).agg(
-        F.ceil(F.sum("count") / sizing.ROWS_PER_TASK).alias("_lanes"),
-        (F.max("count") > sizing.ROWS_PER_TASK).alias("overfull"),
-    )
-    large = [size.asDict() for size in sizes.where(F.col("_lanes") > 1).collect()]
-    if any(size["overfull"] for size in large):
+    lanes = sizing.Lanes(rows.groupBy(*partition_by, keys[0]).count(), partition_by, keys[0])
+    if lanes.largest_group > sizing.ROWS_PER_TASK:
         # No lane can hold so many copies, so they are reduced in the map tasks first.
         rows = keep_last(rows, keys, precedence)
-    lanes = small_table(rows.sparkSession, sizes.schema, large)
-    lane = F.pmod(F.xxhash64(keys[0]), F.coalesce("_lanes", F.lit(1)))
-    # Lanes fall into tasks at random, and with tasks to spare few of them meet in one.
-    needed = 2 * sum(size["_lanes"] for size in large)
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = [max(needed, usual)] if large else []
     # The rows of a series have much in common, and take half the room when they lie side by side.
-    # The sort has to follow the join, since Spark drops any that comes before one.
-    dealt = (
-        rows.join(F.broadcast(lanes), list(partition_by), "left")
-        .select(*rows.columns, lane.alias("_lane"))
-        .sortWithinPartitions(*keys)
-        .repartition(*tasks, *partition_by, "_lane")
-    )
+    dealt = lanes.deal(rows, sorted_by=keys)
     order = list(map(F.desc_nulls_last, precedence))
-    return top_rows(dealt, [*partition_by, *keys, "_lane"], order, 1).select(*rows.columns)
+    return top_rows(dealt, [*partition_by, *keys, sizing.LANE], order, 1).select(*rows.columns)
 
 
 def last_values(

@@ -15,6 +15,7 @@ from hyeto.operators.series import (
     with_next,
     with_reading_at,
 )
+from hyeto.operators.sizing import LANE, Lanes
 from hyeto.schemas import GOLD, READING_KEY
 
 # How far a reading may be from exactly one hour later and still count as the next hour's.
@@ -54,27 +55,22 @@ def label(
 
 
 def merge_labelled(
-    stored: DataFrame,
-    arrivals: DataFrame,
-    precedence: Sequence[str] = (),
-    *,
-    in_date_order: bool = False,
+    stored: DataFrame, arrivals: DataFrame, precedence: Sequence[str] = (), *, lanes: Lanes
 ) -> DataFrame:
     """Merge readings into labelled ones, and label each arrival and the reading before it.
 
     Both have one row per key; the greatest ``precedence`` wins, and on a tie the arrival.
     ``stored`` has to hold the neighbours of the arrivals, but may lack any other readings. Adds
-    ``old_rain_next_hour`` and the ``change``: ``inserted``, ``relabelled`` or null.
+    ``old_rain_next_hour`` and the ``change``: ``inserted``, ``relabelled`` or null. The rows are
+    dealt into ``lanes`` by date and place, and come out in order of date, place and time.
     """
     versions = arrivals.withColumn("_arrived", F.lit(True)).unionByName(
         stored.withColumn("_arrived", F.lit(False)), allowMissingColumns=True
     )
-    days = days_with_successor(
-        versions, ["rain_1h", *precedence], per=["_arrived"], in_date_order=in_date_order
-    )
+    days = lanes.deal(days_with_successor(versions, ["rain_1h", *precedence], per=["_arrived"]))
     # A key's two versions lie side by side, the winner first, so one sort serves every step.
     winner_first = map(F.desc, [*precedence, "_arrived"])
-    in_day = Window.partitionBy(*PLACE_DAY).orderBy("timestamp", *winner_first)
+    in_day = Window.partitionBy(*PLACE_DAY, LANE).orderBy("timestamp", *winner_first)
     arrived, timestamp = F.col("_arrived"), F.col("timestamp")
     new, old = F.col("rain_next_hour"), F.col("old_rain_next_hour")
     replaces = timestamp.eqNullSafe(F.lead(timestamp).over(in_day))
@@ -90,7 +86,7 @@ def merge_labelled(
     next_rain = F.when(affected, F.lead("rain_1h").over(in_day)).otherwise(old)
     change = F.when(F.col("_inserted"), "inserted").when(~new.eqNullSafe(old), "relabelled")
     merged = with_rain_label(own_rows(winners.withColumn("rain_next_hour", next_rain)))
-    return merged.withColumn("change", change).drop("_arrived", "_beaten", "_inserted")
+    return merged.withColumn("change", change).drop("_arrived", "_beaten", "_inserted", LANE)
 
 
 def label_at_horizon(

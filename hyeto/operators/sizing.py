@@ -6,15 +6,26 @@ holds many millions of them, which take gigabytes once they are sorted or hashed
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hyeto.schemas import INT, LONG, struct
+from hyeto.session import small_table
 
 ROWS_PER_TASK = 500_000
 # One to three million readings.
 FILE_BYTES_PER_TASK = 32 * 2**20
+# About ``ROWS_PER_TASK`` readings.
+FILE_BYTES_PER_LANE = FILE_BYTES_PER_TASK // 4
+
+LANE = "_lane"
 
+# Smaller lanes would only make tiny files.
+_MIN_ROWS_PER_LANE = 25_000
+_EXTENTS = struct(_partition=LONG, _start=LONG, _rows=LONG)
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
@@ -28,13 +39,53 @@ def in_bounded_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks_for(rows.sparkSession, rows.count()), *keys)
 
 
+class Lanes:
+    """A table's partitions, laid end to end and cut into lanes of equal size, one for each task.
+
+    A lane holds several small partitions or a part of a large one, about ``ROWS_PER_TASK`` rows at
+    most. The rows of a partition that share the ``key`` stay together. ``counts`` has the ``count``
+    of rows of each partition, whole or in groups; one row for each partition is collected.
+    """
+
+    def __init__(self, counts: DataFrame, partition_by: Sequence[str], key: str):
+        spark = counts.sparkSession
+        self._partition, self._key = F.xxhash64(*partition_by).alias("_partition"), key
+        sizes = counts.groupBy(*partition_by).agg(
+            self._partition, F.sum("count").alias("_rows"), F.max("count").alias("_largest")
+        )
+        extents, total, self.largest_group = {}, 0, 0
+        for size in sorted(sizes.collect(), key=lambda size: list(map(str, size))):
+            extents[size["_partition"]] = {**size.asDict(), "_start": total}
+            total += size["_rows"]
+            self.largest_group = max(self.largest_group, size["_largest"])
+        self._extents = small_table(spark, _EXTENTS, extents.values())
+        usual = math.ceil(total / int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._rows_per_lane = min(max(usual, _MIN_ROWS_PER_LANE), ROWS_PER_TASK)
+        self._tasks = max(math.ceil(total / self._rows_per_lane), 1)
+
+    def deal(self, rows: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
+        """Shuffle the rows into their lanes; each task sends its own in ``sorted_by`` order.
+
+        Adds the column ``LANE``. A window that is partitioned by it needs no other shuffle.
+        """
+        position = F.col("_start") + F.pmod(F.xxhash64(self._key), "_rows")
+        placed = (
+            rows.select("*", self._partition)
+            .join(F.broadcast(self._extents), "_partition", "left")
+            .select(*rows.columns, (position / self._rows_per_lane).cast(INT).alias(LANE))
+        )
+        # The sort has to follow the join, since Spark drops any that comes before one.
+        in_order = placed.sortWithinPartitions(*sorted_by) if sorted_by else placed
+        return in_order.repartitionById(self._tasks, LANE)
+
+
 @contextmanager
-def bounded_scans(spark: SparkSession) -> Iterator[None]:
+def bounded_scans(spark: SparkSession, limit: int = FILE_BYTES_PER_TASK) -> Iterator[None]:
     """Within the block, a task of this session reads no more from files than it can sort."""
     before = spark.conf.get(_SPLIT_SETTING)
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", before.lower()).groups()
     chosen = int(number) * 1024 ** "bkmgtp".index(unit or "b")
-    spark.conf.set(_SPLIT_SETTING, min(chosen, FILE_BYTES_PER_TASK))
+    spark.conf.set(_SPLIT_SETTING, min(chosen, limit))
     try:
         yield
     finally:

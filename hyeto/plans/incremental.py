@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hyeto import folders
 from hyeto.operators.cleaning import clean, conform, parse_payloads, readings_of, with_calendar
 from hyeto.operators.fetches import deliveries_of
+from hyeto.operators.sizing import FILE_BYTES_PER_LANE, bounded_scans
 from hyeto.plans.ingest import ingest, recorded_ingest, replaced_table
 from hyeto.plans.label_update import LabelUpdate, readings_before
 from hyeto.plans.rebuild import rebuild_gold, run_all
@@ -104,13 +105,16 @@ def refresh_gold(
     if gone is not None:
         bereft = readings_before(gone, gold, spans).select(*SILVER.names)
         arrivals = arrivals.unionByName(bereft.join(arrivals, _KEY, "left_anti"))
-    update = LabelUpdate(gold, work.keep(arrivals), spans, gone=gone)
+    # Cleaning the arrivals and publishing gold both sort all that a task reads from files.
+    with bounded_scans(spark, FILE_BYTES_PER_LANE):
+        arrivals = work.keep(arrivals)
+    update = LabelUpdate(gold, arrivals, spans, gone=gone)
     changes = work.keep(update.changes())
     if log_dir and not folders.exists(spark, log_dir):
         draft = f"{log_dir.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         changes.drop("date").write.parquet(draft)
         folders.move(spark, draft, log_dir)
-    with coverage.rewriting(update.own_dates):
+    with coverage.rewriting(update.own_dates), bounded_scans(spark, FILE_BYTES_PER_LANE):
         update.apply(changes)
     return changes.drop("date")
 

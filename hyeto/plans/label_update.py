@@ -1,13 +1,14 @@
 """Adding and removing labelled readings, which changes the label of the reading before each."""
 
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hyeto.operators.labelling import merge_labelled
 from hyeto.operators.series import with_next
+from hyeto.operators.sizing import Lanes
 from hyeto.schemas import READING_KEY
 from hyeto.sources.stored_table import StoredTable
 
@@ -36,14 +37,17 @@ class LabelUpdate:
         stored = table.read([f"date={day}" for day, _ in dates])
         if gone is not None:
             stored = stored.join(gone, list(READING_KEY), "left_anti")
-        self._table = table
-        self._merged = partial(merge_labelled, stored, arrivals, precedence)
+        counts = arrivals.select("date").union(stored.select("date")).groupBy("date").count()
+        lanes = Lanes(counts, ["date"], "place_id")
+        # Merged rows are in key order. Spark sees that only up to the place, and would sort again.
+        self._table = replace(table, key=["place_id"])
+        self._merged = merge_labelled(stored, arrivals, precedence, lanes=lanes)
         self.own_dates = [day for day, is_touched in dates if is_touched]
         self._other_dates = [day for day, is_touched in dates if not is_touched]
 
     def changes(self) -> DataFrame:
         """The labels that the update adds or alters. This can only be evaluated before it."""
-        changed = self._merged().where(F.col("change").isNotNull())
+        changed = self._merged.where(F.col("change").isNotNull())
         labels = ("old_rain_next_hour", "rain_next_hour", "rain_label")
         return changed.select(*READING_KEY, "change", *labels, "date")
 
@@ -54,7 +58,7 @@ class LabelUpdate:
             elsewhere = changes.where(F.col("date").isin(self._other_dates))
             dates += [day for (day,) in elsewhere.select("date").distinct().collect()]
         if dates:
-            rows = self._merged(in_date_order=True).where(F.col("date").isin(dates))
+            rows = self._merged.where(F.col("date").isin(dates))
             self._table.replace(rows, [f"date={day}" for day in dates], clustered=True)
 
 

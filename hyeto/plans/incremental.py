@@ -70,7 +70,7 @@ def run_incrementally(
             survivors = work.keep(earlier.join(orphans, _KEY, "left_semi"))
             arrivals = arrivals.unionByName(survivors)
             gone = work.keep(orphans.join(survivors, _KEY, "left_anti"))
-        silver_table(spark, lake.silver).upsert(arrivals, deleting=gone)
+        silver_table(spark, lake.silver).upsert(arrivals, deleting=gone, from_files=True)
         refresh_gold(arrivals, lake.gold, work, gone)
     write_progress(spark, lake, hours[-1])
 
@@ -82,7 +82,7 @@ def _cleaned(slots: DataFrame) -> DataFrame:
 def merge_silver(records: DataFrame, silver_dir: str) -> None:
     """Upsert typed bronze records into silver; the greatest ``record_id`` of a reading wins."""
     arrivals = conform(readings_of(records, ["record_id"]))
-    silver_table(records.sparkSession, silver_dir).upsert(arrivals, ["record_id"])
+    silver_table(records.sparkSession, silver_dir).upsert(arrivals, ["record_id"], from_files=True)
 
 
 def refresh_gold(

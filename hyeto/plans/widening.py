Compute each step of backfill_payload_fields once

Symptom: backfill_payload_fields parsed its raw files four times and joined silver to them twice.
Evidence: An upsert evaluated its rows once to find their dates, once to size its tasks and once to merge, and widening ran a whole join only to learn which dates match; on 0.06 GB that made 14 scans of 16,166,059 rows.
Fix: An upsert computes its rows into scratch space once unless they come straight from files, and both steps note their dates while they write instead of reading again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1383 -> 1204 s, shuffle 2.93 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 9.56 -> 5.63 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5779 -> 4594 s, shuffle 15.28 -> 11.18 GB, spill 0.00 -> 0.00 GB, read 50.49 -> 30.27 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1533 -> 1189 s, shuffle 2.93 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 9.62 -> 5.69 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from hyeto import folders
 from hyeto.functions.json_text import typed_value
 from hyeto.operators.cleaning import clean, parse_payloads, with_calendar
+from hyeto.operators.observed import ObservedValues
 from hyeto.schemas import BRONZE_SLOT, DOUBLE, INT, READING_KEY, SILVER, STRING, struct
 from hyeto.sources.bronze import read_bronze, restore_bronze
 from hyeto.sources.dataset import load
@@ -56,15 +58,18 @@ def widen_silver(
     payloads = parse_payloads(read_bronze(spark, bronze_dir)).withColumn("new", F.struct(*values))
     with Workspace(spark, "widening") as work:
         copies = clean(payloads, BRONZE_SLOT, carry=["new"])
-        sources = work.keep(copies.select(*READING_KEY, "date", "new.*"))
         key = [*READING_KEY, "date"]
-        dates = silver.partitions_of(silver.read_beside(sources).join(sources, key, "left_semi"))
-        if not dates:
+        in_bronze = ObservedValues(copies.select(*key, "new.*"), ["date"])
+        sources = work.keep(in_bronze.rows).withColumn("_has_source", F.lit(True))
+        dates = folders.existing(spark, silver_dir, silver.partitions_of(in_bronze.values()))
+        if silver.read(dates).isEmpty():
             return
         on_disk = spark.read.parquet(*(f"{silver_dir}/{day}" for day in dates), mergeSchema=True)
         earlier = [column for column in on_disk.schema if column.name not in silver.schema.names]
         silver = replace(silver, schema=struct(silver.schema, StructType(earlier)))
-        silver.replace(silver.read(dates).drop(*names).join(sources, key, "left"))
+        widened = silver.read(dates).drop(*names).join(sources, key, "left")
+        filled = ObservedValues(widened, ["date"], where=F.col("_has_source"))
+        silver.replace(filled.rows, only=lambda: silver.partitions_of(filled.values()))
 
 
 def backfill_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,10 @@ from pyspark.sql.types import StructType
 
 from hyeto import folders
 from hyeto.operators.dedup import keep_last, keep_last_clustered
+from hyeto.operators.observed import ObservedValues
 from hyeto.operators.sizing import bounded_scans
 from hyeto.session import small_table
+from hyeto.workspace import Workspace
 
 # Spark's readers skip names that start with an underscore.
 _STAGING = "_staged"
@@ -106,22 +108,29 @@ class StoredTable:
         return rows.join(self.read_beside(rows), list(self.key), "left_anti")
 
     def upsert(
-        self, rows: DataFrame, precedence: Sequence[str] = (), deleting: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        precedence: Sequence[str] = (),
+        deleting: DataFrame | None = None,
+        *,
+        from_files: bool = False,
     ) -> None:
         """Merge rows into the partitions that they fall into.
 
         Per key the greatest ``precedence`` wins, and on a tie the new row. Precedence columns
         that the table does not store rank the stored row lowest. ``deleting`` holds the keys and
         partition columns of stored rows that go in the same update.
+
+        The merge reads the rows more than once, so they are computed into scratch space first,
+        unless they come straight ``from_files``.
         """
-        if deleting is None:
-            stored, partitions = self.read_beside(rows), []
-        else:
-            partitions = self.partitions_of(rows.unionByName(deleting, allowMissingColumns=True))
-            stored = self.recovered().read(partitions).join(deleting, list(self.key), "left_anti")
-        both = rows.withColumn("_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-        with bounded_scans(rows.sparkSession):
-            self.replace(self._winners(both, [*precedence, "_new"]), partitions, clustered=True)
+        if from_files:
+            self._merge(rows, rows, precedence, deleting)
+            return
+        with Workspace(self.spark, "upsert") as work:
+            touched = ObservedValues(rows, self.partition_by)
+            kept = work.keep(touched.rows)
+            self._merge(kept, touched.values(), precedence, deleting)
 
     def replace(
         self,
@@ -130,13 +139,15 @@ class StoredTable:
         *,
         clustered: bool = False,
         verify: Callable[[DataFrame], None] | None = None,
+        only: Callable[[], Sequence[str]] | None = None,
     ) -> None:
         """Replace the partitions that ``rows`` fall into, and empty the rest of ``partitions``.
 
         ``verify`` sees the rows as they were written and can raise to keep them unpublished.
+        ``only`` is asked, once they are written, which of their partitions are to be published.
         Rows that derive from this table must be read from ``recovered()``.
         """
-        if self.recovered().is_new() and verify is None:
+        if self.recovered().is_new() and verify is None and only is None:
             self._overwrite_partitions(rows, clustered)
             return
 
@@ -144,6 +155,10 @@ class StoredTable:
         self._writer(rows, clustered).save(stage)
         if verify is not None:
             verify(self._load_written(stage, [stage]))
+        if only is not None:
+            for name in set(self._partitions_below(stage)) - set(only()):
+                system, made_here = folders.resolve(self.spark, f"{stage}/{name}")
+                system.delete(made_here, True)
         folders.touch(self.spark, f"{stage}/{_READY}")
         published = self._publish(stage)
         for name in self._existing(sorted(set(partitions) - set(published))):
@@ -162,6 +177,23 @@ class StoredTable:
             folders.touch(self.spark, f"{stage}/{_PUBLISHED}")
         return self
 
+    def _merge(
+        self,
+        rows: DataFrame,
+        touched: DataFrame,
+        precedence: Sequence[str],
+        deleting: DataFrame | None,
+    ) -> None:
+        """``upsert`` for rows that fall into the same partitions as ``touched``."""
+        if deleting is None:
+            stored, partitions = self.read_beside(touched), []
+        else:
+            partitions = self.partitions_of(touched.unionByName(deleting, allowMissingColumns=True))
+            stored = self.recovered().read(partitions).join(deleting, list(self.key), "left_anti")
+        both = rows.withColumn("_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        with bounded_scans(rows.sparkSession):
+            self.replace(self._winners(both, [*precedence, "_new"]), partitions, clustered=True)
+
     def _winners(self, versions: DataFrame, precedence: Sequence[str]) -> DataFrame:
         """The version of greatest ``precedence`` of each key, ready to be written."""
         return keep_last_clustered(versions, self.partition_by, self.key, precedence)
@@ -226,6 +258,17 @@ class UndatedTable(StoredTable):
     def partitions_of(self, rows: DataFrame) -> list[str]:
         return ["part=all"]
 
+    def upsert(
+        self,
+        rows: DataFrame,
+        precedence: Sequence[str] = (),
+        deleting: DataFrame | None = None,
+        *,
+        from_files: bool = False,
+    ) -> None:
+        """With no partitions to find or size, the rows are read once wherever they come from."""
+        self._merge(rows, rows, precedence, deleting)
+
     def _winners(self, versions: DataFrame, precedence: Sequence[str]) -> DataFrame:
         return keep_last(versions, self.key, precedence)
 

@@ -64,6 +64,17 @@ def rows_of(result, *columns):
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
+def counting(rows, counter):
+    """The same rows, whose number is added to an accumulator each time that they are evaluated."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         for table in TABLES:

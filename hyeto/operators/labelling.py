@@ -54,8 +54,27 @@ def label(
     return require(labelled, needed).select(*GOLD.names)
 
 
+def day_summaries(readings: DataFrame, precedence: Sequence[str], *, arrived: bool) -> DataFrame:
+    """Each place's first reading of each ``date``, with the day's ``count`` and ``last_at`` time.
+
+    ``arrived`` tells whether the readings are arrivals or stored ones.
+    """
+    lent = ("timestamp", "rain_1h", *precedence)
+    return readings.groupBy(*PLACE_DAY).agg(
+        *(F.min_by(name, "timestamp").alias(name) for name in lent),
+        F.max("timestamp").alias("last_at"),
+        F.count("*").alias("count"),
+        F.lit(arrived).alias("_arrived"),
+    )
+
+
 def merge_labelled(
-    stored: DataFrame, arrivals: DataFrame, precedence: Sequence[str] = (), *, lanes: Lanes
+    stored: DataFrame,
+    arrivals: DataFrame,
+    precedence: Sequence[str] = (),
+    *,
+    summaries: DataFrame,
+    lanes: Lanes,
 ) -> DataFrame:
     """Merge readings into labelled ones, and label each arrival and the reading before it.
 
@@ -63,11 +82,14 @@ def merge_labelled(
     ``stored`` has to hold the neighbours of the arrivals, but may lack any other readings. Adds
     ``old_rain_next_hour`` and the ``change``: ``inserted``, ``relabelled`` or null. The rows are
     dealt into ``lanes`` by date and place, and come out in order of date, place and time.
+    ``summaries`` are the ``day_summaries`` of both sides, with which each is read only once here.
     """
     versions = arrivals.withColumn("_arrived", F.lit(True)).unionByName(
         stored.withColumn("_arrived", F.lit(False)), allowMissingColumns=True
     )
-    days = lanes.deal(days_with_successor(versions, ["rain_1h", *precedence], per=["_arrived"]))
+    days = lanes.deal(
+        days_with_successor(versions, ["rain_1h", *precedence], per=["_arrived"], openers=summaries)
+    )
     # A key's two versions lie side by side, the winner first, so one sort serves every step.
     winner_first = map(F.desc, [*precedence, "_arrived"])
     in_day = Window.partitionBy(*PLACE_DAY, LANE).orderBy("timestamp", *winner_first)

@@ -108,7 +108,7 @@ def refresh_gold(
     # Cleaning the arrivals and publishing gold both sort all that a task reads from files.
     with bounded_scans(spark, FILE_BYTES_PER_LANE):
         arrivals = work.keep(arrivals)
-    update = LabelUpdate(gold, arrivals, spans, gone=gone)
+    update = LabelUpdate(gold, arrivals, spans, work, gone=gone)
     changes = work.keep(update.changes())
     if log_dir and not folders.exists(spark, log_dir):
         draft = f"{log_dir.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"

@@ -1,16 +1,18 @@
 """Adding and removing labelled readings, which changes the label of the reading before each."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hyeto.operators.labelling import merge_labelled
+from hyeto.operators.labelling import day_summaries, merge_labelled
 from hyeto.operators.series import with_next
 from hyeto.operators.sizing import Lanes
 from hyeto.schemas import READING_KEY
 from hyeto.sources.stored_table import StoredTable
+from hyeto.workspace import Workspace
 
 
 class LabelUpdate:
@@ -20,6 +22,9 @@ class LabelUpdate:
     has stored rows. They tell where the neighbours of an arrival are, however far away, so only
     those dates are read. The readings in ``gone`` are removed; the ``readings_before`` them have
     to be among the arrivals.
+
+    Arrivals and stored rows are summed up once, in a row for each place and day that is kept in
+    ``work``. Only the merge reads them again. ``arrived_days`` are those rows for the arrivals.
     """
 
     def __init__(
@@ -27,21 +32,30 @@ class LabelUpdate:
         table: StoredTable,
         arrivals: DataFrame,
         spans: DataFrame,
+        work: Workspace,
         precedence: Sequence[str] = (),
         gone: DataFrame | None = None,
     ):
-        touched = arrivals.select("place_id", "date")
+        folder = work.path(f"days-{uuid.uuid4().hex}")
+        arrived_days = day_summaries(arrivals, precedence, arrived=True)
+        arrived_days.write.parquet(f"{folder}/arrived")
+        reader = arrivals.sparkSession.read.schema(arrived_days.schema)
+        self.arrived_days = reader.parquet(f"{folder}/arrived")
+
+        touched = self.arrived_days.select("place_id", "date")
         if gone is not None:
             touched = touched.union(gone.select("place_id", "date"))
         dates = _dates_around(touched, spans).collect()
         stored = table.read([f"date={day}" for day, _ in dates])
         if gone is not None:
             stored = stored.join(gone, list(READING_KEY), "left_anti")
-        counts = arrivals.select("date").union(stored.select("date")).groupBy("date").count()
-        lanes = Lanes(counts, ["date"], "place_id")
+        day_summaries(stored, precedence, arrived=False).write.parquet(f"{folder}/stored")
+        days = reader.parquet(folder, recursiveFileLookup=True)
+
+        lanes = Lanes(days, ["date"], "place_id")
         # Merged rows are in key order. Spark sees that only up to the place, and would sort again.
         self._table = replace(table, key=["place_id"])
-        self._merged = merge_labelled(stored, arrivals, precedence, lanes=lanes)
+        self._merged = merge_labelled(stored, arrivals, precedence, summaries=days, lanes=lanes)
         self.own_dates = [day for day, is_touched in dates if is_touched]
         self._other_dates = [day for day, is_touched in dates if not is_touched]
 

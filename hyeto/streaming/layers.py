@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hyeto.functions.clock import DAY, utc_date
 from hyeto.models.examples import examples_of
@@ -64,9 +65,11 @@ def update_labels(records: DataFrame, folder: str) -> None:
     with Workspace(spark, "batch") as work:
         arrivals = work.keep(latest.withColumn("date", utc_date("timestamp")))
         labels = labels_table(spark, folder).recovered()
-        update = LabelUpdate(labels, arrivals, stretches.withColumns(dates), ["record_id"])
+        update = LabelUpdate(labels, arrivals, stretches.withColumns(dates), work, ["record_id"])
         update.apply(update.changes())
-        extended = stretches.union(spans_of(arrivals, "place_id", "timestamp", DAY))
+        first_and_last = F.explode(F.array("timestamp", "last_at")).alias("timestamp")
+        day_ends = update.arrived_days.select("place_id", first_and_last)
+        extended = stretches.union(spans_of(day_ends, "place_id", "timestamp", DAY))
         coverage.replace(merge_spans(extended, "place_id", DAY))
 
 

@@ -17,10 +17,12 @@ from hyeto.sources.dataset import TABLES, load, table_path
 from hyeto.sources.layers import silver_table
 from hyeto.streaming import alerts, layers, live_tables, sql
 from hyeto.streaming.runner import follow, replay
+from hyeto.workspace import Workspace
 from tests.helpers import (
     START,
     assert_matches_sql,
     at,
+    counting,
     files_in,
     frame,
     record,
@@ -148,6 +150,29 @@ def test_a_recount_opens_only_its_own_hours_and_keeps_a_row_once(spark, tmp_path
     assert spark.read.parquet(f"{tmp_path}/seen/date=2025-10-01/hour=1").count() == 2
 
 
+def test_labelling_reads_a_batch_once_to_sum_it_up_and_once_to_merge(spark, tmp_path, monkeypatch):
+    history = [record(5, 1, 0, 1.0), record(6, 1, 2 * DAY, 2.0)]
+    layers.update_labels(records(spark, history), str(tmp_path))
+    read, keep = spark.sparkContext.accumulator(0), Workspace.keep
+    monkeypatch.setattr(Workspace, "keep", lambda work, rows: counting(keep(work, rows), read))
+    outranked, late = record(1, 1, 2 * DAY, 9.0), record(7, 1, HOUR)
+    keyless = [record(8, None, 0, 9.0), {**record(9, 1, 0, 9.0), "dt": None}]
+    batch = [outranked, late, late, record(10, 1, 2 * HOUR, 3.0), *keyless]
+    for rows in (batch, []):
+        layers.update_labels(records(spark, rows), str(tmp_path))
+
+    labels = layers.labels_table(spark, str(tmp_path)).read()
+    assert rows_of(labels, "timestamp", "rain_next_hour") == [
+        (at(0), 0.0),
+        (at(HOUR), 3.0),
+        (at(2 * HOUR), 2.0),
+        (at(2 * DAY), None),
+    ]
+    stretches = rows_of(spark.read.parquet(f"{tmp_path}/coverage"), "started_at", "ended_at")
+    assert stretches == [(at(0), at(2 * HOUR)), (at(2 * DAY), at(2 * DAY))]
+    assert read.value == 2 * 3
+
+
 def test_labelling_a_batch_does_not_open_unrelated_dates(spark, tmp_path):
     history = [record(day, 1, day * DAY) for day in range(5)] + [record(9, 2, 0)]
     layers.update_labels(records(spark, history), str(tmp_path))
